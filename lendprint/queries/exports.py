@@ -1,0 +1,22 @@
+"""The tables of a data folder, unchanged, in the file formats that the jobs read."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from lendprint.scratch import scratch_path
+from lendprint.sources.csv_tables import write_csv_table
+from lendprint.sources.documents import write_documents
+from lendprint.sources.tables import read_table
+
+
+def as_csv(spark: SparkSession, data_dir: str, table: str) -> str:
+    path = scratch_path(spark, table)
+    write_csv_table(read_table(spark, data_dir, table), path)
+    return path
+
+
+def as_json_lines(spark: SparkSession, data_dir: str) -> str:
+    path = scratch_path(spark, "request_docs")
+    write_documents(read_table(spark, data_dir, "request_docs"), path)
+    return path
