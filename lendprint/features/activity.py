@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from lendprint import layout
+from lendprint.features.telemetry import Telemetry
 from lendprint.functions.clock import seconds_between
 from lendprint.functions.sql import literal
 from lendprint.operators.frames import aggregate, project
@@ -24,24 +25,26 @@ def day_period_counts(names: Iterable[str] = PERIOD_COUNT_NAMES) -> dict[str, st
     return {name: f"count_if(day_period = {literal(period)})" for name, period in zip(names, DAY_PERIODS)}
 
 
-def activity_features(filled: DataFrame) -> DataFrame:
+def activity_features(telemetry: Telemetry) -> DataFrame:
     """Each user's kept events in total and by part of the day, and the distinct minutes of the day they fall on."""
-    return aggregate(
-        filled.where("kept"),
+    counts = {"Total_Entries": "count(*)", **day_period_counts(layout.USER_PERIODS)}
+    # A set of minutes has at most 1,440 members.
+    edges = telemetry.kept_edges({**counts, "minutes": "collect_set(minute_of_day)"})
+    totals = aggregate(
+        edges.selectExpr("user_id", *counts, "posexplode(minutes) AS (position, minute_of_day)"),
         ["user_id"],
-        {
-            "Total_Entries": "count(*)",
-            "total_timings": "count(DISTINCT second_of_day DIV 60)",
-            **day_period_counts(layout.USER_PERIODS),
-        },
+        {"total_timings": "bigint(size(collect_set(minute_of_day)))"}
+        | {name: f"sum(IF(position = 0, {name}, 0))" for name in counts},
     )
+    return project(totals, ["user_id", *layout.FEATURE_ARRAYS["activity_features"]])
 
 
-def first_event_features(filled: DataFrame) -> DataFrame:
+def first_event_features(telemetry: Telemetry) -> DataFrame:
     """Battery state, speed and altitude of each user's earliest kept event with a device."""
-    earliest = f"min_by(struct(battery_state, speed, altitude), struct({', '.join(EVENT_ORDER)}))"
-    firsts = aggregate(filled.where("kept AND device IS NOT NULL"), ["user_id"], {"earliest": earliest})
-    return firsts.selectExpr("user_id", "earliest.*")
+    values = ["battery_state", "speed", "altitude"]
+    earliest = f"min(struct({', '.join([*EVENT_ORDER, *values])}))"
+    per_device = telemetry.kept_edges({name: f"{earliest}.{name}" for name in (*EVENT_ORDER, *values)})
+    return aggregate(per_device.where("device IS NOT NULL"), ["user_id"], {name: f"{earliest}.{name}" for name in values})
 
 
 def user_timeline(events: DataFrame, heavy_users: HeavyKeys) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendprint import layout
-from lendprint.features.classes import MedianBlock
-from lendprint.features.telemetry import Skew
+from lendprint.features.classes import MedianBlock, median_features
+from lendprint.features.telemetry import Telemetry
 from lendprint.functions.sql import literal
 from lendprint.operators.co_users import peer_median
 from lendprint.operators.frames import aggregate, project
@@ -33,24 +33,32 @@ PERIOD_BATTERY = {
 }
 
 
-def peer_battery(filled: DataFrame, skew: Skew) -> DataFrame:
+def own_battery(telemetry: Telemetry) -> DataFrame:
+    """The medians of each user's own readings; null for a period without any."""
+    kept = telemetry.filled(["day_period", "battery"]).where("kept AND device IS NOT NULL")
+    return median_features(kept, [OWN_BATTERY], telemetry.heavy_users)
+
+
+def peer_battery(telemetry: Telemetry) -> DataFrame:
     """``peer_<Period>_Battery`` for the periods in which a wanted user has no reading but a co-user has.
 
     Each co-user has one vote: the median of their readings in that period on the user's kept handsets.
     """
-    edge = ["user_id", "device", "device_users"]
-    own = aggregate(
-        filled.where("wanted AND kept AND device IS NOT NULL"),
-        edge,
-        {name: f"count({reading})" for name, reading in OWN_BATTERY.medians.items()},
-    )
-    own = with_group_totals(own, ["user_id"], {f"all_{name}": f"sum({name})" for name in _PERIODS}, skew.users, "device")
+    counts = {name: f"count({reading})" for name, reading in OWN_BATTERY.medians.items()}
+    totals = {f"all_{name}": f"sum({name})" for name in counts}
+    own = telemetry.kept_edges(counts).where("wanted")
+    own = with_group_totals(own, ["user_id"], totals, telemetry.edge_skew.users, "device")
     gaps = ", ".join(f"IF(all_{name} = 0, {period}, NULL)" for name, period in _PERIODS.items())
-    asks = project(own.where("device_users > 1"), edge, {"day_period": f"explode(array_compact(array({gaps})))"})
-
-    shared = filled.where("device_users > 1 AND battery IS NOT NULL")
-    readings = aggregate(shared, ["device", "day_period", "user_id AS peer", "battery AS value"], {"n": "count(*)"})
-    medians = peer_median(materialize(asks, "battery_gaps"), readings, ["day_period"], skew.users, skew.devices)
+    asks = project(
+        own.where("device_users > 1"),
+        ["user_id", "device", "device_users"],
+        {"day_period": f"explode(array_compact(array({gaps})))"},
+    )
+    shared = telemetry.counted(["day_period", "battery"]).where("device_users > 1 AND battery IS NOT NULL")
+    readings = project(shared, ["device", "day_period"], {"peer": "user_id", "value": "battery", "n": "n_events"})
+    medians = peer_median(
+        materialize(asks, "battery_gaps"), readings, ["day_period"], telemetry.heavy_users, telemetry.skew.devices
+    )
     return aggregate(
         medians,
         ["user_id"],

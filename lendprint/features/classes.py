@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
 
 from lendprint import layout
-from lendprint.features.places import PLACE
+from lendprint.features.places import PLACE, user_places
+from lendprint.features.telemetry import EDGE, Telemetry
 from lendprint.operators.clustering import cluster_locations, cluster_timings, location_class, timing_class
-from lendprint.operators.frames import aggregate, project, with_columns
+from lendprint.operators.frames import aggregate, project
 from lendprint.operators.medians import group_medians
 from lendprint.operators.sessions import sessionize
 from lendprint.operators.skew import HeavyKeys, skew_join
 from lendprint.vocabulary import CLASSES
 
+READINGS = ("battery", "speed", "altitude")
+
 
 @dataclass(frozen=True)
 class MedianBlock:
@@ -32,7 +35,7 @@ def _class_block(kind: str) -> MedianBlock:
     counts = {f"entries_{kind}_class_{number}": f"count_if({kind}_class = {number})" for number in CLASSES}
     medians = {
         f"{measure}_{kind}_class_{number}": f"IF({kind}_class = {number}, {measure}, NULL)"
-        for measure, number in product(("battery", "speed", "altitude"), CLASSES)
+        for measure, number in product(READINGS, CLASSES)
     }
     return MedianBlock(medians, counts, {name: f"coalesce({name}, 0)" for name in (*counts, *medians)})
 
@@ -64,45 +67,52 @@ def median_features(events: DataFrame, blocks: Iterable[MedianBlock], heavy_user
     return project(group_medians(events, ["user_id"], medians, heavy_users, counts), ["user_id"], features)
 
 
-def location_models(places: DataFrame, heavy_users: HeavyKeys) -> DataFrame:
+def location_models(telemetry: Telemetry, places: DataFrame) -> DataFrame:
     """Fit each user's location classes. Only a heavy user can have more places than a task should hold."""
-    return cluster_locations(places, "user_id", heavy_users and HeavyKeys.find(places, ["user_id"]))
+    return cluster_locations(places, "user_id", telemetry.heavy_users and HeavyKeys.find(places, ["user_id"]))
 
 
-def user_seconds(filled: DataFrame) -> DataFrame:
-    """Each user's kept events counted by second of the day."""
-    return aggregate(filled.where("kept"), ["user_id", "second_of_day"], {"n_events": "count(*)"})
+def timing_models(telemetry: Telemetry) -> DataFrame:
+    """Fit each user's timing classes to their kept events."""
+    return cluster_timings(_kept_seconds(telemetry), "user_id", telemetry.heavy_users)
 
 
-def timing_models(seconds: DataFrame) -> DataFrame:
-    return cluster_timings(seconds, "user_id")
+def location_classes(telemetry: Telemetry) -> DataFrame:
+    """Each user's distinct places with their ``location_class``."""
+    places = user_places(telemetry)
+    joined = skew_join(places, location_models(telemetry, places), ["user_id"], telemetry.heavy_users, ", ".join(PLACE))
+    return project(joined, places.columns, {"location_class": location_class()})
 
 
-def attach_classes(
-    rows: DataFrame,
-    heavy_users: HeavyKeys,
-    spread_by: str,
-    timing: DataFrame | None = None,
-    location: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``timing_class``, ``location_class`` or both, from the models given, with one join. No row is lost."""
-    classes, models = {}, timing
-    if timing is not None:
-        classes["timing_class"] = timing_class()
-    if location is not None:
-        classes["location_class"] = location_class()
-        models = location if timing is None else timing.join(location, "user_id", "left")
-    return project(skew_join(rows, models, ["user_id"], heavy_users, spread_by), rows.columns, classes)
+def timing_classes(telemetry: Telemetry) -> DataFrame:
+    """Each user's distinct seconds of the day with their ``timing_class``."""
+    seconds = aggregate(_kept_seconds(telemetry), ["user_id", "second_of_day"], {"n_events": "count(*)"})
+    return project(seconds.join(timing_models(telemetry), "user_id"), seconds.columns, {"timing_class": timing_class()})
 
 
-def kept_events(filled: DataFrame) -> DataFrame:
-    """The events that get classes. Off a located device they have no place, even if they hold coordinates."""
-    return with_columns(filled.where("kept"), {axis: f"IF(located, {axis}, NULL)" for axis in PLACE if axis in filled.columns})
+def classified_events(
+    telemetry: Telemetry, columns: Sequence[str], timing: DataFrame | None = None, location: DataFrame | None = None
+) -> DataFrame:
+    """Every kept event with its filled ``columns`` and its classes under the given models, from one join.
+
+    Off a located device an event has no place and no location class, even if it holds coordinates.
+    """
+    models, inputs, labels = [], [], {}
+    if location is not None:
+        models.append(location)
+        inputs += PLACE
+        labels |= {axis: f"IF(located, {axis}, NULL)" for axis in PLACE} | {"location_class": location_class()}
+    if timing is not None:
+        models.append(timing)
+        inputs.append("second_of_day")
+        labels |= {"second_of_day": "second_of_day", "timing_class": timing_class()}
+    modelled = telemetry.kept_with(models)
+    return project(modelled.filled([*columns, *inputs]), ["event_id", *EDGE, *columns], labels)
 
 
 def location_sessions(classified: DataFrame, heavy_users: HeavyKeys) -> DataFrame:
     """Each user's stays within one location class."""
-    return sessionize(classified.where("located"), ["location_class"], heavy_users)
+    return sessionize(classified.where("location_class IS NOT NULL"), ["location_class"], heavy_users)
 
 
 def dwell_time_features(sessions: DataFrame, heavy_users: HeavyKeys) -> DataFrame:
@@ -115,3 +125,7 @@ def dwell_time_features(sessions: DataFrame, heavy_users: HeavyKeys) -> DataFram
         for name, number in zip(layout.DWELL_TIMES, CLASSES)
     }
     return group_medians(sessions, ["user_id"], lengths, heavy_users, distinct=True).fillna(0)
+
+
+def _kept_seconds(telemetry: Telemetry) -> DataFrame:
+    return telemetry.filled(["second_of_day"]).where("kept")

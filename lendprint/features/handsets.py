@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lendprint.features.telemetry import Skew
+from lendprint.features.telemetry import Skew, Telemetry
 from lendprint.functions.labels import locale_language, parse_version
 from lendprint.functions.values import percentage
 from lendprint.operators.frames import aggregate, project
@@ -38,16 +38,17 @@ def device_builds(events: DataFrame, skew: Skew) -> DataFrame:
     return group_medians(reported, ["device"], {"median_build": "build"}, skew.devices)
 
 
-def build_median_feature(events: DataFrame, edges: DataFrame, skew: Skew) -> DataFrame:
+def build_median_feature(telemetry: Telemetry) -> DataFrame:
     """The median of the handsets' median builds, each counted once per event of the user on that handset."""
-    builds = skew_join(edges, device_builds(events, skew), ["device"], skew.devices, "user_id", "inner")
-    medians = weighted_median(builds, ["user_id"], "median_build", "n_events", skew.users)
+    builds, edge_skew = device_builds(telemetry.events, telemetry.skew), telemetry.edge_skew
+    weighted = skew_join(telemetry.edges, builds, ["device"], edge_skew.devices, "user_id", "inner")
+    medians = weighted_median(weighted, ["user_id"], "median_build", "n_events", edge_skew.users)
     return medians.withColumnRenamed("median_build", "Phone_Build_Median")
 
 
-def os_locale_features(filled: DataFrame) -> DataFrame:
+def os_locale_features(telemetry: Telemetry) -> DataFrame:
     """How many OS versions and languages a user shows, and the highest version. Everyone has at least one language."""
-    texts = project(filled.where("kept AND device IS NOT NULL"), ["user_id", "os_text", "locale_text"]).distinct()
+    texts = telemetry.counted(["os_text", "locale_text"]).where("kept AND device IS NOT NULL")
     parsed = project(texts, ["user_id"], {"version": parse_version("os_text"), "language": locale_language("locale_text")})
     return aggregate(
         parsed,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendprint import layout
+from lendprint.features.telemetry import Telemetry
 from lendprint.functions.sql import all_present, literal
 from lendprint.operators.frames import aggregate, project
 from lendprint.operators.medians import group_medians
@@ -50,13 +51,14 @@ def address_features(events: DataFrame, index: DataFrame) -> DataFrame:
     return project(lookup_address(homes, index, "user_id"), ["user_id"], ADDRESS_FLAGS)
 
 
-def user_places(filled: DataFrame) -> DataFrame:
+def user_places(telemetry: Telemetry) -> DataFrame:
     """The distinct places of every user with a located device, stored.
 
     Events without a device add places, but only events with one are counted in ``n_events``.
     """
-    placed = filled.where(f"user_located AND {all_present(*PLACE)}")
-    return materialize(aggregate(placed, ["user_id", *PLACE], {"n_events": "count(device)"}), "user_places")
+    placed = telemetry.counted(PLACE).where(f"user_located AND {all_present(*PLACE)}")
+    on_devices = {"n_events": "sum(IF(device IS NULL, 0, n_events))"}
+    return materialize(aggregate(placed, ["user_id", *PLACE], on_devices), "user_places")
 
 
 def user_movement_features(places: DataFrame) -> DataFrame:
@@ -70,15 +72,16 @@ def user_movement_features(places: DataFrame) -> DataFrame:
     )
 
 
-def device_movement(filled: DataFrame) -> DataFrame:
+def device_movement(telemetry: Telemetry) -> DataFrame:
     """The movement of every located handset, over the events of all its users."""
-    places = project(filled.where(f"located AND {all_present(*PLACE)}"), ["device", *PLACE]).distinct()
+    places = project(telemetry.counted(PLACE).where("located"), ["device", *PLACE]).distinct()
     return _movement(materialize(places, "device_places"), "device")
 
 
-def device_movement_features(edges: DataFrame, movement: DataFrame, heavy_devices: HeavyKeys) -> DataFrame:
+def device_movement_features(telemetry: Telemetry) -> DataFrame:
     """The handsets' places summed over the user's events, and the largest of each movement among their handsets."""
-    joined = skew_join(edges.where("device IS NOT NULL"), movement, ["device"], heavy_devices, "user_id")
+    edges = telemetry.edges.where("device IS NOT NULL")
+    joined = skew_join(edges, device_movement(telemetry), ["device"], telemetry.edge_skew.devices, "user_id")
     return aggregate(
         joined,
         ["user_id"],
@@ -91,12 +94,12 @@ def device_movement_features(edges: DataFrame, movement: DataFrame, heavy_device
     )
 
 
-def place_dwell_times(filled: DataFrame, heavy_users: HeavyKeys) -> DataFrame:
+def place_dwell_times(telemetry: Telemetry) -> DataFrame:
     """Per user and place, the separate stays there, their total length and the median of their distinct lengths."""
-    stays = sessionize(filled.where(f"located AND {all_present(*PLACE)}"), PLACE, heavy_users)
+    stays = sessionize(telemetry.filled(["updated_at", *PLACE]).where("located"), PLACE, telemetry.heavy_users)
     totals = {"n_events": "sum(n_events)", "n_sessions": "count(*)", "total_minutes": "sum(duration_minutes)"}
     median = {"median_minutes": "duration_minutes"}
-    return group_medians(stays, ["user_id", *PLACE], median, heavy_users, totals, distinct=True)
+    return group_medians(stays, ["user_id", *PLACE], median, telemetry.heavy_users, totals, distinct=True)
 
 
 def _movement(places: DataFrame, key: str) -> DataFrame:

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lendprint import layout, vocabulary
-from lendprint.features.telemetry import EDGE_COLUMNS, Skew, usage_edges
+from lendprint.features.telemetry import EDGE_COLUMNS, Skew, Telemetry, usage_edges
 from lendprint.functions.labels import bucket_category, canonical_carrier, clean_label
 from lendprint.functions.sql import literal
 from lendprint.functions.values import row_total
-from lendprint.operators.frames import aggregate, project
+from lendprint.operators.frames import aggregate, with_columns
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ PAGES = Category("page", "page_bucket", vocabulary.PAGES, layout.USER_PAGES, lay
 BRANDS = Category(
     "brand", "brand_bucket", vocabulary.BRAND_BUCKETS, layout.USER_BRANDS, layout.DEVICE_BRANDS, as_flags=True
 )
-CARRIERS = Category(
+_CARRIERS = Category(
     "operator",
     bucket_category(canonical_carrier(clean_label("carrier")), vocabulary.CARRIERS),
     vocabulary.CARRIER_BUCKETS,
@@ -50,25 +50,34 @@ _SHARING = {"associated_devices": "count(*)", "associated_users": "sum(n_events
 
 
 def rollup_features(
-    events: DataFrame, skew: Skew, categories: Iterable[Category] = (), with_sharing: bool = False
+    events: DataFrame, skew: Skew, categories: Iterable[Category] = (), with_sharing: bool = False, weight: str = "1"
 ) -> DataFrame:
     """The features of the given categories for every user with a device, from one pass over the events.
 
-    ``with_sharing`` adds the user's number of handsets and the event-weighted number of users on them.
+    ``with_sharing`` adds the user's number of handsets and the event-weighted number of users on them. A row that
+    stands for several events has a ``weight``.
     """
-    labels, per_edge, features = {}, {}, dict(_SHARING) if with_sharing else {}
+    labels, features = {}, dict(_SHARING) if with_sharing else {}
+    per_edge = {"n_events": f"sum({weight})"}
     per_device = {"device_events": "sum(IF(user_id IS NULL, 0, n_events))"}
     for category in categories:
         tallies = {f"{category.name}_{value}": value for value in category.values}
         labels[category.name] = category.label
-        per_edge |= {tally: f"count_if({category.name} = {literal(value)})" for tally, value in tallies.items()}
-        per_device |= {f"device_{tally}": f"sum(IF(user_id IS NULL, 0, {tally}))" for tally in tallies}
+        for tally, value in tallies.items():
+            per_edge[tally] = f"sum(IF({category.name} = {literal(value)}, {weight}, 0))"
+            per_device[f"device_{tally}"] = f"sum(IF(user_id IS NULL, 0, {tally}))"
         own, rolled_up = _flag_features(tallies) if category.as_flags else _count_features(tallies)
         features |= dict(zip(category.user_features, own)) | dict(zip(category.device_features, rolled_up))
-    edges = usage_edges(project(events, EDGE_COLUMNS, labels), skew, per_edge, per_device)
+    edges, _ = usage_edges(with_columns(events, labels), skew, per_edge, per_device)
     return aggregate(edges.where("kept AND device IS NOT NULL"), ["user_id"], features)
 
 
+def carrier_features(telemetry: Telemetry) -> DataFrame:
+    """The features of the mobile operators. A missing carrier is filled first, and each text is matched once per edge."""
+    carriers = with_columns(telemetry.counted(["carrier"]), {"has_lat": "located", "has_lon": "located"})
+    return rollup_features(carriers, telemetry.skew, [_CARRIERS], weight="n_events")
+
+
 def _count_features(tallies: Iterable[str]) -> tuple[list[str], list[str]]:
     """The totals count all events, also those whose value has no feature.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lendprint.features.activity import day_period_counts
 from lendprint.features.handsets import device_builds
 from lendprint.features.targets import target_labels, target_users, user_device_pairs
-from lendprint.features.telemetry import Skew
+from lendprint.features.telemetry import EDGE, Skew
 from lendprint.operators.co_users import co_user_totals
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.graph import hops_from_sources, label_rings
@@ -20,9 +20,8 @@ _USAGE = {"n_events": "count(*)", "first_at": "min(updated_at)", "last_at": "max
 
 def user_device_edges(requests: DataFrame) -> DataFrame:
     """One row per user and handset: its events, their first and last time, and the degree of both ends."""
-    skew = Skew(requests)
-    events = distinct_events(requests.where("user_id IS NOT NULL AND device != ''"), ["user_id", "device", "updated_at"])
-    edges = aggregate(events, ["user_id", "device"], _USAGE)
+    events = distinct_events(requests.where("user_id IS NOT NULL AND device != ''"), [*EDGE, "updated_at"])
+    edges, skew = Skew(requests).recount(aggregate(events, EDGE, _USAGE))
     edges = with_group_totals(edges, ["user_id"], {"user_devices": "count(*)"}, skew.users, "device")
     return with_group_totals(edges, ["device"], {"device_users": "count(*)"}, skew.devices, "user_id")
 
@@ -49,8 +48,7 @@ def neighborhood_summary(target_list: DataFrame, requests: DataFrame) -> DataFra
 
     The neighborhoods are never listed. A handset is summed up once, and its totals are added up per target.
     """
-    skew = Skew(requests)
-    edges = aggregate(distinct_events(requests, ["user_id", "device", "updated_at"]), ["user_id", "device"], _USAGE)
+    edges, skew = Skew(requests).recount(aggregate(distinct_events(requests, [*EDGE, "updated_at"]), EDGE, _USAGE))
     device_totals = {
         "device_users": "count(user_id)",
         "device_events": "sum(n_events)",
@@ -83,8 +81,7 @@ def neighborhood_summary(target_list: DataFrame, requests: DataFrame) -> DataFra
 
 def label_exposure(target_list: DataFrame, requests: DataFrame) -> DataFrame:
     """Per target with a handset, how many of their co-users have a known outcome and how many were unprofitable."""
-    skew = Skew(requests)
-    edges = user_device_pairs(requests)
+    edges, skew = Skew(requests).recount(user_device_pairs(requests))
     edges = with_group_totals(edges, ["device"], {"device_users": "count(*)"}, skew.devices, "user_id")
     edges = materialize(skew_join(edges, target_labels(target_list), ["user_id"], skew.users, "device", "inner"), "edges")
     weights = {"n_labelled": "IF(label IS NULL, 0L, 1L)", "n_unprofitable": "IF(label = 0, 1L, 0L)"}
@@ -95,8 +92,8 @@ def label_exposure(target_list: DataFrame, requests: DataFrame) -> DataFrame:
 
 def sharing_rings(requests: DataFrame) -> DataFrame:
     """Every user with a handset and their ring: all the users they are connected to through shared handsets."""
-    skew = Skew(requests)
     edges = materialize(user_device_pairs(requests), "edges")
+    skew = Skew(edges)
     ringed = materialize(label_rings(edges, skew.users, skew.devices), "rings")
     rings = aggregate(
         ringed,
@@ -109,8 +106,8 @@ def sharing_rings(requests: DataFrame) -> DataFrame:
 
 def hops_to_unprofitable(target_list: DataFrame, requests: DataFrame) -> DataFrame:
     """For every user with a handset, the fewest shared-handset links to an unprofitable user, and who that is."""
-    skew = Skew(requests)
+    pairs, skew = Skew(requests).recount(user_device_pairs(requests))
     sources = project(target_labels(target_list).where("label = 0"), ["user_id"], {"source": "user_id"})
-    edges = materialize(skew_join(user_device_pairs(requests), sources, ["user_id"], skew.users, "device"), "edges")
+    edges = materialize(skew_join(pairs, sources, ["user_id"], skew.users, "device"), "edges")
     reached = project(hops_from_sources(edges, skew.users, skew.devices), ["user_id", "hops"], {"nearest_user_id": "source"})
     return project(edges, ["user_id"]).distinct().join(reached, "user_id", "left")

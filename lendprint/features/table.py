@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from lendprint import layout
 from lendprint.features import activity, battery, classes, handsets, places, rollups
-from lendprint.features.telemetry import Skew, Telemetry
+from lendprint.features.telemetry import Telemetry
 from lendprint.operators.frames import join_blocks, project
 from lendprint.scratch import in_parallel, materialize
 from lendprint.sources.addresses import POINT, address_index, decode_addresses
 
 _EVENT_COLUMNS = (
-    "updated_at", "day_period", "second_of_day", "page_bucket", "brand_bucket", "carrier", "os_text", "locale_text",
-    "build", "battery", "battery_state", "speed", "altitude", *POINT, *places.PLACE, *handsets.HEALTH_COLUMNS,
+    "updated_at", "day_period", "minute_of_day", "second_of_day", "page_bucket", "brand_bucket", "carrier", "os_text",
+    "locale_text", "build", "battery_state", *classes.READINGS, *POINT, *places.PLACE, *handsets.HEALTH_COLUMNS,
 )
 # Features that are 0 for a user with no place, whom their blocks leave out.
 _ZERO_WITHOUT_PLACE = (
@@ -42,65 +42,52 @@ def user_feature_batches(
     Preparing the events and everything that depends on other people's use of a handset is done once for all batches.
     """
     spark = requests.sparkSession
-    telemetry = Telemetry(requests, _EVENT_COLUMNS, wanted=users)
-    filled, index = in_parallel(
+    telemetry, index = in_parallel(
         spark,
-        lambda: materialize(telemetry.filled.drop("build"), "filled"),
+        lambda: Telemetry.prepare(requests, _EVENT_COLUMNS, wanted=users),
         lambda: materialize(address_index(decode_addresses(addresses), ["address_keys"]), "address_index"),
     )
-    handset_steps, handset_blocks = _handset_steps(telemetry, filled), []
+    shared_steps, shared_blocks = _handset_steps(telemetry), []
     for batch in range(batches):
-        in_batch = f"wanted AND pmod(xxhash64(user_id), {batches}) = {batch}"
-        personal_steps = _personal_steps(filled.where(in_batch), index, telemetry.skew)
-        blocks = in_parallel(spark, *map(_stored, [*personal_steps, *handset_steps]))
-        handset_steps, handset_blocks = [], handset_blocks or blocks[len(personal_steps):]
-        base = project(telemetry.edges.where(f"{in_batch} AND device IS NOT NULL"), ["user_id"]).distinct()
-        yield _laid_out(join_blocks(base, [*blocks[: len(personal_steps)], *handset_blocks], "user_id"))
+        own = telemetry.of_wanted(f"pmod(xxhash64(user_id), {batches}) = {batch}")
+        steps = _personal_steps(own, index)
+        blocks = in_parallel(spark, *map(_stored, [*steps, *shared_steps]))
+        shared_steps, shared_blocks = [], [*shared_blocks, *blocks[len(steps) :]]
+        with_device = project(own.edges.where("device IS NOT NULL"), ["user_id"]).distinct()
+        yield _laid_out(join_blocks(with_device, [*blocks[: len(steps)], *shared_blocks], "user_id"))
 
 
-def _handset_steps(telemetry: Telemetry, filled: DataFrame) -> list[_Step]:
+def _handset_steps(telemetry: Telemetry) -> list[_Step]:
     """Blocks that read the events of a user's handsets, whoever made them."""
-    skew, edges = telemetry.skew, telemetry.edges.where("wanted")
-    categories = (rollups.DAY_PERIODS, rollups.BRANDS, rollups.CARRIERS, rollups.PAGES)
+    categories = (rollups.DAY_PERIODS, rollups.BRANDS, rollups.PAGES)
     return [
-        lambda: rollups.rollup_features(filled, skew, categories, with_sharing=True),
-        lambda: places.device_movement_features(edges, places.device_movement(filled), skew.devices),
-        lambda: handsets.build_median_feature(telemetry.events, edges, skew),
-        lambda: battery.peer_battery(filled, skew),
+        lambda: rollups.rollup_features(telemetry.events, telemetry.skew, categories, with_sharing=True),
+        lambda: rollups.carrier_features(telemetry),
+        lambda: places.device_movement_features(telemetry),
+        lambda: handsets.build_median_feature(telemetry),
+        lambda: battery.peer_battery(telemetry),
     ]
 
 
-def _personal_steps(own: DataFrame, index: DataFrame, skew: Skew) -> list[_Step]:
+def _personal_steps(own: Telemetry, index: DataFrame) -> list[_Step]:
     """Blocks that read only the user's own events."""
     visited = places.user_places(own)
+    simple_blocks = (activity.activity_features, activity.first_event_features, handsets.os_locale_features)
     return [
-        lambda: _class_features(own, visited, skew),
+        lambda: _class_features(own, visited),
         lambda: places.user_movement_features(visited),
-        lambda: places.address_features(own, index),
-        lambda: join_blocks(
-            handsets.health_features(own),
-            [activity.activity_features(own), activity.first_event_features(own), handsets.os_locale_features(own)],
-            "user_id",
-        ),
+        lambda: places.address_features(own.events, index),
+        lambda: join_blocks(handsets.health_features(own.events), [block(own) for block in simple_blocks], "user_id"),
     ]
 
 
-def _class_features(own: DataFrame, visited: DataFrame, skew: Skew) -> DataFrame:
-    labelled = classes.attach_classes(
-        classes.kept_events(own),
-        skew.users,
-        "event_id",
-        timing=classes.timing_models(classes.user_seconds(own)),
-        location=classes.location_models(visited, skew.users),
-    )
-    needed = [
-        "event_id", "user_id", "device", "updated_at", "day_period", "located", "battery", "speed", "altitude",
-        "timing_class", "location_class",
-    ]
-    classified = materialize(project(labelled, needed), "classified")
+def _class_features(own: Telemetry, visited: DataFrame) -> DataFrame:
+    columns = ["updated_at", "day_period", *classes.READINGS]
+    events = classes.classified_events(own, columns, classes.timing_models(own), classes.location_models(own, visited))
+    events = materialize(events.drop("second_of_day", *places.PLACE), "classified")
     blocks = (classes.TIMING_CLASSES, classes.LOCATION_CLASSES, classes.BATTERY_GRID, battery.OWN_BATTERY)
-    dwell_times = classes.dwell_time_features(classes.location_sessions(classified, skew.users), skew.users)
-    return join_blocks(classes.median_features(classified, blocks, skew.users), [dwell_times], "user_id")
+    dwell_times = classes.dwell_time_features(classes.location_sessions(events, own.heavy_users), own.heavy_users)
+    return join_blocks(classes.median_features(events, blocks, own.heavy_users), [dwell_times], "user_id")
 
 
 def _stored(step: _Step) -> _Step:

@@ -6,36 +6,51 @@ Two terms decide which events a feature sees:
 * A user's **kept** events are those on located devices or, if there are none, all their events.
 
 Both, and every fill value, depend only on the user and the device. So they are worked out on the small table of
-user-device edges and reach the events through a single join.
+user-device edges, and a block may aggregate its events first and fill the few resulting rows afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from lendprint.functions.geo import e4_to_e3
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.impute import group_modes
 from lendprint.operators.skew import HeavyKeys, skew_join, with_group_totals
 from lendprint.scratch import materialize
 from lendprint.session import MAX_GROUP_ROWS
-from lendprint.sources.requests import event_columns
+from lendprint.sources.requests import EVENT_COLUMNS, event_columns
 
-EDGE_COLUMNS = ("user_id", "device", "has_lat", "has_lon")
+EDGE = ("user_id", "device")
+EDGE_COLUMNS = (*EDGE, "has_lat", "has_lon")
 
 # Columns filled from the device's most frequent value, with the events that have a say in it.
 _MODE_FILLED = {"lat_e3": "true", "lon_e3": "true", "carrier": "user_id IS NOT NULL", "os_text": "user_id IS NOT NULL"}
 # Columns filled from the device's mean, then the user's mean, then 0.
 _MEAN_FILLED = ("speed", "altitude")
+# Columns that need not be shuffled and stored when the second column is, and how they follow from it.
+_DERIVABLE = (
+    ("day_period", "updated_at", EVENT_COLUMNS["day_period"]),
+    ("second_of_day", "updated_at", EVENT_COLUMNS["second_of_day"]),
+    ("minute_of_day", "updated_at", EVENT_COLUMNS["minute_of_day"]),
+    ("has_lat", "lat_e3", "lat_e3 IS NOT NULL"),
+    ("has_lon", "lon_e3", "lon_e3 IS NOT NULL"),
+    ("has_lat", "lat_e4", "lat_e4 IS NOT NULL"),
+    ("has_lon", "lon_e4", "lon_e4 IS NOT NULL"),
+    ("lat_e3", "lat_e4", e4_to_e3("lat_e4")),
+    ("lon_e3", "lon_e4", e4_to_e3("lon_e4")),
+)
 
 
 class Skew:
-    """The users and devices with more requests than one task should get. Each is counted on first use."""
+    """The users and devices with more rows in a stored table than one task should get. Each is counted on first use."""
 
-    def __init__(self, requests: DataFrame):
-        self._requests = requests
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
 
     @cached_property
     def users(self) -> HeavyKeys:
@@ -45,12 +60,19 @@ class Skew:
     def devices(self) -> HeavyKeys:
         return self._heavy("device")
 
+    def recount(self, reduced: DataFrame) -> tuple[DataFrame, Skew]:
+        """An aggregate of these rows with its own skew, which is usually none: a busy user has few devices."""
+        if self._all_fit_one_task:
+            return reduced, self
+        stored = materialize(reduced, "reduced")
+        return stored, Skew(stored)
+
     @cached_property
     def _all_fit_one_task(self) -> bool:
-        return self._requests.count() <= MAX_GROUP_ROWS.of(self._requests.sparkSession)
+        return self._rows.count() <= MAX_GROUP_ROWS.of(self._rows.sparkSession)
 
     def _heavy(self, key: str) -> HeavyKeys:
-        return HeavyKeys() if self._all_fit_one_task else HeavyKeys.find(event_columns(self._requests, [key]), [key])
+        return HeavyKeys() if self._all_fit_one_task else HeavyKeys.find(event_columns(self._rows, [key]), [key])
 
 
 def usage_edges(
@@ -59,11 +81,11 @@ def usage_edges(
     per_edge: Mapping[str, str] | None = None,
     per_device: Mapping[str, str] | None = None,
     per_user: Mapping[str, str] | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, Skew]:
     """One row per user and device, null included, with ``n_events``, ``device_users``, ``located`` and ``kept``.
 
     ``events`` needs the ``EDGE_COLUMNS``. Further aggregates run in turn over an edge's events, over a device's edges
-    (its userless edge included) and over a user's edges.
+    (its userless edge included) and over a user's edges. The skew of the edges is returned with them.
     """
     edge_totals = {"n_events": "count(*)", "has_lat": "max(has_lat)", "has_lon": "max(has_lon)", **(per_edge or {})}
     device_totals = {
@@ -73,99 +95,126 @@ def usage_edges(
         **(per_device or {}),
     }
     located = "coalesce(device_has_lat AND device_has_lon, false)"
-    edges = aggregate(events, ["user_id", "device"], edge_totals)
+    edges, skew = skew.recount(aggregate(events, EDGE, edge_totals))
     edges = with_group_totals(edges, ["device"], device_totals, skew.devices, "user_id").where("user_id IS NOT NULL")
     user_totals = {"user_located": f"max({located})", **(per_user or {})}
     edges = with_group_totals(edges, ["user_id"], user_totals, skew.users, "device")
-    return with_columns(edges, {"located": located, "kept": f"{located} OR NOT user_located"})
+    return with_columns(edges, {"located": located, "kept": f"{located} OR NOT user_located"}), skew
+
 
+def store_events(requests: DataFrame, columns: Iterable[str], skew: Skew) -> DataFrame:
+    """Store every distinct event with the ``EDGE_COLUMNS`` and the named ``EVENT_COLUMNS``.
 
+    A light user's events are stored together, so later aggregations by user or device collapse before they shuffle.
+    The events of heavy users are spread.
+    """
+    wanted = list(dict.fromkeys(["event_id", *EDGE_COLUMNS, *columns]))
+    derived = {name: expression for name, source, expression in _DERIVABLE if name in wanted and source in wanted}
+    rows = event_columns(requests, [name for name in wanted if name not in derived])
+    if skew.users:
+        light, heavy = skew.users.split(rows)
+        events = light.repartition("user_id").distinct().union(heavy.distinct())
+    else:
+        events = rows.repartition("user_id").distinct()
+    return with_columns(materialize(events, "events"), derived)
+
+
+@dataclass(frozen=True)
 class Telemetry:
-    """The tables that feature blocks share, each built on first use and holding only the ``columns`` asked for.
+    """The two stored tables that feature blocks share, and the skew of each.
 
-    ``wanted`` is an optional table of distinct user ids. It sets a flag and removes nothing, because other people's
-    events on a wanted user's devices count toward that user's features.
+    ``events`` holds every distinct event, unfilled. ``edges`` holds the ``usage_edges`` with ``wanted`` and with the
+    ``usual_<column>`` that fills each fillable column.
     """
 
-    def __init__(self, requests: DataFrame, columns: Iterable[str] = (), wanted: DataFrame | None = None):
-        self._requests = requests
-        self._columns = list(dict.fromkeys(["event_id", *EDGE_COLUMNS, *columns]))
-        self._wanted = wanted
-        self._mode_filled = [column for column in _MODE_FILLED if column in self._columns]
-        self._mean_filled = [column for column in _MEAN_FILLED if column in self._columns]
-        self.skew = Skew(requests)
+    events: DataFrame
+    edges: DataFrame
+    skew: Skew
+    edge_skew: Skew
 
-    @cached_property
-    def events(self) -> DataFrame:
-        """Every distinct event, unfilled.
+    @classmethod
+    def prepare(cls, requests: DataFrame, columns: Iterable[str], wanted: DataFrame | None = None) -> Telemetry:
+        """Prepare only the named ``EVENT_COLUMNS``.
 
-        A light user's events are stored together, so later aggregations by user or device collapse before they
-        shuffle. Heavy users and userless events are spread by event.
+        ``wanted`` is an optional table of distinct user ids. It sets a flag and removes nothing, because other people's
+        events on a wanted user's devices count toward that user's features.
         """
-        rows = event_columns(self._requests, self._columns)
-        if not self.skew.users:
-            return materialize(rows.repartition("user_id").distinct(), "events")
-        marked = self.skew.users.mark(rows, "spread")
-        together = marked.where("NOT spread").repartition("user_id").distinct()
-        return materialize(together.union(marked.where("spread").distinct()).drop("spread"), "events")
+        skew = Skew(requests)
+        events = store_events(requests, columns, skew)
+        edges, edge_skew = _edges_with_means(events, [name for name in _MEAN_FILLED if name in events.columns], skew)
+        if wanted is None:
+            edges = with_columns(edges, {"wanted": "true"})
+        else:
+            flags = project(wanted, ["user_id"], {"wanted": "true"})
+            edges = skew_join(edges, flags, ["user_id"], edge_skew.users, "device")
+        if votes := {name: f"IF({say}, {name}, NULL)" for name, say in _MODE_FILLED.items() if name in events.columns}:
+            modes = group_modes(project(events, ["device"], votes), "device", list(votes))
+            edges = skew_join(edges, modes, ["device"], edge_skew.devices, "user_id")
+        return cls(events, materialize(edges, "edges"), skew, edge_skew)
 
-    @cached_property
-    def edges(self) -> DataFrame:
-        """The ``usage_edges``, with ``wanted`` and the ``usual_<column>`` that fills each fillable column."""
-        per_edge, per_device, per_user, usual = {}, {}, {}, {}
-        for column in self._mean_filled:
-            device_mean = f"try_divide(device_{column}_sum, device_{column}_n)"
-            filled_sum = f"coalesce({column}_sum, 0) + (n_events - {column}_n) * {device_mean}"
-            per_edge |= {f"{column}_sum": f"sum({column})", f"{column}_n": f"count({column})"}
-            per_device |= {f"device_{column}_sum": f"sum({column}_sum)", f"device_{column}_n": f"sum({column}_n)"}
-            per_user |= {
-                f"user_{column}_sum": f"sum({filled_sum})",
-                f"user_{column}_n": f"sum(IF(device_{column}_n > 0, n_events, 0))",
-            }
-            usual[f"usual_{column}"] = f"coalesce({device_mean}, try_divide(user_{column}_sum, user_{column}_n), 0)"
-        edges = project(
-            usage_edges(self.events, self.skew, per_edge, per_device, per_user),
-            ["user_id", "device", "n_events", "device_users", "located", "user_located", "kept"],
-            usual,
-        )
-        edges = self._with_wanted(edges)
-        if self._mode_filled:
-            votes = {column: f"IF({_MODE_FILLED[column]}, {column}, NULL)" for column in self._mode_filled}
-            modes = group_modes(project(self.events, ["device"], votes), "device", self._mode_filled)
-            edges = skew_join(edges, modes, ["device"], self.skew.devices, "user_id")
-        return materialize(edges, "edges")
+    @property
+    def users(self) -> DataFrame:
+        """Every user with an event."""
+        return project(self.edges, ["user_id"]).distinct()
 
     @cached_property
-    def filled(self) -> DataFrame:
-        """Every event with a user, with its gaps filled and the flags of its edge."""
+    def heavy_users(self) -> HeavyKeys:
+        """The users with more events than one task should get. Unlike ``skew.users``, never null or out of scope."""
+        return self.skew.users and HeavyKeys.find(self.edges, ["user_id"], weight="n_events")
+
+    def of_wanted(self, user_condition: str) -> Telemetry:
+        """The part that concerns the wanted users who meet a condition, for blocks that read only a user's own events."""
+        edges = self.edges.where(f"wanted AND {user_condition}")
+        return replace(self, events=self.events.where(user_condition), edges=edges)
+
+    def kept_with(self, per_user: Iterable[DataFrame]) -> Telemetry:
+        """The kept part, in which ``fill`` also brings the columns of per-user tables without another join of events."""
+        edges = self.edges.where("kept")
+        for table in per_user:
+            edges = skew_join(edges, table, ["user_id"], self.edge_skew.users, "device")
+        return replace(self, edges=materialize(edges, "kept_edges"))
+
+    def fill(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Those of ``rows`` that have a user, with their gaps filled and the flags of their edge added.
+
+        The rows are events or any aggregate of them that keeps the user and the device.
+        """
         joinable = {"device": "coalesce(device, '')"}
-        joined = skew_join(
-            with_columns(self.events, joinable),
-            with_columns(self.edges, joinable),
-            ["user_id", "device"],
-            self.skew.users,
-            "event_id",
-            "inner",
-        )
+        edges = with_columns(self.edges.drop("n_events"), joinable)
+        joined = skew_join(with_columns(rows, joinable), edges, EDGE, self.skew.users, spread_by, "inner")
         fills = {
-            "device": "nullif(device, '')",
-            "has_lat": "located",
-            "has_lon": "located",
-            **{column: f"coalesce({column}, usual_{column})" for column in self._mode_filled},
+            **{column: f"coalesce({column}, usual_{column})" for column in _MODE_FILLED},
             # A reading without a device is not trusted, and is replaced like a missing one.
-            **{column: f"coalesce(IF(device = '', NULL, {column}), usual_{column})" for column in self._mean_filled},
+            **{column: f"coalesce(IF(device = '', NULL, {column}), usual_{column})" for column in _MEAN_FILLED},
+            "device": "nullif(device, '')",
         }
-        unchanged = [column for column in self._columns if column not in fills]
-        return project(joined, [*unchanged, "device_users", "located", "user_located", "kept", "wanted"], fills)
-
-    @property
-    def users(self) -> DataFrame:
-        """Every user with an event."""
-        return project(self.edges, ["user_id"]).distinct()
-
-    def _with_wanted(self, edges: DataFrame) -> DataFrame:
-        if self._wanted is None:
-            return with_columns(edges, {"wanted": "true"})
-        wanted = project(self._wanted, ["user_id"], {"wanted": "true"})
-        flagged = skew_join(edges, wanted, ["user_id"], self.skew.users, "device")
-        return with_columns(flagged, {"wanted": "wanted IS NOT NULL"})
+        columns = [column for column in joined.columns if not column.startswith("usual_")]
+        return project(joined, [], {column: fills.get(column, column) for column in columns})
+
+    def filled(self, columns: Sequence[str]) -> DataFrame:
+        """Every event with a user, with the named columns filled."""
+        return self.fill(project(self.events, ["event_id", *EDGE, *columns]), "event_id")
+
+    def counted(self, columns: Sequence[str]) -> DataFrame:
+        """Like ``filled``, with equal events of an edge as one row that holds their ``n_events``."""
+        return self.fill(aggregate(self.events, [*EDGE, *columns], {"n_events": "count(*)"}), ", ".join(columns))
+
+    def kept_edges(self, aggregates: Mapping[str, str]) -> DataFrame:
+        """One row per kept edge with aggregates of its events."""
+        return self.fill(aggregate(self.events, EDGE, aggregates), "device").where("kept")
+
+
+def _edges_with_means(events: DataFrame, columns: Sequence[str], skew: Skew) -> tuple[DataFrame, Skew]:
+    """The user's mean is taken over values already filled from the device's mean, one for each event."""
+    per_edge, per_device, per_user, usual = {}, {}, {}, {}
+    for column in columns:
+        device_mean = f"try_divide(device_{column}_sum, device_{column}_n)"
+        per_edge |= {f"{column}_sum": f"sum({column})", f"{column}_n": f"count({column})"}
+        per_device |= {f"device_{column}_sum": f"sum({column}_sum)", f"device_{column}_n": f"sum({column}_n)"}
+        per_user |= {
+            f"user_{column}_sum": f"sum(coalesce({column}_sum, 0) + (n_events - {column}_n) * {device_mean})",
+            f"user_{column}_n": f"sum(IF(device_{column}_n > 0, n_events, 0))",
+        }
+        usual[f"usual_{column}"] = f"coalesce({device_mean}, try_divide(user_{column}_sum, user_{column}_n), 0)"
+    edges, edge_skew = usage_edges(events, skew, per_edge, per_device, per_user)
+    return project(edges, [*EDGE, "n_events", "device_users", "located", "user_located", "kept"], usual), edge_skew

@@ -14,21 +14,21 @@ PLACE_UNITS_PER_DEGREE = 1000
 
 def to_e4(degrees: str) -> str:
     """Scaled as a double, then rounded half to even. Null unless the result is finite and fits 64 bits."""
-    return f"try_cast(rint({degrees} * 1e4) AS bigint)"
+    return f"IF(abs({degrees}) < 9.2e14, bigint(rint({degrees} * 1e4)), NULL)"
 
 
-def to_e3(degrees: str) -> str:
-    """Rounded to four decimals and then to three, so 25.00149 gives 25002."""
-    return f"try_cast(rint(rint({degrees} * 1e4) / 1e4 * 1e3) AS bigint)"
+def e4_to_e3(e4: str) -> str:
+    """Rounded once more, in doubles. So 25.00149 degrees give 250015 and then 25002."""
+    return f"bigint(rint({e4} / 1e4 * 1e3))"
 
 
 def parse_lat_long(text: str) -> tuple[str, str]:
     """The e4 latitude and longitude of '<lat>,<lon>' text; nulls if it is malformed."""
     well_formed = matches(text, f" *{DECIMAL_PATTERN} *, *{DECIMAL_PATTERN} *")
     latitude, longitude = (
-        to_e4(f"IF({well_formed}, try_cast(substring_index({text}, ',', {side}) AS double), NULL)") for side in (1, -1)
+        to_e4(f"try_cast(substring_index({text}, ',', {side}) AS double)") for side in (1, -1)
     )
-    return latitude, longitude
+    return f"IF({well_formed}, {latitude}, NULL)", f"IF({well_formed}, {longitude}, NULL)"
 
 
 def format_lat_long(lat_e4: str, lon_e4: str) -> str:

@@ -10,6 +10,7 @@ import numpy as np
 _NEAR_TIE = 1 - 1e-12
 # Up to this many pairs of cuts are cheaper to score at once than to search.
 _SCORED_AT_ONCE = 8_192
+_END_OF_DAY = 86_400
 
 
 def three_means(rows: np.ndarray) -> tuple:
@@ -44,14 +45,29 @@ def three_means(rows: np.ndarray) -> tuple:
     return tuple(value for center in range(3) for value in (*centers[:, center], ranking.index(center)))
 
 
-def best_cuts(rows: np.ndarray) -> tuple[int, int]:
-    """Where the second and third run start in the best split of three or more distinct ``(value, weight)`` rows.
+def split_day(rows: np.ndarray) -> tuple[int, int, bool]:
+    """The seconds at which the second and third run of ``(second, events)`` rows start, and whether to swap runs 0 and 1.
+
+    Three or more distinct minutes are cut into the three optimal runs. Of two minutes the busier is class 0.
+    """
+    seconds, positions = np.unique(rows[:, 0], return_inverse=True)
+    events = np.bincount(positions, rows[:, 1]).astype(np.int64)
+    minutes = seconds // 60
+    early, late = minutes == minutes[0], minutes == minutes[-1]
+    if early.all():
+        return _END_OF_DAY, _END_OF_DAY, False
+    if (early | late).all():
+        return minutes[-1] * 60, _END_OF_DAY, events[late].sum() > events[early].sum()
+    return *best_cuts(seconds, events), False
+
+
+def best_cuts(values: np.ndarray, weights: np.ndarray) -> tuple[int, int]:
+    """Where the second and third run start in the best split of three or more distinct, sorted integers.
 
     The split minimizes the weighted squared distance from the runs' means (Wang and Song, 2011). The best first cut
     never moves left as the second moves right, so divide and conquer finds it in O(n log n). Near ties are settled in
     exact fractions, and true ties go to the earliest cuts.
     """
-    values, weights = rows[rows[:, 0].argsort()].T
     mass, moment = (np.concatenate([[0], np.cumsum(terms)]) for terms in (weights, weights * (values - values[0])))
     end = len(values)
 

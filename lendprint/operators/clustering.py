@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendprint.functions.geo import squared_distance
-from lendprint.kernels.clustering import best_cuts, three_means
+from lendprint.kernels.clustering import split_day, three_means
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
 from lendprint.operators.per_group import reduce_groups
 from lendprint.operators.skew import HeavyKeys, skew_join
@@ -22,7 +22,6 @@ _LOCATION_MODEL = {
     for part, sql_type in (("x", "double"), ("y", "double"), ("class", "int"))
 }
 _TIMING_MODEL = {"first_cut": "int", "second_cut": "int", "swap_first_classes": "boolean"}
-_SECONDS_PER_DAY = 86_400
 
 
 def cluster_locations(points: DataFrame, key: str, heavy: HeavyKeys) -> DataFrame:
@@ -43,22 +42,16 @@ def location_class(lat_e3: str = "lat_e3", lon_e3: str = "lon_e3") -> str:
     return _at_nearest_center(lat_e3, lon_e3, "center_class{}")
 
 
-def cluster_timings(seconds: DataFrame, key: str) -> DataFrame:
-    """A timing model of each key's ``(second_of_day, n_events)`` rows, of which a day allows at most 86,400.
+def cluster_timings(events: DataFrame, key: str, heavy: HeavyKeys) -> DataFrame:
+    """A timing model of the ``second_of_day`` of each key's events.
 
-    Three or more distinct minutes are cut into the three optimal runs. Of two minutes the busier is class 0.
+    Heavy keys are first counted by second, which leaves at most 86,400 rows of each.
     """
-
-    def fit(rows):
-        minutes = rows[:, 0] // 60
-        early, late = minutes == minutes.min(), minutes == minutes.max()
-        if not (early | late).all():
-            return *best_cuts(rows), False
-        if early.all():
-            return _SECONDS_PER_DAY, _SECONDS_PER_DAY, False
-        return minutes.max() * 60, _SECONDS_PER_DAY, rows[late, 1].sum() > rows[early, 1].sum()
-
-    return reduce_groups(seconds, key, ["second_of_day", "n_events"], fit, _TIMING_MODEL)
+    seconds = project(events, [key, "second_of_day"], {"n_events": "1L"})
+    if heavy:
+        light, large = heavy.split(seconds)
+        seconds = light.union(aggregate(large, [key, "second_of_day"], {"n_events": "count(*)"}))
+    return reduce_groups(seconds, key, ["second_of_day", "n_events"], split_day, _TIMING_MODEL)
 
 
 def timing_class(second_of_day: str = "second_of_day") -> str:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendprint.functions.sql import all_present
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.scratch import materialize
-from lendprint.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, shuffle_partitions
+from lendprint.session import MAX_GROUP_ROWS, MAX_LISTED_KEYS, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -19,42 +18,51 @@ class HeavyKeys:
     """The values of ``columns`` that hold more rows than one task should get. False if there are none.
 
     Heavy keys of a table also cover whatever is filtered or aggregated from it, and any finer grouping, so one count
-    serves a whole job. Operators give the same result with or without them.
+    serves a whole job. Operators give the same result for a key whether or not it is treated as heavy.
+
+    The heaviest keys are ``listed`` by hash, which makes them a plain filter that Spark pushes down to the scan. If
+    there are too many to list, ``stored`` is a table of all their hashes.
     """
 
     columns: tuple[str, ...] = ()
-    keys: DataFrame | None = None
+    listed: tuple[int, ...] = ()
+    stored: DataFrame | None = None
 
     @classmethod
-    def find(cls, df: DataFrame, columns: Sequence[str], max_rows: int | None = None) -> HeavyKeys:
-        """Count the rows of every key, null included."""
-        spark = df.sparkSession
-        max_rows = MAX_GROUP_ROWS.of(spark) if max_rows is None else max_rows
-        found = aggregate(df, columns, {"_rows": "count(*)"}).where(f"_rows > {max_rows}").drop("_rows")
-        max_listed = MAX_BROADCAST_ROWS.of(spark)
-        listed = found.limit(max_listed + 1).toArrow()
-        if listed.num_rows == 0:
-            return cls()
-        if listed.num_rows > max_listed:
-            return cls(tuple(columns), materialize(found, "heavy_keys"))
-        return cls(tuple(columns), F.broadcast(spark.createDataFrame(listed, found.schema)))
+    def find(cls, df: DataFrame, columns: Sequence[str], max_rows: int | None = None, weight: str = "1") -> HeavyKeys:
+        """Count the rows of every key, null included. A row that stands for several has a ``weight``."""
+        spark, found = df.sparkSession, cls(tuple(columns))
+        max_rows, max_listed = max_rows or MAX_GROUP_ROWS.of(spark), MAX_LISTED_KEYS.of(spark)
+        sizes = aggregate(df, columns, {"_rows": f"sum({weight})"}).where(f"_rows > {max_rows}")
+        hashes = project(sizes, ["_rows"], {"_hash": found._hash})
+        heaviest = [row["_hash"] for row in hashes.orderBy("_rows", ascending=False).take(max_listed + 1)]
+        stored = materialize(hashes, "heavy_keys") if len(heaviest) > max_listed else None
+        return replace(found, listed=tuple(heaviest[:max_listed]), stored=stored)
 
     def __bool__(self) -> bool:
-        return self.keys is not None
+        return bool(self.listed)
+
+    @property
+    def is_listed(self) -> str:
+        """The condition for the heaviest keys. Any other key holds too small a share of the rows to unbalance a join."""
+        return f"({self._hash} IN ({', '.join(f'{value}L' for value in self.listed)}))"
 
     def renamed(self, *columns: str) -> HeavyKeys:
         """The same keys, for a table that holds them under other column names."""
-        return HeavyKeys(columns, self.keys.toDF(*columns)) if self else self
+        return replace(self, columns=columns)
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the light keys and those of the heavy keys. ``df`` must have no null keys."""
-        light, heavy = (df.join(self.keys, list(self.columns), how) for how in ("left_anti", "left_semi"))
-        return project(light, df.columns), project(heavy, df.columns)
+        """The rows of the light keys and those of the heavy keys."""
+        if self.stored is None:
+            return df.where(f"NOT {self.is_listed}"), df.where(self.is_listed)
+        unlisted = with_columns(df.where(f"NOT {self.is_listed}"), {"_hash": self._hash})
+        light, heavy = (unlisted.join(self.stored, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+        return light, heavy.union(df.where(self.is_listed))
 
-    def mark(self, df: DataFrame, flag: str) -> DataFrame:
-        """Add a column that is true where the key is heavy or null."""
-        marked = df.join(with_columns(self.keys, {flag: "true"}), list(self.columns), "left")
-        return project(marked, df.columns, {flag: f"coalesce({flag}, NOT {all_present(*self.columns)})"})
+    @property
+    def _hash(self) -> str:
+        # Hashed as text, so that a key has the same hash in every table, whatever its integer type there.
+        return f"xxhash64({', '.join(f'string({column})' for column in self.columns)})"
 
 
 def skew_join(
@@ -67,13 +75,9 @@ def skew_join(
     """
     if not heavy:
         return rows.join(lookup, list(keys), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = project(
-        heavy.mark(rows, "_heavy"), rows.columns, {"_salt": f"IF(_heavy, int(pmod(xxhash64({spread_by}), {salts})), 0)"}
-    )
-    repeated = project(
-        heavy.mark(lookup, "_heavy"), lookup.columns, {"_salt": f"explode(sequence(0, IF(_heavy, {salts - 1}, 0)))"}
-    )
+    salts = f"IF({heavy.is_listed}, {shuffle_partitions(rows.sparkSession)}, 1)"
+    salted = with_columns(rows, {"_salt": f"coalesce(int(pmod(xxhash64({spread_by}), {salts})), 0)"})
+    repeated = with_columns(lookup, {"_salt": f"explode(sequence(0, {salts} - 1))"})
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -2,84 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lendprint.features import classes
+from lendprint.features.classes import READINGS
 from lendprint.features.places import PLACE, user_places
 from lendprint.features.telemetry import Telemetry
 from lendprint.operators.frames import join_blocks, project
-from lendprint.scratch import materialize
-from lendprint.sources.tables import read_table
-
-_READINGS = ("battery", "speed", "altitude")
+from lendprint.queries.inputs import prepared
 
 
 def location_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct places, clustered into up to three classes."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), PLACE)
-    visited, heavy_users = user_places(telemetry.filled), telemetry.skew.users
-    models = classes.location_models(visited, heavy_users)
-    return classes.attach_classes(visited, heavy_users, ", ".join(PLACE), location=models)
+    return classes.location_classes(prepared(spark, data_dir, PLACE))
 
 
 def timing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct seconds of the day, split optimally into up to three classes."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["second_of_day"])
-    seconds = classes.user_seconds(telemetry.filled)
-    return classes.attach_classes(seconds, telemetry.skew.users, "second_of_day", timing=classes.timing_models(seconds))
+    return classes.timing_classes(prepared(spark, data_dir, ["second_of_day"]))
 
 
 def classified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept event with its timing class and, on a located device, its place and location class."""
-    _, events = _classify(spark, data_dir, [], by_time=True, by_place=True)
+    telemetry = prepared(spark, data_dir, ["second_of_day", *PLACE])
+    events = classes.classified_events(telemetry, [], classes.timing_models(telemetry), _location_models(telemetry))
     return project(events, ["event_id", "user_id", *PLACE, "second_of_day", "timing_class", "location_class"])
 
 
 def location_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's stays within one location class, with their lengths."""
-    telemetry, events = _classify(spark, data_dir, ["updated_at"], by_place=True)
-    return classes.location_sessions(events, telemetry.skew.users)
+    return _location_sessions(prepared(spark, data_dir, ["updated_at", *PLACE]))
 
 
 def dwell_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical length of a stay in each location class."""
-    telemetry, events = _classify(spark, data_dir, ["updated_at"], by_place=True)
-    heavy_users = telemetry.skew.users
-    dwell_times = classes.dwell_time_features(classes.location_sessions(events, heavy_users), heavy_users)
+    telemetry = prepared(spark, data_dir, ["updated_at", *PLACE])
+    dwell_times = classes.dwell_time_features(_location_sessions(telemetry), telemetry.heavy_users)
     return join_blocks(telemetry.users, [dwell_times], "user_id").fillna(0)
 
 
 def location_class_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and median battery, speed and altitude in each location class."""
-    telemetry, events = _classify(spark, data_dir, _READINGS, by_place=True)
-    return classes.median_features(events, [classes.LOCATION_CLASSES], telemetry.skew.users)
+    telemetry = prepared(spark, data_dir, [*READINGS, *PLACE])
+    events = classes.classified_events(telemetry, READINGS, location=_location_models(telemetry))
+    return classes.median_features(events, [classes.LOCATION_CLASSES], telemetry.heavy_users)
 
 
 def timing_class_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and median battery, speed and altitude in each timing class."""
-    telemetry, events = _classify(spark, data_dir, _READINGS, by_time=True)
-    return classes.median_features(events, [classes.TIMING_CLASSES], telemetry.skew.users)
+    telemetry = prepared(spark, data_dir, [*READINGS, "second_of_day"])
+    events = classes.classified_events(telemetry, READINGS, timing=classes.timing_models(telemetry))
+    return classes.median_features(events, [classes.TIMING_CLASSES], telemetry.heavy_users)
 
 
 def battery_grid_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median battery on the three-by-three grid of location and timing classes."""
-    telemetry, events = _classify(spark, data_dir, ["battery"], by_time=True, by_place=True)
-    return classes.median_features(events, [classes.BATTERY_GRID], telemetry.skew.users)
-
-
-def _classify(
-    spark: SparkSession, data_dir: str, columns: Iterable[str], by_time: bool = False, by_place: bool = False
-) -> tuple[Telemetry, DataFrame]:
-    columns = [*columns, *(["second_of_day"] if by_time else []), *(PLACE if by_place else [])]
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), columns)
-    filled, heavy_users = materialize(telemetry.filled, "filled"), telemetry.skew.users
-    classified = classes.attach_classes(
-        classes.kept_events(filled),
-        heavy_users,
-        "event_id",
-        timing=classes.timing_models(classes.user_seconds(filled)) if by_time else None,
-        location=classes.location_models(user_places(filled), heavy_users) if by_place else None,
-    )
-    return telemetry, classified
+    telemetry = prepared(spark, data_dir, ["battery", "second_of_day", *PLACE])
+    models = classes.timing_models(telemetry), _location_models(telemetry)
+    events = classes.classified_events(telemetry, ["battery"], *models)
+    return classes.median_features(events, [classes.BATTERY_GRID], telemetry.heavy_users)
+
+
+def _location_models(telemetry: Telemetry) -> DataFrame:
+    return classes.location_models(telemetry, user_places(telemetry))
+
+
+def _location_sessions(telemetry: Telemetry) -> DataFrame:
+    events = classes.classified_events(telemetry, ["updated_at"], location=_location_models(telemetry))
+    return classes.location_sessions(events, telemetry.heavy_users)

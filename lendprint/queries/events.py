@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendprint.features.places import PLACE
-from lendprint.features.telemetry import Skew, Telemetry
+from lendprint.features.telemetry import Skew, store_events
 from lendprint.functions.labels import parse_version
 from lendprint.operators.frames import project, with_columns
 from lendprint.operators.impute import fill_group_mode, fill_recent_mode
 from lendprint.plans.ingest import export_timelines
+from lendprint.queries.inputs import prepared
 from lendprint.scratch import scratch_path
 from lendprint.sources.requests import distinct_events
 from lendprint.sources.tables import read_table, table_path
@@ -27,24 +28,25 @@ def event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_speed_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed and altitude, filled from the handset's mean, then the user's mean, then 0."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["speed", "altitude"])
-    return project(telemetry.filled, ["event_id", "user_id", "speed", "altitude"])
+    readings = ["speed", "altitude"]
+    return project(prepared(spark, data_dir, readings).filled(readings), ["event_id", "user_id", *readings])
 
 
 def fill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates on the grid of places, each filled from the handset's most frequent one."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), PLACE)
-    events = project(telemetry.events, ["event_id", "user_id", "device", *PLACE])
-    return fill_group_mode(events, "device", PLACE, telemetry.skew.devices, "event_id")
+    requests = read_table(spark, data_dir, "app_requests")
+    skew = Skew(requests)
+    events = project(store_events(requests, PLACE, skew), ["event_id", "user_id", "device", *PLACE])
+    return fill_group_mode(events, "device", PLACE, skew.devices, "event_id")
 
 
 def fill_handset_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept events with carrier and OS text filled from the handset's usual ones, and locale from the user's."""
     labels = ["carrier", "os_text", "locale_text"]
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), labels)
-    kept = project(telemetry.filled.where("kept AND device IS NOT NULL"), ["event_id", "user_id", "device", *labels])
-    filled = fill_group_mode(kept, "user_id", ["locale_text"], telemetry.skew.users, "event_id")
-    return filled.drop("was_filled").withColumnsRenamed({"os_text": "os_version", "locale_text": "locale"})
+    telemetry = prepared(spark, data_dir, labels)
+    kept = telemetry.filled(labels).where("kept AND device IS NOT NULL")
+    filled = fill_group_mode(kept, "user_id", ["locale_text"], telemetry.heavy_users, "event_id")
+    return filled.selectExpr("event_id", "user_id", "device", "carrier", "os_text AS os_version", "locale_text AS locale")
 
 
 def fill_os_recent_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lendprint.features.targets import target_users, user_device_pairs
 from lendprint.layout import FEATURE_TABLE, pack_features
 from lendprint.operators.frames import aggregate, empty_frame
 from lendprint.plans import feature_run, feature_upkeep
-from lendprint.queries.exports import as_csv, as_json_lines
+from lendprint.queries.inputs import as_csv, as_json_lines
 from lendprint.scratch import scratch_path
 from lendprint.sources.csv_tables import write_features
 from lendprint.sources.tables import read_table, table_path

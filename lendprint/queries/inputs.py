@@ -1,9 +1,12 @@
-"""The tables of a data folder, unchanged, in the file formats that the jobs read."""
+"""The tables of a data folder in the forms that the jobs and feature blocks read."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+from lendprint.features.telemetry import Telemetry
 from lendprint.scratch import scratch_path
 from lendprint.sources.csv_tables import write_csv_table
 from lendprint.sources.documents import write_documents
@@ -20,3 +23,7 @@ def as_json_lines(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "request_docs")
     write_documents(read_table(spark, data_dir, "request_docs"), path)
     return path
+
+
+def prepared(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> Telemetry:
+    return Telemetry.prepare(read_table(spark, data_dir, "app_requests"), columns)

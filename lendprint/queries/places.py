@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendprint.features import geocoding, places
 from lendprint.features.places import PLACE
-from lendprint.features.telemetry import Telemetry
 from lendprint.operators.frames import join_blocks, project
 from lendprint.operators.movement import approx_movement_stats
 from lendprint.plans.address_cache import upsert_address_cache
+from lendprint.queries.inputs import prepared
 from lendprint.reports.addresses import address_flags, key_census
 from lendprint.scratch import scratch_path
 from lendprint.sources.addresses import POINT, address_index, decode_addresses, read_addresses
@@ -24,36 +24,33 @@ def modal_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_movement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each user visited and how far apart they lie."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), PLACE)
-    movement = places.user_movement_features(places.user_places(telemetry.filled))
+    telemetry = prepared(spark, data_dir, PLACE)
+    movement = places.user_movement_features(places.user_places(telemetry))
     return join_blocks(telemetry.users, [movement], "user_id").fillna(0)
 
 
 def approx_user_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement of each user with a place, estimated within 1.3% without measuring any pair."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), PLACE)
-    estimates = approx_movement_stats(places.user_places(telemetry.filled), "user_id", telemetry.skew.users)
+    telemetry = prepared(spark, data_dir, PLACE)
+    estimates = approx_movement_stats(places.user_places(telemetry), "user_id", telemetry.heavy_users)
     return estimates.toDF("user_id", "n_points", "approx_max", "approx_average", "approx_total")
 
 
 def device_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each handset was used in and how far apart they lie."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), PLACE)
+    telemetry = prepared(spark, data_dir, PLACE)
     devices = project(telemetry.edges.where("device IS NOT NULL"), ["device"]).distinct()
-    return join_blocks(devices, [places.device_movement(telemetry.filled)], "device").fillna(0)
+    return join_blocks(devices, [places.device_movement(telemetry)], "device").fillna(0)
 
 
 def device_movement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places and movement of each user's handsets, other people's use of them included."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), PLACE)
-    movement = places.device_movement(telemetry.filled)
-    return places.device_movement_features(telemetry.edges, movement, telemetry.skew.devices)
+    return places.device_movement_features(prepared(spark, data_dir, PLACE))
 
 
 def place_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's separate stays at each place, and the time spent there."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["updated_at", *PLACE])
-    return places.place_dwell_times(telemetry.filled, telemetry.skew.users)
+    return places.place_dwell_times(prepared(spark, data_dir, ["updated_at", *PLACE]))
 
 
 def address_flag_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from lendprint import schemas
 from lendprint.features import decision_time, targets
 from lendprint.features.telemetry import Skew
 from lendprint.plans import target_lists
-from lendprint.queries.exports import as_csv
+from lendprint.queries.inputs import as_csv
 from lendprint.scratch import scratch_path
 from lendprint.sources.requests import distinct_events
 from lendprint.sources.tables import read_table

@@ -6,25 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendprint import layout
 from lendprint.features import activity, battery, handsets, rollups
-from lendprint.features.classes import median_features
-from lendprint.features.telemetry import EDGE_COLUMNS, Skew, Telemetry
+from lendprint.features.telemetry import EDGE_COLUMNS, Skew
 from lendprint.operators.frames import join_blocks, project
 from lendprint.operators.impute import fill_row_median
-from lendprint.scratch import materialize
+from lendprint.queries.inputs import prepared
 from lendprint.sources.requests import distinct_events
 from lendprint.sources.tables import read_table
 
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests in total and by part of the day, and the distinct minutes of the day in use."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["day_period", "second_of_day"])
-    return activity.activity_features(telemetry.filled)
+    return activity.activity_features(prepared(spark, data_dir, ["day_period", "minute_of_day"]))
 
 
 def first_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery state, speed and altitude of the earliest usable request."""
     columns = ["updated_at", "battery_state", "speed", "altitude"]
-    return activity.first_event_features(Telemetry(read_table(spark, data_dir, "app_requests"), columns).filled)
+    return activity.first_event_features(prepared(spark, data_dir, columns))
 
 
 def handset_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +33,13 @@ def handset_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_median_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical app build of each user's handsets."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["build"])
-    medians = handsets.build_median_feature(telemetry.events, telemetry.edges, telemetry.skew)
-    return join_blocks(telemetry.users, [medians], "user_id")
+    telemetry = prepared(spark, data_dir, ["build"])
+    return join_blocks(telemetry.users, [handsets.build_median_feature(telemetry)], "user_id")
 
 
 def os_locale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of OS versions and languages, and the highest OS version."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["os_text", "locale_text"])
-    return handsets.os_locale_features(telemetry.filled)
+    return handsets.os_locale_features(prepared(spark, data_dir, ["os_text", "locale_text"]))
 
 
 def sharing_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,25 +65,21 @@ def page_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mobile operators that each user shows, and those seen on their handsets."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["carrier"])
-    return rollups.rollup_features(telemetry.filled, telemetry.skew, [rollups.CARRIERS])
+    return rollups.carrier_features(prepared(spark, data_dir, ["carrier"]))
 
 
 def period_battery_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median battery in each part of the day, with gaps filled from people who share the user's handsets."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["day_period", "battery"])
-    filled, skew = materialize(telemetry.filled.drop("event_id"), "filled"), telemetry.skew
-    own = median_features(filled.where("kept"), [battery.OWN_BATTERY], skew.users)
-    in_use = rollups.rollup_features(filled, skew, [rollups.DAY_PERIODS])
-    joined = join_blocks(in_use, [own, battery.peer_battery(filled, skew)], "user_id")
+    telemetry = prepared(spark, data_dir, ["day_period", "battery"])
+    in_use = rollups.rollup_features(telemetry.events, telemetry.skew, [rollups.DAY_PERIODS])
+    joined = join_blocks(in_use, [battery.own_battery(telemetry), battery.peer_battery(telemetry)], "user_id")
     return project(joined, ["user_id"], battery.PERIOD_BATTERY)
 
 
 def period_battery_row_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median battery in each part of the day, with gaps filled from the user's own other periods."""
-    telemetry = Telemetry(read_table(spark, data_dir, "app_requests"), ["day_period", "battery"])
-    kept = telemetry.filled.where("kept AND device IS NOT NULL")
-    return fill_row_median(median_features(kept, [battery.OWN_BATTERY], telemetry.skew.users), layout.PERIOD_BATTERY)
+    telemetry = prepared(spark, data_dir, ["day_period", "battery"])
+    return fill_row_median(battery.own_battery(telemetry), layout.PERIOD_BATTERY)
 
 
 def _rollup(requests: DataFrame, category: rollups.Category) -> DataFrame:

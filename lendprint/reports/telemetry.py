@@ -37,7 +37,8 @@ def row_loss(requests: DataFrame) -> DataFrame:
     """Per user, the rows left after removing copies, events without coordinates and events without a device."""
     columns = ["event_id", *EDGE_COLUMNS]
     events = aggregate(event_columns(requests, columns), columns, {"copies": "count(*)"})
-    edges = usage_edges(events, Skew(requests), {"n_rows": "sum(copies)", "n_points": "count_if(has_lat AND has_lon)"})
+    counts = {"n_rows": "sum(copies)", "n_points": "count_if(has_lat AND has_lon)"}
+    edges, _ = usage_edges(events, Skew(requests), counts)
     return aggregate(
         edges,
         ["user_id"],

@@ -25,6 +25,8 @@ MAX_GROUP_ROWS = Limit("spark.lendprint.maxGroupRows", 250_000)
 MAX_DIRECT_POINTS = Limit("spark.lendprint.maxDirectPoints", 8_192)
 # Most users of one device that are matched with each other directly.
 MAX_DEVICE_FANOUT = Limit("spark.lendprint.maxDeviceFanout", 64)
+# Most heavy keys that are written into a plan as a filter.
+MAX_LISTED_KEYS = Limit("spark.lendprint.maxListedKeys", 2_000)
 # Most rows of a narrow table that are sent to every executor.
 MAX_BROADCAST_ROWS = Limit("spark.lendprint.maxBroadcastRows", 200_000)
 

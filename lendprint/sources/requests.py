@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendprint import schemas
 from lendprint.functions.clock import day_period, minute_of_day, second_of_day
-from lendprint.functions.geo import to_e3, to_e4
+from lendprint.functions.geo import e4_to_e3, to_e4
 from lendprint.functions.labels import bucket_category, normalize_page, url_token
 from lendprint.functions.values import blank_to_null, finite
 from lendprint.operators.frames import conform_schema, project, require_columns
@@ -33,8 +33,8 @@ EVENT_COLUMNS = {
     "has_lon": f"{finite('longitude')} IS NOT NULL",
     "lat_e4": to_e4("latitude"),
     "lon_e4": to_e4("longitude"),
-    "lat_e3": to_e3("latitude"),
-    "lon_e3": to_e3("longitude"),
+    "lat_e3": e4_to_e3(to_e4("latitude")),
+    "lon_e3": e4_to_e3(to_e4("longitude")),
 }
 
 
