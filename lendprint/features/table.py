@@ -11,6 +11,7 @@ from lendprint.features import activity, battery, classes, handsets, places, rol
 from lendprint.features.telemetry import Telemetry
 from lendprint.operators.frames import join_blocks, project
 from lendprint.scratch import in_parallel, materialize
+from lendprint.session import shuffle_partitions
 from lendprint.sources.addresses import POINT, address_index, decode_addresses
 
 _EVENT_COLUMNS = (
@@ -53,8 +54,7 @@ def user_feature_batches(
         steps = _personal_steps(own, index)
         blocks = in_parallel(spark, *map(_stored, [*steps, *shared_steps]))
         shared_steps, shared_blocks = [], [*shared_blocks, *blocks[len(steps) :]]
-        with_device = project(own.edges.where("device IS NOT NULL"), ["user_id"]).distinct()
-        yield _laid_out(join_blocks(with_device, [*blocks[: len(steps)], *shared_blocks], "user_id"))
+        yield _assemble(own, [*blocks[: len(steps)], *shared_blocks])
 
 
 def _handset_steps(telemetry: Telemetry) -> list[_Step]:
@@ -94,7 +94,10 @@ def _stored(step: _Step) -> _Step:
     return lambda: materialize(step(), "block")
 
 
-def _laid_out(joined: DataFrame) -> DataFrame:
-    zeroed = {name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_PLACE}
-    values = {**zeroed, **battery.PERIOD_BATTERY}
+def _assemble(own: Telemetry, blocks: list[DataFrame]) -> DataFrame:
+    # The ids alone are small, so Spark would gather them in a few tasks before they grow to 154 columns.
+    with_device = project(own.edges.where("device IS NOT NULL"), ["user_id"]).distinct()
+    users = with_device.repartition(shuffle_partitions(own.edges.sparkSession), "user_id")
+    joined = join_blocks(users, [block.hint("merge") for block in blocks], "user_id")
+    values = {name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_PLACE} | battery.PERIOD_BATTERY
     return project(joined, [], {name: values.get(name, name) for name in layout.FEATURE_TABLE})

@@ -84,7 +84,7 @@ def best_cuts(values: np.ndarray, weights: np.ndarray) -> tuple[int, int]:
             seconds = seconds[[len(seconds) // 2]]
         ordered = np.nonzero(firsts[:, None] < seconds)
         first, second = firsts[ordered[0]], seconds[ordered[1]]
-        gains = gain(first, second, np.float64)
+        gains = gain(first, second, lambda wholes: wholes.astype(float))
         near = gains >= gains.max() * _NEAR_TIE
         candidates.extend(zip(gains[near], first[near], second[near]))
         if divide:

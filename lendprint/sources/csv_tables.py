@@ -23,14 +23,17 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 def read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read headed CSV that must have a ``user_id``, giving each column its declared type by name.
 
-    Columns may stand in any order, and undeclared ones stay text. A value that does not fit its type is null. Files
-    whose headers disagree stop the read.
+    Columns may stand in any order. Undeclared ones stay text, and an unnamed index column is dropped. A value that
+    does not fit its type is null. Files whose headers disagree stop the read.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=True)
     header = reader.csv(path)
     require_columns(header, ["user_id"], f"The CSV header at {path}")
+    names = [name for position, name in enumerate(header.columns) if name != f"_c{position}"]
+    # Spark can compare the files' headers only if every column has a name.
+    texts = reader.csv(path, schema=header.schema, enforceSchema=names != header.columns)
     declared = {name.lower(): sql_type for name, sql_type in types.items()}
-    return project(header, [], {name: _typed(name, declared.get(name.lower(), "string")) for name in header.columns})
+    return project(texts, [], {name: _typed(name, declared.get(name.lower(), "string")) for name in names})
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from lendprint.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,8 @@ def tiny_dir(data_root):
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd_tables"))
