@@ -128,14 +128,23 @@ def geocode(
     addresses: str,
     url_template: str,
     user_agent: str,
+    answers: str,
     output: str,
     connections: int = 1,
     pause_seconds: float = 1.0,
 ):
-    """Fetch the targets' missing home addresses from a reverse geocoder whose URL takes {lat} and {lon}."""
+    """Write an address table extended by the targets' missing homes, from a service whose URL takes {lat} and {lon}."""
     inputs = read_targets(spark, targets), read_requests(spark, telemetry), read_addresses(spark, addresses)
     policy = CallPolicy(connections, pause_seconds)
-    address_cache.backfill_addresses(*inputs, http_geocoder(url_template, user_agent), output, policy)
+    fetched = address_cache.backfill_addresses(*inputs, http_geocoder(url_template, user_agent), answers, policy)
+    address_cache.extend_addresses(read_addresses(spark, addresses), fetched, output)
+
+
+@_command
+def address(spark, lat: float, lon: float, addresses: str, url_template: str = "", user_agent: str = "lendprint"):
+    """Print the address of one coordinate as JSON: the stored one, else the service's if a URL is given."""
+    geocoder = http_geocoder(url_template, user_agent) if url_template else None
+    print(json.dumps(address_cache.find_address(read_addresses(spark, addresses), lat, lon, geocoder)))
 
 
 @_command
@@ -155,7 +164,7 @@ def score(spark, feature_csv: str, model: str, output: str):
 
 @_command
 def stream(spark, job: str, arrivals: str, table: str, interval: str = ""):
-    """Keep a table current as request files arrive: day-periods, handset-health, page-visits, sessions, shared-devices."""
+    """Keep a table current as requests arrive: day-periods, handset-health, page-visits, sessions, shared-devices."""
     if job not in _REQUEST_STREAMS:
         raise SystemExit(f"--job must be one of: {', '.join(_REQUEST_STREAMS)}")
     open_table, start = _REQUEST_STREAMS[job]
@@ -173,7 +182,8 @@ def stream_documents(spark, arrivals: str, table: str, quarantine: str, interval
 def stream_addresses(spark, arrivals: str, addresses: str, table: str, interval: str = ""):
     """Tag arriving requests with the flags of their stored address."""
     tagged = events.tagged_event_table(spark, table)
-    events.tag_addresses(tagged, read_addresses(spark, addresses), Arrivals(arrivals, interval=interval)).awaitTermination()
+    arriving = Arrivals(arrivals, interval=interval)
+    events.tag_addresses(tagged, read_addresses(spark, addresses), arriving).awaitTermination()
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -195,7 +205,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, action="store_true")
             else:
                 convert = datetime.fromisoformat if option.annotation is datetime else option.annotation
-                command.add_argument(flag, type=convert, default=option.default, required=option.default is option.empty)
+                required = option.default is option.empty
+                command.add_argument(flag, type=convert, default=option.default, required=required)
     return parser
 
 

@@ -44,7 +44,8 @@ def first_event_features(telemetry: Telemetry) -> DataFrame:
     values = ["battery_state", "speed", "altitude"]
     earliest = f"min(struct({', '.join([*EVENT_ORDER, *values])}))"
     per_device = telemetry.kept_edges({name: f"{earliest}.{name}" for name in (*EVENT_ORDER, *values)})
-    return aggregate(per_device.where("device IS NOT NULL"), ["user_id"], {name: f"{earliest}.{name}" for name in values})
+    firsts = {name: f"{earliest}.{name}" for name in values}
+    return aggregate(per_device.where("device IS NOT NULL"), ["user_id"], firsts)
 
 
 def user_timeline(events: DataFrame, heavy_users: HeavyKeys) -> DataFrame:

@@ -31,7 +31,6 @@ def features_at_decision_time(target_list: DataFrame, requests: DataFrame) -> Da
     decisions = project(listed, ["user_id"], {"moment": "decided_at", "is_decision": "true"}).distinct()
     columns = ["user_id", "device", "updated_at", "archived_at", "day_period", "disk_available", "disk_total"]
     with_user = requests.where("user_id IS NOT NULL")
-    skew = Skew(union_all([project(with_user, ["user_id", "device"]), project(listed, ["user_id"])]))
 
     disk_available, disk_total = paired_sums("disk_available", "disk_total")
     counted = {
@@ -41,7 +40,9 @@ def features_at_decision_time(target_list: DataFrame, requests: DataFrame) -> Da
         "disk_total": disk_total,
     }
     event_changes = aggregate(distinct_events(with_user, columns), ["user_id", f"{_KNOWN_AT} AS moment"], counted)
-    arrivals = _device_arrivals(with_user, decisions, skew)
+    first_uses = aggregate(with_user.where("device != ''"), ["user_id", "device"], {"moment": f"min({_KNOWN_AT})"})
+    first_uses, skew = Skew(requests).recount(first_uses)
+    arrivals = _device_arrivals(first_uses, decisions, skew)
     new_devices = project(arrivals, ["user_id", "moment"], {"n_devices": "1L"})
     timeline = materialize(
         union_all([decisions, event_changes, new_devices, _device_user_counts(arrivals, decisions, skew)]).where(
@@ -69,10 +70,9 @@ def features_at_decision_time(target_list: DataFrame, requests: DataFrame) -> Da
     )
 
 
-def _device_arrivals(requests: DataFrame, decisions: DataFrame, skew: Skew) -> DataFrame:
+def _device_arrivals(first_uses: DataFrame, decisions: DataFrame, skew: Skew) -> DataFrame:
     """The moment at which each user became known on each device, and how many users it had from then on."""
-    edges = aggregate(requests.where("device != ''"), ["user_id", "device"], {"moment": f"min({_KNOWN_AT})"})
-    edges = with_group_totals(edges, ["device"], {"device_users": "count(*)"}, skew.devices, "user_id")
+    edges = with_group_totals(first_uses, ["device"], {"device_users": "count(*)"}, skew.devices, "user_id")
     edges = scan_groups(edges, ["device"], ["moment", "user_id"], skew.devices, {"users_so_far": row_number()})
     decided = aggregate(decisions, ["user_id"], {"n_decisions": "count(*)"})
     return materialize(skew_join(edges, decided, ["user_id"], skew.users, "device"), "arrivals")
@@ -92,8 +92,17 @@ def _device_user_counts(arrivals: DataFrame, decisions: DataFrame, skew: Skew) -
         {"moment": "greatest(moment, since)"},
     )
     askers = project(arrivals.where("device_users > n_decisions"), ["user_id", "device"], {"since": "moment"})
-    questions = skew_join(askers, decisions, ["user_id"], skew.users, "device", "inner").where("since <= moment")
-    asked = union_all([steps, questions])
+    asked = union_all([steps, _questions(askers, decisions, skew).where("since <= moment")])
     answered = scan_groups(asked, ["device"], _TIMELINE, skew.devices, {"answer": running_max("users_so_far")})
     answers = project(answered.where("is_decision"), ["user_id", "moment"], {"users_so_far": "answer"})
     return union_all([reported, answers])
+
+
+def _questions(askers: DataFrame, decisions: DataFrame, skew: Skew) -> DataFrame:
+    """Every decision of a user for each of their asked devices. Whichever of the two a user has many of is spread."""
+    often_decided = HeavyKeys.find(decisions, ["user_id"])
+    if not often_decided:
+        return skew_join(askers, decisions, ["user_id"], skew.users, "device", "inner")
+    few, many = often_decided.split(decisions)
+    by_device = skew_join(askers, few, ["user_id"], skew.users, "device", "inner")
+    return by_device.unionByName(skew_join(many, askers, ["user_id"], often_decided, "moment", "inner"))

@@ -29,9 +29,10 @@ def resolve_addresses(requests: DataFrame, addresses: DataFrame, gazetteer: Data
     visited = aggregate(distinct_events(requests, POINT).where(all_present(*POINT)), POINT, {"n_events": "count(*)"})
     index = address_index(decode_addresses(addresses), ["address_text"])
     looked_up = materialize(visited.join(index, POINT, "left"), "looked_up")
+    misses = project(looked_up.where("entry_id IS NULL"), visited.columns)
     answers = {
         "cache": (looked_up.where("entry_id IS NOT NULL"), "entry_id"),
-        "gazetteer": (nearest_address(project(looked_up.where("entry_id IS NULL"), visited.columns), gazetteer), "place_id"),
+        "gazetteer": (nearest_address(misses, gazetteer), "place_id"),
     }
     return union_all(
         project(found, visited.columns, {"source": f"'{source}'", "source_id": source_id, "address": "address_text"})

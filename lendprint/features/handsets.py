@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lendprint.features.telemetry import Skew, Telemetry
 from lendprint.functions.labels import locale_language, parse_version
 from lendprint.functions.values import percentage
-from lendprint.operators.frames import aggregate, project
+from lendprint.operators.frames import aggregate, with_columns
 from lendprint.operators.medians import group_medians, weighted_median
 from lendprint.operators.skew import skew_join
 
@@ -49,7 +49,7 @@ def build_median_feature(telemetry: Telemetry) -> DataFrame:
 def os_locale_features(telemetry: Telemetry) -> DataFrame:
     """How many OS versions and languages a user shows, and the highest version. Everyone has at least one language."""
     texts = telemetry.counted(["os_text", "locale_text"]).where("kept AND device IS NOT NULL")
-    parsed = project(texts, ["user_id"], {"version": parse_version("os_text"), "language": locale_language("locale_text")})
+    parsed = with_columns(texts, {"version": parse_version("os_text"), "language": locale_language("locale_text")})
     return aggregate(
         parsed,
         ["user_id"],

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lendprint import layout
 from lendprint.features.telemetry import Telemetry
 from lendprint.functions.sql import all_present, literal
+from lendprint.functions.values import weighted_sum
 from lendprint.operators.frames import aggregate, project
 from lendprint.operators.medians import group_medians
 from lendprint.operators.movement import movement_stats
@@ -86,7 +87,7 @@ def device_movement_features(telemetry: Telemetry) -> DataFrame:
         joined,
         ["user_id"],
         {
-            "associated_device_different_locations_visited": "coalesce(sum(n_events * n_points), 0)",
+            "associated_device_different_locations_visited": weighted_sum("n_events", "coalesce(n_points, 0)"),
             "Associated_Device_Max_Movement": "coalesce(max(max_movement), 0)",
             "Associated_Device_Average_Movement": "coalesce(max(average_movement), 0)",
             "Associated_Device_Total_Movement": "coalesce(max(total_movement), 0)",

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lendprint import layout, vocabulary
-from lendprint.features.telemetry import EDGE_COLUMNS, Skew, Telemetry, usage_edges
+from lendprint.features.telemetry import Skew, Telemetry, usage_edges
 from lendprint.functions.labels import bucket_category, canonical_carrier, clean_label
 from lendprint.functions.sql import literal
-from lendprint.functions.values import row_total
+from lendprint.functions.values import row_total, weighted_sum
 from lendprint.operators.frames import aggregate, with_columns
 
 
@@ -46,7 +46,7 @@ _CARRIERS = Category(
     as_flags=True,
 )
 
-_SHARING = {"associated_devices": "count(*)", "associated_users": "sum(n_events * device_users)"}
+_SHARING = {"associated_devices": "count(*)", "associated_users": weighted_sum("n_events", "device_users")}
 
 
 def rollup_features(
@@ -73,19 +73,15 @@ def rollup_features(
 
 
 def carrier_features(telemetry: Telemetry) -> DataFrame:
-    """The features of the mobile operators. A missing carrier is filled first, and each text is matched once per edge."""
+    """The features of the mobile operators. A missing carrier is filled first. Each text is matched once per edge."""
     carriers = with_columns(telemetry.counted(["carrier"]), {"has_lat": "located", "has_lon": "located"})
     return rollup_features(carriers, telemetry.skew, [_CARRIERS], weight="n_events")
 
 
 def _count_features(tallies: Iterable[str]) -> tuple[list[str], list[str]]:
-    """The totals count all events, also those whose value has no feature.
-
-    A product of two huge counts can exceed 64 bits. That makes the one feature null and does not stop the job.
-    """
+    """The totals count all events, also those whose value has no feature."""
     own = [f"sum({tally})" for tally in (*tallies, "n_events")]
-    weighted = "try_cast(sum(CAST(n_events AS decimal(18, 0)) * CAST(device_{} AS decimal(18, 0))) AS bigint)"
-    return own, [weighted.format(tally) for tally in (*tallies, "events")]
+    return own, [weighted_sum("n_events", f"device_{tally}") for tally in (*tallies, "events")]
 
 
 def _flag_features(tallies: Iterable[str]) -> tuple[list[str], list[str]]:

@@ -83,7 +83,8 @@ def label_exposure(target_list: DataFrame, requests: DataFrame) -> DataFrame:
     """Per target with a handset, how many of their co-users have a known outcome and how many were unprofitable."""
     edges, skew = Skew(requests).recount(user_device_pairs(requests))
     edges = with_group_totals(edges, ["device"], {"device_users": "count(*)"}, skew.devices, "user_id")
-    edges = materialize(skew_join(edges, target_labels(target_list), ["user_id"], skew.users, "device", "inner"), "edges")
+    labelled = skew_join(edges, target_labels(target_list), ["user_id"], skew.users, "device", "inner")
+    edges = materialize(labelled, "edges")
     weights = {"n_labelled": "IF(label IS NULL, 0L, 1L)", "n_unprofitable": "IF(label = 0, 1L, 0L)"}
     totals = co_user_totals(edges, "true", weights, skew.users, skew.devices)
     exposure = project(edges, ["user_id"]).distinct().join(totals, "user_id", "left").fillna(0)
@@ -109,5 +110,6 @@ def hops_to_unprofitable(target_list: DataFrame, requests: DataFrame) -> DataFra
     pairs, skew = Skew(requests).recount(user_device_pairs(requests))
     sources = project(target_labels(target_list).where("label = 0"), ["user_id"], {"source": "user_id"})
     edges = materialize(skew_join(pairs, sources, ["user_id"], skew.users, "device"), "edges")
-    reached = project(hops_from_sources(edges, skew.users, skew.devices), ["user_id", "hops"], {"nearest_user_id": "source"})
+    found = hops_from_sources(edges, skew.users, skew.devices)
+    reached = project(found, ["user_id", "hops"], {"nearest_user_id": "source"})
     return project(edges, ["user_id"]).distinct().join(reached, "user_id", "left")

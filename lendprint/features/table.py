@@ -50,7 +50,7 @@ def user_feature_batches(
     )
     shared_steps, shared_blocks = _handset_steps(telemetry), []
     for batch in range(batches):
-        own = telemetry.of_wanted(f"pmod(xxhash64(user_id), {batches}) = {batch}")
+        own = telemetry.of_wanted(f"pmod(xxhash64(user_id), {batches}) = {batch}" if batches > 1 else "true")
         steps = _personal_steps(own, index)
         blocks = in_parallel(spark, *map(_stored, [*steps, *shared_steps]))
         shared_steps, shared_blocks = [], [*shared_blocks, *blocks[len(steps) :]]

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lendprint.features.telemetry import Skew
+from lendprint.features.telemetry import EDGE, Skew
 from lendprint.functions.values import finite
 from lendprint.operators.frames import aggregate, project, with_columns
-from lendprint.operators.skew import skew_join
+from lendprint.operators.skew import BY_INPUT_SPLIT, HeavyKeys, skew_join
 from lendprint.scratch import materialize
-from lendprint.sources.requests import distinct_events
+from lendprint.sources.requests import distinct_events, event_columns
 from lendprint.vocabulary import INTERNAL_USER_ID
 
 _IS_TARGET = f"user_id != {INTERNAL_USER_ID}"
@@ -34,7 +34,7 @@ def target_profits(target_list: DataFrame) -> DataFrame:
 def targets_with_features(target_list: DataFrame, features: DataFrame) -> DataFrame:
     """The rows of the target list, repeats included, whose user occurs in a feature table."""
     known = project(features, ["user_id"]).distinct()
-    narrowed = skew_join(target_list, known, ["user_id"], Skew(target_list).users, "*", "left_semi")
+    narrowed = skew_join(target_list, known, ["user_id"], Skew(target_list).users, BY_INPUT_SPLIT, "left_semi")
     return project(narrowed, target_list.columns)
 
 
@@ -67,16 +67,20 @@ def user_device_pairs(requests: DataFrame) -> DataFrame:
     return project(requests.where("user_id IS NOT NULL AND device != ''"), ["user_id", "device"]).distinct()
 
 
-def device_neighborhood(requests: DataFrame, users: DataFrame, skew: Skew, rows: DataFrame | None = None) -> DataFrame:
-    """The rows of distinct ``users`` (``reason`` 'own') and anyone else's rows on their devices ('device').
+def device_neighborhood(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """The requests of distinct ``users`` (``reason`` 'own') and anyone else's requests on their devices ('device').
 
     This is all the telemetry that the users' features depend on. It is not transitive: a co-user's other devices stay
-    out. The devices are found in ``requests``, and ``rows`` defaults to the same table.
+    out. The choice is made on the user-device edges, so the wide rows go through a single join.
     """
-    users = materialize(project(users, ["user_id"], {"is_own": "true"}), "users")
-    own_pairs = skew_join(user_device_pairs(requests), users, ["user_id"], skew.users, "device", "left_semi")
-    devices = materialize(project(own_pairs, ["device"], {"on_device": "true"}).distinct(), "devices")
-    rows = requests if rows is None else rows
-    marked = skew_join(rows, users, ["user_id"], skew.users, "event_id")
-    marked = skew_join(marked, devices, ["device"], skew.devices, "event_id")
-    return project(marked.where("is_own OR on_device"), rows.columns, {"reason": "IF(is_own, 'own', 'device')"})
+    edge_key = {"edge": "concat(coalesce(string(user_id), ''), ':', coalesce(device, ''))"}
+    edges = materialize(aggregate(event_columns(requests, EDGE), EDGE, {"n_rows": "count(*)"}), "edges")
+    skew = Skew(edges)
+    marked = skew_join(edges, project(users, ["user_id"], {"is_own": "true"}), ["user_id"], skew.users, "device")
+    devices = project(marked.where("is_own"), ["device"], {"on_device": "true"}).distinct()
+    marked = skew_join(marked, devices, ["device"], skew.devices, "user_id").where("is_own OR on_device")
+    chosen = materialize(project(marked, ["n_rows"], {**edge_key, "reason": "IF(is_own, 'own', 'device')"}), "chosen")
+    heavy = HeavyKeys.find(chosen, ["edge"], weight="n_rows")
+    keyed = with_columns(requests, edge_key)
+    joined = skew_join(keyed, chosen, ["edge"], heavy, f"event_id, {BY_INPUT_SPLIT}", "inner")
+    return project(joined, [*requests.columns, "reason"])

@@ -32,6 +32,8 @@ EDGE_COLUMNS = (*EDGE, "has_lat", "has_lon")
 _MODE_FILLED = {"lat_e3": "true", "lon_e3": "true", "carrier": "user_id IS NOT NULL", "os_text": "user_id IS NOT NULL"}
 # Columns filled from the device's mean, then the user's mean, then 0.
 _MEAN_FILLED = ("speed", "altitude")
+# The device as a join key under which events without one also find their edge.
+_JOINABLE = {"device": "coalesce(device, '')"}
 # Columns that need not be shuffled and stored when the second column is, and how they follow from it.
 _DERIVABLE = (
     ("day_period", "updated_at", EVENT_COLUMNS["day_period"]),
@@ -131,6 +133,7 @@ class Telemetry:
     edges: DataFrame
     skew: Skew
     edge_skew: Skew
+    heavy_edges: HeavyKeys
 
     @classmethod
     def prepare(cls, requests: DataFrame, columns: Iterable[str], wanted: DataFrame | None = None) -> Telemetry:
@@ -150,7 +153,9 @@ class Telemetry:
         if votes := {name: f"IF({say}, {name}, NULL)" for name, say in _MODE_FILLED.items() if name in events.columns}:
             modes = group_modes(project(events, ["device"], votes), "device", list(votes))
             edges = skew_join(edges, modes, ["device"], edge_skew.devices, "user_id")
-        return cls(events, materialize(edges, "edges"), skew, edge_skew)
+        edges = materialize(edges, "edges")
+        heavy_edges = skew.users and HeavyKeys.find(with_columns(edges, _JOINABLE), EDGE, weight="n_events")
+        return cls(events, edges, skew, edge_skew, heavy_edges)
 
     @property
     def users(self) -> DataFrame:
@@ -163,12 +168,12 @@ class Telemetry:
         return self.skew.users and HeavyKeys.find(self.edges, ["user_id"], weight="n_events")
 
     def of_wanted(self, user_condition: str) -> Telemetry:
-        """The part that concerns the wanted users who meet a condition, for blocks that read only a user's own events."""
+        """The part about the wanted users who meet a condition, for blocks that read only a user's own events."""
         edges = self.edges.where(f"wanted AND {user_condition}")
         return replace(self, events=self.events.where(user_condition), edges=edges)
 
     def kept_with(self, per_user: Iterable[DataFrame]) -> Telemetry:
-        """The kept part, in which ``fill`` also brings the columns of per-user tables without another join of events."""
+        """The kept part, in which the one join of ``fill`` also brings the columns of per-user tables."""
         edges = self.edges.where("kept")
         for table in per_user:
             edges = skew_join(edges, table, ["user_id"], self.edge_skew.users, "device")
@@ -179,9 +184,8 @@ class Telemetry:
 
         The rows are events or any aggregate of them that keeps the user and the device.
         """
-        joinable = {"device": "coalesce(device, '')"}
-        edges = with_columns(self.edges.drop("n_events"), joinable)
-        joined = skew_join(with_columns(rows, joinable), edges, EDGE, self.skew.users, spread_by, "inner")
+        edges = with_columns(self.edges.drop("n_events"), _JOINABLE)
+        joined = skew_join(with_columns(rows, _JOINABLE), edges, EDGE, self.heavy_edges, spread_by, "inner")
         fills = {
             **{column: f"coalesce({column}, usual_{column})" for column in _MODE_FILLED},
             # A reading without a device is not trusted, and is replaced like a missing one.

@@ -40,6 +40,12 @@ def row_total(values: Iterable[str]) -> str:
     return "(" + " + ".join(f"coalesce({value}, 0)" for value in values) + ")"
 
 
+def weighted_sum(weight: str, count: str) -> str:
+    """The aggregate sum of products of two counts. Beyond 64 bits it is null, so one huge key cannot stop a job."""
+    largest = f"{2**63 - 1}L"
+    return f"nullif(try_sum(coalesce(try_multiply({weight}, {count}), {largest})), {largest})"
+
+
 def sorted_median(values: str) -> str:
     """The median of a sorted array without nulls, averaging the middle two; null if it is empty."""
     return f"(get({values}, int((size({values}) - 1) / 2)) / 2 + get({values}, int(size({values}) / 2)) / 2)"

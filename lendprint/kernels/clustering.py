@@ -46,7 +46,7 @@ def three_means(rows: np.ndarray) -> tuple:
 
 
 def split_day(rows: np.ndarray) -> tuple[int, int, bool]:
-    """The seconds at which the second and third run of ``(second, events)`` rows start, and whether to swap runs 0 and 1.
+    """Where the second and third run of ``(second, events)`` rows start, and whether runs 0 and 1 swap classes.
 
     Three or more distinct minutes are cut into the three optimal runs. Of two minutes the busier is class 0.
     """

@@ -47,5 +47,5 @@ def _fit_centers(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
 
 def _nearest_center(centers: list[list[float]]) -> str:
     distances = (" + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, c)) for c in centers)
-    options = ", ".join(f"struct({distance} AS distance, {place} AS center)" for place, distance in enumerate(distances))
+    options = ", ".join(f"struct({length} AS distance, {place} AS center)" for place, length in enumerate(distances))
     return f"array_min(array({options})).center"

@@ -105,7 +105,7 @@ def _train(
     input_means = f"array({', '.join(f'coalesce(avg({value}), 0)' for value in _INPUTS.values())})"
     mean, spread, means = train.selectExpr(f"avg({outcome})", f"stddev_pop({outcome})", input_means).first()
     if spread:
-        inputs = {f"input_{name}": f"coalesce({value}, {fill!r}D)" for (name, value), fill in zip(_INPUTS.items(), means)}
+        inputs = {f"input_{name}": f"coalesce({_INPUTS[name]}, {fill!r}D)" for name, fill in zip(_INPUTS, means)}
         stages = [_adding(inputs), VectorAssembler(inputCols=list(inputs), outputCol="features")]
         examples = materialize(project(PipelineModel(stages).transform(train), ["features", outcome]), "examples")
         stages.append(learner(spread).fit(examples))

@@ -3,11 +3,14 @@
 A device with few users is joined directly, so its fan-out is bounded. A user's crowded devices form a *crowd*, which
 is aggregated once for everyone who has the same ones. The people on the user's remaining devices are then applied
 to that result as a correction, which keeps it exact.
+
+An *ask* is a row that says: answer for this user, using this device.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +21,53 @@ from lendprint.operators.skew import HeavyKeys, skew_join, with_group_totals
 from lendprint.scratch import materialize
 from lendprint.session import MAX_DEVICE_FANOUT
 
+# Ranks are listed in runs of this length, so that a very wide window never becomes one huge array.
+_RANKS_PER_ARRAY = 10_000
+
+
+@dataclass(frozen=True)
+class _Crowds:
+    """Asks with ``in_crowd`` and ``crowd``, a 128-bit signature of the asker's set of crowded devices ('' for none)."""
+
+    asks: DataFrame
+    key: list[str]
+    popular: HeavyKeys
+
+    @classmethod
+    def find(cls, asks: DataFrame, by: Sequence[str], heavy_users: HeavyKeys) -> _Crowds | None:
+        """None if no device is crowded.
+
+        A device with fewer users than the square root of the asker's widest stays a correction. Otherwise every busy
+        handset that overlaps an emulator id would start another crowd as large as the emulator's.
+        """
+        is_crowded = f"device_users > {MAX_DEVICE_FANOUT.of(asks.sparkSession)}"
+        if asks.where(is_crowded).isEmpty():
+            return None
+        asker, in_crowd = ["user_id", *by], f"{is_crowded} AND device_users >= sqrt(widest)"
+        halves = {f"half_{seed}": f"bit_xor(IF({in_crowd}, xxhash64({seed}, device), NULL))" for seed in (0, 1)}
+        sized = with_group_totals(asks, asker, {"widest": "max(device_users)"}, heavy_users, "device")
+        signed = with_group_totals(sized, asker, halves, heavy_users, "device")
+        labels = {"in_crowd": in_crowd, "crowd": "concat_ws('-', hex(half_0), hex(half_1))"}
+        labelled = materialize(project(signed, asks.columns, labels), "asks")
+        return cls(labelled, ["crowd", *by], HeavyKeys.find(labelled, ["crowd"]))
+
+    @property
+    def devices(self) -> DataFrame:
+        return project(self.asks.where("in_crowd"), ["device", *self.key]).distinct()
+
+    @property
+    def askers(self) -> DataFrame:
+        return project(self.asks.where("in_crowd"), ["user_id", *self.key]).distinct()
+
+    @property
+    def corrections(self) -> DataFrame:
+        return self.asks.where("NOT in_crowd")
+
+    def join(self, rows: DataFrame, lookup: DataFrame, also_on: Sequence[str] = (), how: str = "inner") -> DataFrame:
+        """Join rows of askers to a table of their crowd. Only a crowd with very many askers can make a key heavy."""
+        keys = [*self.key, *also_on]
+        return skew_join(rows, lookup, keys, self.popular and HeavyKeys.find(rows, keys), "user_id", how)
+
 
 def co_user_totals(
     edges: DataFrame, asking: str, weights: Mapping[str, str], heavy_users: HeavyKeys, heavy_devices: HeavyKeys
@@ -31,27 +81,21 @@ def co_user_totals(
     asks = project(shared.where(asking), ["user_id", "device", "device_users"])
     members = project(shared, ["device"], {"peer": "user_id", **weights})
     sums = {name: f"sum({name})" for name in weights}
-    themselves = project(shared.where(asking), ["user_id"], {name: f"-({w})" for name, w in weights.items()}).distinct()
-    if not _any_crowded(asks):
-        met = project(asks.join(members, "device"), ["user_id", "peer", *weights]).distinct()
-        return aggregate(union_all([met, themselves]), ["user_id"], sums)
-
-    asks = _assign_crowds(asks, ["user_id"], heavy_users)
-    heavy_crowds = HeavyKeys.find(asks, ["crowd"])
-    crowd_devices = project(asks.where("in_crowd"), ["device", "crowd"]).distinct()
-    joined = skew_join(members, crowd_devices, ["device"], heavy_devices, "peer", "inner")
-    crowd_members = materialize(joined.drop("device").distinct(), "crowd_members")
-    from_crowd = skew_join(
-        project(asks.where("in_crowd"), ["user_id", "crowd"]).distinct(),
-        aggregate(crowd_members, ["crowd"], sums),
-        ["crowd"],
-        heavy_crowds,
-        "user_id",
-    )
-    met = project(asks.where("NOT in_crowd").join(members, "device"), ["user_id", "crowd", "peer", *weights])
-    met = materialize(met.distinct(), "met")
-    outside_crowd = _join_spread(met, crowd_members, ["crowd", "peer"], "left_anti")
-    return aggregate(union_all([from_crowd, outside_crowd, themselves]), ["user_id"], sums)
+    negated = {name: f"-({weight})" for name, weight in weights.items()}
+    less_themselves = project(shared.where(asking), ["user_id"], negated).distinct()
+
+    crowds = _Crowds.find(asks, [], heavy_users)
+    if crowds is None:
+        parts = [project(asks.join(members, "device"), ["user_id", "peer", *weights]).distinct()]
+    else:
+        joined = skew_join(members, crowds.devices, ["device"], heavy_devices, "peer", "inner")
+        crowd_members = materialize(joined.drop("device").distinct(), "crowd_members")
+        met = project(crowds.corrections.join(members, "device"), ["user_id", "crowd", "peer", *weights]).distinct()
+        parts = [
+            crowds.join(crowds.askers, aggregate(crowd_members, crowds.key, sums)),
+            crowds.join(met, crowd_members, ["peer"], "left_anti"),
+        ]
+    return aggregate(union_all([*parts, less_themselves]), ["user_id"], sums)
 
 
 def peer_median(
@@ -62,79 +106,51 @@ def peer_median(
     ``asks`` holds ``(user_id, *by, device, device_users)``, and ``readings`` holds ``(device, *by, peer, value, n)``
     where ``n`` counts the peer's readings of that value.
     """
-    asker, on_device = ["user_id", *by], ["device", *by]
-    heavy_peers = heavy_users.renamed("peer")
-    if not _any_crowded(asks):
-        met = skew_join(readings, asks, on_device, heavy_devices, "value", "inner")
-        votes = weighted_median(met, [*asker, "peer"], "value", "n", heavy_peers)
-        return weighted_median(votes, asker, "value", "1", heavy_users)
-
-    crowd = ["crowd", *by]
-    asks, readings = _assign_crowds(asks, asker, heavy_users), materialize(readings, "readings")
-    crowd_devices = project(asks.where("in_crowd"), ["device", *crowd]).distinct()
-    crowd_readings = materialize(
-        skew_join(readings, crowd_devices, on_device, heavy_devices, "peer, value", "inner"), "crowd_readings"
-    )
-    crowd_votes = materialize(weighted_median(crowd_readings, [*crowd, "peer"], "value", "n", heavy_peers), "votes")
+    asker = ["user_id", *by]
 
-    met = materialize(skew_join(readings, asks.where("NOT in_crowd"), on_device, heavy_devices, "value", "inner"), "met")
-    met_peers = project(met, ["user_id", *crowd, "peer"]).distinct()
-    pooled = union_all([met, _join_spread(met_peers, crowd_readings, [*crowd, "peer"], "inner")])
-    new_votes = with_columns(weighted_median(pooled, [*asker, "peer"], "value", "n", heavy_peers), {"n": "1L"})
-    askers = project(asks.where("in_crowd"), ["user_id", *crowd]).distinct()
-    votes = union_all([new_votes, _standing_votes(askers, crowd_votes, met_peers, crowd)])
-    return weighted_median(materialize(votes, "votes"), asker, "value", "n", heavy_users)
+    def read_by(asking: DataFrame) -> DataFrame:
+        return skew_join(readings, asking, ["device", *by], heavy_devices, "peer, value", "inner")
 
+    def votes(pooled: DataFrame, key: Sequence[str]) -> DataFrame:
+        return weighted_median(pooled, [*key, "peer"], "value", "n", heavy_users.renamed("peer"))
 
-def _standing_votes(askers: DataFrame, crowd_votes: DataFrame, met_peers: DataFrame, crowd: list[str]) -> DataFrame:
+    crowds = _Crowds.find(asks, by, heavy_users)
+    if crowds is None:
+        return weighted_median(votes(read_by(asks), asker), asker, "value", "1", heavy_users)
+
+    readings = materialize(readings, "readings")
+    crowd_readings = materialize(read_by(crowds.devices), "crowd_readings")
+    met = materialize(read_by(crowds.corrections), "met")
+    met_peers = project(met, ["user_id", *crowds.key, "peer"]).distinct()
+    new_votes = votes(union_all([met, crowds.join(met_peers, crowd_readings, ["peer"])]), asker)
+    standing = _standing_votes(crowds, materialize(votes(crowd_readings, crowds.key), "crowd_votes"), met_peers)
+    counted = materialize(union_all([with_columns(new_votes, {"n": "1L"}), standing]), "votes")
+    return weighted_median(counted, asker, "value", "n", HeavyKeys.find(counted, asker))
+
+
+def _standing_votes(crowds: _Crowds, crowd_votes: DataFrame, met_peers: DataFrame) -> DataFrame:
     """Each asker's view of their crowd's votes, less those of the peers they also met elsewhere.
 
     Every such peer moves the median by at most one rank. So only that many ranks around the middle are listed, and
     the two outermost carry the weight of all the ranks beyond them.
     """
-    asker = ["user_id", *crowd]
-    ranked = scan_groups(crowd_votes, crowd, ["value", "peer"], HeavyKeys.find(crowd_votes, crowd), {"place": row_number()})
+    asker, large_crowds = ["user_id", *crowds.key], HeavyKeys.find(crowd_votes, crowds.key)
+    ranked = scan_groups(crowd_votes, crowds.key, ["value", "peer"], large_crowds, {"place": row_number()})
     ranked = materialize(ranked, "ranked_votes")
-    sized = _join_spread(askers, aggregate(ranked, crowd, {"voters": "count(*)"}), crowd, "inner")
-    windows = with_columns(
-        sized.join(aggregate(met_peers, asker, {"n_met": "count(*)"}), asker, "left"),
-        {
-            "low": "greatest((voters + 1) DIV 2 - coalesce(n_met, 0), 1)",
-            "high": "least(voters DIV 2 + 1 + coalesce(n_met, 0), voters)",
-        },
-    )
-    windows = materialize(windows, "windows")
-    # Two nested sequences keep a very wide window from becoming one huge array.
-    strides = with_columns(windows, {"stride": "explode(sequence(low, high, 10000))"})
-    places = with_columns(strides, {"place": "explode(sequence(stride, least(stride + 9999, high)))"})
+    sized = crowds.join(crowds.askers, aggregate(ranked, crowds.key, {"voters": "count(*)"}))
+    bounds = {
+        "low": "greatest((voters + 1) DIV 2 - coalesce(n_met, 0), 1)",
+        "high": "least(voters DIV 2 + 1 + coalesce(n_met, 0), voters)",
+    }
+    windows = sized.join(aggregate(met_peers, asker, {"n_met": "count(*)"}), asker, "left")
+    windows = materialize(with_columns(windows, bounds), "windows")
+
+    runs = with_columns(windows, {"start": f"explode(sequence(low, high, {_RANKS_PER_ARRAY}))"})
+    places = with_columns(runs, {"place": f"explode(sequence(start, least(start + {_RANKS_PER_ARRAY - 1}, high)))"})
     listed = with_columns(places, {"n": "1 + IF(place = low, low - 1, 0) + IF(place = high, voters - high, 0)"})
-    recast = _join_spread(met_peers, ranked.drop("value"), [*crowd, "peer"], "inner")
+    recast = crowds.join(met_peers, ranked.drop("value"), ["peer"])
     withdrawn = with_columns(
-        skew_join(recast, windows, asker, HeavyKeys.find(met_peers, asker), "peer", "inner"),
+        skew_join(recast, windows, asker, HeavyKeys.find(windows, asker, weight="n_met"), "peer", "inner"),
         {"place": "least(greatest(place, low), high)", "n": "-1L"},
     )
-    standing = materialize(aggregate(union_all([listed, withdrawn]), [*asker, "place"], {"n": "sum(n)"}), "standing")
-    return _join_spread(standing, ranked, [*crowd, "place"], "inner")
-
-
-def _any_crowded(asks: DataFrame) -> bool:
-    return not asks.where(f"device_users > {MAX_DEVICE_FANOUT.of(asks.sparkSession)}").isEmpty()
-
-
-def _assign_crowds(asks: DataFrame, asker: Sequence[str], heavy_users: HeavyKeys) -> DataFrame:
-    """Add ``in_crowd`` and ``crowd``, a 128-bit signature of the asker's set of crowded devices ('' for none).
-
-    A device with fewer users than the square root of the asker's widest stays a correction. Otherwise every busy
-    handset that overlaps an emulator id would start another crowd as large as the emulator's.
-    """
-    sized = with_group_totals(asks, asker, {"_widest": "max(device_users)"}, heavy_users, "device")
-    in_crowd = f"device_users > {MAX_DEVICE_FANOUT.of(asks.sparkSession)} AND device_users >= sqrt(_widest)"
-    halves = {f"_half{seed}": f"bit_xor(IF({in_crowd}, xxhash64({seed}, device), NULL))" for seed in (0, 1)}
-    signed = with_group_totals(sized, asker, halves, heavy_users, "device")
-    crowd = "concat_ws('-', hex(_half0), hex(_half1))"
-    return materialize(project(signed, asks.columns, {"in_crowd": in_crowd, "crowd": crowd}), "asks")
-
-
-def _join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join per-user rows on keys that a large share of the users may have in common."""
-    return skew_join(rows, lookup, keys, HeavyKeys.find(rows, keys), "user_id", how)
+    return crowds.join(aggregate(union_all([listed, withdrawn]), [*asker, "place"], {"n": "sum(n)"}), ranked, ["place"])

@@ -45,6 +45,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return best.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns))
 
 
+def coalesce_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Merge the columns that spell the same field into one of the field's name; the first non-null spelling wins."""
+    present = {
+        name: [spelling for spelling in dict.fromkeys([*spellings, name]) if spelling in df.columns]
+        for name, spellings in aliases.items()
+    }
+    merged = {name: found for name, found in present.items() if found not in ([], [name])}
+    others = [column for column in df.columns if not any(column in found for found in merged.values())]
+    return project(df, others, {name: f"coalesce({', '.join(map(quoted, found))})" for name, found in merged.items()})
+
+
 def require_columns(df: DataFrame, required: Iterable[str], source: str) -> None:
     """Raise a ValueError that names every required column that ``source`` lacks."""
     present = {name.lower() for name in df.columns}

@@ -88,9 +88,8 @@ def _simplify(links: DataFrame, step: int) -> DataFrame:
             nodes, roots = link_to_roots(*(column.to_numpy() for column in batch.columns))
             yield pa.record_batch({"node": nodes, "other": roots})
 
-    drawn = links.where("node != other").selectExpr(
-        "node", "other", f"{_priority('node', step)}.draw AS node_draw", f"{_priority('other', step)}.draw AS other_draw"
-    )
+    draws = {f"{end}_draw": f"{_priority(end, step)}.draw" for end in ("node", "other")}
+    drawn = project(links.where("node != other"), ["node", "other"], draws)
     return materialize(drawn.distinct().mapInArrow(stars, "node bigint, other bigint"), "links")
 
 

@@ -27,7 +27,7 @@ def group_modes(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return aggregate(
         counts,
         [key],
-        {f"usual_{column}": f"min(IF({column} IS NULL, NULL, struct(-_rows, {column}))).{column}" for column in columns},
+        {f"usual_{name}": f"min(IF({name} IS NULL, NULL, struct(-_rows, {name}))).{name}" for name in columns},
     )
 
 

@@ -12,6 +12,9 @@ from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.scratch import materialize
 from lendprint.session import MAX_GROUP_ROWS, MAX_LISTED_KEYS, shuffle_partitions
 
+# Spreads even identical copies of a row. The partition of a file scan is the same whenever its task runs again.
+BY_INPUT_SPLIT = "spark_partition_id()"
+
 
 @dataclass(frozen=True)
 class HeavyKeys:
@@ -44,7 +47,7 @@ class HeavyKeys:
 
     @property
     def is_listed(self) -> str:
-        """The condition for the heaviest keys. Any other key holds too small a share of the rows to unbalance a join."""
+        """The condition for the heaviest keys. No other key holds enough of the rows to unbalance a join."""
         return f"({self._hash} IN ({', '.join(f'{value}L' for value in self.listed)}))"
 
     def renamed(self, *columns: str) -> HeavyKeys:
@@ -71,7 +74,8 @@ def skew_join(
     """An inner, left, semi or anti equi-join in which no task gets all the rows of a heavy key.
 
     Those rows are salted by the hash of ``spread_by``, and their lookup rows are repeated for every salt. A salt that
-    depends only on the row sends it to the same task when a lost stage runs again.
+    depends only on the row sends it to the same task when a lost stage runs again. ``heavy`` must be on all of
+    ``keys``: a coarser key can have very many lookup rows, and each would be repeated.
     """
     if not heavy:
         return rows.join(lookup, list(keys), how)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from lendprint import schemas
 from lendprint.features.geocoding import geocode_backlog, nearest_address
-from lendprint.functions.geo import format_lat_long
+from lendprint.functions.geo import format_lat_long, to_e4
 from lendprint.functions.sql import all_present
 from lendprint.operators.frames import project, union_all, with_columns
 from lendprint.plans.ingest import write_quarantine
@@ -64,3 +67,19 @@ def backfill_addresses(
     """
     backlog = geocode_backlog(target_list, requests, address_index(decode_addresses(addresses)))
     return write_table(reverse_geocode(backlog, geocoder, policy), output)
+
+
+def extend_addresses(addresses: DataFrame, answers: DataFrame, output: str) -> DataFrame:
+    """Write a new address table: the stored entries, followed by the addresses that a backfill found."""
+    next_id = addresses.selectExpr("coalesce(max(entry_id) + 1, 0)").first()[0]
+    found = with_columns(answers.where("status = 'found'"), {"entry_id": f"{next_id}L + monotonically_increasing_id()"})
+    return write_table(project(addresses, schemas.ADDRESS).union(project(found, schemas.ADDRESS)), output)
+
+
+def find_address(addresses: DataFrame, lat: float, lon: float, geocoder: Geocoder | None = None) -> Mapping | None:
+    """The address of one coordinate: the stored answer if there is one, else the geocoder's."""
+    at_point = " AND ".join(f"{axis} = {to_e4(f'{float(value)!r}D')}" for axis, value in zip(POINT, (lat, lon)))
+    stored = address_index(decode_addresses(addresses).where(at_point), ["address_text"]).first()
+    if stored is not None:
+        return json.loads(stored.address_text)
+    return geocoder(lat, lon) if geocoder else None

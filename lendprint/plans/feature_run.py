@@ -13,7 +13,7 @@ from lendprint.features.targets import target_users
 from lendprint.layout import FEATURE_TABLE, zero_legacy_features
 from lendprint.operators.frames import empty_frame, project
 from lendprint.plans.ingest import events_from_documents
-from lendprint.scratch import materialize
+from lendprint.scratch import materialize, scratch_scope
 from lendprint.sources.addresses import read_addresses
 from lendprint.sources.csv_tables import read_targets, write_features
 from lendprint.sources.requests import read_requests
@@ -57,8 +57,9 @@ def run_document_feature_job(
     legacy_zeros: bool = False,
 ) -> FeatureRun:
     """Compute every target's features straight from JSON-lines documents, setting bad lines aside."""
-    events = materialize(project(events_from_documents(spark, documents, quarantine), schemas.EVENT), "events")
-    return _run(spark, targets, events, addresses, output, legacy_zeros)
+    with scratch_scope(spark):
+        events = materialize(project(events_from_documents(spark, documents, quarantine), schemas.EVENT), "events")
+        return _run(spark, targets, events, addresses, output, legacy_zeros)
 
 
 def applicant_features(spark: SparkSession, user_id: int, telemetry: str, addresses: str) -> ApplicantAnswer:
@@ -77,8 +78,9 @@ def _run(
     spark: SparkSession, targets: str, requests: DataFrame, addresses: str, output: str, legacy_zeros: bool
 ) -> FeatureRun:
     users = target_users(read_targets(spark, targets))
-    features = user_features(requests, users, read_addresses(spark, addresses))
-    written = write_features(zero_legacy_features(features) if legacy_zeros else features, output)
+    with scratch_scope(spark):
+        features = user_features(requests, users, read_addresses(spark, addresses))
+        written = write_features(zero_legacy_features(features) if legacy_zeros else features, output)
     skipped = users.join(project(written, ["user_id"]), "user_id", "left_anti")
     _log.info("Wrote the features to %s. Skipped %d targets who have no device.", output, skipped.count())
     return FeatureRun(written, skipped)

@@ -13,7 +13,7 @@ from lendprint.functions.values import blank_to_null
 from lendprint.layout import FEATURE_TABLE
 from lendprint.operators.frames import conform_schema, latest_per_key, project, with_columns
 from lendprint.operators.skew import skew_join
-from lendprint.scratch import materialize
+from lendprint.scratch import materialize, scratch_scope
 from lendprint.sources.addresses import read_addresses
 from lendprint.sources.csv_tables import read_features, read_targets, write_features
 from lendprint.sources.keyed_table import KeyedTable
@@ -32,7 +32,7 @@ def conform_features(earlier: DataFrame) -> DataFrame:
 
 def run_conform_job(spark: SparkSession, earlier: str, output: str) -> DataFrame:
     """Rewrite a feature CSV of an older layout in the current one."""
-    return write_features(materialize(conform_features(read_features(spark, earlier)), "conformed"), output)
+    return write_features(conform_features(read_features(spark, earlier)), output)
 
 
 def resume_feature_job(
@@ -55,11 +55,12 @@ def resume_feature_job(
         saved.upsert(with_columns(conform_features(read_features(spark, earlier)), {"origin": "'earlier'"}))
     requests = read_requests(spark, telemetry)
     pending = target_users(read_targets(spark, targets)).join(saved.read(), "user_id", "left_anti")
-    pending = _with_a_device(pending, requests)
-    if not pending.isEmpty():
-        needed = _needed_requests(requests, pending, Skew(requests))
-        for finished in user_feature_batches(needed, pending, read_addresses(spark, addresses), batches):
-            saved.upsert(with_columns(finished, {"origin": "'computed'"}))
+    with scratch_scope(spark):
+        pending = _with_a_device(pending, requests)
+        if not pending.isEmpty():
+            needed = _needed_requests(requests, pending)
+            for finished in user_feature_batches(needed, pending, read_addresses(spark, addresses), batches):
+                saved.upsert(with_columns(finished, {"origin": "'computed'"}))
     combined = saved.read()
     write_features(combined, output)
     return combined
@@ -74,7 +75,9 @@ def start_feature_store(
     store: KeyedTable, target_list: DataFrame, requests: DataFrame, addresses: DataFrame, before: datetime
 ) -> None:
     """Store every target's features over the requests archived ``before`` a given time."""
-    store.upsert(user_features(requests.where(f"NOT {_archived_since(before)}"), target_users(target_list), addresses))
+    old = requests.where(f"NOT {_archived_since(before)}")
+    with scratch_scope(store.spark):
+        store.upsert(user_features(old, target_users(target_list), addresses))
 
 
 def refresh_feature_store(
@@ -95,7 +98,8 @@ def refresh_feature_store(
     targets = targets.join(with_columns(affected, {"is_affected": "true"}), "user_id", "left")
     due = _with_a_device(targets.where("is_affected OR was_stored IS NULL"), requests)
     if not due.isEmpty():
-        store.upsert(user_features(_needed_requests(requests, due, skew), due, addresses))
+        with scratch_scope(store.spark):
+            store.upsert(user_features(_needed_requests(requests, due), due, addresses))
     changes = project(due, ["user_id"], {"change": "IF(was_stored, 'updated', 'inserted')"})
     return store.read().join(changes, "user_id", "left").fillna("untouched", ["change"])
 
@@ -109,5 +113,5 @@ def _with_a_device(users: DataFrame, requests: DataFrame) -> DataFrame:
     return materialize(users.join(owners, "user_id"), "users")
 
 
-def _needed_requests(requests: DataFrame, users: DataFrame, skew: Skew) -> DataFrame:
-    return materialize(device_neighborhood(requests, users, skew).drop("reason"), "needed")
+def _needed_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
+    return materialize(device_neighborhood(requests, users).drop("reason"), "needed")

@@ -26,5 +26,6 @@ def load_uploads(uploads: DataFrame, output: str, quarantine: str) -> DataFrame:
     """
     lines = materialize(parse_uploads(uploads), "upload_lines")
     write_table(lines.where("status = 'ok'").drop("status", "line_text"), output)
-    write_quarantine(project(lines.where("status != 'ok'"), ["file_name", "line_no", "status", "line_text"]), quarantine)
+    refused = project(lines.where("status != 'ok'"), ["file_name", "line_no", "status", "line_text"])
+    write_quarantine(refused, quarantine)
     return lines.drop("line_text")

@@ -10,6 +10,7 @@ from lendprint.features.places import PLACE, user_places
 from lendprint.features.telemetry import Telemetry
 from lendprint.operators.frames import join_blocks, project
 from lendprint.queries.inputs import prepared
+from lendprint.reports import features as reports
 
 
 def location_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,16 @@ def timing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.timing_classes(prepared(spark, data_dir, ["second_of_day"]))
 
 
+def location_class_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each of a user's location classes lies, and how wide it is."""
+    return reports.location_class_centers(location_classes(spark, data_dir))
+
+
+def timing_class_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which part of the day each of a user's timing classes covers."""
+    return reports.timing_class_ranges(timing_classes(spark, data_dir))
+
+
 def classified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept event with its timing class and, on a located device, its place and location class."""
     telemetry = prepared(spark, data_dir, ["second_of_day", *PLACE])

@@ -28,7 +28,8 @@ fits(user_id, points, centers, converged) AS (
                 SELECT *, [list_min(d) FOR d IN distances] AS gaps,
                     [list_position(d, list_min(d)) FOR d IN distances] AS nearest
                 FROM (
-                    SELECT *, [[pow(p[1] - c[1], 2) + pow(p[2] - c[2], 2) FOR c IN centers] FOR p IN points] AS distances
+                    SELECT *,
+                        [[pow(p[1] - c[1], 2) + pow(p[2] - c[2], 2) FOR c IN centers] FOR p IN points] AS distances
                     FROM fits WHERE NOT converged
                 )
             )
@@ -141,3 +142,18 @@ LOCATION_SESSIONS = f"{_WITH_CLASSES} SELECT * FROM stays"
 CLASSIFIED_EVENTS = f"""{_WITH_CLASSES}
 SELECT event_id, user_id, lat_e3, lon_e3, second_of_day, timing_class, location_class FROM classified
 """
+
+LOCATION_CLASS_CENTERS = f"""{_WITH_CLASSES}
+SELECT user_id, location_class, count(*) AS n_places, sum(n_events)::BIGINT AS n_events,
+    x / 1000 AS latitude, y / 1000 AS longitude, sqrt(avg(pow(lat_e3 - x, 2) + pow(lon_e3 - y, 2))) / 1000 AS radius
+FROM place_classes
+JOIN (SELECT user_id, location_class, avg(lat_e3) AS x, avg(lon_e3) AS y FROM place_classes GROUP BY ALL)
+    USING (user_id, location_class)
+GROUP BY user_id, location_class, x, y
+"""
+
+TIMING_CLASS_RANGES = f"""{_WITH_CLASSES}
+SELECT user_id, timing_class, count(*) AS n_events,
+    min(second_of_day) AS first_second, avg(second_of_day) AS mean_second, max(second_of_day) AS last_second
+FROM kept JOIN second_classes USING (user_id, second_of_day) GROUP BY user_id, timing_class
+"""

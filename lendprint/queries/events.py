@@ -46,7 +46,8 @@ def fill_handset_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     telemetry = prepared(spark, data_dir, labels)
     kept = telemetry.filled(labels).where("kept AND device IS NOT NULL")
     filled = fill_group_mode(kept, "user_id", ["locale_text"], telemetry.heavy_users, "event_id")
-    return filled.selectExpr("event_id", "user_id", "device", "carrier", "os_text AS os_version", "locale_text AS locale")
+    renamed = {"os_version": "os_text", "locale": "locale_text"}
+    return project(filled, ["event_id", "user_id", "device", "carrier"], renamed)
 
 
 def fill_os_recent_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from lendprint.features.targets import target_users, user_device_pairs
 from lendprint.layout import FEATURE_TABLE, pack_features
 from lendprint.operators.frames import aggregate, empty_frame
 from lendprint.plans import feature_run, feature_upkeep
-from lendprint.queries.inputs import as_csv, as_json_lines
+from lendprint.queries.inputs import as_csv, as_json_lines, flat_features
+from lendprint.reports import features as reports
 from lendprint.scratch import scratch_path
 from lendprint.sources.csv_tables import write_features
 from lendprint.sources.tables import read_table, table_path
@@ -88,3 +89,8 @@ def conform_earlier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest row of the old, narrow layout, brought to the current one."""
     conformed = feature_upkeep.conform_features(read_table(spark, data_dir, "earlier_features"))
     return pack_features(write_features(conformed, scratch_path(spark, "features")))
+
+
+def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls, zeros and range of every numeric feature, to catch one that has stopped carrying information."""
+    return reports.feature_profile(flat_features(spark, data_dir))

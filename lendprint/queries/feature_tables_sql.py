@@ -70,3 +70,11 @@ SELECT {_SINGLES},
     {_ARRAYS}
 FROM features
 """
+
+FEATURE_PROFILE = f"""{WITH_FEATURES}
+SELECT feature, count(*) AS n_users, n_users - count(val) AS n_null, count(*) FILTER (val = 0) AS n_zero,
+    min(val) AS min_value, avg(val) AS mean_value, max(val) AS max_value, count(DISTINCT val) <= 1 AS is_constant
+FROM (SELECT COLUMNS(* EXCLUDE (user_id, battery_state))::DOUBLE FROM features)
+UNPIVOT INCLUDE NULLS (val FOR feature IN (COLUMNS(*)))
+GROUP BY feature
+"""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendprint.features.table import user_features
-from lendprint.features.targets import target_labels, target_profits, target_users
+from lendprint.features.targets import target_labels, target_profits
 from lendprint.models import segments, underwriting
+from lendprint.queries.inputs import flat_features
 from lendprint.scratch import scratch_path
 from lendprint.sources.requests import distinct_events
 from lendprint.sources.tables import read_table
@@ -16,14 +16,15 @@ def profitability_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each applicant is to be profitable."""
     labels = target_labels(read_table(spark, data_dir, "target_list"))
     model_path = scratch_path(spark, "model")
-    training = underwriting.train_profitability_classifier(_features(spark, data_dir), labels, model_path)
+    training = underwriting.train_profitability_classifier(flat_features(spark, data_dir), labels, model_path)
     return training.predictions.withColumnRenamed("prediction", "score")
 
 
 def profit_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's expected profit."""
     profits = target_profits(read_table(spark, data_dir, "target_list"))
-    training = underwriting.train_profit_regression(_features(spark, data_dir), profits, scratch_path(spark, "model"))
+    model_path = scratch_path(spark, "model")
+    training = underwriting.train_profit_regression(flat_features(spark, data_dir), profits, model_path)
     return training.predictions.withColumnRenamed("prediction", "predicted_profit")
 
 
@@ -31,8 +32,3 @@ def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of users by when in the day they use the app."""
     requests = read_table(spark, data_dir, "app_requests")
     return segments.usage_segments(distinct_events(requests, ["user_id", "day_period"]))
-
-
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = target_users(read_table(spark, data_dir, "target_list"))
-    return user_features(read_table(spark, data_dir, "app_requests"), users, read_table(spark, data_dir, "address_cache"))

@@ -81,7 +81,8 @@ def address_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that must still be geocoded before every target has address flags."""
     target_list, requests = read_table(spark, data_dir, "target_list"), read_table(spark, data_dir, "app_requests")
-    return geocoding.geocode_backlog(target_list, requests, address_index(decode_addresses(_addresses(spark, data_dir))))
+    index = address_index(decode_addresses(_addresses(spark, data_dir)))
+    return geocoding.geocode_backlog(target_list, requests, index)
 
 
 def address_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

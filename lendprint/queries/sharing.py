@@ -26,7 +26,8 @@ def device_neighborhood_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def shared_device_label_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known outcomes of the people who share each target's handsets."""
-    return sharing.label_exposure(read_table(spark, data_dir, "target_list"), read_table(spark, data_dir, "app_requests"))
+    requests = read_table(spark, data_dir, "app_requests")
+    return sharing.label_exposure(read_table(spark, data_dir, "target_list"), requests)
 
 
 def device_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendprint import schemas
 from lendprint.features import decision_time, targets
-from lendprint.features.telemetry import Skew
 from lendprint.plans import target_lists
 from lendprint.queries.inputs import as_csv
 from lendprint.scratch import scratch_path
-from lendprint.sources.requests import distinct_events
+from lendprint.sources.requests import event_columns
 from lendprint.sources.tables import read_table
 
 
@@ -28,7 +27,8 @@ def target_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed user gets a feature row, and if not, why."""
-    return targets.target_status(read_table(spark, data_dir, "target_list"), read_table(spark, data_dir, "app_requests"))
+    requests = read_table(spark, data_dir, "app_requests")
+    return targets.target_status(read_table(spark, data_dir, "target_list"), requests)
 
 
 def pending_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,9 @@ def pending_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_telemetry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a feature run needs: the targets' own, and everyone's on their devices."""
-    requests = read_table(spark, data_dir, "app_requests")
+    requests = event_columns(read_table(spark, data_dir, "app_requests"), schemas.EVENT)
     users = targets.target_users(read_table(spark, data_dir, "target_list"))
-    return targets.device_neighborhood(requests, users, Skew(requests), distinct_events(requests, schemas.EVENT))
+    return targets.device_neighborhood(requests, users).distinct()
 
 
 def features_at_decision_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def field_census(lines: DataFrame) -> DataFrame:
     """Per top-level key, the distinct documents that hold it, split by the JSON kind of its last value."""
     objects = project(project(lines, ["doc"]).distinct(), [], {"fields": f"map_entries({parse_marked_object('doc')})"})
     is_last = "array_position(reverse(fields.key), field.key) = size(fields) - position"
-    last_values = f"IF(size(array_distinct(fields.key)) = size(fields), fields, filter(fields, (field, position) -> {is_last}))"
+    has_repeats = "size(array_distinct(fields.key)) < size(fields)"
+    last_values = f"IF({has_repeats}, filter(fields, (field, position) -> {is_last}), fields)"
     # Strings start with their mark, and objects, arrays and booleans with one of these characters.
     others = "'{', '[', 't', 'f'"
     return aggregate(
@@ -36,7 +37,8 @@ def alias_usage(lines: DataFrame) -> DataFrame:
     """Per column and spelling: how often it is present, chosen, hidden, or hides a real value behind ''."""
     columns = ", ".join(f"array({', '.join(map(spelled_as, spellings))})" for spellings in FIELD_SPELLINGS.values())
     # A document is reduced to one letter per spelling, so only the few patterns of letters are counted and shuffled.
-    letters = "array_join(transform(texts, text -> CASE WHEN text = '' THEN 'b' WHEN text != '' THEN 'v' ELSE '-' END), '')"
+    letter = "CASE WHEN text = '' THEN 'b' WHEN text != '' THEN 'v' ELSE '-' END"
+    letters = f"array_join(transform(texts, text -> {letter}), '')"
     documents = with_field_values(project(lines, ["doc"]).distinct())
     patterns = aggregate(
         documents.selectExpr(f"posexplode(transform(array({columns}), texts -> {letters})) AS (column_no, pattern)"),

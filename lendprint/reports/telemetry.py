@@ -14,7 +14,13 @@ from lendprint.sources.requests import distinct_events, event_columns
 from lendprint.vocabulary import CARRIERS, PAGES
 
 _FIELD_STATES = ("n_null", "n_blank", "n_not_a_number", "n_usable")
-_ATTRIBUTES = {"device": "device", "brand": "brand", "carrier": "carrier", "os_version": "os_text", "locale": "locale_text"}
+_ATTRIBUTES = {
+    "device": "device",
+    "brand": "brand",
+    "carrier": "carrier",
+    "os_version": "os_text",
+    "locale": "locale_text",
+}
 
 
 def completeness(requests: DataFrame) -> DataFrame:
@@ -81,7 +87,8 @@ def most_frequent_values(requests: DataFrame) -> DataFrame:
     columns = ["user_id", *_ATTRIBUTES.values()]
     setups = aggregate(distinct_events(requests.where("user_id IS NOT NULL"), columns), columns, {"n": "count(*)"})
     pairs = ", ".join(f"{literal(attribute)}, {column}" for attribute, column in _ATTRIBUTES.items())
-    values = setups.selectExpr("user_id", "n", f"explode(map({pairs})) AS (attribute, value)").where("value IS NOT NULL")
+    stacked = setups.selectExpr("user_id", "n", f"explode(map({pairs})) AS (attribute, value)")
+    values = stacked.where("value IS NOT NULL")
     return aggregate(
         aggregate(values, ["user_id", "attribute", "value"], {"n": "sum(n)"}),
         ["user_id", "attribute"],

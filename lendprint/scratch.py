@@ -35,7 +35,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a long-running job does not pile them up."""
+    """Remove the scratch folders made inside the block when it ends, so that a long job does not pile them up."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

@@ -12,7 +12,7 @@ from lendprint.functions.sql import ddl, quoted
 from lendprint.functions.values import blank_to_null
 from lendprint.layout import FEATURE_TABLE
 from lendprint.operators.frames import project, require_columns
-from lendprint.sources.files import list_names
+from lendprint.sources.files import list_names, rename, run_name
 
 # RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary characters.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -36,8 +36,9 @@ def read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str]) ->
     return project(texts, [], {name: _typed(name, declared.get(name.lower(), "string")) for name in names})
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write headed CSV with exactly the columns of ``df``."""
+def write_csv_table(df: DataFrame, path: str, append: bool = False) -> None:
+    """Write headed CSV with exactly the columns of ``df``. An existing folder is refused unless appending."""
+    mode = "append" if append else "errorifexists"
     df.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(path, mode=mode)
 
 
@@ -53,13 +54,20 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 def write_features(features: DataFrame, path: str) -> DataFrame:
     """Write the 154 columns of the feature table in place of its earlier output, and return them as stored.
 
-    A location that holds anything but earlier CSV output is refused, so a mistyped path cannot cost other data.
+    Earlier output stays readable until the new table is complete, and is then kept beside it as
+    ``<path>.before-<time>``. A location that holds anything else is refused.
     """
-    spark = features.sparkSession
-    foreign = [name for name in list_names(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
+    spark, path, table = features.sparkSession, path.rstrip("/"), project(features, FEATURE_TABLE)
+    present = list_names(spark, path)
+    if foreign := [name for name in present if not _WRITTEN_BY_SPARK.fullmatch(name)]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier feature output")
-    write_csv_table(project(features, FEATURE_TABLE), path, mode="overwrite")
+    if present:
+        run = run_name()
+        write_csv_table(table, f"{path}.incoming-{run}")
+        rename(spark, path, f"{path}.before-{run}")
+        rename(spark, f"{path}.incoming-{run}", path)
+    else:
+        write_csv_table(table, path, append=True)
     return spark.read.options(**_DIALECT, multiLine=True).schema(ddl(FEATURE_TABLE)).csv(path)
 
 

@@ -1,7 +1,10 @@
-"""Looking into folders on any file system that Spark can read."""
+"""Folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -23,3 +26,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job finished writing ``folder``."""
     file_system, marker = hadoop_path(spark, f"{folder}/_SUCCESS")
     return file_system.exists(marker)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use yet."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def run_name() -> str:
+    """A unique folder name that sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"

@@ -11,8 +11,8 @@ from lendprint.functions.clock import day_period, minute_of_day, second_of_day
 from lendprint.functions.geo import e4_to_e3, to_e4
 from lendprint.functions.labels import bucket_category, normalize_page, url_token
 from lendprint.functions.values import blank_to_null, finite
-from lendprint.operators.frames import conform_schema, project, require_columns
-from lendprint.vocabulary import BRANDS, PAGES
+from lendprint.operators.frames import coalesce_aliases, conform_schema, project, require_columns
+from lendprint.vocabulary import BRANDS, FIELD_SPELLINGS, PAGES
 
 _CLEANERS = {"string": blank_to_null, "double": finite}
 
@@ -39,8 +39,11 @@ EVENT_COLUMNS = {
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Read the archive from Parquet. A missing required column is an error; missing optional ones read as null."""
-    stored = spark.read.parquet(path)
+    """Read the archive from Parquet, whose columns may still bear the documents' spellings.
+
+    A missing required column is an error; missing optional ones read as null.
+    """
+    stored = coalesce_aliases(spark.read.parquet(path), FIELD_SPELLINGS)
     paired = ["longitude"] if "latitude" in stored.columns else []
     require_columns(stored, [*schemas.REQUIRED_REQUEST_COLUMNS, *paired], f"The telemetry at {path}")
     return conform_schema(stored, schemas.REQUEST)

@@ -31,7 +31,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     records = project(
         split,
         [*line, "line_text"],
-        {"closed": "array_join(fields, ',') = line_text", "fields": f"transform(fields, field -> {_unquoted('field')})"},
+        {"closed": "array_join(fields, ',') = line_text", "fields": f"transform(fields, raw -> {_unquoted('raw')})"},
     )
     headers = project(
         records.where("line_no = 1"),

@@ -48,4 +48,5 @@ def count_page_visits(table: KeyedTable, arrivals: Arrivals) -> StreamingQuery:
     """Keep the visits per page and hour of event time current, with late arrivals counted apart."""
     events = arrivals.distinct_events(table.spark, ["updated_at", "archived_at", "page"])
     counts = {"n_on_time": f"count_if(NOT ({_IS_LATE}))", "n_late": f"count_if({_IS_LATE})"}
-    return keep_current(table, aggregate(events, [f"{hour_start('updated_at')} AS hour_start", "page"], counts), arrivals)
+    hourly = aggregate(events, [f"{hour_start('updated_at')} AS hour_start", "page"], counts)
+    return keep_current(table, hourly, arrivals)

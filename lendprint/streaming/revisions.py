@@ -9,7 +9,7 @@ from lendprint import schemas
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
 from lendprint.operators.ordered import group_min, row_number, scan_groups
 from lendprint.operators.sessions import merge_sessions
-from lendprint.operators.skew import HeavyKeys
+from lendprint.operators.skew import HeavyKeys, skew_join
 from lendprint.scratch import materialize
 from lendprint.sources.keyed_table import KeyedTable
 from lendprint.streaming.arrivals import Arrivals, keep_current
@@ -74,15 +74,16 @@ def watch_shared_devices(table: KeyedTable, arrivals: Arrivals) -> StreamingQuer
 
     def apply_batch(requests: DataFrame, batch: int) -> None:
         seen = materialize(aggregate(requests, table.keys, {"first_at": "min(updated_at)"}), "seen", table.spark)
-        stored = table.read().join(project(seen, ["device"]).distinct(), "device", "left_semi")
+        stored = table.read()
+        heavy = HeavyKeys.find(union_all([seen, stored]), ["device"])
+        stored = skew_join(stored, project(seen, ["device"]).distinct(), ["device"], heavy, "user_id", "left_semi")
         known = aggregate(
             union_all([seen, with_columns(stored, {"stored": standing})]),
             table.keys,
             {"first_at": "min(first_at)", "stored": "max(stored)"},
         )
-        known = materialize(known, "known")
         step = {"user_rank": row_number(), "earliest": group_min("struct(first_at, user_id)")}
-        ranked = scan_groups(known, ["device"], ["first_at", "user_id"], HeavyKeys.find(known, ["device"]), step)
+        ranked = scan_groups(known, ["device"], ["first_at", "user_id"], heavy, step)
         ranked = with_columns(ranked, {"first_user_id": "earliest.user_id"})
         table.upsert(ranked.where(f"NOT stored <=> {standing}"), version=batch)
 

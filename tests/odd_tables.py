@@ -28,7 +28,9 @@ USERS = [-5, 0, *range(1, 46), 2**62]
 BUSY_USER = 7
 _NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 _TEXTS = {
-    "url": [*(f"/v1/{page}" for page in PAGES), "/v1/qr?x=/1", "/v1", "/v1/", "/v1//x", "https://h.example/a", "/v1/wp"],
+    "url": [
+        *(f"/v1/{page}" for page in PAGES), "/v1/qr?x=/1", "/v1", "/v1/", "/v1//x", "https://h.example/a", "/v1/wp"
+    ],
     "brand": ["vivo", "oppo", "poco", "OPPO", "vivo ", "Other"],
     "os_version": ["9", "10", "8.1.0", "13.10", "13.1", "Android 12", "nan", "Preview", ".", "7."],
     "locale": ["en-IN", "hi-IN", "und", "nan", "e", "EN", " en", "हिं"],
@@ -125,8 +127,11 @@ def _documents(rng, requests):
 
 
 def _targets(rng, requests):
-    channels = ["ads, search", 'say "hi"', "back\\slash\\", " padded ", "", None, "NA", "a\nb", "c\r\nd", "e\rf", "मेला"]
-    times = [None, datetime(2023, 1, 1), *(row[name] for row in requests[:40] for name in ("updated_at", "archived_at"))]
+    channels = [
+        "ads, search", 'say "hi"', "back\\slash\\", " padded ", "", None, "NA", "a\nb", "c\r\nd", "e\rf", "मेला"
+    ]
+    times = [None, datetime(2023, 1, 1)]
+    times += [row[name] for row in requests[:40] for name in ("updated_at", "archived_at")]
     rows = [
         (user, rng.choice(times), rng.choice([0, 1, 1, 1, 1, 1, None]), rng.choice([-20.5, 1e-7, 300.0, None]), channel)
         for user in [None, None, 1, 99, 1000, *USERS[:-6], USERS[-1], *[BUSY_USER] * 12]
@@ -137,7 +142,9 @@ def _targets(rng, requests):
 
 def _uploads():
     files = {
-        "plain.csv": ["user_id,profitable,profit,channel", "1,1,2.5,ads", "", ' 2.0 , 0 , 1e3 ," a,""b"" "', "3,1", ",,,"],
+        "plain.csv": [
+            "user_id,profitable,profit,channel", "1,1,2.5,ads", "", ' 2.0 , 0 , 1e3 ," a,""b"" "', "3,1", ",,,"
+        ],
         "moved.csv": [',"channel",user_id', "0,back\\,7", '1,"open,8', "2,,2.00", "3,x,1234567890123456789", '4,"",9'],
         "wrong.csv": ["User_ID,profit", "5,1.0"],
         "junk.csv": ["user_id,profit,profitable", "6,inf,1.0", '7,"1,250.00",yes', "-8,1,1", "9,1,1,extra", " "],

@@ -45,7 +45,7 @@ def at(clock, day="2024-01-01"):
 
 def request(event_id, user_id, device, clock="12:00:00", **fields):
     time = at(clock) if isinstance(clock, str) else clock
-    return {"event_id": event_id, "user_id": user_id, "device": device, "updated_at": time, "archived_at": time, **fields}
+    return dict(event_id=event_id, user_id=user_id, device=device, updated_at=time, archived_at=time) | fields
 
 
 def requests_frame(spark, rows):

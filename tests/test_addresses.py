@@ -2,7 +2,8 @@
 
 import json
 
-from lendprint.plans.address_cache import backfill_addresses, upsert_address_cache
+from lendprint import schemas
+from lendprint.plans.address_cache import backfill_addresses, extend_addresses, find_address, upsert_address_cache
 from lendprint.sources.addresses import read_addresses
 from lendprint.sources.geocoder import CallPolicy, http_geocoder, reverse_geocode
 from lendprint.sources.tables import read_table
@@ -60,6 +61,14 @@ def test_the_client_fills_in_the_url_and_reads_the_address(spark, tmp_path):
 def test_backfilled_answers_empty_the_backlog(spark, odd_dir, tmp_path):
     inputs = [read_table(spark, odd_dir, name) for name in ("target_list", "app_requests")]
     stored = read_table(spark, odd_dir, "address_cache")
-    assert backfill_addresses(*inputs, stored, lambda lat, lon: {}, str(tmp_path / "first"), NO_PAUSE).count() > 0
-    extended = stored.union(read_addresses(spark, str(tmp_path / "first")))
+    answers = backfill_addresses(*inputs, stored, lambda lat, lon: {}, str(tmp_path / "first"), NO_PAUSE)
+    extended = extend_addresses(stored, answers, str(tmp_path / "extended"))
+    assert len(by_key(extended, "entry_id")) == stored.count() + answers.count() > stored.count()
     assert backfill_addresses(*inputs, extended, lambda lat, lon: {}, str(tmp_path / "second"), NO_PAUSE).isEmpty()
+
+
+def test_one_coordinate_goes_to_the_service_only_on_a_miss(spark):
+    stored = frame(spark, [(2, "1.5,2", b'{"town": "Late"}'), (1, "1.50001, 2", b'{"town": "First"}')], schemas.ADDRESS)
+    assert find_address(stored, 1.5, 2, lambda lat, lon: {"asked": True}) == {"town": "First"}
+    assert find_address(stored, -1.5, 2, lambda lat, lon: {"asked": [lat, lon]}) == {"asked": [-1.5, 2]}
+    assert find_address(stored, -1.5, 2) is None

@@ -21,7 +21,8 @@ def test_features_then_training_then_scoring(spark, tiny_dir, tmp_path, caplog):
     _run(spark, "score", feature_csv=table, model=model, output=tmp_path / "scores")
 
     features = by_key(read_features(spark, str(table)), "user_id")
-    scores = by_key(read_csv_table(spark, str(tmp_path / "scores"), {"user_id": "bigint", "prediction": "double"}), "user_id")
+    score_types = {"user_id": "bigint", "prediction": "double"}
+    scores = by_key(read_csv_table(spark, str(tmp_path / "scores"), score_types), "user_id")
     assert {row["memory_pct"] for row in features.values()} == {0}
     assert scores.keys() == features.keys() and all(0 < row["prediction"] < 1 for row in scores.values())
     assert "targets who have no device" in caplog.text and "test_rmse" in caplog.text

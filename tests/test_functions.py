@@ -104,7 +104,8 @@ def test_only_one_complete_json_object_is_parsed(check):
         "", "null", "[{}]", '{"a":1', '{"a":1}x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', "{'a':1}",
         '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\t"}', '{"a":1},{"__end":"0"}]',
     ]
-    check(f"map_keys({json_text.parse_object('x')})", {' {"b":1,"a":{}} ': ["b", "a"], "{}": [], **dict.fromkeys(refused)})
+    keys = {' {"b":1,"a":{}} ': ["b", "a"], "{}": []}
+    check(f"map_keys({json_text.parse_object('x')})", {**keys, **dict.fromkeys(refused)})
     fields = {'{"a":1,"A":true,"a":[2, "x"]}': ['[2,"x"]', "true"], '{"a":1,"a":null}': [None, None]}
     check(json_text.parse_fields("x", ["a", "A"]), {**fields, **dict.fromkeys(refused)})
     check(json_text.parse_fields("x", ["unrelated"]), dict.fromkeys(refused))
@@ -118,3 +119,8 @@ def test_only_one_key_wrappers_are_unwrapped(check):
 def test_literals_keep_quotes_and_backslashes(check):
     text = "it's \\n"
     check(f"x = {literal(text)}", {text: True})
+
+
+@pytest.mark.parametrize(("count", "total"), [(3, 18), (3 * 10**9, None), (4 * 10**9, None)])
+def test_a_weighted_sum_beyond_64_bits_is_null(spark, count, total):
+    assert spark.range(2).selectExpr(values.weighted_sum(f"{count}L", f"{count}L")).first()[0] == total

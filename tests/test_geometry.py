@@ -73,7 +73,8 @@ def test_nearest_place_is_exact_however_far(spark, max_broadcast):
     points = {(-900, 1000), *(tuple(map(int, point)) for point in rng.integers(-60, 60, (500, 2)))}
     point_types = {"lat_e4": "bigint", "lon_e4": "bigint"}
     with settings(spark, {MAX_BROADCAST_ROWS: max_broadcast}):
-        found = nearest_place(frame(spark, points, point_types), frame(spark, places, {"place_id": "bigint", **point_types}))
+        known = frame(spark, places, {"place_id": "bigint", **point_types})
+        found = nearest_place(frame(spark, points, point_types), known)
     expected = [
         {"lat_e4": x, "lon_e4": y, "place_id": min(places, key=lambda p: ((p[1] - x) ** 2 + (p[2] - y) ** 2, p[0]))[0]}
         for x, y in points

@@ -8,8 +8,9 @@ from lendprint import schemas
 from lendprint.plans import ingest
 from lendprint.reports.documents import field_census
 from lendprint.sources.documents import write_documents
+from lendprint.sources.requests import read_requests
 from lendprint.sources.tables import table_path
-from tests.support import assert_same_rows, by_key, frame, request, requests_frame, rows_of, settings
+from tests.support import assert_same_rows, by_key, frame, request, requests_frame, rows_of, settings, write_parquet
 
 
 def _line(event_id, brand, clock="12:00:00", **options):
@@ -23,7 +24,8 @@ def _brands(events):
 def test_the_latest_time_wins_and_then_the_last_line(spark, tmp_path):
     documents = tmp_path / "documents"
     documents.mkdir()
-    first_day = [_line("later", "kept", "13:00:00"), _line("across", "old"), *(_line("within", str(n)) for n in range(200))]
+    first_day = [_line("later", "kept", "13:00:00"), _line("across", "old")]
+    first_day += [_line("within", str(number)) for number in range(200)]
     (documents / "day-1.jsonl").write_text("\n".join(first_day))
     (documents / "day-2.jsonl").write_text("\n".join([_line("across", "kept"), "", _line("later", "old")]))
     # Small splits spread the first file over several tasks.
@@ -37,17 +39,29 @@ def test_the_latest_time_wins_and_then_the_last_line(spark, tmp_path):
 def test_a_document_with_line_breaks_is_exported_as_one_line(spark, tmp_path):
     lines = frame(spark, [(1, "day", _line("a", "vivo", indent=2))], schemas.DOCUMENT_LINE)
     write_documents(lines, str(tmp_path / "documents"))
-    assert _brands(ingest.events_from_documents(spark, str(tmp_path / "documents"), str(tmp_path / "bad"))) == {"a": "vivo"}
+    events = ingest.events_from_documents(spark, str(tmp_path / "documents"), str(tmp_path / "bad"))
+    assert _brands(events) == {"a": "vivo"}
 
 
 def test_the_census_counts_a_repeated_key_by_its_last_value(spark):
     document = r'{"a": 1, "a": "1", "q\"": "\\", "n": 1e999, "s": "", "o": {"x": "y", "x": 2}}'
-    census = by_key(field_census(frame(spark, [(1, "day", document), (2, "day", document)], schemas.DOCUMENT_LINE)), "field")
+    lines = frame(spark, [(1, "day", document), (2, "day", document)], schemas.DOCUMENT_LINE)
+    census = by_key(field_census(lines), "field")
     kinds = {field: [kind for kind, count in row.items() if count == 1] for field, row in census.items()}
     expected = {"a": "n_string", 'q"': "n_string", "n": "n_number", "s": "n_blank", "o": "n_other"}
     assert kinds == {field: ["n_docs", kind] for field, kind in expected.items()}
 
 
+def test_a_flat_export_may_use_the_spellings_of_the_documents(spark, tmp_path):
+    texts = {"_id": "a", "device": "A", "url": "/", "brand": "vivo", "os-version": "9", "preferred_locale": "en"}
+    types = {**dict.fromkeys(texts, "string"), "user_id": "int", "updatedAt": "timestamp_ntz"}
+    types |= dict.fromkeys(["build", "battery", "battery-level"], "double")
+    rows = [{**texts, "battery": battery, "battery-level": 5.0} for battery in (None, 7.0)]
+    requests = read_requests(spark, write_parquet(tmp_path / "export.parquet", rows, types))
+    assert dict(requests.dtypes) == schemas.REQUEST
+    assert by_key(requests, "event_id", "os_version", "battery").keys() == {("a", "9", 5.0), ("a", "9", 7.0)}
+
+
 def test_merging_the_same_events_again_changes_nothing(spark, tmp_path):
     store = ingest.event_store(spark, str(tmp_path))
     ingest.start_event_store(store, requests_frame(spark, [request(name, 1, "", brand="old") for name in "aabc"]))
@@ -56,12 +70,14 @@ def test_merging_the_same_events_again_changes_nothing(spark, tmp_path):
     merged = ingest.merge_events(store, updates)
     actions = {event_id: (row["action"], row["brand"]) for event_id, row in by_key(merged, "event_id").items()}
     assert actions == {"a": ("updated", None), "b": ("kept", "old"), "c": ("kept", "old"), "d": ("inserted", None)}
-    assert_same_rows(rows_of(ingest.merge_events(store, updates)), [row | {"action": "kept"} for row in rows_of(merged)])
+    unchanged = [row | {"action": "kept"} for row in rows_of(merged)]
+    assert_same_rows(rows_of(ingest.merge_events(store, updates)), unchanged)
 
 
 def test_exported_timelines_are_ordered_across_files(spark, odd_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         ingest.export_timelines(spark, table_path(odd_dir, "app_requests"), str(tmp_path / "out"))
     files = sorted((tmp_path / "out").glob("*.parquet"))
-    order = [(row["user_id"], row["updated_at"], row["event_id"]) for f in files for row in pq.read_table(f).to_pylist()]
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    order = [(row["user_id"], row["updated_at"], row["event_id"]) for row in rows]
     assert len(files) > 1 and order == sorted(order)

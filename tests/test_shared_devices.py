@@ -32,7 +32,8 @@ def test_each_co_user_counts_once(spark, fanout):
     with settings(spark, {MAX_DEVICE_FANOUT: fanout}):
         totals = co_user_totals(edges, "user_id < 100", {"n": "1L", "ids": "user_id"}, *NO_SKEW)
     co_users = {user: set().union(*map(USERS_OF.get, devices)) - {user} for user, devices in DEVICES_OF.items()}
-    expected = [{"user_id": user, "n": len(met), "ids": sum(met)} for user, met in co_users.items() if met and user < 100]
+    asked = {user: met for user, met in co_users.items() if met and user < 100}
+    expected = [{"user_id": user, "n": len(met), "ids": sum(met)} for user, met in asked.items()]
     assert_same_rows(rows_of(totals), expected)
 
 
@@ -46,7 +47,9 @@ def test_each_peer_votes_once_with_their_pooled_readings(spark, fanout):
         for period in "ab"
         for value in rng.sample(range(100 if period == "a" else 4), rng.randrange(3))
     ]
-    asks = [(user, device, period, len(users)) for device, users in USERS_OF.items() for user in users for period in "ab"]
+    asks = [
+        (user, device, period, len(users)) for device, users in USERS_OF.items() for user in users for period in "ab"
+    ]
     reading_types = {"device": "string", "period": "string", "peer": "bigint", "value": "double", "n": "bigint"}
     with settings(spark, {MAX_DEVICE_FANOUT: fanout}):
         medians = peer_median(

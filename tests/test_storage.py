@@ -11,7 +11,7 @@ from lendprint import schemas
 from lendprint.plans.feature_upkeep import conform_features, run_conform_job
 from lendprint.plans.target_lists import load_uploads, narrow_target_list
 from lendprint.scratch import in_parallel, materialize, scratch_path, scratch_scope
-from lendprint.sources.csv_tables import read_targets, write_csv_table, write_features
+from lendprint.sources.csv_tables import read_features, read_targets, write_csv_table, write_features
 from lendprint.sources.keyed_table import KeyedTable
 from lendprint.sources.tables import read_table
 from tests.odd_tables import UPLOAD
@@ -29,7 +29,11 @@ def test_target_lists_survive_a_round_trip(spark, tmp_path):
 
 
 def test_narrowing_keeps_unknown_columns_and_checks_both_headers(spark, tmp_path):
-    files = {"targets": "score,user_id\r\n0.50,1\r\nx,2\r\n0.50,1\r\n", "features": ",user_id\n0,1.0\n1,1\n", "bad": "id\n1\n"}
+    files = {
+        "targets": "score,user_id\r\n0.50,1\r\nx,2\r\n0.50,1\r\n",
+        "features": ",user_id\n0,1.0\n1,1\n",
+        "bad": "id\n1\n",
+    }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     targets, features, bad, output = (str(tmp_path / name) for name in (*files, "out"))
@@ -51,9 +55,21 @@ def test_uploads_are_split_into_a_typed_table_and_a_quarantine(spark, tmp_path):
 
 
 def test_conforming_a_written_table_in_place_changes_nothing(spark, odd_dir, tmp_path):
-    conformed = conform_features(read_table(spark, odd_dir, "earlier_features"))
-    assert_same_rows(rows_of(write_features(conformed, str(tmp_path))), rows_of(conformed))
-    assert_same_rows(rows_of(run_conform_job(spark, str(tmp_path), str(tmp_path))), rows_of(conformed))
+    conformed, path = conform_features(read_table(spark, odd_dir, "earlier_features")), str(tmp_path / "features")
+    assert_same_rows(rows_of(write_features(conformed, path)), rows_of(conformed))
+    assert_same_rows(rows_of(run_conform_job(spark, path, path)), rows_of(conformed))
+
+
+def test_earlier_output_is_replaced_only_by_a_complete_table_and_is_kept(spark, odd_dir, tmp_path):
+    first, path = conform_features(read_table(spark, odd_dir, "earlier_features")), str(tmp_path / "features")
+    write_features(first, path)
+    with pytest.raises(Exception, match="lost executor"):
+        write_features(first.where("assert_true(user_id < 0, 'lost executor') IS NULL"), path)
+    assert_same_rows(rows_of(read_features(spark, path)), rows_of(first))
+
+    assert by_key(write_features(first.where("user_id = 2"), path), "user_id").keys() == {2}
+    (kept,) = tmp_path.glob("features.before-*")
+    assert_same_rows(rows_of(read_features(spark, str(kept))), rows_of(first))
 
 
 @pytest.mark.parametrize("output", ["", "notes.csv"], ids=["folder", "file"])
@@ -71,7 +87,8 @@ def _values(df):
 def test_upserts_and_removals_hold_across_snapshots(spark, tmp_path):
     table, expected, reads = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=3), {}, []
     assert table.read().isEmpty()
-    for rows, removed in [({"a": 1, "b": 2}, ""), ({"a": None, "c": 3}, "b"), ({"b": 4}, "c"), ({}, "a"), ({"a": 5}, "")]:
+    steps = [({"a": 1, "b": 2}, ""), ({"a": None, "c": 3}, "b"), ({"b": 4}, "c"), ({}, "a"), ({"a": 5}, "")]
+    for rows, removed in steps:
         table.upsert(frame(spark, rows.items(), PAIR), frame(spark, map(tuple, removed), PAIR))
         expected = {key: value for key, value in (expected | rows).items() if key not in removed}
         reads.append((table.read(), expected))
@@ -85,7 +102,8 @@ def test_failed_and_replayed_writes_leave_no_trace(spark, tmp_path, append_only)
     table = replace(KeyedTable(spark, str(tmp_path), PAIR, ["key"]), append_only=append_only)
     table.upsert(frame(spark, [("a", 1)], PAIR), version=0)
     with pytest.raises(Exception, match="lost executor"):
-        table.upsert(spark.range(1).selectExpr("'b' AS key", "bigint(raise_error('lost executor')) AS value"), version=1)
+        failing = spark.range(1).selectExpr("'b' AS key", "bigint(raise_error('lost executor')) AS value")
+        table.upsert(failing, version=1)
     assert table.version() == 0
     table.upsert(frame(spark, [("b", 2)], PAIR), version=1)
     table.upsert(frame(spark, [("b", 99)], PAIR), version=1)

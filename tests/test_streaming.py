@@ -1,4 +1,4 @@
-"""Streams that are stopped, lose their last commit and then get late and repeated rows still end in the batch result."""
+"""Streams that crash, start again and then get late and repeated rows still end in the batch result."""
 
 from pathlib import Path
 
@@ -61,14 +61,17 @@ def run_with_a_crash(odd_dir, arrivals, monkeypatch):
     ],
     ids=["day_periods", "handset_health", "page_visits", "sessions", "shared_devices"],
 )
-def test_request_streams_restart(spark, odd_dir, tmp_path, arrivals, run_with_a_crash, open_table, start, read, statement):
+def test_request_streams_restart(
+    spark, odd_dir, tmp_path, arrivals, run_with_a_crash, open_table, start, read, statement
+):
     table = open_table(spark, str(tmp_path / "table"))
     run_with_a_crash("app_requests", table, lambda: start(table, arrivals))
     assert_same_rows(rows_of(read(table)), run_sql(odd_dir, getattr(streams_sql, statement)))
 
 
 def test_address_tagging_restarts(spark, odd_dir, tmp_path, arrivals, run_with_a_crash):
-    table, addresses = events.tagged_event_table(spark, str(tmp_path / "table")), read_table(spark, odd_dir, "address_cache")
+    table = events.tagged_event_table(spark, str(tmp_path / "table"))
+    addresses = read_table(spark, odd_dir, "address_cache")
     run_with_a_crash("app_requests", table, lambda: events.tag_addresses(table, addresses, arrivals))
     assert_same_rows(rows_of(table.read()), run_sql(odd_dir, streams_sql.STREAM_ADDRESS_ENRICHMENT))
 
@@ -89,7 +92,8 @@ def _deliver(arrivals, start, table, rows):
 
 def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, arrivals):
     table = revisions.session_table(spark, str(tmp_path / "table"))
-    _deliver(arrivals, revisions.track_sessions, table, [request("a", 1, "A", "10:00:00"), request("c", 1, "A", "11:00:00")])
+    an_hour_apart = [request("a", 1, "A", "10:00:00"), request("c", 1, "A", "11:00:00")]
+    _deliver(arrivals, revisions.track_sessions, table, an_hour_apart)
     assert table.read().count() == 2
     _deliver(arrivals, revisions.track_sessions, table, [request("b", 1, "A", "10:30:00")])
     assert [tuple(row.values()) for row in rows_of(table.read())] == [(1, at("10:00:00"), at("11:00:00"), 60.0, 3)]
