@@ -54,7 +54,7 @@ def user_feature_batches(
         steps = _personal_steps(own, index)
         blocks = in_parallel(spark, *map(_stored, [*steps, *shared_steps]))
         shared_steps, shared_blocks = [], [*shared_blocks, *blocks[len(steps) :]]
-        yield _assemble(own, [*blocks[: len(steps)], *shared_blocks])
+        yield _assemble([*blocks[: len(steps)], *shared_blocks])
 
 
 def _handset_steps(telemetry: Telemetry) -> list[_Step]:
@@ -70,34 +70,37 @@ def _handset_steps(telemetry: Telemetry) -> list[_Step]:
 
 
 def _personal_steps(own: Telemetry, index: DataFrame) -> list[_Step]:
-    """Blocks that read only the user's own events."""
-    visited = places.user_places(own)
-    simple_blocks = (activity.activity_features, activity.first_event_features, handsets.os_locale_features)
+    """Blocks that read only the user's own events. The first has exactly the users of the feature table."""
     return [
-        lambda: _class_features(own, visited),
-        lambda: places.user_movement_features(visited),
+        lambda: _plain_features(own),
+        lambda: _place_and_class_features(own),
         lambda: places.address_features(own.events, index),
-        lambda: join_blocks(handsets.health_features(own.events), [block(own) for block in simple_blocks], "user_id"),
     ]
 
 
-def _class_features(own: Telemetry, visited: DataFrame) -> DataFrame:
+def _plain_features(own: Telemetry) -> DataFrame:
+    others = [handsets.health_features(own.events), activity.activity_features(own), handsets.os_locale_features(own)]
+    return join_blocks(activity.first_event_features(own), others, "user_id")
+
+
+def _place_and_class_features(own: Telemetry) -> DataFrame:
+    visited = places.user_places(own)
     columns = ["updated_at", "day_period", *classes.READINGS]
     events = classes.classified_events(own, columns, classes.timing_models(own), classes.location_models(own, visited))
     events = materialize(events.drop("second_of_day", *places.PLACE), "classified")
     blocks = (classes.TIMING_CLASSES, classes.LOCATION_CLASSES, classes.BATTERY_GRID, battery.OWN_BATTERY)
     dwell_times = classes.dwell_time_features(classes.location_sessions(events, own.heavy_users), own.heavy_users)
-    return join_blocks(classes.median_features(events, blocks, own.heavy_users), [dwell_times], "user_id")
+    medians = classes.median_features(events, blocks, own.heavy_users)
+    return join_blocks(medians, [dwell_times, places.user_movement_features(visited)], "user_id")
 
 
 def _stored(step: _Step) -> _Step:
     return lambda: materialize(step(), "block")
 
 
-def _assemble(own: Telemetry, blocks: list[DataFrame]) -> DataFrame:
-    # The ids alone are small, so Spark would gather them in a few tasks before they grow to 154 columns.
-    with_device = project(own.edges.where("device IS NOT NULL"), ["user_id"]).distinct()
-    users = with_device.repartition(shuffle_partitions(own.edges.sparkSession), "user_id")
-    joined = join_blocks(users, [block.hint("merge") for block in blocks], "user_id")
+def _assemble(blocks: list[DataFrame]) -> DataFrame:
+    # Joined in sorted order, the blocks stay spread over all tasks; broadcast, they would meet in a few.
+    base = blocks[0].repartition(shuffle_partitions(blocks[0].sparkSession), "user_id")
+    joined = join_blocks(base, [block.hint("merge") for block in blocks[1:]], "user_id")
     values = {name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_PLACE} | battery.PERIOD_BATTERY
     return project(joined, [], {name: values.get(name, name) for name in layout.FEATURE_TABLE})
