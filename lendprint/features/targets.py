@@ -34,7 +34,8 @@ def target_profits(target_list: DataFrame) -> DataFrame:
 def targets_with_features(target_list: DataFrame, features: DataFrame) -> DataFrame:
     """The rows of the target list, repeats included, whose user occurs in a feature table."""
     known = project(features, ["user_id"]).distinct()
-    narrowed = skew_join(target_list, known, ["user_id"], Skew(target_list).users, BY_INPUT_SPLIT, "left_semi")
+    heavy = HeavyKeys.find(target_list, ["user_id"])
+    narrowed = skew_join(target_list, known, ["user_id"], heavy, f"*, {BY_INPUT_SPLIT}", "left_semi")
     return project(narrowed, target_list.columns)
 
 

@@ -90,7 +90,8 @@ def co_user_totals(
     else:
         joined = skew_join(members, crowds.devices, ["device"], heavy_devices, "peer", "inner")
         crowd_members = materialize(joined.drop("device").distinct(), "crowd_members")
-        met = project(crowds.corrections.join(members, "device"), ["user_id", "crowd", "peer", *weights]).distinct()
+        joined = skew_join(members, crowds.corrections, ["device"], heavy_devices, "peer", "inner")
+        met = project(joined, ["user_id", "crowd", "peer", *weights]).distinct()
         parts = [
             crowds.join(crowds.askers, aggregate(crowd_members, crowds.key, sums)),
             crowds.join(met, crowd_members, ["peer"], "left_anti"),

@@ -16,7 +16,6 @@ from lendprint.operators.ordered import group_sum, row_number, scan_groups
 from lendprint.operators.per_group import reduce_groups
 from lendprint.operators.skew import HeavyKeys
 from lendprint.scratch import materialize
-from lendprint.session import shuffle_partitions
 
 _POINT = ["lat_e3", "lon_e3"]
 _DISTANCES = {"largest": "double", "total": "double"}
@@ -40,7 +39,8 @@ def movement_stats(points: DataFrame, key: str, crowded: HeavyKeys) -> DataFrame
         distances = reduce_groups(points, key, _POINT, distance_stats, _DISTANCES, {"n_points": "count(*)"})
         return _in_degrees(distances, key)
     few, many = crowded.split(points)
-    return movement_stats(few, key, HeavyKeys()).unionByName(_in_degrees(_distances_by_tiles(many, key), key))
+    by_tiles = _in_degrees(_distances_by_tiles(many, key, crowded.tasks), key)
+    return movement_stats(few, key, HeavyKeys()).unionByName(by_tiles)
 
 
 def approx_movement_stats(points: DataFrame, key: str, heavy: HeavyKeys) -> DataFrame:
@@ -81,7 +81,7 @@ def _in_degrees(distances: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _distances_by_tiles(points: DataFrame, key: str) -> DataFrame:
+def _distances_by_tiles(points: DataFrame, key: str, tasks: int) -> DataFrame:
     """The fast multipole scheme (Greengard and Rokhlin, 1987) as a pyramid of tile tables.
 
     Each pair of points is counted at exactly one level: the finest at which their tiles touch. A tile has a bounded
@@ -100,14 +100,15 @@ def _distances_by_tiles(points: DataFrame, key: str) -> DataFrame:
             "hull": "array(lat_e3, lon_e3)",
         },
     )
-    levels = [_gather_tiles(rows, key)]
+    levels = [_gather_tiles(rows, key, tasks)]
     extent = "greatest(max(tile_x) - min(tile_x), max(tile_y) - min(tile_y))"
     widest = aggregate(levels[0], [key], {"extent": extent}).selectExpr("coalesce(max(extent), 0)").first()[0]
     for _ in range(max(widest - 1, 0).bit_length()):
-        levels.append(_gather_tiles(_condense_tiles(levels[-1], key), key))
+        levels.append(_gather_tiles(_condense_tiles(levels[-1], key), key, tasks))
 
     tiles = union_all(with_columns(level.drop("hull"), {"level": str(number)}) for number, level in enumerate(levels))
-    totals = aggregate(_neighbor_distances(tiles, key), [key], {"total": f"sum(cells * {width} * pow(2, level))"})
+    in_cells = _neighbor_distances(tiles, key, tasks)
+    totals = aggregate(in_cells, [key], {"total": f"sum(cells * {width} * pow(2, level))"})
     corners = _condense_tiles(levels[-1], key).selectExpr(
         key, "inline(transform(sequence(0, size(hull) - 2, 2), i -> struct(hull[i] AS lat_e3, hull[i + 1] AS lon_e3)))"
     )
@@ -115,9 +116,9 @@ def _distances_by_tiles(points: DataFrame, key: str) -> DataFrame:
     return aggregate(points, [key], {"n_points": "count(*)"}).join(largest, key).join(totals, key)
 
 
-def _gather_tiles(parts: DataFrame, key: str) -> DataFrame:
+def _gather_tiles(parts: DataFrame, key: str, tasks: int) -> DataFrame:
     tile = [key, "tile_x", "tile_y"]
-    spread = parts.repartition(shuffle_partitions(parts.sparkSession), *tile)
+    spread = parts.repartition(tasks, *tile)
     gathered = {"content": "flatten(collect_list(content))", "hull": "flatten(collect_list(hull))"}
     return materialize(aggregate(spread, tile, gathered), "tiles")
 
@@ -140,7 +141,7 @@ def _condense_tiles(tiles: DataFrame, key: str) -> DataFrame:
     return condensed.selectExpr(key, "shiftright(tile_x, 1) AS tile_x", "shiftright(tile_y, 1) AS tile_y", "cell.*")
 
 
-def _neighbor_distances(tiles: DataFrame, key: str) -> DataFrame:
+def _neighbor_distances(tiles: DataFrame, key: str, tasks: int) -> DataFrame:
     @F.pandas_udf("double")
     def distance_sum(pairs: pd.DataFrame) -> pd.Series:
         return pd.Series(
@@ -155,6 +156,6 @@ def _neighbor_distances(tiles: DataFrame, key: str) -> DataFrame:
     steps = ", ".join(f"struct({x} AS step_x, {y} AS step_y)" for x, y in _NEIGHBOR_STEPS)
     visitors = with_columns(
         tiles.selectExpr("*", f"inline(array({steps}))"), {"tile_x": "tile_x + step_x", "tile_y": "tile_y + step_y"}
-    ).repartition(shuffle_partitions(tiles.sparkSession), *place)
+    ).repartition(tasks, *place)
     pairs = visitors.join(project(tiles, place, {"other": "content"}).hint("merge"), place)
     return pairs.withColumn("cells", distance_sum(F.expr("struct(content, other, step_x, step_y, level)")))

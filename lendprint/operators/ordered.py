@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.skew import HeavyKeys
 from lendprint.scratch import materialize
-from lendprint.session import shuffle_partitions
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -80,7 +79,7 @@ def scan_groups(
             df = _scan_within(df, keys, order, step)
         return df
     light, large = heavy.split(df)
-    ranged = large.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, *order)
+    ranged = large.repartitionByRange(heavy.tasks, *keys, *order)
     # Range boundaries differ from run to run, so the slice numbers are stored before anything relies on them.
     sliced = materialize(with_columns(ranged, {"_slice": "spark_partition_id()"}), "slices")
     for step in steps:

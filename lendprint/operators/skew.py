@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,8 @@ from lendprint.session import MAX_GROUP_ROWS, MAX_LISTED_KEYS, shuffle_partition
 
 # Spreads even identical copies of a row. The partition of a file scan is the same whenever its task runs again.
 BY_INPUT_SPLIT = "spark_partition_id()"
+# Parts are cut smaller than the limit, because hashing sends several of them to the same task.
+_PARTS_PER_LIMIT = 8
 
 
 @dataclass(frozen=True)
@@ -23,24 +25,29 @@ class HeavyKeys:
     Heavy keys of a table also cover whatever is filtered or aggregated from it, and any finer grouping, so one count
     serves a whole job. Operators give the same result for a key whether or not it is treated as heavy.
 
-    The heaviest keys are ``listed`` by hash, which makes them a plain filter that Spark pushes down to the scan. If
-    there are too many to list, ``stored`` is a table of all their hashes.
+    The heaviest keys are ``listed`` by hash, each with the number of parts to cut it into. That makes them a plain
+    filter, which Spark pushes down to the scan. If there are too many to list, ``stored`` is a table of all their
+    hashes. ``tasks`` is the number of tasks that all their rows together can keep busy.
     """
 
     columns: tuple[str, ...] = ()
-    listed: tuple[int, ...] = ()
+    listed: Mapping[int, int] = field(default_factory=dict)
     stored: DataFrame | None = None
+    tasks: int = 0
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str], max_rows: int | None = None, weight: str = "1") -> HeavyKeys:
         """Count the rows of every key, null included. A row that stands for several has a ``weight``."""
-        spark, found = df.sparkSession, cls(tuple(columns))
-        max_rows, max_listed = max_rows or MAX_GROUP_ROWS.of(spark), MAX_LISTED_KEYS.of(spark)
+        spark = df.sparkSession
+        max_rows = max_rows or MAX_GROUP_ROWS.of(spark)
+        max_listed, max_tasks = MAX_LISTED_KEYS.of(spark), shuffle_partitions(spark)
         sizes = aggregate(df, columns, {"_rows": f"sum({weight})"}).where(f"_rows > {max_rows}")
-        hashes = project(sizes, ["_rows"], {"_hash": found._hash})
-        heaviest = [row["_hash"] for row in hashes.orderBy("_rows", ascending=False).take(max_listed + 1)]
-        stored = materialize(hashes, "heavy_keys") if len(heaviest) > max_listed else None
-        return replace(found, listed=tuple(heaviest[:max_listed]), stored=stored)
+        found = project(sizes, ["_rows"], {"_hash": _key_hash(columns)})
+        heaviest = found.orderBy("_rows", ascending=False).take(max_listed + 1)
+        listed = {key: min(_PARTS_PER_LIMIT * rows // max_rows, max_tasks) for rows, key in heaviest[:max_listed]}
+        if len(heaviest) > max_listed:
+            return cls(tuple(columns), listed, materialize(found, "heavy_keys"), max_tasks)
+        return cls(tuple(columns), listed, None, min(sum(listed.values()), max_tasks))
 
     def __bool__(self) -> bool:
         return bool(self.listed)
@@ -48,7 +55,13 @@ class HeavyKeys:
     @property
     def is_listed(self) -> str:
         """The condition for the heaviest keys. No other key holds enough of the rows to unbalance a join."""
-        return f"({self._hash} IN ({', '.join(f'{value}L' for value in self.listed)}))"
+        return f"({_key_hash(self.columns)} IN ({', '.join(f'{key}L' for key in self.listed)}))"
+
+    @property
+    def parts(self) -> str:
+        """The expression for the number of parts of a row's key; 1 unless it is listed."""
+        by_key = ", ".join(f"{key}L, {parts}" for key, parts in self.listed.items())
+        return f"IF({self.is_listed}, map({by_key})[{_key_hash(self.columns)}], 1)"
 
     def renamed(self, *columns: str) -> HeavyKeys:
         """The same keys, for a table that holds them under other column names."""
@@ -58,15 +71,10 @@ class HeavyKeys:
         """The rows of the light keys and those of the heavy keys."""
         if self.stored is None:
             return df.where(f"NOT {self.is_listed}"), df.where(self.is_listed)
-        unlisted = with_columns(df.where(f"NOT {self.is_listed}"), {"_hash": self._hash})
+        unlisted = with_columns(df.where(f"NOT {self.is_listed}"), {"_hash": _key_hash(self.columns)})
         light, heavy = (unlisted.join(self.stored, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
         return light, heavy.union(df.where(self.is_listed))
 
-    @property
-    def _hash(self) -> str:
-        # Hashed as text, so that a key has the same hash in every table, whatever its integer type there.
-        return f"xxhash64({', '.join(f'string({column})' for column in self.columns)})"
-
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], heavy: HeavyKeys, spread_by: str, how: str = "left"
@@ -79,9 +87,8 @@ def skew_join(
     """
     if not heavy:
         return rows.join(lookup, list(keys), how)
-    salts = f"IF({heavy.is_listed}, {shuffle_partitions(rows.sparkSession)}, 1)"
-    salted = with_columns(rows, {"_salt": f"coalesce(int(pmod(xxhash64({spread_by}), {salts})), 0)"})
-    repeated = with_columns(lookup, {"_salt": f"explode(sequence(0, {salts} - 1))"})
+    salted = with_columns(rows, {"_salt": f"coalesce(int(pmod(xxhash64({spread_by}), {heavy.parts})), 0)"})
+    repeated = with_columns(lookup, {"_salt": f"explode(sequence(0, {heavy.parts} - 1))"})
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -99,3 +106,8 @@ def with_group_totals(
     rows = materialize(df, "group_rows")
     joined = skew_join(rows, aggregate(rows.where(has_key), keys, totals), keys, heavy, spread_by)
     return project(joined, [*df.columns, *totals])
+
+
+def _key_hash(columns: Sequence[str]) -> str:
+    # Hashed as text, so that a key has the same hash in every table, whatever its integer type there.
+    return f"xxhash64({', '.join(f'string({column})' for column in columns)})"

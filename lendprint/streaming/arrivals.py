@@ -6,11 +6,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lendprint import schemas
 from lendprint.functions.sql import ddl
+from lendprint.operators.frames import with_columns
 from lendprint.scratch import scratch_scope
 from lendprint.session import shuffle_partitions
 from lendprint.sources.keyed_table import KeyedTable
@@ -41,13 +44,16 @@ class Arrivals:
     def distinct_events(self, spark: SparkSession, columns: Iterable[str], condition: str = "true") -> DataFrame:
         """Each arriving event that meets ``condition``, once. There is no watermark, so none is ever too late."""
         rows = event_columns(self.read(spark, schemas.REQUEST), ["event_id", *columns])
-        return rows.where(condition).dropDuplicates(["event_id"])
+        return _drop_nearby_copies(rows.where(condition)).dropDuplicates(["event_id"])
 
 
-def replay(table: DataFrame, arrival_order: Iterable[str], path: str, batches: int) -> Arrivals:
+def replay(table: DataFrame, arrived_at: str, path: str, batches: int) -> Arrivals:
     """Lay a stored table out as arriving files, to backfill a streaming job from it in about ``batches`` batches."""
     files_per_batch = -(-shuffle_partitions(table.sparkSession) // batches)
-    table.repartitionByRange(files_per_batch * batches, *arrival_order).write.parquet(path)
+    # The position lets a range boundary fall between rows that arrived together.
+    numbered = with_columns(table, {"_position": "monotonically_increasing_id()"})
+    files = numbered.repartitionByRange(files_per_batch * batches, arrived_at, "_position")
+    files.drop("_position").write.parquet(path)
     return Arrivals(path, files_per_batch)
 
 
@@ -79,6 +85,16 @@ def keep_current(
         return writer.option("checkpointLocation", f"{table.path}/_progress").start()
 
 
+def _drop_nearby_copies(events: DataFrame) -> DataFrame:
+    """Spark shuffles a stream before de-duplicating it, which would send a flood of copies of one event to one task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["event_id"]), value_set=batch["event_id"]))
+
+    return events.mapInArrow(first_of_each, events.schema)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Choose RocksDB for the queries started inside the block, unless the session names a state store itself."""
