@@ -10,9 +10,9 @@ from tests.odd_tables import write_odd_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        # The tests run thousands of tiny jobs, which gain nothing from large memory pages or an optimizing compiler.
+        # The tests run thousands of tiny jobs, which are fastest in a small, steady working set.
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms4g -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.extraJavaOptions": "-Xms4g -Xmn512m -XX:ReservedCodeCacheSize=400m",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any expression that does not keep to the stored wall clock.

@@ -1,8 +1,9 @@
 """Every query that has a DuckDB statement returns exactly what the statement does."""
 
-import importlib
+import importlib.util
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -29,13 +30,21 @@ STATEMENTS = _statements()
 def _check(spark, query, data_dir):
     expected = run_sql(data_dir, STATEMENTS[query])
     assert expected
-    result = query(spark, data_dir)
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows_of(query(spark, data_dir)), expected)
+
+
+@pytest.fixture(scope="module")
+def checks_on_odd_rows(request, spark, odd_dir):
+    """The selected checks, run a few at a time because each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.function is test_query_on_odd_rows]
+    queries = [item.callspec.params["query"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(_check, spark, query, odd_dir) for query in queries}
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_on_odd_rows(spark, odd_dir, query):
-    _check(spark, query, odd_dir)
+def test_query_on_odd_rows(checks_on_odd_rows, query):
+    checks_on_odd_rows[query].result()
 
 
 @pytest.mark.parametrize("query", [feature_tables.user_feature_table, feature_tables.user_feature_table_from_docs])
