@@ -21,10 +21,9 @@ from lendprint.operators.frames import aggregate, with_columns
 
 @dataclass(frozen=True)
 class Category:
-    """A categorical property of events, and the features it yields: one per value, then an optional total."""
+    """A categorical column of events, and the features it yields: one per value, then an optional total."""
 
-    name: str
-    label: str
+    column: str
     values: Sequence[str]
     user_features: Sequence[str]
     device_features: Sequence[str]
@@ -32,18 +31,11 @@ class Category:
     as_flags: bool = False
 
 
-DAY_PERIODS = Category("period", "day_period", vocabulary.DAY_PERIODS, (), layout.DEVICE_PERIODS)
-PAGES = Category("page", "page_bucket", vocabulary.PAGES, layout.USER_PAGES, layout.DEVICE_PAGES)
-BRANDS = Category(
-    "brand", "brand_bucket", vocabulary.BRAND_BUCKETS, layout.USER_BRANDS, layout.DEVICE_BRANDS, as_flags=True
-)
+DAY_PERIODS = Category("day_period", vocabulary.DAY_PERIODS, (), layout.DEVICE_PERIODS)
+PAGES = Category("page_bucket", vocabulary.PAGES, layout.USER_PAGES, layout.DEVICE_PAGES)
+BRANDS = Category("brand_bucket", vocabulary.BRAND_BUCKETS, layout.USER_BRANDS, layout.DEVICE_BRANDS, as_flags=True)
 _CARRIERS = Category(
-    "operator",
-    bucket_category(canonical_carrier(clean_label("carrier")), vocabulary.CARRIERS),
-    vocabulary.CARRIER_BUCKETS,
-    layout.USER_CARRIERS,
-    layout.DEVICE_CARRIERS,
-    as_flags=True,
+    "carrier_bucket", vocabulary.CARRIER_BUCKETS, layout.USER_CARRIERS, layout.DEVICE_CARRIERS, as_flags=True
 )
 
 _SHARING = {"associated_devices": "count(*)", "associated_users": weighted_sum("n_events", "device_users")}
@@ -57,25 +49,29 @@ def rollup_features(
     ``with_sharing`` adds the user's number of handsets and the event-weighted number of users on them. A row that
     stands for several events has a ``weight``.
     """
-    labels, features = {}, dict(_SHARING) if with_sharing else {}
+    features = dict(_SHARING) if with_sharing else {}
     per_edge = {"n_events": f"sum({weight})"}
     per_device = {"device_events": "sum(IF(user_id IS NULL, 0, n_events))"}
     for category in categories:
-        tallies = {f"{category.name}_{value}": value for value in category.values}
-        labels[category.name] = category.label
+        tallies = {f"{category.column}_{value}": value for value in category.values}
         for tally, value in tallies.items():
-            per_edge[tally] = f"sum(IF({category.name} = {literal(value)}, {weight}, 0))"
+            per_edge[tally] = f"sum(IF({category.column} = {literal(value)}, {weight}, 0))"
             per_device[f"device_{tally}"] = f"sum(IF(user_id IS NULL, 0, {tally}))"
         own, rolled_up = _flag_features(tallies) if category.as_flags else _count_features(tallies)
         features |= dict(zip(category.user_features, own)) | dict(zip(category.device_features, rolled_up))
-    edges, _ = usage_edges(with_columns(events, labels), skew, per_edge, per_device)
+    edges, _ = usage_edges(events, skew, per_edge, per_device)
     return aggregate(edges.where("kept AND device IS NOT NULL"), ["user_id"], features)
 
 
-def carrier_features(telemetry: Telemetry) -> DataFrame:
-    """The features of the mobile operators. A missing carrier is filled first. Each text is matched once per edge."""
-    carriers = with_columns(telemetry.counted(["carrier"]), {"has_lat": "located", "has_lon": "located"})
-    return rollup_features(carriers, telemetry.skew, [_CARRIERS], weight="n_events")
+def carrier_features(telemetry: Telemetry, along_with: Sequence[Category] = ()) -> DataFrame:
+    """The features of the mobile operators. A missing carrier is filled first. Each text is matched once per edge.
+
+    Other categories that rarely change on a handset can share the pass.
+    """
+    counted = telemetry.counted(["carrier", *(category.column for category in along_with)])
+    bucket = bucket_category(canonical_carrier(clean_label("carrier")), vocabulary.CARRIERS)
+    labelled = with_columns(counted, {_CARRIERS.column: bucket, "has_lat": "located", "has_lon": "located"})
+    return rollup_features(labelled, telemetry.skew, [_CARRIERS, *along_with], weight="n_events")
 
 
 def _count_features(tallies: Iterable[str]) -> tuple[list[str], list[str]]:

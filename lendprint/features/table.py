@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -48,21 +49,19 @@ def user_feature_batches(
         lambda: Telemetry.prepare(requests, _EVENT_COLUMNS, wanted=users),
         lambda: materialize(address_index(decode_addresses(addresses), ["address_keys"]), "address_index"),
     )
-    shared_steps, shared_blocks = _handset_steps(telemetry), []
+    # Cached, so they run beside the first batch's own steps and later batches reuse their tables.
+    shared_steps = [cache(_stored(step)) for step in _handset_steps(telemetry)]
     for batch in range(batches):
         own = telemetry.of_wanted(f"pmod(xxhash64(user_id), {batches}) = {batch}" if batches > 1 else "true")
-        steps = _personal_steps(own, index)
-        blocks = in_parallel(spark, *map(_stored, [*steps, *shared_steps]))
-        shared_steps, shared_blocks = [], [*shared_blocks, *blocks[len(steps) :]]
-        yield _assemble([*blocks[: len(steps)], *shared_blocks])
+        yield _assemble(in_parallel(spark, *map(_stored, _personal_steps(own, index)), *shared_steps))
 
 
 def _handset_steps(telemetry: Telemetry) -> list[_Step]:
     """Blocks that read the events of a user's handsets, whoever made them."""
-    categories = (rollups.DAY_PERIODS, rollups.BRANDS, rollups.PAGES)
+    categories = (rollups.DAY_PERIODS, rollups.PAGES)
     return [
         lambda: rollups.rollup_features(telemetry.events, telemetry.skew, categories, with_sharing=True),
-        lambda: rollups.carrier_features(telemetry),
+        lambda: rollups.carrier_features(telemetry, along_with=[rollups.BRANDS]),
         lambda: places.device_movement_features(telemetry),
         lambda: handsets.build_median_feature(telemetry),
         lambda: battery.peer_battery(telemetry),

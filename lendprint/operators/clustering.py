@@ -73,6 +73,7 @@ def _at_nearest_center(x: str, y: str, result: str) -> str:
 
 
 def _cluster_across_tasks(points: DataFrame, key: str, heavy: HeavyKeys) -> DataFrame:
+    """Step every key until its centers return to a position that they have ``visited``, normally the last one."""
     start = {name: f"double(min(struct(lat_e3 AS x, lon_e3 AS y)).{name[-2]})" for name in _CENTERS}
     moving = materialize(aggregate(points, [key], {**start, "visited": "CAST(array() AS array<bigint>)"}), "centers")
     models = []
@@ -85,6 +86,10 @@ def _cluster_across_tasks(points: DataFrame, key: str, heavy: HeavyKeys) -> Data
 
 
 def _lloyd_step(points: DataFrame, centers: DataFrame, key: str, heavy: HeavyKeys) -> DataFrame:
+    """The current model of each key, its ``next_`` centers and whether it has ``converged``.
+
+    While a center is ``vacant``, only it moves, to the farthest point. Otherwise all move to their points' means.
+    """
     assigned = with_columns(
         skew_join(points, centers.drop("visited"), [key], heavy, "lat_e3, lon_e3", "inner"),
         {
@@ -100,7 +105,7 @@ def _lloyd_step(points: DataFrame, centers: DataFrame, key: str, heavy: HeavyKey
             "x": "double(sum(CAST(lat_e3 AS decimal(28, 0)))) / count(*)",
             "y": "double(sum(CAST(lon_e3 AS decimal(28, 0)))) / count(*)",
             "standing": "struct(-sum(n_events), min(struct(lat_e3, lon_e3)))",
-            "farthest": "min(struct(-distance, lat_e3 AS x, lon_e3 AS y))",
+            "farthest": "min(struct(-distance AS nearness, lat_e3 AS x, lon_e3 AS y))",
         },
     )
     ranked = aggregate(
@@ -129,5 +134,5 @@ def _lloyd_step(points: DataFrame, centers: DataFrame, key: str, heavy: HeavyKey
         for axis in "xy"
     }
     converged = f"vacant IS NULL AND array_contains(visited, xxhash64({', '.join(moves)}))"
-    few_points = "vacant IS NOT NULL AND farthest.col1 = 0"
+    few_points = "vacant IS NOT NULL AND farthest.nearness = 0"
     return with_columns(with_columns(step, moves), {"converged": f"({converged}) OR ({few_points})"})

@@ -13,8 +13,9 @@ from lendprint.session import MAX_BROADCAST_ROWS
 
 _POINT = ["lat_e4", "lon_e4"]
 _CELL = ["cell_x", "cell_y"]
-# Each step of the descent splits a cell into 2 ** 2 parts along both axes.
+# Each step of the descent splits a cell into this many parts along both axes.
 _BITS_PER_STEP = 2
+_PARTS = 2**_BITS_PER_STEP
 
 
 def nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
@@ -47,18 +48,18 @@ def _nearest_by_cells(points: DataFrame, spots: DataFrame) -> DataFrame:
     """A cell keeps a place only if no other place is nearer to all of the cell than this one is to any of it."""
     reach = points.selectExpr("coalesce(max(greatest(lat_e4, ~lat_e4, lon_e4, ~lon_e4)), 0)").first()[0]
     top = -(-reach.bit_length() // _BITS_PER_STEP) * _BITS_PER_STEP
-    candidates, parts, heavy = spots, "array(-1L, 0L)", HeavyKeys()
+    # At the top, the four cells around the origin hold every point.
+    candidates, parts = spots, dict.fromkeys(_CELL, "array(-1L, 0L)")
     for bits in range(top, -1, -_BITS_PER_STEP):
-        shift = min(bits, 63)
-        occupied = project(points, [], {cell: f"shiftright({axis}, {shift})" for cell, axis in zip(_CELL, _POINT)})
+        cells = {cell: f"shiftright({axis}, {min(bits, 63)})" for cell, axis in zip(_CELL, _POINT)}
         for cell in _CELL:
-            candidates = with_columns(candidates, {cell: f"explode({parts.format(cell=cell)})"})
+            candidates = with_columns(candidates, {cell: f"explode({parts[cell]})"})
         heavy = HeavyKeys.find(candidates, _CELL)
-        candidates = skew_join(candidates, occupied.distinct(), _CELL, heavy, "place_id", "left_semi")
-        bounded = with_columns(candidates, _distance_bounds(bits))
+        occupied = skew_join(candidates, project(points, [], cells).distinct(), _CELL, heavy, "place_id", "left_semi")
+        bounded = with_columns(occupied, _distance_bounds(bits))
         bounded = with_group_totals(bounded, _CELL, {"best": "min(at_most)"}, heavy, "place_id")
         candidates = materialize(project(bounded.where("at_least <= best"), [*spots.columns, *_CELL]), "candidates")
-        parts = f"sequence({{cell}} * {2**_BITS_PER_STEP}, {{cell}} * {2**_BITS_PER_STEP} + {2**_BITS_PER_STEP - 1})"
+        parts = {cell: f"sequence({cell} * {_PARTS}, {cell} * {_PARTS} + {_PARTS - 1})" for cell in _CELL}
     return points.join(aggregate(candidates, _CELL, {"place_id": "min(place_id)"}).toDF(*_POINT, "place_id"), _POINT)
 
 

@@ -83,5 +83,5 @@ def period_battery_row_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rollup(requests: DataFrame, category: rollups.Category) -> DataFrame:
-    events = distinct_events(requests, [*EDGE_COLUMNS, category.label])
+    events = distinct_events(requests, [*EDGE_COLUMNS, category.column])
     return rollups.rollup_features(events, Skew(requests), [category])

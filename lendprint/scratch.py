@@ -6,7 +6,6 @@ gives the optimizer a true size to choose join methods by.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,6 +16,7 @@ from contextvars import ContextVar, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lendprint.session import is_local
 from lendprint.sources.files import hadoop_path
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
@@ -72,7 +72,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lendprint-"))
     return context.getCheckpointDir()

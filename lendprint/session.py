@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ MAX_LISTED_KEYS = Limit("spark.lendprint.maxListedKeys", 2_000)
 # Most rows of a narrow table that are sent to every executor.
 MAX_BROADCAST_ROWS = Limit("spark.lendprint.maxBroadcastRows", 200_000)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -46,5 +49,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's setting. Where that is unset on a single machine, its cores instead of Spark's 200."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -15,14 +15,15 @@ from lendprint import schemas
 from lendprint.functions.sql import ddl
 from lendprint.operators.frames import with_columns
 from lendprint.scratch import scratch_scope
-from lendprint.session import shuffle_partitions
+from lendprint.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from lendprint.sources.keyed_table import KeyedTable
 from lendprint.sources.requests import event_columns
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Event ids are remembered without a time limit, so the state must live on disk and be saved as changes.
 _DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -81,7 +82,7 @@ def keep_current(
 
     trigger = {"processingTime": arrivals.interval} if arrivals.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(table.spark):
+    with _state_defaults(table.spark):
         return writer.option("checkpointLocation", f"{table.path}/_progress").start()
 
 
@@ -96,9 +97,10 @@ def _drop_nearby_copies(events: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for the queries started inside the block, unless the session names a state store itself."""
-    unset = {name: value for name, value in _DISK_STATE.items() if spark.conf.get(name, None) is None}
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose how the queries started inside the block keep their state, where the session does not say."""
+    defaults = {**_DISK_STATE, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:
