@@ -6,14 +6,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendprint import schemas
 from lendprint.features.table import user_features
-from lendprint.features.targets import target_users
+from lendprint.features.targets import device_neighborhood, target_users
 from lendprint.layout import FEATURE_TABLE, zero_legacy_features
 from lendprint.operators.frames import empty_frame, project
 from lendprint.plans.ingest import events_from_documents
 from lendprint.scratch import materialize, scratch_scope
+from lendprint.session import MAX_BROADCAST_ROWS
 from lendprint.sources.addresses import read_addresses
 from lendprint.sources.csv_tables import read_targets, write_features
 from lendprint.sources.requests import read_requests
@@ -67,10 +69,15 @@ def applicant_features(spark: SparkSession, user_id: int, telemetry: str, addres
     requests = read_requests(spark, telemetry)
     own = requests.where(f"user_id = {int(user_id)}")
     devices = materialize(project(own.where("device != ''"), ["device"]).distinct(), "devices")
-    if devices.isEmpty():
+    n_devices = devices.count()
+    if n_devices == 0:
         return ApplicantAnswer(empty_frame(spark, FEATURE_TABLE), f"User {user_id} has no devices.")
-    needed = requests.join(devices, "device", "left_semi").unionByName(own.where("coalesce(device, '') = ''"))
     applicant = spark.range(1, numPartitions=1).selectExpr(f"{int(user_id)}L AS user_id")
+    if n_devices <= MAX_BROADCAST_ROWS.of(spark):
+        on_devices = requests.join(F.broadcast(devices), "device", "left_semi")
+        needed = on_devices.unionByName(own.where("coalesce(device, '') = ''"))
+    else:
+        needed = device_neighborhood(requests, applicant)
     return ApplicantAnswer(user_features(materialize(needed, "needed"), applicant, read_addresses(spark, addresses)))
 
 

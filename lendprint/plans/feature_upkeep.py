@@ -105,7 +105,8 @@ def refresh_feature_store(
 
 
 def _archived_since(time: datetime) -> str:
-    return f"(archived_at >= TIMESTAMP_NTZ '{time.isoformat()}')"
+    """A request of unknown age counts as new: recomputing a user needlessly is safer than missing a change."""
+    return f"(archived_at >= TIMESTAMP_NTZ '{time.isoformat()}' OR archived_at IS NULL)"
 
 
 def _with_a_device(users: DataFrame, requests: DataFrame) -> DataFrame:
