@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
 from lendprint.operators.medians import weighted_median
-from lendprint.operators.ordered import row_number, scan_groups
+from lendprint.operators.ordered import group_sum, row_number, running_sum, scan_groups
 from lendprint.operators.skew import HeavyKeys, skew_join, with_group_totals
 from lendprint.scratch import materialize
 from lendprint.session import MAX_DEVICE_FANOUT
@@ -107,13 +107,13 @@ def peer_median(
     ``asks`` holds ``(user_id, *by, device, device_users)``, and ``readings`` holds ``(device, *by, peer, value, n)``
     where ``n`` counts the peer's readings of that value.
     """
-    asker = ["user_id", *by]
+    asker, heavy_peers = ["user_id", *by], heavy_users.renamed("peer")
 
     def read_by(asking: DataFrame) -> DataFrame:
         return skew_join(readings, asking, ["device", *by], heavy_devices, "peer, value", "inner")
 
     def votes(pooled: DataFrame, key: Sequence[str]) -> DataFrame:
-        return weighted_median(pooled, [*key, "peer"], "value", "n", heavy_users.renamed("peer"))
+        return weighted_median(pooled, [*key, "peer"], "value", "n", heavy_peers)
 
     crowds = _Crowds.find(asks, by, heavy_users)
     if crowds is None:
@@ -122,13 +122,30 @@ def peer_median(
     readings = materialize(readings, "readings")
     crowd_readings = materialize(read_by(crowds.devices), "crowd_readings")
     met = materialize(read_by(crowds.corrections), "met")
-    met_peers = project(met, ["user_id", *crowds.key, "peer"]).distinct()
-    new_votes = votes(union_all([met, crowds.join(met_peers, crowd_readings, ["peer"])]), asker)
+    met_peers = aggregate(met, ["user_id", *crowds.key, "peer"], {"reach": "shiftleft(1L, int(ceil(log2(sum(n)))))"})
+    new_votes = votes(union_all([met, _central_readings(crowds, crowd_readings, met_peers, heavy_peers)]), asker)
     standing = _standing_votes(crowds, materialize(votes(crowd_readings, crowds.key), "crowd_votes"), met_peers)
     counted = materialize(union_all([with_columns(new_votes, {"n": "1L"}), standing]), "votes")
     return weighted_median(counted, asker, "value", "n", HeavyKeys.find(counted, asker))
 
 
+def _central_readings(crowds: _Crowds, readings: DataFrame, met_peers: DataFrame, heavy_peers: HeavyKeys) -> DataFrame:
+    """For each asker and peer met elsewhere, those of the peer's readings in the crowd that can be the pooled median.
+
+    The readings from elsewhere move the median by at most ``reach`` ranks, a power of two that many askers share. The
+    readings beyond it are added to the outermost ones, so a busy peer's history is not copied for everyone they met.
+    """
+    peer = [*crowds.key, "peer"]
+    ranks = {"through": running_sum("n"), "total": group_sum("n")}
+    ranked = scan_groups(readings, peer, ["value"], heavy_peers, ranks)
+    reaches = project(met_peers, [*peer, "reach"]).distinct()
+    offered = skew_join(ranked, reaches, peer, heavy_peers and HeavyKeys.find(readings, peer), "value", "inner")
+    low, high = "(total + 1) DIV 2 - reach", "total DIV 2 + 1 + reach"
+    weight = f"IF(through >= {high}, total, through) - IF(through - n < {low}, 0, through - n)"
+    central = offered.where(f"through >= {low} AND through - n < {high}")
+    return crowds.join(met_peers, project(central, [*peer, "reach", "value"], {"n": weight}), ["peer", "reach"])
+
+
 def _standing_votes(crowds: _Crowds, crowd_votes: DataFrame, met_peers: DataFrame) -> DataFrame:
     """Each asker's view of their crowd's votes, less those of the peers they also met elsewhere.
 

@@ -45,7 +45,7 @@ def test_each_peer_votes_once_with_their_pooled_readings(spark, fanout):
         for device, users in USERS_OF.items()
         for peer in users
         for period in "ab"
-        for value in rng.sample(range(100 if period == "a" else 4), rng.randrange(3))
+        for value in set(rng.choices(range(100 if period == "a" else 4), k=rng.choice([0, 0, 1, 1, 2, 2, 40])))
     ]
     asks = [
         (user, device, period, len(users)) for device, users in USERS_OF.items() for user in users for period in "ab"
