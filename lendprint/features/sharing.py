@@ -95,7 +95,7 @@ def sharing_rings(requests: DataFrame) -> DataFrame:
     """Every user with a handset and their ring: all the users they are connected to through shared handsets."""
     edges = materialize(user_device_pairs(requests), "edges")
     skew = Skew(edges)
-    ringed = materialize(label_rings(edges, skew.users, skew.devices), "rings")
+    ringed = label_rings(edges, skew.users, skew.devices)
     rings = aggregate(
         ringed,
         ["ring"],

@@ -8,18 +8,24 @@ from collections.abc import Iterable, Mapping
 import numpy as np
 
 
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``roots``, the lowest position connected to each position, once ``left[i]`` is linked to ``right[i]``."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def link_to_roots(
     left: np.ndarray, right: np.ndarray, left_draw: np.ndarray, right_draw: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same nodes as the given ones, each straight to the reachable node of lowest draw."""
-    drawn = np.column_stack([np.concatenate([left_draw, right_draw]), np.concatenate([left, right])])
-    by_draw, ends = np.unique(drawn, axis=0, return_inverse=True)
-    nodes, ends = by_draw[:, 1], ends.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
+    nodes, first, ends = np.unique(np.concatenate([left, right]), return_index=True, return_inverse=True)
+    by_draw = np.argsort(np.concatenate([left_draw, right_draw])[first], kind="stable")
+    nodes, ends = nodes[by_draw], np.argsort(by_draw)[ends].reshape(2, -1)
+    roots = merge_roots(np.arange(len(nodes)), *ends)
     linked = roots != np.arange(len(nodes))
     return nodes[linked], nodes[roots[linked]]
 

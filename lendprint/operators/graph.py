@@ -4,50 +4,32 @@ Users meet only through device rows, so a device with a million users costs a mi
 Every step is written to the shared folder, which keeps plans short and survives the loss of executors.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendprint.kernels.graph import link_to_roots, search_ring
+from lendprint.kernels.graph import search_ring
+from lendprint.operators.components import connected_components
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
 from lendprint.operators.skew import HeavyKeys, skew_join, with_group_totals
-from lendprint.scratch import materialize
+from lendprint.scratch import materialize, materialize_result, release
 
 # Steps of the distributed search after which the unreached rest is checked for having fallen into small pieces.
 _STEPS_BETWEEN_SPLITS = 8
 
 
 def label_rings(edges: DataFrame, heavy_users: HeavyKeys, heavy_devices: HeavyKeys) -> DataFrame:
-    """Add ``ring`` to ``(user_id, device)`` edges: a number that exactly the connected edges share.
+    """Add ``ring`` to ``(user_id, device)`` edges: the smallest user that the edge is connected to."""
 
-    This is randomized contraction (Boegeholz, Brand and Todor, 2020). Every node merges into its neighbor of lowest
-    hash, which shrinks each ring by a constant factor per step, however long its chains are.
-    """
-    hubs = with_group_totals(edges, ["device"], {"other": "min(user_id)"}, heavy_devices, "user_id")
-    links = _simplify(project(hubs, ["other"], {"node": "user_id"}), 0)
-    merges = []
-    for step in count():
-        if links.isEmpty():
-            break
-        heavy = HeavyKeys.find(_both_ways(links), ["node"])
-        lowest = f"min(least({_priority('node', step)}, {_priority('other', step)})).id"
-        merged = materialize(aggregate(_both_ways(links), ["node"], {"ring": lowest}), "merged")
-        merges.append(merged)
-        for end, opposite in (("node", "other"), ("other", "node")):
-            moved = skew_join(links, merged.toDF(end, "ring"), [end], heavy.renamed(end), opposite)
-            links = project(moved, [opposite], {end: "ring"})
-        links = _simplify(links, step + 1)
-
-    labelled = with_columns(edges, {"ring": "user_id"})
-    if not merges:
-        return labelled
-    final = merges.pop()
-    for merged in reversed(merges):
-        final = _follow(merged, final, HeavyKeys.find(merged, ["ring"]), "node")
-    return _follow(labelled, final, heavy_users.renamed("ring"), "device")
+    def rings() -> DataFrame:
+        hubs = with_group_totals(edges, ["device"], {"other": "min(user_id)"}, heavy_devices, "user_id")
+        roots = connected_components(project(hubs, ["other"], {"node": "user_id"})).toDF("user_id", "ring")
+        joined = skew_join(edges, roots, ["user_id"], heavy_users, "device")
+        return project(joined, edges.columns, {"ring": "coalesce(ring, user_id)"})
+
+    return materialize_result(edges.sparkSession, rings, "rings")
 
 
 def hops_from_sources(edges: DataFrame, heavy_users: HeavyKeys, heavy_devices: HeavyKeys) -> DataFrame:
@@ -56,47 +38,23 @@ def hops_from_sources(edges: DataFrame, heavy_users: HeavyKeys, heavy_devices: H
     ``edges`` holds ``(user_id, device, source)``, where ``source`` is the user's id if they are one and else null.
     Small rings are each searched within a task. Large ones advance one hop per Spark step.
     """
-    found = []
+    found, unreached = [], edges.select("user_id", "device", "source")
     for start in count(0, _STEPS_BETWEEN_SPLITS):
-        ringed = materialize(label_rings(edges, heavy_users, heavy_devices), "rings")
+        ringed = label_rings(unreached, heavy_users, heavy_devices)
+        release(unreached)
         large_rings = HeavyKeys.find(ringed, ["ring"])
         if not large_rings:
             return union_all([*found, _search_small_rings(ringed, start)])
-        small, edges = large_rings.split(ringed)
-        found.append(_search_small_rings(small, start))
+        small, unreached = large_rings.split(ringed)
+        found.append(materialize(_search_small_rings(small, start), "small_rings"))
         for hops in range(start, start + _STEPS_BETWEEN_SPLITS):
-            frontier = project(edges.where("source IS NOT NULL"), ["user_id", "source"], {"hops": str(hops)})
+            frontier = project(unreached.where("source IS NOT NULL"), ["user_id", "source"], {"hops": str(hops)})
             if frontier.isEmpty():
+                release(ringed, unreached)
                 return union_all(found)
-            found.append(frontier.distinct())
-            edges = _advance(edges, heavy_users, heavy_devices)
-
-
-def _priority(node: str, step: int) -> str:
-    return f"struct(xxhash64({node}, {step}) AS draw, {node} AS id)"
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-
-
-def _simplify(links: DataFrame, step: int) -> DataFrame:
-    """Replace each batch of links by stars around the nodes that win the coming step, like a map-side combiner."""
-
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, roots = link_to_roots(*(column.to_numpy() for column in batch.columns))
-            yield pa.record_batch({"node": nodes, "other": roots})
-
-    draws = {f"{end}_draw": f"{_priority(end, step)}.draw" for end in ("node", "other")}
-    drawn = project(links.where("node != other"), ["node", "other"], draws)
-    return materialize(drawn.distinct().mapInArrow(stars, "node bigint, other bigint"), "links")
-
-
-def _follow(rows: DataFrame, merged: DataFrame, heavy: HeavyKeys, spread_by: str) -> DataFrame:
-    """Replace each row's ``ring`` by the node that it was later merged into, if any."""
-    joined = skew_join(rows, project(merged, [], {"ring": "node", "later": "ring"}), ["ring"], heavy, spread_by)
-    return with_columns(joined, {"ring": "coalesce(later, ring)"}).drop("later")
+            found.append(materialize(frontier.distinct(), "frontier"))
+            searched, unreached = unreached, _advance(unreached, heavy_users, heavy_devices)
+            release(ringed, searched)
 
 
 def _search_small_rings(ringed: DataFrame, hops_so_far: int) -> DataFrame:
@@ -114,7 +72,10 @@ def _search_small_rings(ringed: DataFrame, hops_so_far: int) -> DataFrame:
 
 def _advance(edges: DataFrame, heavy_users: HeavyKeys, heavy_devices: HeavyKeys) -> DataFrame:
     """Drop the frontier's edges and make the unreached users on its devices the next frontier."""
-    offered = with_group_totals(edges, ["device"], {"offer": "min(source)"}, heavy_devices, "user_id")
-    unreached = project(offered.where("source IS NULL"), ["user_id", "device", "offer"])
-    chosen = with_group_totals(unreached, ["user_id"], {"source": "min(offer)"}, heavy_users, "device")
-    return materialize(chosen.drop("offer"), "unreached")
+
+    def step() -> DataFrame:
+        offered = with_group_totals(edges, ["device"], {"offer": "min(source)"}, heavy_devices, "user_id")
+        unreached = project(offered.where("source IS NULL"), ["user_id", "device", "offer"])
+        return with_group_totals(unreached, ["user_id"], {"source": "min(offer)"}, heavy_users, "device").drop("offer")
+
+    return materialize_result(edges.sparkSession, step, "unreached")

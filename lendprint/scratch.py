@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from lendprint.session import is_local
 from lendprint.sources.files import hadoop_path
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -43,9 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            _remove(spark, folder)
 
 
 def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -54,9 +54,21 @@ def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) ->
     Name a session to read it in another one than that of ``df``, such as outside a streaming query.
     """
     spark = spark or df.sparkSession
+    return _store(spark, df, scratch_path(spark, label))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and remove every other scratch folder that it made on the way."""
     path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(spark, build(), path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing reads any more. Any other frame is left alone."""
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            _remove(table.sparkSession, folder)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
@@ -67,12 +79,24 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[Da
         return [future.result() for future in running]
 
 
+def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folder_of_table[table] = path.rpartition("/")[0]
+    return table
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder. Only a session without other machines may lack one."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendprint-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

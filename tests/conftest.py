@@ -7,8 +7,21 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture
+def new_scratch_tables(shared_folder):
+    """A function that names the scratch tables which the test has left so far."""
+    before = set(shared_folder.glob("lendprint-*/*"))
+    return lambda: sorted(path.name for path in set(shared_folder.glob("lendprint-*/*")) - before)
+
+
+@pytest.fixture(scope="session")
+def spark(shared_folder):
     settings = {
+        "spark.checkpoint.dir": str(shared_folder),
         "spark.sql.shuffle.partitions": "4",
         # The tests run thousands of tiny jobs, which are fastest in a small, steady working set.
         "spark.driver.memory": "4g",
