@@ -56,12 +56,13 @@ def near_duplicate_vectors(
     vector = column(vector_col)
     if embeddings.select(vector).dtypes[0][1] != "array<float>":
         vector = vector.cast("array<double>")
-    rows = with_columns(embeddings.select(column(id_col), vector).toDF("id", "vector"), {"digest": _DIGEST})
+    given = embeddings.select(column(id_col), vector).toDF("id", "vector")
+    rows = with_columns(given, {"vector": f"IF({_IS_USABLE}, vector, NULL)"})
 
     group = partial(_group_vectors, rows, threshold, block_dims, part_rows)
     grouped = materialize_result(embeddings.sparkSession, group, "vector_groups")
     heavy = HeavyKeys.find(grouped.where("copies > 1"), ["digest"], weight="copies")
-    members = skew_join(rows.drop("vector"), grouped, ["digest"], heavy, BY_INPUT_SPLIT)
+    members = skew_join(project(rows, ["id"], {"digest": _DIGEST}), grouped, ["digest"], heavy, BY_INPUT_SPLIT)
     results = {
         id_col: "id",
         "n_links": "IF(usable, copies - 1 + coalesce(n_links, 0), 0)",
@@ -76,7 +77,7 @@ def _group_vectors(rows: DataFrame, threshold: float, block_dims: int, part_rows
     """Per distinct vector: ``digest``, ``usable``, ``copies``, ``n_links`` to others, ``keeper`` and ``group_size``."""
     distinct = aggregate(rows, ["vector"], {"first": "min(id)", "copies": "count(1)"})
     # The node numbers differ from run to run, so they are stored before anything relies on them.
-    described = {"digest": _DIGEST, "usable": f"coalesce({_IS_USABLE}, false)", "node": "monotonically_increasing_id()"}
+    described = {"digest": _DIGEST, "usable": "vector IS NOT NULL", "node": "monotonically_increasing_id()"}
     nodes = materialize(with_columns(distinct, described), "vectors")
     depth = _grid_depth(nodes.count(), threshold, block_dims, part_rows)
     subspaces = partial(Subspaces, threshold=threshold, max_block_dims=block_dims, depth=depth)
