@@ -59,6 +59,22 @@ def url_path(url: str) -> str:
     return f"regexp_extract(coalesce({url}, ''), '://[^/?#]*([^?#]*)', 1)"
 
 
+def beta_lower_bound(alpha: str, beta: str, confidence: float) -> str:
+    """The value that a beta variable exceeds with the given probability, by the approximation of Paulson (1942).
+
+    The odds of the variable are a ratio of two gamma variables, whose cube roots are nearly normal. That fails for a
+    very small ``beta``, which is therefore raised; this can only lower the bound.
+    """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("confidence must be at least 0.5 and below 1")
+    z, shapes = f"{NormalDist().inv_cdf(confidence)}D", (f"greatest({alpha}, 0.1D)", f"greatest({beta}, 0.25D)")
+    mean_a, mean_b = (f"(cbrt({shape}) * (1 - 1 / (9 * {shape})))" for shape in shapes)
+    var_a, var_b = (f"(1 / (9 * cbrt({shape})))" for shape in shapes)
+    margin = f"(pow({mean_a}, 2) - {z} * {z} * {var_a})"
+    root_odds = f"{margin} / ({mean_a} * {mean_b} + {z} * sqrt({margin} * {var_b} + pow({mean_b}, 2) * {var_a}))"
+    return f"IF({mean_a} > {z} * sqrt({var_a}), 1 / (1 + pow({root_odds}, -3)), 0D)"
+
+
 def host_reputation(
     pages: DataFrame,
     url_col: str = "url",
@@ -70,8 +86,8 @@ def host_reputation(
 
     ``bad_col`` is true or false for a reviewed page and else null; repeated rows count each time. The columns are
     ``site``, ``domain``, ``suffix``, ``n_labelled``, ``n_bad``, the posterior mean ``bad_rate``, and ``bad_rate_low``,
-    which the rate exceeds with the given ``confidence`` by the normal approximation. Without any label the rate is
-    one half. URLs without a host form the site ''.
+    which the rate exceeds with the given ``confidence``. Without any label the rate is one half. URLs without a host
+    form the site ''.
     """
     outcomes = pages.select(F.expr(_site(url_host(quoted(url_col)))), column(bad_col).cast("boolean")).toDF("site", "bad")
     counts = aggregate(outcomes, ["site"], {"n_labelled": "count(bad)", "n_bad": "count_if(bad)"})
@@ -82,14 +98,12 @@ def host_reputation(
         for height in range(1, len(_LEVELS)):
             strengths.append(_prior_strength(tables[-1], _LEVELS[height]))
             tables.append(materialize(_pooled(tables[-1], _LEVELS[height:], strengths[-1]), "pooled_counts"))
-        rated = with_columns(tables.pop(), {"bad_rate": "(bad + 0.5) / (n + 1)"})
+        rated = with_columns(tables.pop(), {"alpha": "bad + 0.5", "total": "n + 1"})
         for (child, parent), table, strength in reversed(list(zip(pairwise(_LEVELS), tables, strengths))):
-            priors = project(rated, [parent], {"prior": "bad_rate"})
-            joined = skew_join(table, priors, [parent], HeavyKeys.find(table, [parent]), child)
-            rated = with_columns(joined, {"bad_rate": f"(bad + {strength}D * prior) / (n + {strength}D)"})
-        deviation = f"sqrt(bad_rate * (1 - bad_rate) / (n + {strengths[0]}D + 1))"
-        bound = {"bad_rate_low": f"greatest(bad_rate - {NormalDist().inv_cdf(confidence)}D * {deviation}, 0D)"}
-        return project(rated, ["site", "domain", "suffix", "n_labelled", "n_bad", "bad_rate"], bound)
+            above = project(rated, [parent], {"parent_alpha": "alpha", "parent_total": "total"})
+            rated = _posterior(skew_join(table, above, [parent], HeavyKeys.find(table, [parent]), child), strength)
+        rates = {"bad_rate": "alpha / total", "bad_rate_low": beta_lower_bound("alpha", "(total - alpha)", confidence)}
+        return project(rated, ["site", "domain", "suffix", "n_labelled", "n_bad"], rates)
 
     return materialize_result(pages.sparkSession, shrink, "host_reputation")
 
@@ -146,22 +160,42 @@ def _ancestors(public_suffixes: Sequence[str]) -> dict[str, str]:
     }
 
 
+def _weight(strength: float) -> str:
+    """What one page of a child tells about the parent. The pages are correlated, so their total weight is capped."""
+    return f"(({strength}D + 1) / ({strength}D + greatest(n, 1)))"
+
+
 def _prior_strength(children: DataFrame, parent: str) -> float:
-    """The beta prior's sum of parameters, by the method of moments: the scatter of siblings beyond binomial noise."""
-    moments = {"k": "count(1)", "n": "sum(n)", "p": "sum(bad) / sum(n)", "nn": "sum(n * n)", "pp": "sum(bad * bad / n)"}
-    families = aggregate(children.where("n > 0"), [parent], moments).where("k > 1")
-    excess, room = families.selectExpr(
-        "sum(pp - n * p * p - p * (1 - p) * (k - 1))", "sum(p * (1 - p) * (n - nn / n - (k - 1)))"
-    ).first()
+    """The beta prior's sum of parameters, from the scatter of siblings beyond binomial noise (Kleinman, 1973)."""
+    weighted = with_columns(children.where("n > 0"), {"w": f"n * {_weight(DEFAULT_STRENGTH)}", "rate": "bad / n"})
+    moments = {
+        "siblings": "count(1)",
+        "p": "sum(w * rate) / sum(w)",
+        "scatter": "sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w)",
+        "noise": "sum(w / n) - sum(w * w / n) / sum(w)",
+        "utmost": "sum(w) - sum(w * w) / sum(w)",
+    }
+    families = aggregate(weighted, [parent], moments).where("siblings > 1")
+    excess, room = families.selectExpr("sum(scatter - p * (1 - p) * noise)", "sum(p * (1 - p) * (utmost - noise))").first()
     if room is None or room < 1e-9:
         return DEFAULT_STRENGTH
     return min(max(room / excess - 1, MIN_STRENGTH), MAX_STRENGTH) if excess > 0 else MAX_STRENGTH
 
 
 def _pooled(children: DataFrame, ancestors: Sequence[str], strength: float) -> DataFrame:
-    """The evidence on each parent. Pages of one child are correlated, so however many they are, their weight is capped."""
-    weight = f"({strength}D + 1) / ({strength}D + greatest(n, 1))"
-    return aggregate(children, ancestors, {"n": f"sum(n * {weight})", "bad": f"sum(bad * {weight})"})
+    return aggregate(children, ancestors, {count: f"sum({count} * {_weight(strength)})" for count in ("n", "bad")})
+
+
+def _posterior(children: DataFrame, strength: float) -> DataFrame:
+    """Add the ``alpha`` and the ``total`` of both parameters of each child's posterior.
+
+    The prior is the parent's posterior without the child's own pages, which would otherwise count twice. It is the
+    weaker the less is then known of the parent.
+    """
+    others = f"(parent_total - n * {_weight(strength)})"
+    trust = f"{strength}D / ({strength}D + {others} + 1)"
+    alpha = f"bad + {trust} * (parent_alpha - bad * {_weight(strength)})"
+    return with_columns(children, {"alpha": alpha, "total": f"n + {trust} * {others}"})
 
 
 def _first_fit(rules: Sequence[Rule], results: Sequence[str], otherwise: str) -> str:
