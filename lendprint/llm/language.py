@@ -56,14 +56,15 @@ def train_language_model(
     cells = counts.where("feature > 0").select(row_of_label.cast("int"), "feature", "n").toArrow()
     release(counts)
 
-    matrix = np.full((len(languages), hasher.n_features), float(smoothing))
+    # Features that no language has shown stay out, or they would favour the language with the least text.
     rows, features, n = (values.to_numpy() for values in cells.columns)
-    matrix[rows, features] += n
-    weights = np.round(np.log(matrix / matrix.sum(axis=1, keepdims=True)) / _WEIGHT_STEP) * _WEIGHT_STEP
-    # A feature that no language has shown would otherwise favour the language with the least text.
-    weights[:, np.bincount(features, minlength=hasher.n_features) == 0] = 0
+    seen, places = np.unique(features, return_inverse=True)
+    smoothed = np.full((len(languages), len(seen)), float(smoothing))
+    smoothed[rows, places] += n
+    weights = np.zeros((len(languages), hasher.n_features), np.float32)
+    weights[:, seen] = np.round(np.log(smoothed / smoothed.sum(axis=1, keepdims=True)) / _WEIGHT_STEP) * _WEIGHT_STEP
     priors = np.array([n_texts[language] for language in languages]) / max(sum(n_texts.values()), 1)
-    return LanguageModel(tuple(languages), np.log(priors), weights.astype(np.float32), hasher)
+    return LanguageModel(tuple(languages), np.log(priors), weights, hasher)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
