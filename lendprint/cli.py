@@ -12,13 +12,15 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from lendprint.features.targets import target_labels, target_profits
+from lendprint.features.geocoding import geocode_backlog
+from lendprint.features.targets import target_labels, target_profits, target_users
 from lendprint.models import underwriting
 from lendprint.plans import address_cache, feature_run, feature_upkeep, ingest, target_lists
 from lendprint.session import build_session
-from lendprint.sources.addresses import read_addresses
+from lendprint.sources.addresses import address_index, decode_addresses, read_addresses
 from lendprint.sources.csv_tables import read_features, read_targets, write_csv_table
-from lendprint.sources.geocoder import CallPolicy, http_geocoder
+from lendprint.sources.geocoder import CallPolicy, http_geocoder, reverse_geocode
+from lendprint.sources.lookup_store import LookupStore
 from lendprint.sources.requests import read_requests
 from lendprint.streaming import counters, events, revisions
 from lendprint.streaming.arrivals import Arrivals
@@ -54,10 +56,26 @@ def features_from_documents(
 
 
 @_command
-def applicant(spark, user_id: int, telemetry: str, addresses: str):
-    """Print one applicant's features as JSON."""
-    answer = feature_run.applicant_features(spark, user_id, telemetry, addresses)
-    print(answer.message or json.dumps(answer.features.first().asDict()))
+def applicant(spark, user_id: int, telemetry: str, addresses: str, from_store: bool = False):
+    """Print one applicant's features as JSON. With --from-store, the telemetry is a store that `index` has written."""
+    compute = feature_run.stored_applicant_features if from_store else feature_run.applicant_features
+    answer = compute(spark, user_id, telemetry, addresses)
+    print(answer.message or json.dumps(answer.features.first().asDict(), default=int))
+
+
+@_command
+def index(spark, telemetry: str, store: str):
+    """Add archived requests to a store from which single applicants can be fetched, creating it if need be."""
+    LookupStore(spark, store).add(read_requests(spark, telemetry))
+
+
+@_command
+def fetch(spark, store: str, targets: str, output: str, skipped: str):
+    """Write the targets' telemetry from such a store as Parquet, and the targets without a device as CSV."""
+    opened, users = LookupStore(spark, store), target_users(read_targets(spark, targets))
+    shelves = opened.shelves_of(users)
+    opened.fetch_shelves(shelves).write.parquet(output)
+    write_csv_table(users.join(shelves.where("device IS NOT NULL"), "user_id", "left_anti"), skipped)
 
 
 @_command
@@ -130,14 +148,16 @@ def geocode(
     user_agent: str,
     answers: str,
     output: str,
-    connections: int = 1,
-    pause_seconds: float = 1.0,
+    connections: int = CallPolicy.connections,
+    calls_per_second: float = CallPolicy.calls_per_second,
 ):
-    """Write an address table extended by the targets' missing homes, from a service whose URL takes {lat} and {lon}."""
-    inputs = read_targets(spark, targets), read_requests(spark, telemetry), read_addresses(spark, addresses)
-    policy = CallPolicy(connections, pause_seconds)
-    fetched = address_cache.backfill_addresses(*inputs, http_geocoder(url_template, user_agent), answers, policy)
-    address_cache.extend_addresses(read_addresses(spark, addresses), fetched, output)
+    """Extend an address table from a service whose URL takes {lat} and {lon}. Run it again after a stop."""
+    stored, saved = read_addresses(spark, addresses), address_cache.answer_table(spark, answers)
+    index = address_index(decode_addresses(stored))
+    backlog = geocode_backlog(read_targets(spark, targets), read_requests(spark, telemetry), index)
+    geocoder, policy = http_geocoder(url_template, user_agent), CallPolicy(connections, calls_per_second)
+    address_cache.backfill_addresses(backlog, lambda points: reverse_geocode(points, geocoder, policy), saved)
+    address_cache.extend_addresses(stored, saved.read(), output)
 
 
 @_command

@@ -56,9 +56,9 @@ def peer_battery(telemetry: Telemetry) -> DataFrame:
     )
     shared = telemetry.counted(["day_period", "battery"]).where("device_users > 1 AND battery IS NOT NULL")
     readings = project(shared, ["device", "day_period"], {"peer": "user_id", "value": "battery", "n": "n_events"})
-    medians = peer_median(
-        materialize(asks, "battery_gaps"), readings, ["day_period"], telemetry.heavy_users, telemetry.skew.devices
-    )
+    may_be_heavy = bool(telemetry.heavy_users or telemetry.skew.devices)
+    asks = materialize(asks, "battery_gaps")
+    medians = peer_median(asks, readings, ["day_period"], telemetry.edge_skew.users, may_be_heavy)
     return aggregate(
         medians,
         ["user_id"],

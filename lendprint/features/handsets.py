@@ -41,7 +41,7 @@ def device_builds(events: DataFrame, skew: Skew) -> DataFrame:
 def build_median_feature(telemetry: Telemetry) -> DataFrame:
     """The median of the handsets' median builds, each counted once per event of the user on that handset."""
     builds, edge_skew = device_builds(telemetry.events, telemetry.skew), telemetry.edge_skew
-    weighted = skew_join(telemetry.edges, builds, ["device"], edge_skew.devices, "user_id", "inner")
+    weighted = skew_join(telemetry.edges.where("wanted"), builds, ["device"], edge_skew.devices, "user_id", "inner")
     medians = weighted_median(weighted, ["user_id"], "median_build", "n_events", edge_skew.users)
     return medians.withColumnRenamed("median_build", "Phone_Build_Median")
 

@@ -15,10 +15,12 @@ from lendprint.operators.sessions import sessionize
 from lendprint.operators.skew import HeavyKeys, skew_join
 from lendprint.scratch import materialize
 from lendprint.session import MAX_DIRECT_POINTS
-from lendprint.sources.addresses import POINT
+from lendprint.sources.addresses import POINT, address_index, decode_addresses
 from lendprint.vocabulary import ADDRESS_KEYS
 
 PLACE = ["lat_e3", "lon_e3"]
+# A located device lacks a place only if its coordinates are all too large for the grid.
+_IS_PLACED = f"located AND {all_present(*PLACE)}"
 
 # 1 where the address has the key, whatever its value; 0 without an address.
 ADDRESS_FLAGS = {
@@ -46,9 +48,11 @@ def lookup_address(rows: DataFrame, index: DataFrame, spread_by: str) -> DataFra
     return skew_join(rows, index, POINT, HeavyKeys.find(rows, POINT), spread_by)
 
 
-def address_features(events: DataFrame, index: DataFrame) -> DataFrame:
-    """The seven flags of the address at each user's modal point, for the users who have one."""
-    homes = materialize(modal_location(events), "homes")
+def address_features(events: DataFrame, addresses: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """The seven flags of the address at the modal point of all ``users`` who have one. No other address is parsed."""
+    homes = modal_location(events)
+    homes = materialize(homes if users is None else homes.join(users, "user_id", "left_semi"), "homes")
+    index = address_index(decode_addresses(addresses, project(homes, POINT).distinct()), ["address_keys"])
     return project(lookup_address(homes, index, "user_id"), ["user_id"], ADDRESS_FLAGS)
 
 
@@ -75,13 +79,13 @@ def user_movement_features(places: DataFrame) -> DataFrame:
 
 def device_movement(telemetry: Telemetry) -> DataFrame:
     """The movement of every located handset, over the events of all its users."""
-    places = project(telemetry.counted(PLACE).where("located"), ["device", *PLACE]).distinct()
+    places = project(telemetry.counted(PLACE).where(_IS_PLACED), ["device", *PLACE]).distinct()
     return _movement(materialize(places, "device_places"), "device")
 
 
 def device_movement_features(telemetry: Telemetry) -> DataFrame:
     """The handsets' places summed over the user's events, and the largest of each movement among their handsets."""
-    edges = telemetry.edges.where("device IS NOT NULL")
+    edges = telemetry.edges.where("wanted AND device IS NOT NULL")
     joined = skew_join(edges, device_movement(telemetry), ["device"], telemetry.edge_skew.devices, "user_id")
     return aggregate(
         joined,
@@ -97,7 +101,7 @@ def device_movement_features(telemetry: Telemetry) -> DataFrame:
 
 def place_dwell_times(telemetry: Telemetry) -> DataFrame:
     """Per user and place, the separate stays there, their total length and the median of their distinct lengths."""
-    stays = sessionize(telemetry.filled(["updated_at", *PLACE]).where("located"), PLACE, telemetry.heavy_users)
+    stays = sessionize(telemetry.filled(["updated_at", *PLACE]).where(_IS_PLACED), PLACE, telemetry.heavy_users)
     totals = {"n_events": "sum(n_events)", "n_sessions": "count(*)", "total_minutes": "sum(duration_minutes)"}
     median = {"median_minutes": "duration_minutes"}
     return group_medians(stays, ["user_id", *PLACE], median, telemetry.heavy_users, totals, distinct=True)

@@ -1,7 +1,7 @@
 """Counts and flags by category, for the user and rolled up from their handsets.
 
 A handset's value covers everyone who uses it. It enters a user's feature once for each of the user's kept events on
-it, so the handsets that they use most weigh most.
+it, so the handsets that they use most weigh most. The events are tallied in the pass that builds the user-device edges.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lendprint import layout, vocabulary
-from lendprint.features.telemetry import Skew, Telemetry, usage_edges
-from lendprint.functions.labels import bucket_category, canonical_carrier, clean_label
+from lendprint.features.telemetry import Skew, usage_edges
+from lendprint.functions.labels import carrier_bucket
 from lendprint.functions.sql import literal
 from lendprint.functions.values import row_total, weighted_sum
 from lendprint.operators.frames import aggregate, with_columns
@@ -29,58 +29,76 @@ class Category:
     device_features: Sequence[str]
     # Whether a value counts once per user or handset, however many events have it.
     as_flags: bool = False
+    # The value of events in which the column is null, as an expression of their edge.
+    fill: str | None = None
+
+    def counts(self, prefix: str) -> list[str]:
+        """For each value, the expression for its events on an edge or, with the prefix 'device_', on its handset."""
+        counts = [f"{prefix}{self.column}_{value}" for value in self.values]
+        if self.fill is None:
+            return counts
+        return [
+            f"({count} + IF({self.column}_fill = {literal(value)}, {prefix}{self.column}_missing, 0))"
+            for count, value in zip(counts, self.values)
+        ]
 
 
 DAY_PERIODS = Category("day_period", vocabulary.DAY_PERIODS, (), layout.DEVICE_PERIODS)
 PAGES = Category("page_bucket", vocabulary.PAGES, layout.USER_PAGES, layout.DEVICE_PAGES)
 BRANDS = Category("brand_bucket", vocabulary.BRAND_BUCKETS, layout.USER_BRANDS, layout.DEVICE_BRANDS, as_flags=True)
-_CARRIERS = Category(
-    "carrier_bucket", vocabulary.CARRIER_BUCKETS, layout.USER_CARRIERS, layout.DEVICE_CARRIERS, as_flags=True
+# Its telemetry must be prepared with ``carrier`` too, from whose most frequent text on a handset the gaps are filled.
+CARRIERS = Category(
+    "carrier_bucket",
+    vocabulary.CARRIER_BUCKETS,
+    layout.USER_CARRIERS,
+    layout.DEVICE_CARRIERS,
+    as_flags=True,
+    fill=carrier_bucket("usual_carrier"),
 )
 
 _SHARING = {"associated_devices": "count(*)", "associated_users": weighted_sum("n_events", "device_users")}
 
 
-def rollup_features(
-    events: DataFrame, skew: Skew, categories: Iterable[Category] = (), with_sharing: bool = False, weight: str = "1"
-) -> DataFrame:
-    """The features of the given categories for every user with a device, from one pass over the events.
+def tallies(*categories: Category) -> dict[str, str]:
+    """The named conditions that the edges must count for the features of these categories."""
+    conditions = {}
+    for category in categories:
+        for value in category.values:
+            conditions[f"{category.column}_{value}"] = f"{category.column} = {literal(value)}"
+        if category.fill is not None:
+            conditions[f"{category.column}_missing"] = f"{category.column} IS NULL"
+    return conditions
+
 
-    ``with_sharing`` adds the user's number of handsets and the event-weighted number of users on them. A row that
-    stands for several events has a ``weight``.
+def edge_features(edges: DataFrame, categories: Iterable[Category], with_sharing: bool = False) -> DataFrame:
+    """The features of the given categories for every user with a device, from edges that hold their ``tallies``.
+
+    ``with_sharing`` adds the user's number of handsets and the event-weighted number of users on them.
     """
-    features = dict(_SHARING) if with_sharing else {}
-    per_edge = {"n_events": f"sum({weight})"}
-    per_device = {"device_events": "sum(IF(user_id IS NULL, 0, n_events))"}
+    features, fills = dict(_SHARING) if with_sharing else {}, {}
     for category in categories:
-        tallies = {f"{category.column}_{value}": value for value in category.values}
-        for tally, value in tallies.items():
-            per_edge[tally] = f"sum(IF({category.column} = {literal(value)}, {weight}, 0))"
-            per_device[f"device_{tally}"] = f"sum(IF(user_id IS NULL, 0, {tally}))"
-        own, rolled_up = _flag_features(tallies) if category.as_flags else _count_features(tallies)
+        own, rolled_up = _flag_features(category) if category.as_flags else _count_features(category)
         features |= dict(zip(category.user_features, own)) | dict(zip(category.device_features, rolled_up))
-    edges, _ = usage_edges(events, skew, per_edge, per_device)
-    return aggregate(edges.where("kept AND device IS NOT NULL"), ["user_id"], features)
-
+        if category.fill is not None:
+            fills[f"{category.column}_fill"] = category.fill
+    return aggregate(with_columns(edges.where("kept AND device IS NOT NULL"), fills), ["user_id"], features)
 
-def carrier_features(telemetry: Telemetry, along_with: Sequence[Category] = ()) -> DataFrame:
-    """The features of the mobile operators. A missing carrier is filled first. Each text is matched once per edge.
 
-    Other categories that rarely change on a handset can share the pass.
-    """
-    counted = telemetry.counted(["carrier", *(category.column for category in along_with)])
-    bucket = bucket_category(canonical_carrier(clean_label("carrier")), vocabulary.CARRIERS)
-    labelled = with_columns(counted, {_CARRIERS.column: bucket, "has_lat": "located", "has_lon": "located"})
-    return rollup_features(labelled, telemetry.skew, [_CARRIERS, *along_with], weight="n_events")
+def rollup_features(
+    events: DataFrame, skew: Skew, categories: Sequence[Category] = (), with_sharing: bool = False
+) -> DataFrame:
+    """The ``edge_features`` of categories that need no filling, from one pass over the events."""
+    edges, _ = usage_edges(events, skew, tallies=tallies(*categories))
+    return edge_features(edges, categories, with_sharing)
 
 
-def _count_features(tallies: Iterable[str]) -> tuple[list[str], list[str]]:
+def _count_features(category: Category) -> tuple[list[str], list[str]]:
     """The totals count all events, also those whose value has no feature."""
-    own = [f"sum({tally})" for tally in (*tallies, "n_events")]
-    return own, [weighted_sum("n_events", f"device_{tally}") for tally in (*tallies, "events")]
+    own = [f"sum({count})" for count in (*category.counts(""), "n_events")]
+    return own, [weighted_sum("n_events", count) for count in (*category.counts("device_"), "device_events")]
 
 
-def _flag_features(tallies: Iterable[str]) -> tuple[list[str], list[str]]:
-    own = [f"max(least({tally}, 1))" for tally in tallies]
-    rolled_up = [f"sum(IF(device_{tally} > 0, n_events, 0))" for tally in tallies]
+def _flag_features(category: Category) -> tuple[list[str], list[str]]:
+    own = [f"max(least({count}, 1))" for count in category.counts("")]
+    rolled_up = [f"sum(IF({count} > 0, n_events, 0))" for count in category.counts("device_")]
     return [*own, row_total(own)], [*rolled_up, row_total(rolled_up)]

@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame
 
 from lendprint import layout
 from lendprint.features import activity, battery, classes, handsets, places, rollups
-from lendprint.features.telemetry import Telemetry
+from lendprint.features.neighborhoods import Neighborhoods
+from lendprint.features.telemetry import Skew, Telemetry
 from lendprint.operators.frames import join_blocks, project
 from lendprint.scratch import in_parallel, materialize
 from lendprint.session import shuffle_partitions
-from lendprint.sources.addresses import POINT, address_index, decode_addresses
+from lendprint.sources.addresses import POINT
 
 _EVENT_COLUMNS = (
-    "updated_at", "day_period", "minute_of_day", "second_of_day", "page_bucket", "brand_bucket", "carrier", "os_text",
-    "locale_text", "build", "battery_state", *classes.READINGS, *POINT, *places.PLACE, *handsets.HEALTH_COLUMNS,
+    "updated_at", "day_period", "minute_of_day", "second_of_day", "page_bucket", "brand_bucket", "carrier",
+    "carrier_bucket", "os_text", "locale_text", "build", "battery_state", *classes.READINGS, *POINT, *places.PLACE,
+    *handsets.HEALTH_COLUMNS,
 )
+_CATEGORIES = (rollups.DAY_PERIODS, rollups.PAGES, rollups.BRANDS, rollups.CARRIERS)
 # Features that are 0 for a user with no place, whom their blocks leave out.
 _ZERO_WITHOUT_PLACE = (
     "user_different_locations_visited", "User_Max_Movement", "User_Average_Movement", "User_Total_Movement",
@@ -31,49 +34,43 @@ _Step = Callable[[], DataFrame]
 def user_features(requests: DataFrame, users: DataFrame, addresses: DataFrame) -> DataFrame:
     """The feature table for those of the distinct ``users`` who have a request with a device.
 
-    ``requests`` must hold the users' own requests and everyone's requests on their devices.
+    ``requests`` is narrowed to the users' own requests and everyone's requests on their devices before it is shuffled.
     """
-    return next(user_feature_batches(requests, users, addresses, 1))
+    return next(user_feature_batches(*Neighborhoods(requests).needed_for(users), users, addresses))
 
 
 def user_feature_batches(
-    requests: DataFrame, users: DataFrame, addresses: DataFrame, batches: int
+    requests: DataFrame, skew: Skew, users: DataFrame, addresses: DataFrame, batches: int = 1
 ) -> Iterator[DataFrame]:
-    """The rows of ``user_features`` in disjoint batches of users, each computed when it is asked for.
+    """The rows of ``user_features`` from narrowed requests, in disjoint batches that are computed when asked for.
 
     Preparing the events and everything that depends on other people's use of a handset is done once for all batches.
     """
-    spark = requests.sparkSession
-    telemetry, index = in_parallel(
-        spark,
-        lambda: Telemetry.prepare(requests, _EVENT_COLUMNS, wanted=users),
-        lambda: materialize(address_index(decode_addresses(addresses), ["address_keys"]), "address_index"),
-    )
+    telemetry = Telemetry.prepare(requests, _EVENT_COLUMNS, users, rollups.tallies(*_CATEGORIES), skew)
     # Cached, so they run beside the first batch's own steps and later batches reuse their tables.
     shared_steps = [cache(_stored(step)) for step in _handset_steps(telemetry)]
     for batch in range(batches):
         own = telemetry.of_wanted(f"pmod(xxhash64(user_id), {batches}) = {batch}" if batches > 1 else "true")
-        yield _assemble(in_parallel(spark, *map(_stored, _personal_steps(own, index)), *shared_steps))
+        own_steps = map(_stored, _personal_steps(own, addresses))
+        yield _assemble(in_parallel(requests.sparkSession, *own_steps, *shared_steps))
 
 
 def _handset_steps(telemetry: Telemetry) -> list[_Step]:
     """Blocks that read the events of a user's handsets, whoever made them."""
-    categories = (rollups.DAY_PERIODS, rollups.PAGES)
     return [
-        lambda: rollups.rollup_features(telemetry.events, telemetry.skew, categories, with_sharing=True),
-        lambda: rollups.carrier_features(telemetry, along_with=[rollups.BRANDS]),
+        lambda: rollups.edge_features(telemetry.tallied_edges.where("wanted"), _CATEGORIES, with_sharing=True),
         lambda: places.device_movement_features(telemetry),
         lambda: handsets.build_median_feature(telemetry),
         lambda: battery.peer_battery(telemetry),
     ]
 
 
-def _personal_steps(own: Telemetry, index: DataFrame) -> list[_Step]:
+def _personal_steps(own: Telemetry, addresses: DataFrame) -> list[_Step]:
     """Blocks that read only the user's own events. The first has exactly the users of the feature table."""
     return [
         lambda: _plain_features(own),
         lambda: _place_and_class_features(own),
-        lambda: places.address_features(own.events, index),
+        lambda: places.address_features(own.events, addresses, own.users),
     ]
 
 

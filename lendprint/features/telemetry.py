@@ -17,7 +17,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from lendprint.functions.geo import e4_to_e3
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.impute import group_modes
 from lendprint.operators.skew import HeavyKeys, skew_join, with_group_totals
@@ -34,33 +33,38 @@ _MODE_FILLED = {"lat_e3": "true", "lon_e3": "true", "carrier": "user_id IS NOT N
 _MEAN_FILLED = ("speed", "altitude")
 # The device as a join key under which events without one also find their edge.
 _JOINABLE = {"device": "coalesce(device, '')"}
-# Columns that need not be shuffled and stored when the second column is, and how they follow from it.
-_DERIVABLE = (
-    ("day_period", "updated_at", EVENT_COLUMNS["day_period"]),
-    ("second_of_day", "updated_at", EVENT_COLUMNS["second_of_day"]),
-    ("minute_of_day", "updated_at", EVENT_COLUMNS["minute_of_day"]),
-    ("has_lat", "lat_e3", "lat_e3 IS NOT NULL"),
-    ("has_lon", "lon_e3", "lon_e3 IS NOT NULL"),
-    ("has_lat", "lat_e4", "lat_e4 IS NOT NULL"),
-    ("has_lon", "lon_e4", "lon_e4 IS NOT NULL"),
-    ("lat_e3", "lat_e4", e4_to_e3("lat_e4")),
-    ("lon_e3", "lon_e4", e4_to_e3("lon_e4")),
-)
+# Columns that need not be shuffled and stored when the column that they follow from is.
+_DERIVED_FROM = {
+    "day_period": "updated_at",
+    "second_of_day": "updated_at",
+    "minute_of_day": "updated_at",
+    "carrier_bucket": "carrier",
+}
+_EDGE_FLAGS = (*EDGE, "n_events", "device_users", "located", "user_located", "kept")
 
 
 class Skew:
-    """The users and devices with more rows in a stored table than one task should get. Each is counted on first use."""
+    """The users and devices with more rows in a stored table than one task should get. They are counted on first use.
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
+    A row that stands for several has a ``weight``. Passing ``n_rows``, their total, saves counting it.
+    """
+
+    def __init__(self, rows: DataFrame, weight: str = "1", n_rows: int | None = None):
+        self._rows, self._weight = rows, weight
+        if n_rows is not None:
+            self.n_rows = n_rows
 
     @cached_property
+    def n_rows(self) -> int:
+        return self._rows.selectExpr(f"coalesce(sum({self._weight}), 0)").first()[0]
+
+    @property
     def users(self) -> HeavyKeys:
-        return self._heavy("user_id")
+        return self._heavy[0]
 
-    @cached_property
+    @property
     def devices(self) -> HeavyKeys:
-        return self._heavy("device")
+        return self._heavy[1]
 
     def recount(self, reduced: DataFrame) -> tuple[DataFrame, Skew]:
         """An aggregate of these rows with its own skew, which is usually none: a busy user has few devices."""
@@ -69,12 +73,16 @@ class Skew:
         stored = materialize(reduced, "reduced")
         return stored, Skew(stored)
 
-    @cached_property
+    @property
     def _all_fit_one_task(self) -> bool:
-        return self._rows.count() <= MAX_GROUP_ROWS.of(self._rows.sparkSession)
+        return self.n_rows <= MAX_GROUP_ROWS.of(self._rows.sparkSession)
 
-    def _heavy(self, key: str) -> HeavyKeys:
-        return HeavyKeys() if self._all_fit_one_task else HeavyKeys.find(event_columns(self._rows, [key]), [key])
+    @cached_property
+    def _heavy(self) -> list[HeavyKeys]:
+        if self._all_fit_one_task:
+            return [HeavyKeys(), HeavyKeys()]
+        ends = with_columns(self._rows, {"device": EVENT_COLUMNS["device"]})
+        return HeavyKeys.find_each(ends, [["user_id"], ["device"]], weight=self._weight)
 
 
 def usage_edges(
@@ -83,19 +91,26 @@ def usage_edges(
     per_edge: Mapping[str, str] | None = None,
     per_device: Mapping[str, str] | None = None,
     per_user: Mapping[str, str] | None = None,
+    tallies: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, Skew]:
     """One row per user and device, null included, with ``n_events``, ``device_users``, ``located`` and ``kept``.
 
     ``events`` needs the ``EDGE_COLUMNS``. Further aggregates run in turn over an edge's events, over a device's edges
-    (its userless edge included) and over a user's edges. The skew of the edges is returned with them.
+    (its userless edge included) and over a user's edges. For each named condition in ``tallies``, an edge holds the
+    number of its events that meet it and, as ``device_<name>``, that of all users on its device. The skew of the edges
+    is returned with them.
     """
     edge_totals = {"n_events": "count(*)", "has_lat": "max(has_lat)", "has_lon": "max(has_lon)", **(per_edge or {})}
     device_totals = {
         "device_has_lat": "max(has_lat)",
         "device_has_lon": "max(has_lon)",
         "device_users": "count(user_id)",
+        "device_events": "sum(IF(user_id IS NULL, 0, n_events))",
         **(per_device or {}),
     }
+    for name, condition in (tallies or {}).items():
+        edge_totals[name] = f"sum(IF({condition}, 1, 0))"
+        device_totals[f"device_{name}"] = f"sum(IF(user_id IS NULL, 0, {name}))"
     located = "coalesce(device_has_lat AND device_has_lon, false)"
     edges, skew = skew.recount(aggregate(events, EDGE, edge_totals))
     edges = with_group_totals(edges, ["device"], device_totals, skew.devices, "user_id").where("user_id IS NOT NULL")
@@ -111,7 +126,7 @@ def store_events(requests: DataFrame, columns: Iterable[str], skew: Skew) -> Dat
     The events of heavy users are spread.
     """
     wanted = list(dict.fromkeys(["event_id", *EDGE_COLUMNS, *columns]))
-    derived = {name: expression for name, source, expression in _DERIVABLE if name in wanted and source in wanted}
+    derived = {name: EVENT_COLUMNS[name] for name in wanted if _DERIVED_FROM.get(name) in wanted}
     rows = event_columns(requests, [name for name in wanted if name not in derived])
     if skew.users:
         light, heavy = skew.users.split(rows)
@@ -126,25 +141,38 @@ class Telemetry:
     """The two stored tables that feature blocks share, and the skew of each.
 
     ``events`` holds every distinct event, unfilled. ``edges`` holds the ``usage_edges`` with ``wanted`` and with the
-    ``usual_<column>`` that fills each fillable column.
+    ``usual_<column>`` that fills each fillable column. ``tallied_edges`` is the same table with its tallies.
     """
 
     events: DataFrame
     edges: DataFrame
+    tallied_edges: DataFrame
     skew: Skew
     edge_skew: Skew
     heavy_edges: HeavyKeys
+    # The users with more events than one task should get. Unlike ``skew.users``, never null or out of scope.
+    heavy_users: HeavyKeys
 
     @classmethod
-    def prepare(cls, requests: DataFrame, columns: Iterable[str], wanted: DataFrame | None = None) -> Telemetry:
-        """Prepare only the named ``EVENT_COLUMNS``.
+    def prepare(
+        cls,
+        requests: DataFrame,
+        columns: Iterable[str],
+        wanted: DataFrame | None = None,
+        tallies: Mapping[str, str] | None = None,
+        skew: Skew | None = None,
+    ) -> Telemetry:
+        """Prepare only the named ``EVENT_COLUMNS``. The ``skew`` of the requests is counted unless it is given.
 
         ``wanted`` is an optional table of distinct user ids. It sets a flag and removes nothing, because other people's
         events on a wanted user's devices count toward that user's features.
         """
-        skew = Skew(requests)
+        skew, tallies = skew or Skew(requests), tallies or {}
         events = store_events(requests, columns, skew)
-        edges, edge_skew = _edges_with_means(events, [name for name in _MEAN_FILLED if name in events.columns], skew)
+        sums, means = _mean_fills([name for name in _MEAN_FILLED if name in events.columns])
+        counts = [*tallies, *(f"device_{name}" for name in (*tallies, "events"))]
+        edges, edge_skew = usage_edges(events, skew, *sums, tallies)
+        edges = project(edges, [*_EDGE_FLAGS, *counts], means)
         if wanted is None:
             edges = with_columns(edges, {"wanted": "true"})
         else:
@@ -154,23 +182,21 @@ class Telemetry:
             modes = group_modes(project(events, ["device"], votes), "device", list(votes))
             edges = skew_join(edges, modes, ["device"], edge_skew.devices, "user_id")
         edges = materialize(edges, "edges")
-        heavy_edges = skew.users and HeavyKeys.find(with_columns(edges, _JOINABLE), EDGE, weight="n_events")
-        return cls(events, edges, skew, edge_skew, heavy_edges)
+        heavy = [HeavyKeys(), HeavyKeys()]
+        if skew.users:
+            heavy = HeavyKeys.find_each(with_columns(edges, _JOINABLE), [EDGE, ["user_id"]], weight="n_events")
+        return cls(events, edges.drop(*counts), edges, skew, edge_skew, *heavy)
 
     @property
     def users(self) -> DataFrame:
         """Every user with an event."""
         return project(self.edges, ["user_id"]).distinct()
 
-    @cached_property
-    def heavy_users(self) -> HeavyKeys:
-        """The users with more events than one task should get. Unlike ``skew.users``, never null or out of scope."""
-        return self.skew.users and HeavyKeys.find(self.edges, ["user_id"], weight="n_events")
-
     def of_wanted(self, user_condition: str) -> Telemetry:
         """The part about the wanted users who meet a condition, for blocks that read only a user's own events."""
         edges = self.edges.where(f"wanted AND {user_condition}")
-        return replace(self, events=self.events.where(user_condition), edges=edges)
+        heavy_users = self.heavy_users and HeavyKeys.find(edges, ["user_id"], weight="n_events")
+        return replace(self, events=self.events.where(user_condition), edges=edges, heavy_users=heavy_users)
 
     def kept_with(self, per_user: Iterable[DataFrame]) -> Telemetry:
         """The kept part, in which the one join of ``fill`` also brings the columns of per-user tables."""
@@ -208,8 +234,11 @@ class Telemetry:
         return self.fill(aggregate(self.events, EDGE, aggregates), "device").where("kept")
 
 
-def _edges_with_means(events: DataFrame, columns: Sequence[str], skew: Skew) -> tuple[DataFrame, Skew]:
-    """The user's mean is taken over values already filled from the device's mean, one for each event."""
+def _mean_fills(columns: Sequence[str]) -> tuple[tuple[dict[str, str], ...], dict[str, str]]:
+    """The sums per edge, device and user, and the fill values that follow from them.
+
+    The user's mean is taken over values already filled from the device's mean, one for each event.
+    """
     per_edge, per_device, per_user, usual = {}, {}, {}, {}
     for column in columns:
         device_mean = f"try_divide(device_{column}_sum, device_{column}_n)"
@@ -220,5 +249,4 @@ def _edges_with_means(events: DataFrame, columns: Sequence[str], skew: Skew) ->
             f"user_{column}_n": f"sum(IF(device_{column}_n > 0, n_events, 0))",
         }
         usual[f"usual_{column}"] = f"coalesce({device_mean}, try_divide(user_{column}_sum, user_{column}_n), 0)"
-    edges, edge_skew = usage_edges(events, skew, per_edge, per_device, per_user)
-    return project(edges, [*EDGE, "n_events", "device_users", "located", "user_located", "kept"], usual), edge_skew
+    return (per_edge, per_device, per_user), usual

@@ -14,12 +14,18 @@ PLACE_UNITS_PER_DEGREE = 1000
 
 def to_e4(degrees: str) -> str:
     """Scaled as a double, then rounded half to even. Null unless the result is finite and fits 64 bits."""
-    return f"IF(abs({degrees}) < 9.2e14, bigint(rint({degrees} * 1e4)), NULL)"
+    return f"try_cast(rint({degrees} * 1e4) AS bigint)"
 
 
-def e4_to_e3(e4: str) -> str:
-    """Rounded once more, in doubles. So 25.00149 degrees give 250015 and then 25002."""
-    return f"bigint(rint({e4} / 1e4 * 1e3))"
+def to_e3(degrees: str) -> str:
+    """Like ``to_e4``, and rounded once more in doubles. So 25.00149 degrees give 250015 and then 25002."""
+    return f"try_cast(rint(rint({degrees} * 1e4) / 1e4 * 1e3) AS bigint)"
+
+
+def is_off_grid(degrees: str) -> str:
+    """Whether a coordinate is finite but too large for ``to_e4``, in a form that Parquet statistics can answer."""
+    limit, infinity = f"{2**63 / 1e4!r}D", "double('Infinity')"
+    return f"({degrees} > {limit} AND {degrees} < {infinity} OR {degrees} < -{limit} AND {degrees} > -{infinity})"
 
 
 def parse_lat_long(text: str) -> tuple[str, str]:

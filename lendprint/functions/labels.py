@@ -8,6 +8,7 @@ from lendprint.functions.sql import is_one_of, literal
 from lendprint.functions.values import finite
 from lendprint.vocabulary import (
     CARRIER_PATTERNS,
+    CARRIERS,
     DEFAULT_LANGUAGE,
     HOME_PAGE,
     HOME_TOKENS,
@@ -46,6 +47,11 @@ def canonical_carrier(cleaned: str) -> str:
     return f"CASE {branches} ELSE {cleaned} END"
 
 
+def carrier_bucket(text: str) -> str:
+    """The operator with features of its own that a raw carrier text names, else the bucket of all others."""
+    return bucket_category(canonical_carrier(clean_label(text)), CARRIERS)
+
+
 def parse_version(text: str) -> str:
     """``major.minor`` as a number: '8.1.0' is 8.1, '13.10' is 13.1 and 'Android 12' is 12."""
     return finite(f"try_cast(substring_index(regexp_replace({text}, '[^0-9.]+', ''), '.', 2) AS double)")

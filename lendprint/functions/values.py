@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from lendprint.functions.sql import is_one_of, matches
 
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+# The type of a product of counts, which passes 64 bits at about three billion events of one handset.
+WIDE_COUNT = "decimal(38,0)"
 
 
 def blank_to_null(text: str, *sentinels: str) -> str:
@@ -41,9 +43,8 @@ def row_total(values: Iterable[str]) -> str:
 
 
 def weighted_sum(weight: str, count: str) -> str:
-    """The aggregate sum of products of two counts. Beyond 64 bits it is null, so one huge key cannot stop a job."""
-    largest = f"{2**63 - 1}L"
-    return f"nullif(try_sum(coalesce(try_multiply({weight}, {count}), {largest})), {largest})"
+    """The exact aggregate sum of products of two counts, as a ``WIDE_COUNT``."""
+    return f"sum(CAST({weight} AS decimal(19, 0)) * CAST({count} AS decimal(19, 0)))"
 
 
 def sorted_median(values: str) -> str:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from lendprint.functions.values import WIDE_COUNT
 from lendprint.operators.frames import project, with_columns
 from lendprint.vocabulary import ADDRESS_KEYS, BRAND_BUCKETS, CARRIER_BUCKETS, CLASSES, DAY_PERIODS, PAGES
 
@@ -42,6 +43,9 @@ DWELL_TIMES = class_columns("location", "time_spent")
 LOCATION_CLASS_FEATURES = class_columns("location", "entries", "battery", "speed", "altitude")
 TIMING_CLASS_FEATURES = class_columns("timing", "entries", "battery", "speed", "altitude")
 
+# Sums of a handset's counts over the user's events, which grow with the square of its traffic.
+WEIGHTED_SUMS = ("associated_device_different_locations_visited", "associated_users", *DEVICE_PAGES, *DEVICE_PERIODS)
+
 # The columns of the written table, in the order that trained models expect.
 FEATURE_TABLE = {
     **_counts("user_id"),
@@ -65,8 +69,9 @@ FEATURE_TABLE = {
     "battery_state": "string",
     **_measures("speed", "altitude"),
     **_measures(*class_columns("location", "speed", "altitude"), *class_columns("timing", "speed", "altitude")),
-}
+} | dict.fromkeys(WEIGHTED_SUMS, WIDE_COUNT)
 FEATURES = tuple(FEATURE_TABLE)[1:]
+NUMERIC_FEATURES = tuple(name for name in FEATURES if FEATURE_TABLE[name] != "string")
 
 # Features that earlier output always held as 0. Models trained on that output have never seen another value.
 LEGACY_ZERO_FEATURES = (
@@ -98,8 +103,15 @@ def zero_legacy_features(features: DataFrame) -> DataFrame:
     return with_columns(features, {name: f"CAST(0 AS {FEATURE_TABLE[name]})" for name in LEGACY_ZERO_FEATURES})
 
 
+def narrow_sums(features: DataFrame) -> DataFrame:
+    """Features with 64-bit ``WEIGHTED_SUMS``. One that does not fit is an error that names the user and feature."""
+    complaint = "concat('{0} of user ', user_id, ' does not fit 64 bits: ', {0})"
+    narrowed = f"IF({{0}} > {2**63 - 1}L, raise_error({complaint}), bigint({{0}}))"
+    return with_columns(features, {name: narrowed.format(name) for name in features.columns if name in WEIGHTED_SUMS})
+
+
 def pack_features(features: DataFrame) -> DataFrame:
-    """The compact form of a flat feature table: single features first, then one array per family."""
+    """The compact form of a flat feature table: 64-bit counts, single features first, then one array per family."""
     packed = {name for members in FEATURE_ARRAYS.values() for name in members}
     arrays = {name: f"array({', '.join(members)})" for name, members in FEATURE_ARRAYS.items()}
-    return project(features, [name for name in features.columns if name not in packed], arrays)
+    return project(narrow_sums(features), [name for name in features.columns if name not in packed], arrays)

@@ -12,7 +12,7 @@ from lendprint.kernels.clustering import split_day, three_means
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
 from lendprint.operators.per_group import reduce_groups
 from lendprint.operators.skew import HeavyKeys, skew_join
-from lendprint.scratch import materialize
+from lendprint.scratch import materialize, release
 from lendprint.vocabulary import CLASSES
 
 _CENTERS = [f"center_{axis}{center}" for center in CLASSES for axis in "xy"]
@@ -75,13 +75,17 @@ def _at_nearest_center(x: str, y: str, result: str) -> str:
 def _cluster_across_tasks(points: DataFrame, key: str, heavy: HeavyKeys) -> DataFrame:
     """Step every key until its centers return to a position that they have ``visited``, normally the last one."""
     start = {name: f"double(min(struct(lat_e3 AS x, lon_e3 AS y)).{name[-2]})" for name in _CENTERS}
-    moving = materialize(aggregate(points, [key], {**start, "visited": "CAST(array() AS array<bigint>)"}), "centers")
+    start["visited"] = "CAST(array() AS array<bigint>)"
+    stored = moving = materialize(aggregate(points, [key], start), "centers")
     models = []
     while not moving.isEmpty():
         step = materialize(_lloyd_step(points, moving, key, heavy), "centers")
+        release(stored)
         if not step.where("converged").isEmpty():
-            models.append(project(step.where("converged"), [key, *_LOCATION_MODEL]))
+            models.append(materialize(project(step.where("converged"), [key, *_LOCATION_MODEL]), "location_models"))
         moving = project(step.where("NOT converged"), [key, "visited"], {name: f"next_{name}" for name in _CENTERS})
+        stored = step
+    release(stored)
     return union_all(models or [cluster_locations(points, key, HeavyKeys())])
 
 

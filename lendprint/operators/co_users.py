@@ -49,7 +49,7 @@ class _Crowds:
         signed = with_group_totals(sized, asker, halves, heavy_users, "device")
         labels = {"in_crowd": in_crowd, "crowd": "concat_ws('-', hex(half_0), hex(half_1))"}
         labelled = materialize(project(signed, asks.columns, labels), "asks")
-        return cls(labelled, ["crowd", *by], HeavyKeys.find(labelled, ["crowd"]))
+        return cls(labelled, ["crowd", *by], HeavyKeys.find(labelled, ["crowd", *by]))
 
     @property
     def devices(self) -> DataFrame:
@@ -66,7 +66,8 @@ class _Crowds:
     def join(self, rows: DataFrame, lookup: DataFrame, also_on: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """Join rows of askers to a table of their crowd. Only a crowd with very many askers can make a key heavy."""
         keys = [*self.key, *also_on]
-        return skew_join(rows, lookup, keys, self.popular and HeavyKeys.find(rows, keys), "user_id", how)
+        heavy = HeavyKeys.find(rows, keys) if self.popular and also_on else self.popular
+        return skew_join(rows, lookup, keys, heavy, "user_id", how)
 
 
 def co_user_totals(
@@ -100,14 +101,20 @@ def co_user_totals(
 
 
 def peer_median(
-    asks: DataFrame, readings: DataFrame, by: Sequence[str], heavy_users: HeavyKeys, heavy_devices: HeavyKeys
+    asks: DataFrame, readings: DataFrame, by: Sequence[str], heavy_askers: HeavyKeys, may_be_heavy: bool = True
 ) -> DataFrame:
     """Per user and ``by``, the median ``value`` of the peers' own medians, each pooled over the devices asked for.
 
     ``asks`` holds ``(user_id, *by, device, device_users)``, and ``readings`` holds ``(device, *by, peer, value, n)``
-    where ``n`` counts the peer's readings of that value.
+    where ``n`` counts the peer's readings of that value. Being counted by value, the readings of a busy peer or device
+    are usually few, so their skew is measured here, once, unless the caller knows that none ``may_be_heavy``.
     """
-    asker, heavy_peers = ["user_id", *by], heavy_users.renamed("peer")
+    asker, crowds = ["user_id", *by], _Crowds.find(asks, by, heavy_askers)
+    heavy_peers = heavy_devices = HeavyKeys()
+    if crowds or may_be_heavy:
+        readings = materialize(readings, "readings")
+    if may_be_heavy:
+        heavy_peers, heavy_devices = HeavyKeys.find_each(readings, [["peer", *by], ["device", *by]])
 
     def read_by(asking: DataFrame) -> DataFrame:
         return skew_join(readings, asking, ["device", *by], heavy_devices, "peer, value", "inner")
@@ -115,18 +122,20 @@ def peer_median(
     def votes(pooled: DataFrame, key: Sequence[str]) -> DataFrame:
         return weighted_median(pooled, [*key, "peer"], "value", "n", heavy_peers)
 
-    crowds = _Crowds.find(asks, by, heavy_users)
     if crowds is None:
-        return weighted_median(votes(read_by(asks), asker), asker, "value", "1", heavy_users)
+        return weighted_median(votes(read_by(asks), asker), asker, "value", "1", heavy_askers)
 
-    readings = materialize(readings, "readings")
     crowd_readings = materialize(read_by(crowds.devices), "crowd_readings")
     met = materialize(read_by(crowds.corrections), "met")
-    met_peers = aggregate(met, ["user_id", *crowds.key, "peer"], {"reach": "shiftleft(1L, int(ceil(log2(sum(n)))))"})
+    reach = {"reach": "shiftleft(1L, int(ceil(log2(sum(n)))))"}
+    met_peers = materialize(aggregate(met, ["user_id", *crowds.key, "peer"], reach), "met_peers")
+    # Each peer met elsewhere gives an asker one new vote and two more ranks of the crowd's votes.
+    sociable = HeavyKeys.find(met_peers, asker, weight="3")
     new_votes = votes(union_all([met, _central_readings(crowds, crowd_readings, met_peers, heavy_peers)]), asker)
-    standing = _standing_votes(crowds, materialize(votes(crowd_readings, crowds.key), "crowd_votes"), met_peers)
-    counted = materialize(union_all([with_columns(new_votes, {"n": "1L"}), standing]), "votes")
-    return weighted_median(counted, asker, "value", "n", HeavyKeys.find(counted, asker))
+    crowd_votes = materialize(votes(crowd_readings, crowds.key), "crowd_votes")
+    standing = _standing_votes(crowds, crowd_votes, met_peers, sociable)
+    counted = union_all([with_columns(new_votes, {"n": "1L"}), standing])
+    return weighted_median(materialize(counted, "votes") if sociable else counted, asker, "value", "n", sociable)
 
 
 def _central_readings(crowds: _Crowds, readings: DataFrame, met_peers: DataFrame, heavy_peers: HeavyKeys) -> DataFrame:
@@ -139,14 +148,14 @@ def _central_readings(crowds: _Crowds, readings: DataFrame, met_peers: DataFrame
     ranks = {"through": running_sum("n"), "total": group_sum("n")}
     ranked = scan_groups(readings, peer, ["value"], heavy_peers, ranks)
     reaches = project(met_peers, [*peer, "reach"]).distinct()
-    offered = skew_join(ranked, reaches, peer, heavy_peers and HeavyKeys.find(readings, peer), "value", "inner")
+    offered = skew_join(ranked, reaches, peer, heavy_peers, "value", "inner")
     low, high = "(total + 1) DIV 2 - reach", "total DIV 2 + 1 + reach"
     weight = f"IF(through >= {high}, total, through) - IF(through - n < {low}, 0, through - n)"
     central = offered.where(f"through >= {low} AND through - n < {high}")
     return crowds.join(met_peers, project(central, [*peer, "reach", "value"], {"n": weight}), ["peer", "reach"])
 
 
-def _standing_votes(crowds: _Crowds, crowd_votes: DataFrame, met_peers: DataFrame) -> DataFrame:
+def _standing_votes(crowds: _Crowds, crowd_votes: DataFrame, met_peers: DataFrame, sociable: HeavyKeys) -> DataFrame:
     """Each asker's view of their crowd's votes, less those of the peers they also met elsewhere.
 
     Every such peer moves the median by at most one rank. So only that many ranks around the middle are listed, and
@@ -168,7 +177,7 @@ def _standing_votes(crowds: _Crowds, crowd_votes: DataFrame, met_peers: DataFram
     listed = with_columns(places, {"n": "1 + IF(place = low, low - 1, 0) + IF(place = high, voters - high, 0)"})
     recast = crowds.join(met_peers, ranked.drop("value"), ["peer"])
     withdrawn = with_columns(
-        skew_join(recast, windows, asker, HeavyKeys.find(windows, asker, weight="n_met"), "peer", "inner"),
+        skew_join(recast, windows, asker, sociable, "peer", "inner"),
         {"place": "least(greatest(place, low), high)", "n": "-1L"},
     )
     return crowds.join(aggregate(union_all([listed, withdrawn]), [*asker, "place"], {"n": "sum(n)"}), ranked, ["place"])

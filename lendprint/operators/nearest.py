@@ -1,5 +1,8 @@
 """The exact nearest place to every point, however far away it is."""
 
+from collections.abc import Mapping
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from lendprint.kernels.distances import nearest_rows
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.skew import HeavyKeys, skew_join, with_group_totals
-from lendprint.scratch import materialize
+from lendprint.scratch import materialize, materialize_result, release
 from lendprint.session import MAX_BROADCAST_ROWS
 
 _POINT = ["lat_e4", "lon_e4"]
@@ -51,18 +54,25 @@ def _nearest_by_cells(points: DataFrame, spots: DataFrame) -> DataFrame:
     # At the top, the four cells around the origin hold every point.
     candidates, parts = spots, dict.fromkeys(_CELL, "array(-1L, 0L)")
     for bits in range(top, -1, -_BITS_PER_STEP):
-        cells = {cell: f"shiftright({axis}, {min(bits, 63)})" for cell, axis in zip(_CELL, _POINT)}
-        for cell in _CELL:
-            candidates = with_columns(candidates, {cell: f"explode({parts[cell]})"})
-        heavy = HeavyKeys.find(candidates, _CELL)
-        occupied = skew_join(candidates, project(points, [], cells).distinct(), _CELL, heavy, "place_id", "left_semi")
-        bounded = with_columns(occupied, _distance_bounds(bits))
-        bounded = with_group_totals(bounded, _CELL, {"best": "min(at_most)"}, heavy, "place_id")
-        candidates = materialize(project(bounded.where("at_least <= best"), [*spots.columns, *_CELL]), "candidates")
+        finer = materialize_result(points.sparkSession, partial(_refine, points, candidates, parts, bits), "candidates")
+        release(candidates)
+        candidates = finer
         parts = {cell: f"sequence({cell} * {_PARTS}, {cell} * {_PARTS} + {_PARTS - 1})" for cell in _CELL}
     return points.join(aggregate(candidates, _CELL, {"place_id": "min(place_id)"}).toDF(*_POINT, "place_id"), _POINT)
 
 
+def _refine(points: DataFrame, candidates: DataFrame, parts: Mapping[str, str], bits: int) -> DataFrame:
+    """The candidates of those ``parts`` of their cells, each ``2 ** bits`` wide, that hold a point."""
+    cells = {cell: f"shiftright({axis}, {min(bits, 63)})" for cell, axis in zip(_CELL, _POINT)}
+    for cell in _CELL:
+        candidates = with_columns(candidates, {cell: f"explode({parts[cell]})"})
+    heavy = HeavyKeys.find(candidates, _CELL)
+    occupied = skew_join(candidates, project(points, [], cells).distinct(), _CELL, heavy, "place_id", "left_semi")
+    bounded = with_columns(occupied, _distance_bounds(bits))
+    bounded = with_group_totals(bounded, _CELL, {"best": "min(at_most)"}, heavy, "place_id")
+    return project(bounded.where("at_least <= best"), [*_POINT, "place_id", *_CELL])
+
+
 def _distance_bounds(bits: int) -> dict[str, str]:
     at_least, at_most = [], []
     for cell, axis in zip(_CELL, _POINT):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from lendprint.functions.sql import all_present
 from lendprint.operators.frames import aggregate, project, with_columns
-from lendprint.scratch import materialize
+from lendprint.scratch import is_materialized, materialize
 from lendprint.session import MAX_GROUP_ROWS, MAX_LISTED_KEYS, shuffle_partitions
 
 # Spreads even identical copies of a row. The partition of a file scan is the same whenever its task runs again.
@@ -38,16 +38,34 @@ class HeavyKeys:
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str], max_rows: int | None = None, weight: str = "1") -> HeavyKeys:
         """Count the rows of every key, null included. A row that stands for several has a ``weight``."""
+        return cls.find_each(df, [columns], max_rows, weight)[0]
+
+    @classmethod
+    def find_each(
+        cls, df: DataFrame, groupings: Sequence[Sequence[str]], max_rows: int | None = None, weight: str = "1"
+    ) -> list[HeavyKeys]:
+        """``find`` for several groupings, in one pass that shuffles only counts per hash."""
         spark = df.sparkSession
         max_rows = max_rows or MAX_GROUP_ROWS.of(spark)
         max_listed, max_tasks = MAX_LISTED_KEYS.of(spark), shuffle_partitions(spark)
-        sizes = aggregate(df, columns, {"_rows": f"sum({weight})"}).where(f"_rows > {max_rows}")
-        found = project(sizes, ["_rows"], {"_hash": _key_hash(columns)})
+        hashes = f"posexplode(array({', '.join(map(_key_hash, groupings))})) AS (_grouping, _hash)"
+        sizes = aggregate(df.selectExpr(f"{weight} AS _n", hashes), ["_grouping", "_hash"], {"_rows": "sum(_n)"})
+        found = sizes.where(f"_rows > {max_rows}")
         heaviest = found.orderBy("_rows", ascending=False).take(max_listed + 1)
-        listed = {key: min(_PARTS_PER_LIMIT * rows // max_rows, max_tasks) for rows, key in heaviest[:max_listed]}
-        if len(heaviest) > max_listed:
-            return cls(tuple(columns), listed, materialize(found, "heavy_keys"), max_tasks)
-        return cls(tuple(columns), listed, None, min(sum(listed.values()), max_tasks))
+        if too_many := len(heaviest) > max_listed:
+            found = materialize(found, "heavy_keys")
+
+        def keys_of(grouping: int) -> HeavyKeys:
+            own = [row for row in heaviest if row["_grouping"] == grouping]
+            if too_many:
+                stored = found.where(f"_grouping = {grouping}")
+                own = stored.orderBy("_rows", ascending=False).take(max_listed + 1)
+            listed = {key: min(_PARTS_PER_LIMIT * rows // max_rows, max_tasks) for _, key, rows in own[:max_listed]}
+            if len(own) > max_listed:
+                return cls(tuple(groupings[grouping]), listed, stored, max_tasks)
+            return cls(tuple(groupings[grouping]), listed, None, min(sum(listed.values()), max_tasks))
+
+        return [keys_of(grouping) for grouping in range(len(groupings))]
 
     def __bool__(self) -> bool:
         return bool(self.listed)
@@ -103,7 +121,7 @@ def with_group_totals(
     if not heavy:
         window = f"OVER (PARTITION BY {', '.join(keys)})"
         return with_columns(df, {name: f"IF({has_key}, {total} {window}, NULL)" for name, total in totals.items()})
-    rows = materialize(df, "group_rows")
+    rows = df if is_materialized(df) else materialize(df, "group_rows")
     joined = skew_join(rows, aggregate(rows.where(has_key), keys, totals), keys, heavy, spread_by)
     return project(joined, [*df.columns, *totals])
 

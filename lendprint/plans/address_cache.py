@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendprint import schemas
 from lendprint.features.geocoding import geocode_backlog, nearest_address
@@ -13,9 +13,10 @@ from lendprint.functions.geo import format_lat_long, to_e4
 from lendprint.functions.sql import all_present
 from lendprint.operators.frames import project, union_all, with_columns
 from lendprint.plans.ingest import write_quarantine
-from lendprint.scratch import materialize
+from lendprint.scratch import materialize, scratch_scope
 from lendprint.sources.addresses import POINT, USABLE, address_index, decode_addresses
-from lendprint.sources.geocoder import CallPolicy, Geocoder, reverse_geocode
+from lendprint.sources.geocoder import ANSWER, Geocoder
+from lendprint.sources.keyed_table import KeyedTable
 from lendprint.sources.tables import write_table
 
 
@@ -52,21 +53,29 @@ def upsert_address_cache(
     return write_table(with_columns(entries, stored).drop("address_text"), output)
 
 
+def answer_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored answers of a backfill, one for each point of the ``geocode_backlog`` that it has reached."""
+    types = {**dict.fromkeys(POINT, "bigint"), "lat_long": "string", "n_targets": "bigint", **ANSWER}
+    return KeyedTable(spark, path, types, POINT)
+
+
 def backfill_addresses(
-    target_list: DataFrame,
-    requests: DataFrame,
-    addresses: DataFrame,
-    geocoder: Geocoder,
-    output: str,
-    policy: CallPolicy = CallPolicy(),
-) -> DataFrame:
-    """Ask a remote geocoder once for each home that the stored addresses lack, and write its answers.
+    backlog: DataFrame, ask: Callable[[DataFrame], DataFrame], answers: KeyedTable, chunk_points: int = 1_000
+) -> None:
+    """Get a geocoder's answers for a ``geocode_backlog`` through ``ask``, and save them chunk by chunk.
 
-    The answers are written at once, so using the result never calls the service again. A point whose calls all fail
-    keeps its row, without an address.
+    A stopped run loses at most one chunk of about ``chunk_points`` points. A new run asks only for the points that
+    have no answer yet, which includes those whose calls have all failed.
     """
-    backlog = geocode_backlog(target_list, requests, address_index(decode_addresses(addresses)))
-    return write_table(reverse_geocode(backlog, geocoder, policy), output)
+    with scratch_scope(answers.spark):
+        unanswered = backlog.join(answers.read().where("status != 'failed'"), POINT, "left_anti")
+        drawn = with_columns(unanswered, {"draw": f"hash({', '.join(POINT)}) + {2**31}L"})
+        # Stored in the order of the draw, so that reading a chunk skips nearly all the others.
+        pending = materialize(drawn.sortWithinPartitions("draw"), "pending_points")
+        n_chunks = -(-pending.count() // chunk_points)
+        for chunk in range(n_chunks):
+            low, high = (2**32 * border // n_chunks for border in (chunk, chunk + 1))
+            answers.upsert(ask(pending.where(f"draw >= {low} AND draw < {high}").drop("draw")))
 
 
 def extend_addresses(addresses: DataFrame, answers: DataFrame, output: str) -> DataFrame:

@@ -6,29 +6,36 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendprint import schemas
-from lendprint.features.table import user_features
-from lendprint.features.targets import device_neighborhood, target_users
+from lendprint.features.neighborhoods import applicant_requests
+from lendprint.features.table import user_feature_batches, user_features
+from lendprint.features.targets import target_users
+from lendprint.features.telemetry import Skew
 from lendprint.layout import FEATURE_TABLE, zero_legacy_features
 from lendprint.operators.frames import empty_frame, project
 from lendprint.plans.ingest import events_from_documents
-from lendprint.scratch import materialize, scratch_scope
-from lendprint.session import MAX_BROADCAST_ROWS
+from lendprint.scratch import in_parallel, materialize, materialize_result, release, scratch_scope
+from lendprint.session import MAX_GROUP_ROWS, lookup_session
 from lendprint.sources.addresses import read_addresses
-from lendprint.sources.csv_tables import read_targets, write_features
-from lendprint.sources.requests import read_requests
+from lendprint.sources.csv_tables import read_targets, write_csv_table, write_features
+from lendprint.sources.files import run_name
+from lendprint.sources.lookup_store import LookupStore
+from lendprint.sources.requests import off_grid_events, read_requests
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class FeatureRun:
-    """The feature table as it was written, and the targets who got no row because they have no device."""
+    """The feature table as it was written, and the reports that lie beside it under ``<output>.reports``.
+
+    They list the targets who got no row because they have no device, and the events whose coordinates gave no point.
+    """
 
     features: DataFrame
     skipped_targets: DataFrame
+    off_grid_events: DataFrame
 
 
 @dataclass(frozen=True)
@@ -66,28 +73,45 @@ def run_document_feature_job(
 
 def applicant_features(spark: SparkSession, user_id: int, telemetry: str, addresses: str) -> ApplicantAnswer:
     """Compute one applicant's features from their own requests and everyone's requests on their devices."""
-    requests = read_requests(spark, telemetry)
-    own = requests.where(f"user_id = {int(user_id)}")
-    devices = materialize(project(own.where("device != ''"), ["device"]).distinct(), "devices")
-    n_devices = devices.count()
-    if n_devices == 0:
+    return _answer(spark, user_id, applicant_requests(read_requests(spark, telemetry), user_id), addresses)
+
+
+def stored_applicant_features(spark: SparkSession, user_id: int, store: str, addresses: str) -> ApplicantAnswer:
+    """Like ``applicant_features``, from a ``LookupStore``, of which only the applicant's shelves are read."""
+    opened = LookupStore(spark, store)
+    shelves = opened.shelves_of(spark.sql(f"SELECT {int(user_id)}L AS user_id"))
+    requests = None if shelves.where("device IS NOT NULL").isEmpty() else opened.fetch_shelves(shelves)
+    answer = _answer(spark, user_id, requests, addresses)
+    release(shelves)
+    return answer
+
+
+def _answer(spark: SparkSession, user_id: int, requests: DataFrame | None, addresses: str) -> ApplicantAnswer:
+    if requests is None:
         return ApplicantAnswer(empty_frame(spark, FEATURE_TABLE), f"User {user_id} has no devices.")
-    applicant = spark.range(1, numPartitions=1).selectExpr(f"{int(user_id)}L AS user_id")
-    if n_devices <= MAX_BROADCAST_ROWS.of(spark):
-        on_devices = requests.join(F.broadcast(devices), "device", "left_semi")
-        needed = on_devices.unionByName(own.where("coalesce(device, '') = ''"))
-    else:
-        needed = device_neighborhood(requests, applicant)
-    return ApplicantAnswer(user_features(materialize(needed, "needed"), applicant, read_addresses(spark, addresses)))
+
+    def compute() -> DataFrame:
+        needed = materialize(requests, "needed")
+        skew = Skew(needed)
+        if skew.n_rows <= MAX_GROUP_ROWS.of(spark):
+            needed = lookup_session(spark).read.schema(needed.schema).parquet(*needed.inputFiles())
+        applicant = needed.sparkSession.sql(f"SELECT {int(user_id)}L AS user_id")
+        return next(user_feature_batches(needed, skew, applicant, read_addresses(needed.sparkSession, addresses)))
+
+    return ApplicantAnswer(materialize_result(spark, compute, "applicant"))
 
 
 def _run(
     spark: SparkSession, targets: str, requests: DataFrame, addresses: str, output: str, legacy_zeros: bool
 ) -> FeatureRun:
-    users = target_users(read_targets(spark, targets))
+    users, reports = target_users(read_targets(spark, targets)), f"{output.rstrip('/')}.reports/{run_name()}"
     with scratch_scope(spark):
         features = user_features(requests, users, read_addresses(spark, addresses))
         written = write_features(zero_legacy_features(features) if legacy_zeros else features, output)
-    skipped = users.join(project(written, ["user_id"]), "user_id", "left_anti")
-    _log.info("Wrote the features to %s. Skipped %d targets who have no device.", output, skipped.count())
-    return FeatureRun(written, skipped)
+    skipped, off_grid = in_parallel(
+        spark,
+        lambda: write_csv_table(users.join(written, "user_id", "left_anti"), f"{reports}/skipped_targets"),
+        lambda: write_csv_table(off_grid_events(requests), f"{reports}/off_grid_events"),
+    )
+    _log.info("Wrote the features to %s. The targets who have no device are listed under %s.", output, reports)
+    return FeatureRun(written, skipped, off_grid)

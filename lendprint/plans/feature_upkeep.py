@@ -6,14 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendprint.features.neighborhoods import Neighborhoods
 from lendprint.features.table import user_feature_batches, user_features
-from lendprint.features.targets import device_neighborhood, target_users, user_device_pairs
-from lendprint.features.telemetry import Skew
+from lendprint.features.targets import target_users
 from lendprint.functions.values import blank_to_null
 from lendprint.layout import FEATURE_TABLE
-from lendprint.operators.frames import conform_schema, latest_per_key, project, with_columns
-from lendprint.operators.skew import skew_join
-from lendprint.scratch import materialize, scratch_scope
+from lendprint.operators.frames import conform_schema, join_blocks, latest_per_key, project, with_columns
+from lendprint.scratch import materialize_result, scratch_scope
 from lendprint.sources.addresses import read_addresses
 from lendprint.sources.csv_tables import read_features, read_targets, write_features
 from lendprint.sources.keyed_table import KeyedTable
@@ -56,10 +55,11 @@ def resume_feature_job(
     requests = read_requests(spark, telemetry)
     pending = target_users(read_targets(spark, targets)).join(saved.read(), "user_id", "left_anti")
     with scratch_scope(spark):
-        pending = _with_a_device(pending, requests)
+        archive = Neighborhoods(requests)
+        pending = archive.with_a_device(pending)
         if not pending.isEmpty():
-            needed = _needed_requests(requests, pending)
-            for finished in user_feature_batches(needed, pending, read_addresses(spark, addresses), batches):
+            needed, skew = archive.needed_for(pending)
+            for finished in user_feature_batches(needed, skew, pending, read_addresses(spark, addresses), batches):
                 saved.upsert(with_columns(finished, {"origin": "'computed'"}))
     combined = saved.read()
     write_features(combined, output)
@@ -88,31 +88,21 @@ def refresh_feature_store(
     A user is affected by a new request of their own, or by anyone's on one of their devices. The result is the stored
     table afterwards, with each row's ``change``: 'inserted', 'updated' or 'untouched'.
     """
-    skew, new = Skew(requests), requests.where(_archived_since(since))
-    new_devices = project(new.where("device != ''"), ["device"]).distinct()
-    co_users = skew_join(user_device_pairs(requests), new_devices, ["device"], skew.devices, "user_id", "left_semi")
-    affected = project(co_users, ["user_id"]).union(project(new, ["user_id"])).distinct()
-
-    stored = project(store.read(), ["user_id"], {"was_stored": "true"})
-    targets = target_users(target_list).join(stored, "user_id", "left")
-    targets = targets.join(with_columns(affected, {"is_affected": "true"}), "user_id", "left")
-    due = _with_a_device(targets.where("is_affected OR was_stored IS NULL"), requests)
-    if not due.isEmpty():
-        with scratch_scope(store.spark):
-            store.upsert(user_features(_needed_requests(requests, due), due, addresses))
-    changes = project(due, ["user_id"], {"change": "IF(was_stored, 'updated', 'inserted')"})
+
+    def upsert_due_users() -> DataFrame:
+        archive = Neighborhoods(requests, {"has_new": f"bool_or({_archived_since(since)})"})
+        stored = project(store.read(), ["user_id"], {"was_stored": "true"})
+        affected = with_columns(archive.users_near("has_new"), {"is_affected": "true"})
+        targets = join_blocks(target_users(target_list), [stored, affected], "user_id")
+        due = archive.with_a_device(targets.where("is_affected OR was_stored IS NULL"))
+        if not due.isEmpty():
+            store.upsert(next(user_feature_batches(*archive.needed_for(due), due, addresses)))
+        return project(due, ["user_id"], {"change": "IF(was_stored, 'updated', 'inserted')"})
+
+    changes = materialize_result(store.spark, upsert_due_users, "changes")
     return store.read().join(changes, "user_id", "left").fillna("untouched", ["change"])
 
 
 def _archived_since(time: datetime) -> str:
     """A request of unknown age counts as new: recomputing a user needlessly is safer than missing a change."""
     return f"(archived_at >= TIMESTAMP_NTZ '{time.isoformat()}' OR archived_at IS NULL)"
-
-
-def _with_a_device(users: DataFrame, requests: DataFrame) -> DataFrame:
-    owners = project(requests.where("device != ''"), ["user_id"]).distinct()
-    return materialize(users.join(owners, "user_id"), "users")
-
-
-def _needed_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
-    return materialize(device_neighborhood(requests, users).drop("reason"), "needed")

@@ -15,8 +15,7 @@ from lendprint.sources.uploads import parse_uploads
 
 def narrow_target_list(spark: SparkSession, targets: str, features: str, output: str) -> DataFrame:
     """Write the rows of a target CSV whose user is in a feature CSV, with all their columns."""
-    write_csv_table(targets_with_features(read_targets(spark, targets), read_features(spark, features)), output)
-    return read_targets(spark, output)
+    return write_csv_table(targets_with_features(read_targets(spark, targets), read_features(spark, features)), output)
 
 
 def load_uploads(uploads: DataFrame, output: str, quarantine: str) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendprint.features.targets import target_users, user_device_pairs
+from lendprint.features.targets import target_labels, target_users, user_device_pairs
 from lendprint.layout import FEATURE_TABLE, pack_features
 from lendprint.operators.frames import aggregate, empty_frame
 from lendprint.plans import feature_run, feature_upkeep
 from lendprint.queries.inputs import as_csv, as_json_lines, flat_features
 from lendprint.reports import features as reports
+from lendprint.reports import screening
 from lendprint.scratch import scratch_path
 from lendprint.sources.csv_tables import write_features
 from lendprint.sources.tables import read_table, table_path
 
 # Requests archived from this moment on are new to the stored feature table.
 LAST_REFRESH = datetime(2024, 6, 28)
+# Applicants decided before this month are the baseline that later ones are compared with.
+FIRST_MONITORED_MONTH = date(2024, 4, 1)
 
 
 def user_feature_table(spark: SparkSession, data_dir: str, legacy_zeros: bool = False) -> DataFrame:
@@ -94,3 +97,15 @@ def conform_earlier_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, zeros and range of every numeric feature, to catch one that has stopped carrying information."""
     return reports.feature_profile(flat_features(spark, data_dir))
+
+
+def feature_outcome_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric feature alone separates profitable from unprofitable users."""
+    labels = target_labels(read_table(spark, data_dir, "target_list"))
+    return screening.outcome_screen(flat_features(spark, data_dir), labels)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, first_month: date = FIRST_MONITORED_MONTH) -> DataFrame:
+    """Month by month, how far each numeric feature's distribution has moved from that of earlier applicants."""
+    target_list = read_table(spark, data_dir, "target_list")
+    return screening.drift_report(flat_features(spark, data_dir), target_list, first_month)

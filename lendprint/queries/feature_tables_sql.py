@@ -1,15 +1,16 @@
 """DuckDB statements for the queries in ``feature_tables``."""
 
-from lendprint.layout import FEATURE_ARRAYS, FEATURE_TABLE, LEGACY_ZERO_FEATURES
+from lendprint.layout import FEATURE_ARRAYS, FEATURE_TABLE, LEGACY_ZERO_FEATURES, WEIGHTED_SUMS
 from lendprint.queries import classes_sql, places_sql, usage_sql
 from lendprint.queries.common_sql import ARCHIVED_EVENTS, PREPARED_EVENTS
 from lendprint.queries.documents_sql import DOCUMENT_STEPS
 
+_TYPES = FEATURE_TABLE | dict.fromkeys(WEIGHTED_SUMS, "bigint")
 _BLOCKS = {**usage_sql.BLOCKS, **places_sql.BLOCKS, **classes_sql.BLOCKS}
 _IN_ARRAYS = {name for members in FEATURE_ARRAYS.values() for name in members}
 _SINGLES = ", ".join(name for name in FEATURE_TABLE if name not in _IN_ARRAYS)
 _ARRAYS = ", ".join(f"[{', '.join(members)}] AS {name}" for name, members in FEATURE_ARRAYS.items())
-_ZEROED = ", ".join(f"0::{FEATURE_TABLE[name]} AS {name}" for name in LEGACY_ZERO_FEATURES)
+_ZEROED = ", ".join(f"0::{_TYPES[name]} AS {name}" for name in LEGACY_ZERO_FEATURES)
 
 _CARRIED_OVER = {
     "user_id": "user_id",
@@ -20,7 +21,7 @@ _CARRIED_OVER = {
     "latest_os_version": "latest_os_version",
     "battery_state": "nullif(battery_state, '')",
 }
-_CONFORMED_COLUMNS = ", ".join(f"{_CARRIED_OVER.get(name, f'0::{t}')} AS {name}" for name, t in FEATURE_TABLE.items())
+_CONFORMED_COLUMNS = ", ".join(f"{_CARRIED_OVER.get(name, f'0::{t}')} AS {name}" for name, t in _TYPES.items())
 _CONFORMED = f"""conformed AS (
     SELECT {_CONFORMED_COLUMNS} FROM earlier_features
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY row_id DESC) = 1
@@ -78,3 +79,65 @@ FROM (SELECT COLUMNS(* EXCLUDE (user_id, battery_state))::DOUBLE FROM features)
 UNPIVOT INCLUDE NULLS (val FOR feature IN (COLUMNS(*)))
 GROUP BY feature
 """
+
+_VALUES = f"""feature_values AS (
+    SELECT *, round(val, 6) AS rounded, feature IN {FEATURE_ARRAYS["location_values"]} AS clustered
+    FROM (SELECT user_id, COLUMNS(* EXCLUDE (user_id, battery_state))::DOUBLE FROM features)
+    UNPIVOT INCLUDE NULLS (val FOR feature IN (COLUMNS(* EXCLUDE (user_id))))
+)"""
+
+FEATURE_OUTCOME_SCREEN = f"""{WITH_FEATURES}, {_VALUES},
+labelled AS (
+    SELECT * FROM feature_values
+    LEFT JOIN (SELECT user_id, min(profitable) AS label FROM target_list WHERE profitable IN (0, 1) GROUP BY user_id)
+    USING (user_id)
+),
+areas AS (
+    SELECT feature, avg((sign(good.rounded - bad.rounded) + 1) / 2) AS area
+    FROM labelled good JOIN labelled bad USING (feature) WHERE good.label = 1 AND bad.label = 0 GROUP BY feature
+),
+measured AS (
+    SELECT feature, count(label) AS n_labelled,
+        [count(val) FILTER (label = 1), count(val) FILTER (label = 0), avg(val) FILTER (label = 1),
+            avg(val) FILTER (label = 0), any_value(area)] AS stats,
+        CASE WHEN NOT clustered THEN stats END AS plain, CASE WHEN clustered THEN stats ELSE [] END AS location_stats
+    FROM labelled LEFT JOIN areas USING (feature) GROUP BY feature, clustered
+)
+SELECT feature, n_labelled, plain[1]::BIGINT AS n_profitable, plain[2]::BIGINT AS n_unprofitable,
+    plain[3] AS mean_profitable, plain[4] AS mean_unprofitable, plain[5] AS auc, location_stats
+FROM measured
+"""
+
+FEATURE_DRIFT_REPORT = f"""{WITH_FEATURES}, {_VALUES},
+dated AS (
+    SELECT *, month_start < DATE '2024-04-01' AS is_baseline FROM feature_values
+    JOIN (SELECT user_id, date_trunc('month', min(decided_at))::DATE AS month_start FROM target_list GROUP BY user_id)
+    USING (user_id)
+),
+cuts AS (
+    SELECT feature, min(rounded) AS cut
+    FROM (
+        SELECT feature, rounded, count(*) OVER (PARTITION BY feature ORDER BY rounded) AS at_or_below,
+            count(*) OVER (PARTITION BY feature) AS total
+        FROM dated WHERE is_baseline AND rounded IS NOT NULL
+    ), range(1, 10) AS tenths(k)
+    WHERE 10 * at_or_below >= k * total GROUP BY feature, k
+),
+binned AS (
+    SELECT *,
+        CASE WHEN rounded IS NULL THEN 10 ELSE coalesce(len([c FOR c IN borders IF c < rounded]), 0) END AS own_bin
+    FROM dated LEFT JOIN (SELECT feature, list(cut) AS borders FROM cuts GROUP BY feature) USING (feature),
+        range(11) AS bins(bin)
+),
+months AS (
+    SELECT feature, clustered, month_start, bin, count(*) AS n_users, greatest(avg((own_bin = bin)::INT), 1e-4) AS p
+    FROM binned WHERE NOT is_baseline GROUP BY ALL
+),
+baseline AS (
+    SELECT feature, bin, count(*) AS n, greatest(avg((own_bin = bin)::INT), 1e-4) AS q
+    FROM binned WHERE is_baseline GROUP BY ALL
+)
+SELECT feature, month_start, n_users, coalesce(n, 0) AS n_baseline,
+    sum((p - q) * ln(p / q)) FILTER (NOT clustered) AS psi, sum((p - q) * ln(p / q)) FILTER (clustered) AS location_psi
+FROM months LEFT JOIN baseline USING (feature, bin) GROUP BY ALL
+"""

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendprint.features.table import user_features
 from lendprint.features.targets import target_users
 from lendprint.features.telemetry import Telemetry
-from lendprint.scratch import scratch_path, scratch_scope
+from lendprint.scratch import materialize_result, scratch_path
 from lendprint.sources.csv_tables import write_csv_table
 from lendprint.sources.documents import write_documents
-from lendprint.sources.tables import read_table, write_table
+from lendprint.sources.tables import read_table
 
 
 def as_csv(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -27,13 +27,13 @@ def as_json_lines(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def prepared(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> Telemetry:
-    return Telemetry.prepare(read_table(spark, data_dir, "app_requests"), columns)
+def prepared(
+    spark: SparkSession, data_dir: str, columns: Iterable[str], tallies: Mapping[str, str] | None = None
+) -> Telemetry:
+    return Telemetry.prepare(read_table(spark, data_dir, "app_requests"), columns, tallies=tallies)
 
 
 def flat_features(spark: SparkSession, data_dir: str) -> DataFrame:
     users = target_users(read_table(spark, data_dir, "target_list"))
     requests, addresses = read_table(spark, data_dir, "app_requests"), read_table(spark, data_dir, "address_cache")
-    path = scratch_path(spark, "features")
-    with scratch_scope(spark):
-        return write_table(user_features(requests, users, addresses), path)
+    return materialize_result(spark, lambda: user_features(requests, users, addresses), "features")

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendprint.features import geocoding, places
 from lendprint.features.places import PLACE
-from lendprint.operators.frames import join_blocks, project
+from lendprint.layout import narrow_sums
+from lendprint.operators.frames import join_blocks, project, with_columns
 from lendprint.operators.movement import approx_movement_stats
-from lendprint.plans.address_cache import upsert_address_cache
+from lendprint.plans.address_cache import answer_table, backfill_addresses, upsert_address_cache
 from lendprint.queries.inputs import prepared
 from lendprint.reports.addresses import address_flags, key_census
 from lendprint.scratch import scratch_path
 from lendprint.sources.addresses import POINT, address_index, decode_addresses, read_addresses
+from lendprint.sources.geocoder import recorded_answers
 from lendprint.sources.requests import distinct_events
 from lendprint.sources.tables import read_table, table_path
 
+# Repeating a chunk of recorded calls costs only a join, so the chunks can be large.
+_RECORDED_CHUNK_POINTS = 100_000_000
+
 
 def modal_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most frequent exact position, the likely home."""
@@ -45,7 +52,7 @@ def device_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_movement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places and movement of each user's handsets, other people's use of them included."""
-    return places.device_movement_features(prepared(spark, data_dir, PLACE))
+    return narrow_sums(places.device_movement_features(prepared(spark, data_dir, PLACE)))
 
 
 def place_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +73,7 @@ def address_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven flags of the address at each user's likely home; all 0 where it is unknown."""
     requests = read_table(spark, data_dir, "app_requests")
-    index = address_index(decode_addresses(_addresses(spark, data_dir)), ["address_keys"])
-    flags = places.address_features(distinct_events(requests, ["user_id", *POINT]), index)
+    flags = places.address_features(distinct_events(requests, ["user_id", *POINT]), _addresses(spark, data_dir))
     users = project(requests.where("user_id IS NOT NULL"), ["user_id"]).distinct()
     return join_blocks(users, [flags], "user_id").fillna(0)
 
@@ -98,5 +104,13 @@ def address_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.selectExpr(*POINT, "lat_long", "string(address) AS address", "action", "source_id")
 
 
+def remote_geocode_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geocoder's answer, after retries, for each target's missing home, from the folder's recorded calls."""
+    answers = answer_table(spark, scratch_path(spark, "answers"))
+    ask = partial(recorded_answers, replies=read_table(spark, data_dir, "geocoder_replies"))
+    backfill_addresses(geocode_backlog(spark, data_dir), ask, answers, chunk_points=_RECORDED_CHUNK_POINTS)
+    return with_columns(answers.read(), {"address": "string(address)"})
+
+
 def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_addresses(spark, table_path(data_dir, "address_cache"))

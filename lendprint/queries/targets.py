@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendprint import schemas
 from lendprint.features import decision_time, targets
-from lendprint.plans import target_lists
+from lendprint.features.neighborhoods import Neighborhoods
+from lendprint.plans import lookups, target_lists
 from lendprint.queries.inputs import as_csv
 from lendprint.scratch import scratch_path
+from lendprint.sources.lookup_store import LookupStore
 from lendprint.sources.requests import event_columns
 from lendprint.sources.tables import read_table
 
@@ -41,10 +43,17 @@ def target_telemetry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a feature run needs: the targets' own, and everyone's on their devices."""
     requests = event_columns(read_table(spark, data_dir, "app_requests"), schemas.EVENT)
     users = targets.target_users(read_table(spark, data_dir, "target_list"))
-    return targets.device_neighborhood(requests, users).distinct()
+    return Neighborhoods(requests).extract(users).distinct()
 
 
 def features_at_decision_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key features as they stood at each credit decision."""
     requests = read_table(spark, data_dir, "app_requests")
     return decision_time.features_at_decision_time(read_table(spark, data_dir, "target_list"), requests)
+
+
+def telemetry_lookup_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's applicants fetch from a store built for lookups, and which of them have no device."""
+    store = LookupStore(spark, scratch_path(spark, "lookup_store"))
+    store.add(read_table(spark, data_dir, "app_requests"))
+    return lookups.daily_fetches(store, read_table(spark, data_dir, "target_list"), scratch_path(spark, "skipped"))

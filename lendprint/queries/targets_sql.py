@@ -76,3 +76,16 @@ SELECT user_id, decided_at, count(event_id) AS n_events, count(*) FILTER (day_pe
     coalesce(max(device_users), 0) AS max_device_users
 FROM known LEFT JOIN crowding USING (device, decided_at) GROUP BY user_id, decided_at
 """
+
+TELEMETRY_LOOKUP_STORE = f"""{WITH_EVENTS},
+asked AS (SELECT DISTINCT decided_at::DATE AS decided_on, user_id FROM target_list WHERE user_id <> 1),
+days AS (
+    SELECT decided_on, list(DISTINCT user_id) AS user_ids, list(device) AS devices, count(DISTINCT device) AS n_devices,
+        coalesce(list(user_id ORDER BY user_id) FILTER (device IS NULL), []) AS skipped_users
+    FROM asked LEFT JOIN pairs USING (user_id) WHERE decided_on IS NOT NULL GROUP BY decided_on
+)
+SELECT decided_on, len(user_ids) AS n_users, n_devices,
+    (SELECT count(*) FROM plain WHERE list_contains(user_ids, user_id) OR list_contains(devices, device)) AS n_events,
+    (SELECT count(*) FROM plain WHERE list_contains(user_ids, user_id)) AS n_own_events, skipped_users
+FROM days
+"""

@@ -45,7 +45,8 @@ def os_locale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many handsets each user has, and how widely those are shared."""
     requests = read_table(spark, data_dir, "app_requests")
-    return rollups.rollup_features(distinct_events(requests, EDGE_COLUMNS), Skew(requests), with_sharing=True)
+    events = distinct_events(requests, EDGE_COLUMNS)
+    return layout.narrow_sums(rollups.rollup_features(events, Skew(requests), with_sharing=True))
 
 
 def device_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +66,14 @@ def page_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mobile operators that each user shows, and those seen on their handsets."""
-    return rollups.carrier_features(prepared(spark, data_dir, ["carrier"]))
+    telemetry = prepared(spark, data_dir, ["carrier", "carrier_bucket"], rollups.tallies(rollups.CARRIERS))
+    return rollups.edge_features(telemetry.tallied_edges, [rollups.CARRIERS])
 
 
 def period_battery_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median battery in each part of the day, with gaps filled from people who share the user's handsets."""
-    telemetry = prepared(spark, data_dir, ["day_period", "battery"])
-    in_use = rollups.rollup_features(telemetry.events, telemetry.skew, [rollups.DAY_PERIODS])
+    telemetry = prepared(spark, data_dir, ["day_period", "battery"], rollups.tallies(rollups.DAY_PERIODS))
+    in_use = rollups.edge_features(telemetry.tallied_edges, [rollups.DAY_PERIODS])
     joined = join_blocks(in_use, [battery.own_battery(telemetry), battery.peer_battery(telemetry)], "user_id")
     return project(joined, ["user_id"], battery.PERIOD_BATTERY)
 
@@ -84,4 +86,4 @@ def period_battery_row_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rollup(requests: DataFrame, category: rollups.Category) -> DataFrame:
     events = distinct_events(requests, [*EDGE_COLUMNS, category.column])
-    return rollups.rollup_features(events, Skew(requests), [category])
+    return layout.narrow_sums(rollups.rollup_features(events, Skew(requests), [category]))

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 
 from lendprint.functions.geo import PLACE_UNITS_PER_DEGREE
 from lendprint.functions.sql import literal
-from lendprint.layout import FEATURE_TABLE, FEATURES
+from lendprint.layout import NUMERIC_FEATURES
 from lendprint.operators.frames import aggregate
 
 
 def feature_profile(features: DataFrame) -> DataFrame:
     """Per numeric feature, how often it is null or 0 and the range of its values. A constant one teaches nothing."""
-    numeric = [name for name in FEATURES if FEATURE_TABLE[name] != "string"]
     summary = {
         "n_users": "count(*)",
         "n_null": "count_if(value IS NULL)",
@@ -22,8 +21,8 @@ def feature_profile(features: DataFrame) -> DataFrame:
         "max_value": "max(value)",
         "is_constant": "min(value) <=> max(value)",
     }
-    values = features.selectExpr(f"posexplode(array({', '.join(numeric)})) AS (position, value)")
-    name = f"array({', '.join(map(literal, numeric))})[position]"
+    values = features.selectExpr(f"posexplode(array({', '.join(NUMERIC_FEATURES)})) AS (position, value)")
+    name = f"array({', '.join(map(literal, NUMERIC_FEATURES))})[position]"
     return aggregate(values, ["position"], summary).selectExpr(f"{name} AS feature", *summary)
 
 

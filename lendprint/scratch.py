@@ -64,6 +64,10 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], labe
         return _store(spark, build(), path)
 
 
+def is_materialized(df: DataFrame) -> bool:
+    return df in _folder_of_table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and nothing reads any more. Any other frame is left alone."""
     for table in tables:

@@ -42,6 +42,14 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Where all rows fit one task, Spark's own preparations would take longer than the work.
+_LOOKUP_SETTINGS = {
+    SHUFFLE_PARTITIONS: "1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with settings that suit these jobs. The library also works in any other session."""
@@ -49,6 +57,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def lookup_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` for rows that were counted and fit one task. It runs each query as a single job."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*inherited, *_LOOKUP_SETTINGS.items()):
+        session.conf.set(name, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

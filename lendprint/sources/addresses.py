@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendprint import schemas
 from lendprint.functions.geo import parse_lat_long, to_e4
@@ -14,22 +15,31 @@ from lendprint.operators.frames import aggregate, conform_schema, project, requi
 
 POINT = ["lat_e4", "lon_e4"]
 USABLE = all_present(*POINT, "address_keys")
+_ROW_BITS = 36
 
 
 def read_addresses(spark: SparkSession, path: str) -> DataFrame:
-    """Read an address table from Parquet. One without ``entry_id`` is numbered by position."""
+    """Read an address table from Parquet. One without ``entry_id`` is numbered by file name, then by row."""
     stored = spark.read.parquet(path)
     require_columns(stored, ["lat_long", "address"], f"The address table at {path}")
-    return conform_schema(stored, schemas.ADDRESS, default="monotonically_increasing_id()")
+    if "entry_id" not in map(str.lower, stored.columns):
+        rows = project(stored, ["lat_long", "address"], {"file": "_metadata.file_path", "row": "_metadata.row_index"})
+        files = with_columns(rows.select("file").distinct(), {"file_no": "row_number() OVER (ORDER BY file) - 1L"})
+        position = {"entry_id": f"shiftleft(file_no, {_ROW_BITS}) + row"}
+        stored = with_columns(rows.join(F.broadcast(files), "file"), position)
+    return conform_schema(stored, schemas.ADDRESS)
 
 
-def decode_addresses(addresses: DataFrame) -> DataFrame:
+def decode_addresses(addresses: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """Add each entry's point, its ``address_text`` and its distinct top-level ``address_keys`` in stored order.
 
-    The keys are null unless the address is valid UTF-8 that holds one JSON object.
+    The keys are null unless the address is valid UTF-8 that holds one JSON object. Given ``points``, only the entries
+    at those are parsed and returned.
     """
-    point = dict(zip(POINT, parse_lat_long("lat_long")))
-    texts = with_columns(addresses, {**point, "address_text": decode_utf8("address")})
+    located = with_columns(addresses, dict(zip(POINT, parse_lat_long("lat_long"))))
+    if points is not None:
+        located = located.join(points, POINT, "left_semi")
+    texts = with_columns(located, {"address_text": decode_utf8("address")})
     # A generator, because Spark would copy a plain expression into every filter on it and parse each address again.
     keys = f"explode(array(array_distinct(map_keys({parse_object('address_text')}))))"
     return with_columns(texts, {"address_keys": keys})

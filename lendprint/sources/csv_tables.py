@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lendprint import schemas
-from lendprint.functions.sql import ddl, quoted
+from lendprint.functions.sql import ddl, is_one_of, literal, matches
 from lendprint.functions.values import blank_to_null
 from lendprint.layout import FEATURE_TABLE
-from lendprint.operators.frames import project, require_columns
+from lendprint.operators.frames import aggregate, project, union_all, with_columns
 from lendprint.sources.files import list_names, rename, run_name
 
 # RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary characters.
@@ -19,27 +20,38 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_OPENS_A_FIELD = rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}'
+_STRICT_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
+_PROBLEMS_NAMED = 5
+
 
 def read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read headed CSV that must have a ``user_id``, giving each column its declared type by name.
+    """Read headed CSV files that must each have a ``user_id``, giving each column its declared type by name.
 
-    Columns may stand in any order. Undeclared ones stay text, and an unnamed index column is dropped. A value that
-    does not fit its type is null. Files whose headers disagree stop the read.
+    The files may differ in their columns and in the order of them. Undeclared columns stay text, and an unnamed index
+    column is dropped. Nothing is lost silently: an unclosed quote, a record with too few or too many fields and a
+    value that does not fit its type each raise a ValueError that names the file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True)
-    header = reader.csv(path)
-    require_columns(header, ["user_id"], f"The CSV header at {path}")
-    names = [name for position, name in enumerate(header.columns) if name != f"_c{position}"]
-    # Spark can compare the files' headers only if every column has a name.
-    texts = reader.csv(path, schema=header.schema, enforceSchema=names != header.columns)
+    layouts = _layouts(spark, path)
+    if not layouts:
+        raise ValueError(f"{path} holds no CSV header with the required column user_id")
     declared = {name.lower(): sql_type for name, sql_type in types.items()}
-    return project(texts, [], {name: _typed(name, declared.get(name.lower(), "string")) for name in names})
+    table = union_all(_read_layout(spark, path, layout, declared, len(layouts) > 1) for layout in layouts)
+    problems = table.where("_problem IS NOT NULL").select("_problem").orderBy("_problem").take(_PROBLEMS_NAMED)
+    if problems:
+        raise ValueError("Unreadable CSV: " + "; ".join(problem for (problem,) in problems))
+    return table.drop("_problem")
+
 
+def write_csv_table(df: DataFrame, path: str, append: bool = False) -> DataFrame:
+    """Write headed CSV with exactly the columns of ``df``, and return it as stored.
 
-def write_csv_table(df: DataFrame, path: str, append: bool = False) -> None:
-    """Write headed CSV with exactly the columns of ``df``. An existing folder is refused unless appending."""
+    An existing folder is refused unless appending.
+    """
     mode = "append" if append else "errorifexists"
     df.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(path, mode=mode)
+    return _as_written(df, path)
 
 
 def read_targets(spark: SparkSession, path: str) -> DataFrame:
@@ -68,13 +80,83 @@ def write_features(features: DataFrame, path: str) -> DataFrame:
         rename(spark, f"{path}.incoming-{run}", path)
     else:
         write_csv_table(table, path, append=True)
-    return spark.read.options(**_DIALECT, multiLine=True).schema(ddl(FEATURE_TABLE)).csv(path)
-
-
-def _typed(name: str, sql_type: str) -> str:
+    return _as_written(table, path)
+
+
+def _as_written(df: DataFrame, path: str) -> DataFrame:
+    reader = df.sparkSession.read.options(**_DIALECT, multiLine=True, timestampNTZFormat=_TIME_FORMAT)
+    return reader.schema(df.schema).csv(path)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    located = {
+        "file": "_metadata.file_path",
+        "position": "struct(_metadata.file_block_start, monotonically_increasing_id())",
+    }
+    return project(spark.read.text(path), ["value"], located).where("trim(value) != ''")
+
+
+def _layouts(spark: SparkSession, path: str) -> Sequence[Row]:
+    """The ``files`` under ``path``, grouped by their ``header`` and by whether a field in them ``spans_lines``."""
+    described = {
+        "header": "min_by(value, position)",
+        "spans_lines": f"""bool_or(contains(value, '"') AND {matches('value', _OPENS_A_FIELD)})""",
+    }
+    files = aggregate(_lines(spark, path), ["file"], described)
+    layouts = aggregate(files, list(described), {"files": "sort_array(collect_list(file))"}).collect()
+    return sorted(layouts, key=lambda layout: layout.files)
+
+
+def _check_quotes(spark: SparkSession, path: str, files: Sequence[str]) -> None:
+    """In files whose fields span lines every quote must be in its place, or one could swallow the records behind it."""
+    n_quotes = """(octet_length(value) - octet_length(replace(value, '"', '')))"""
+    counts = {
+        "so_far": f"sum({n_quotes}) OVER (PARTITION BY file ORDER BY position)",
+        "total": f"sum({n_quotes}) OVER (PARTITION BY file)",
+    }
+    quoting = with_columns(_lines(spark, path).where(f"{is_one_of('file', files)} AND {n_quotes} > 0"), counts)
+    completed = f"""concat(IF((so_far - {n_quotes}) % 2 = 1, '"', ''), value, IF(so_far % 2 = 1, '"', ''))"""
+    misquoted = quoting.where(f"total % 2 = 1 OR NOT {matches(completed, f'{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+')}")
+    if file := misquoted.selectExpr("min(file)").first()[0]:
+        raise ValueError(f"{file} has an unclosed quote")
+
+
+def _read_layout(spark: SparkSession, path: str, layout: Row, types: Mapping[str, str], has_others: bool) -> DataFrame:
+    """The typed columns of one layout's files, and the ``_problem`` of each record that has one."""
+    names = next(csv.reader([layout.header]))
+    named = [name.lower() for name in names if name]
+    if "user_id" not in named:
+        raise ValueError(f"The CSV header of {layout.files[0]} lacks the required column user_id")
+    if len(set(named)) < len(named):
+        raise ValueError(f"The CSV header of {layout.files[0]} names a column twice")
+    if layout.spans_lines:
+        _check_quotes(spark, path, layout.files)
+
+    # Only files with line breaks in their fields have to be read whole, each by one task.
+    fields = [f"field_{position}" for position in range(len(names))]
+    reader = spark.read.options(**_DIALECT, multiLine=layout.spans_lines, columnNameOfCorruptRecord="misshapen")
+    records = reader.schema(ddl(dict.fromkeys([*fields, "misshapen"], "string"))).csv(path)
+    if has_others:
+        records = records.where(is_one_of("_metadata.file_path", layout.files))
+
+    columns, unreadable = {}, []
+    for name, field in zip(names, fields):
+        sql_type = types.get(name.lower(), "string")
+        if name:
+            columns[name] = _typed(field, sql_type)
+        if sql_type != "string":
+            complaint = f"concat({literal(f'{name} is no {sql_type}: ')}, {field})"
+            unreadable.append(f"IF(trim({field}) != '' AND {columns[name]} IS NULL, {complaint}, NULL)")
+    # Spark counts a record's fields only if it parses them all, which showing them all makes it do.
+    misshapen = f"IF(misshapen IS NULL, NULL, concat('not {len(names)} fields: ', concat_ws(',', {', '.join(fields)})))"
+    problem = f"concat(_metadata.file_path, ': ', left(coalesce({', '.join([misshapen, *unreadable])}), 200))"
+    return project(records, [], {**columns, "_problem": problem})
+
+
+def _typed(text: str, sql_type: str) -> str:
     if sql_type == "string":
-        return blank_to_null(quoted(name))
+        return blank_to_null(text)
     if sql_type in ("int", "bigint"):
         # Tools that have no nullable integers write whole numbers as '12.0'.
-        return f"try_cast(regexp_replace({quoted(name)}, '[.]0*$', '') AS {sql_type})"
-    return f"try_cast({quoted(name)} AS {sql_type})"
+        return f"try_cast(regexp_replace({text}, '[.]0* *$', '') AS {sql_type})"
+    return f"try_cast({text} AS {sql_type})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job finished writing ``folder``."""
-    file_system, marker = hadoop_path(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+def folder_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes under each folder directly inside ``folder``."""
+    file_system, path = hadoop_path(spark, folder)
+    inside = [status.getPath() for status in file_system.listStatus(path) if status.isDirectory()]
+    return {path.getName(): file_system.getContentSummary(path).getLength() for path in inside}
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new small file, which appears under its name only once it is whole."""
+    draft = f"{location}.{uuid.uuid4().hex}"
+    file_system, path = hadoop_path(spark, draft)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

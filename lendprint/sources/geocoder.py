@@ -1,29 +1,36 @@
-"""Calling a remote reverse geocoder from the executors, politely and with retries."""
+"""Answers of a remote reverse geocoder: called from the executors, politely and with retries, or from a recording.
+
+Either way, each point gains its ``address`` as JSON bytes, a ``status`` ('found', 'no_address' or 'failed'), the number
+of ``attempts`` and, if they all failed, the last ``error``.
+"""
 
 import json
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lendprint.functions.json_text import parse_object
+from lendprint.functions.sql import ddl
+from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.sources.addresses import POINT
 
 # Takes a latitude and a longitude in degrees. Returns the address, or None if the point has none; raises on failure.
 Geocoder = Callable[[float, float], Mapping | None]
 
-_ANSWER = pa.schema({"address": pa.binary(), "status": pa.string(), "attempts": pa.int32(), "error": pa.string()})
-_ANSWER_DDL = "address binary, status string, attempts int, error string"
+ANSWER = {"address": "binary", "status": "string", "attempts": "int", "error": "string"}
+_ARROW_ANSWER = pa.schema(zip(ANSWER, (pa.binary(), pa.string(), pa.int32(), pa.string())))
 
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard to press the service: at most ``connections / pause_seconds`` calls per second."""
+    """How hard to press the service: ``connections`` tasks share a limit of ``calls_per_second``."""
 
-    connections: int = 1
-    pause_seconds: float = 1.0
+    connections: int = 4
+    calls_per_second: float = 1.0
     max_attempts: int = 5
 
 
@@ -40,12 +47,11 @@ def http_geocoder(url_template: str, user_agent: str, timeout_seconds: float = 1
 
 
 def reverse_geocode(points: DataFrame, geocoder: Geocoder, policy: CallPolicy = CallPolicy()) -> DataFrame:
-    """Add to each point its ``address`` as JSON bytes, a ``status``, the number of ``attempts`` and the last ``error``.
+    """Add the service's answer to each point. The pause before a call doubles with each failure.
 
-    The status is 'found', 'no_address' or 'failed'. The pause doubles after each failed call. Write the result before
-    using it: every evaluation calls the service again.
+    Write the result before using it: every evaluation calls the service again.
     """
-    connections, pause_seconds, max_attempts = astuple(policy)
+    pause_seconds, max_attempts = policy.connections / policy.calls_per_second, policy.max_attempts
 
     def ask(lat_e4: int, lon_e4: int) -> dict:
         error = None
@@ -63,7 +69,30 @@ def reverse_geocode(points: DataFrame, geocoder: Geocoder, policy: CallPolicy =
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = pa.RecordBatch.from_pylist([ask(**point) for point in batch.select(POINT).to_pylist()], _ANSWER)
-            yield pa.record_batch([*batch.columns, *answers.columns], names=[*batch.column_names, *_ANSWER.names])
+            asked = [ask(**point) for point in batch.select(POINT).to_pylist()]
+            answers = pa.RecordBatch.from_pylist(asked, _ARROW_ANSWER)
+            yield pa.record_batch([*batch.columns, *answers.columns], names=[*batch.column_names, *ANSWER])
+
+    spread = points.repartition(policy.connections, *POINT)
+    return spread.mapInArrow(ask_all, f"{points.schema.toDDL()}, {ddl(ANSWER)}")
+
 
-    return points.repartition(connections, *POINT).mapInArrow(ask_all, f"{points.schema.toDDL()}, {_ANSWER_DDL}")
+def recorded_answers(points: DataFrame, replies: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
+    """Add to each point the answer that its calls led to in a log of ``(reply_id, point, attempt, error, address)``.
+
+    The first reply without an error that holds a JSON object counts, if it came within the allowed attempts.
+    """
+    allowed = replies.where(f"attempt BETWEEN 1 AND {policy.max_attempts}").join(points, POINT, "left_semi")
+    failure = f"coalesce(error, IF({parse_object('address')} IS NULL, 'unreadable reply', NULL))"
+    outcome = {
+        "answer": "min(IF(error IS NULL, struct(attempt, reply_id, address), NULL))",
+        "last": "max(struct(attempt, reply_id, error))",
+    }
+    answers = {
+        "address": "binary(answer.address)",
+        "status": "IF(answer IS NULL, 'failed', 'found')",
+        "attempts": "int(coalesce(answer.attempt, last.attempt, 0))",
+        "error": "IF(answer IS NULL, coalesce(last.error, 'no reply'), NULL)",
+    }
+    outcomes = aggregate(with_columns(allowed, {"error": failure}), POINT, outcome)
+    return project(points.join(outcomes, POINT, "left"), points.columns, answers)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendprint import schemas
 from lendprint.functions.clock import day_period, minute_of_day, second_of_day
-from lendprint.functions.geo import e4_to_e3, to_e4
-from lendprint.functions.labels import bucket_category, normalize_page, url_token
+from lendprint.functions.geo import is_off_grid, to_e3, to_e4
+from lendprint.functions.labels import bucket_category, carrier_bucket, normalize_page, url_token
 from lendprint.functions.values import blank_to_null, finite
 from lendprint.operators.frames import coalesce_aliases, conform_schema, project, require_columns
 from lendprint.vocabulary import BRANDS, FIELD_SPELLINGS, PAGES
@@ -27,14 +27,15 @@ EVENT_COLUMNS = {
     "page": normalize_page(url_token("url")),
     "page_bucket": bucket_category(normalize_page(url_token("url")), PAGES),
     "brand_bucket": bucket_category("brand", BRANDS),
+    "carrier_bucket": f"IF(carrier != '', {carrier_bucket('carrier')}, NULL)",
     "os_text": blank_to_null("os_version", "nan"),
     "locale_text": blank_to_null("locale", "nan"),
     "has_lat": f"{finite('latitude')} IS NOT NULL",
     "has_lon": f"{finite('longitude')} IS NOT NULL",
     "lat_e4": to_e4("latitude"),
     "lon_e4": to_e4("longitude"),
-    "lat_e3": e4_to_e3(to_e4("latitude")),
-    "lon_e3": e4_to_e3(to_e4("longitude")),
+    "lat_e3": to_e3("latitude"),
+    "lon_e3": to_e3("longitude"),
 }
 
 
@@ -61,3 +62,9 @@ def distinct_events(requests: DataFrame, columns: Iterable[str]) -> DataFrame:
     copies first.
     """
     return event_columns(requests, ["event_id", *columns]).distinct()
+
+
+def off_grid_events(requests: DataFrame) -> DataFrame:
+    """The events with a coordinate too large for the integer grid. They locate their device, but give no point."""
+    absurd = requests.where(f"{is_off_grid('latitude')} OR {is_off_grid('longitude')}")
+    return distinct_events(absurd, ["user_id", "device", "latitude", "longitude"])

@@ -9,12 +9,15 @@ from lendprint import schemas
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
 from lendprint.operators.ordered import group_min, row_number, scan_groups
 from lendprint.operators.sessions import merge_sessions
-from lendprint.operators.skew import HeavyKeys, skew_join
+from lendprint.operators.skew import HeavyKeys
 from lendprint.scratch import materialize
 from lendprint.sources.keyed_table import KeyedTable
 from lendprint.streaming.arrivals import Arrivals, keep_current
 from lendprint.vocabulary import SESSION_GAP_SECONDS
 
+# Sessions are stored by the day on which they start. The few that last over a day share this partition instead.
+_LONG_SESSIONS = -(2**31)
+
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     types = {
@@ -24,14 +27,15 @@ def session_table(spark: SparkSession, path: str) -> KeyedTable:
         "duration_minutes": "double",
         "n_events": "bigint",
     }
-    return KeyedTable(spark, path, types, ["user_id", "started_at"])
+    partition = f"IF(ended_at > started_at + INTERVAL 1 DAY, {_LONG_SESSIONS}, unix_date(date(started_at)))"
+    return KeyedTable(spark, path, types, ["user_id", "started_at", "ended_at"], partition)
 
 
 def track_sessions(table: KeyedTable, arrivals: Arrivals) -> StreamingQuery:
     """Keep each user's sessions current. A late event extends a stored session or joins two, however old they are.
 
-    A batch touches only the stored sessions within reach of its own events. Sessions lie half an hour apart, so no
-    user has more than 48 of them a day.
+    A batch reads only the days within reach of its own events. Sessions lie half an hour apart, so no user has more
+    than 48 of them a day.
     """
     gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 
@@ -39,10 +43,14 @@ def track_sessions(table: KeyedTable, arrivals: Arrivals) -> StreamingQuery:
         moments = project(events, ["user_id"], {"started_at": "updated_at", "ended_at": "updated_at", "n_events": "1L"})
         new = materialize(moments, "moments", table.spark)
         reach = aggregate(new, ["user_id"], {"after": f"min(started_at) - {gap}", "before": f"max(ended_at) + {gap}"})
-        touched = table.read().join(reach, "user_id").where("ended_at > after AND started_at < before")
+        in_reach = f"sequence(unix_date(date(started_at - {gap})) - 1, unix_date(date(started_at + {gap})))"
+        (days,) = new.selectExpr(f"explode({in_reach}) AS day").selectExpr("collect_set(day)").first()
+        stored = table.read([*days, _LONG_SESSIONS])
+        touched = stored.join(reach, "user_id").where("ended_at > after AND started_at < before")
         touched = materialize(project(touched, new.columns), "touched")
         merged = materialize(merge_sessions(new.union(touched), HeavyKeys.find(new, ["user_id"])), "merged")
-        table.upsert(merged, removed=touched.join(merged, list(table.keys), "left_anti"), version=batch)
+        changed = merged.join(touched, new.columns, "left_anti")
+        table.upsert(changed, removed=touched.join(merged, list(table.keys), "left_anti"), version=batch)
 
     events = arrivals.distinct_events(table.spark, ["user_id", "updated_at"], "user_id IS NOT NULL")
     return keep_current(table, events, arrivals, apply_batch)
@@ -74,9 +82,8 @@ def watch_shared_devices(table: KeyedTable, arrivals: Arrivals) -> StreamingQuer
 
     def apply_batch(requests: DataFrame, batch: int) -> None:
         seen = materialize(aggregate(requests, table.keys, {"first_at": "min(updated_at)"}), "seen", table.spark)
-        stored = table.read()
+        stored = materialize(table.matching(seen), "known_users")
         heavy = HeavyKeys.find(union_all([seen, stored]), ["device"])
-        stored = skew_join(stored, project(seen, ["device"]).distinct(), ["device"], heavy, "user_id", "left_semi")
         known = aggregate(
             union_all([seen, with_columns(stored, {"stored": standing})]),
             table.keys,

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with what is expected."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -89,6 +90,17 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def counted_jobs(spark):
+    """Yields a function that counts the Spark jobs which the block has started so far."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def assert_same_rows(actual, expected):
     """The same columns in the same order and the same rows in any order. Doubles agree to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

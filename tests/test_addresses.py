@@ -1,15 +1,23 @@
 """Keeping the stored addresses complete. The addresses and the service's answers are made up."""
 
 import json
+import math
+from collections import Counter
+from functools import partial
+
+import pytest
 
 from lendprint import schemas
-from lendprint.plans.address_cache import backfill_addresses, extend_addresses, find_address, upsert_address_cache
-from lendprint.sources.addresses import read_addresses
-from lendprint.sources.geocoder import CallPolicy, http_geocoder, reverse_geocode
+from lendprint.features.geocoding import geocode_backlog
+from lendprint.plans import address_cache
+from lendprint.plans.address_cache import answer_table, backfill_addresses, find_address, upsert_address_cache
+from lendprint.queries import places
+from lendprint.sources.addresses import address_index, decode_addresses, read_addresses
+from lendprint.sources.geocoder import CallPolicy, http_geocoder, recorded_answers, reverse_geocode
 from lendprint.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, frame, rows_of
+from tests.support import assert_same_rows, by_key, frame, rows_of, write_parquet
 
-NO_PAUSE = CallPolicy(connections=2, pause_seconds=0, max_attempts=3)
+NO_PAUSE = CallPolicy(connections=2, calls_per_second=math.inf, max_attempts=3)
 POINT = {"lat_e4": "bigint", "lon_e4": "bigint"}
 
 
@@ -60,11 +68,66 @@ def test_the_client_fills_in_the_url_and_reads_the_address(spark, tmp_path):
 
 def test_backfilled_answers_empty_the_backlog(spark, odd_dir, tmp_path):
     inputs = [read_table(spark, odd_dir, name) for name in ("target_list", "app_requests")]
-    stored = read_table(spark, odd_dir, "address_cache")
-    answers = backfill_addresses(*inputs, stored, lambda lat, lon: {}, str(tmp_path / "first"), NO_PAUSE)
-    extended = extend_addresses(stored, answers, str(tmp_path / "extended"))
-    assert len(by_key(extended, "entry_id")) == stored.count() + answers.count() > stored.count()
-    assert backfill_addresses(*inputs, extended, lambda lat, lon: {}, str(tmp_path / "second"), NO_PAUSE).isEmpty()
+    stored, answers = read_table(spark, odd_dir, "address_cache"), answer_table(spark, str(tmp_path / "answers"))
+    ask = partial(reverse_geocode, geocoder=lambda lat, lon: {}, policy=NO_PAUSE)
+    backfill_addresses(geocode_backlog(*inputs, address_index(decode_addresses(stored))), ask, answers)
+    extended = address_cache.extend_addresses(stored, answers.read(), str(tmp_path / "extended"))
+    assert len(by_key(extended, "entry_id")) == stored.count() + answers.read().count() > stored.count()
+    assert geocode_backlog(*inputs, address_index(decode_addresses(extended))).isEmpty()
+
+
+def test_a_stopped_backfill_asks_again_only_for_points_without_an_answer(spark, tmp_path):
+    backlog, answers = frame(spark, [(n, 0) for n in range(30)], POINT), answer_table(spark, str(tmp_path))
+    chunks = []
+
+    def ask(points):
+        if len(chunks) == 2:
+            chunks.append([])
+            raise InterruptedError
+        chunks.append([row["lat_e4"] for row in rows_of(points)])
+        broken = chunks[0][0] if len(chunks) == 1 else None
+        return reverse_geocode(points, lambda lat, lon: {"n": 1 / (round(lat * 1e4) != broken)}, NO_PAUSE)
+
+    with pytest.raises(InterruptedError):
+        backfill_addresses(backlog, ask, answers, chunk_points=10)
+    assert 0 < answers.read().count() < 30
+    backfill_addresses(backlog, ask, answer_table(spark, str(tmp_path)), chunk_points=10)
+    assert Counter(point for chunk in chunks for point in chunk) == Counter([*range(30), chunks[0][0]])
+    assert by_key(answers.read(), "lat_e4", "status").keys() == {(n, "found") for n in range(30)}
+
+
+def test_recorded_calls_count_up_to_the_first_sound_reply(spark):
+    calls = [
+        (0, 3, None, '{"a": 3}'), (0, 1, "timeout", '{"a": 1}'), (0, 2, None, '{"a": 2}'), (0, 2, None, "{}"),
+        (1, 1, None, '{"cut'), (1, 3, "too many requests", None), (1, 4, None, "{}"),
+    ]
+    types = {"reply_id": "bigint", **POINT, "attempt": "bigint", "error": "string", "address": "string"}
+    replies = frame(spark, [(n, lat, 0, *rest) for n, (lat, *rest) in enumerate(calls)], types)
+    answers = by_key(recorded_answers(frame(spark, [(n, 0) for n in range(3)], POINT), replies, NO_PAUSE), "lat_e4")
+    assert [tuple(answers[n].values())[2:] for n in range(3)] == [
+        (b'{"a": 2}', "found", 2, None), (None, "failed", 3, "too many requests"), (None, "failed", 0, "no reply")
+    ]
+
+
+def test_the_backfill_query_answers_for_the_whole_backlog(spark, small_dir):
+    answers = by_key(places.remote_geocode_backfill(spark, small_dir), *POINT)
+    assert answers.keys() == by_key(places.geocode_backlog(spark, small_dir), *POINT).keys()
+    found = [row for row in answers.values() if row["status"] == "found"]
+    assert len(found) > len(answers) / 2 and max(row["attempts"] for row in found) > 1
+    assert all(isinstance(json.loads(row["address"]), dict) for row in found)
+
+
+def test_entries_without_an_id_are_numbered_by_file_name_and_row_whatever_the_file_sizes(spark, tmp_path):
+    types = {"lat_long": "string", "address": "binary"}
+    write_parquet(tmp_path / "a.parquet", [("2,2", b"{}"), ("1,1", b'{"town": "First"}'), ("1,1", b"{}")], types)
+    write_parquet(tmp_path / "b.parquet", [(f"1,{n}", b'{"town": "Later"}') for n in range(1, 3000)], types)
+    assert find_address(read_addresses(spark, str(tmp_path)), 1, 1) == {"town": "First"}
+
+
+def test_only_the_entries_at_wanted_points_reach_the_json_parser(spark, odd_dir, capsys):
+    decode_addresses(read_table(spark, odd_dir, "address_cache"), frame(spark, [(0, 0)], POINT)).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("from_json") < plan.index("LeftSemi")
 
 
 def test_one_coordinate_goes_to_the_service_only_on_a_miss(spark):

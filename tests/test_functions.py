@@ -6,7 +6,7 @@ import pytest
 
 from lendprint.functions import clock, geo, json_text, labels, values
 from lendprint.functions.sql import literal
-from lendprint.vocabulary import BRANDS, CARRIERS
+from lendprint.vocabulary import BRANDS, HOME_TOKENS
 from tests.support import at, frame, rows_of, settings
 
 
@@ -58,7 +58,8 @@ def test_numbers_are_plain_finite_literals(check):
 
 def test_coordinates_round_half_to_even_twice(check):
     expected = {25.00149: 25002, 25.0625: 25062, -0.00004: 0, 1e300: None, math.inf: None, math.nan: None, None: None}
-    check(geo.e4_to_e3(geo.to_e4("x")), expected, "double")
+    check(geo.to_e3("x"), {**expected, 1e15: 10**18}, "double")
+    check(geo.is_off_grid("x"), {9.2e14: False, -1e15: True, math.inf: False, math.nan: False}, "double")
 
 
 def test_lat_long_text_is_normalized(check):
@@ -73,6 +74,14 @@ def test_pages(check):
     check(labels.normalize_page(labels.url_token("x")), {**home, **others, "/a\n/\nb": "\nb"})
 
 
+def test_exactly_these_tokens_count_as_the_home_page(check):
+    tokens = """user users _metrics shop document sito cms site wp wp1 wp2 media test news 2018 2019 website wordpress
+        web blog xmlrpc.php wp-includes aws.yml phpunit phpinfo credentials default main.installer.php docum= config
+        sync = favicon.ico HEAD nan""".split()
+    assert len(set(HOME_TOKENS)) == len(tokens) == 35
+    check(labels.normalize_page("x"), {**dict.fromkeys(tokens, "home"), "head": "head", "documents": "documents"})
+
+
 def test_brands_match_exactly(check):
     check(labels.bucket_category("x", BRANDS), {"oppo": "oppo", "OPPO": "Other", "vivo ": "Other", None: "Other"})
 
@@ -85,7 +94,7 @@ def test_the_first_matching_carrier_wins(check):
         "IND-AIRTEL": "AIRTEL",
         "bsnl 3g": "BSNL",
     }
-    check(labels.bucket_category(labels.canonical_carrier(labels.clean_label("x")), CARRIERS), expected)
+    check(labels.carrier_bucket("x"), expected)
     check(labels.clean_label("x"), {" Straße – 4G ": "STRASSE G", "999": ""})
 
 
@@ -111,6 +120,15 @@ def test_only_one_complete_json_object_is_parsed(check):
     check(json_text.parse_fields("x", ["unrelated"]), dict.fromkeys(refused))
 
 
+def test_json_numbers_keep_the_text_they_were_written_in(check):
+    written = ["13.10", "1e2", "-0", "12345678.50", "1E-07", "7" * 1200, '[1.10,{"b":2.50,"c":"3.0"},4]']
+    fields = {f'{{"x": "a\\"1.0", "n": -12, "a" : {text} , "z": 0.{"3" * 1200}}}': [text] for text in written}
+    # The damaged texts are made up for this test.
+    refused = ['{1.5:2}', '{"a":1.}', '{"a":01.5}', '{"a":-}', '{"a":1.5.5}', '{"a":1e}', '{"a":1.5 2.5}', '{"a":+1.5}']
+    check(json_text.parse_fields("x", ["a"]), {**fields, **dict.fromkeys(refused)})
+    check(f"{json_text.parse_object('x')}.a", {text: value for text, (value,) in fields.items()})
+
+
 def test_only_one_key_wrappers_are_unwrapped(check):
     kept = {text: text for text in ['{"$oid":"a","b":1}', '{"$other":"a"}', "plain"]}
     check(json_text.unwrap("x"), {'{"$oid":"a"}': "a", '{"$date":17}': "17", '{"$oid":null}': None, **kept})
@@ -121,6 +139,6 @@ def test_literals_keep_quotes_and_backslashes(check):
     check(f"x = {literal(text)}", {text: True})
 
 
-@pytest.mark.parametrize(("count", "total"), [(3, 18), (3 * 10**9, None), (4 * 10**9, None)])
-def test_a_weighted_sum_beyond_64_bits_is_null(spark, count, total):
-    assert spark.range(2).selectExpr(values.weighted_sum(f"{count}L", f"{count}L")).first()[0] == total
+@pytest.mark.parametrize("count", [3, 3_100_000_001, 2**62])
+def test_a_weighted_sum_is_exact_beyond_64_bits(spark, count):
+    assert spark.range(2).selectExpr(values.weighted_sum(f"{count}L", f"{count}L")).first()[0] == 2 * count * count

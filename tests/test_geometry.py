@@ -29,10 +29,10 @@ def _points(spark, shapes):
     return frame(spark, rows, {"shape": "string", "lat_e3": "bigint", "lon_e3": "bigint", "n_events": "bigint"})
 
 
-def _assert_movement(result, tolerance):
+def _assert_movement(result, tolerance, shapes=SHAPES):
     found = by_key(result, "shape")
-    assert found.keys() == SHAPES.keys()
-    for name, points in SHAPES.items():
+    assert found.keys() == shapes.keys()
+    for name, points in shapes.items():
         lengths = np.hypot(*(points[:, None] - points).T) / 1000
         total = lengths.sum() / 2
         expected = {
@@ -50,13 +50,19 @@ def test_movement_equals_that_of_all_pairs(spark, max_points):
     _assert_movement(movement_stats(points, "shape", HeavyKeys.find(points, ["shape"], max_points)), 1e-12)
 
 
+def test_tiles_measure_a_town_together_with_an_outlier_half_the_world_away(spark):
+    shapes = {"town_and_origin": np.vstack([SHAPES["dense_town"][::3] + (25_000, 85_000), (0, 0)])}
+    points = _points(spark, shapes)
+    _assert_movement(movement_stats(points, "shape", HeavyKeys.find(points, ["shape"], 2)), 1e-12, shapes)
+
+
 @pytest.mark.parametrize("max_points", [10_000, 2], ids=["light", "heavy"])
 def test_estimated_movement_is_within_its_bound(spark, max_points):
     points = _points(spark, SHAPES)
     _assert_movement(approx_movement_stats(points, "shape", HeavyKeys.find(points, ["shape"], max_points)), 0.013)
 
 
-def test_clustering_across_tasks_equals_clustering_within_one(spark):
+def test_clustering_across_tasks_equals_clustering_within_one(spark, new_scratch_tables):
     points = _points(spark, {name: points[:: len(points) // 40 + 1] for name, points in SHAPES.items()})
 
     def classes(heavy):
@@ -64,6 +70,7 @@ def test_clustering_across_tasks_equals_clustering_within_one(spark):
         return rows_of(labelled.selectExpr(*points.columns, f"{location_class()} AS location_class"))
 
     assert_same_rows(classes(HeavyKeys.find(points, ["shape"], 1)), classes(HeavyKeys()))
+    assert "centers" not in new_scratch_tables()
 
 
 @pytest.mark.parametrize("max_broadcast", [1000, 3], ids=["broadcast", "by_cells"])

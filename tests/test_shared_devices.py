@@ -56,7 +56,7 @@ def test_each_peer_votes_once_with_their_pooled_readings(spark, fanout):
             frame(spark, asks, {**EDGE, "period": "string", "device_users": "bigint"}),
             frame(spark, readings, reading_types),
             ["period"],
-            *NO_SKEW,
+            HeavyKeys(),
         )
 
     pools = defaultdict(lambda: defaultdict(list))
@@ -77,8 +77,8 @@ def _chain(users):
 def test_rings_follow_chains_of_any_length(spark):
     rings = [range(0, 600), random.Random(6).sample(range(-300, 0), 300), [1000, 1001]]
     rows = [*(edge for ring in rings for edge in _chain(ring)), (2000, "alone"), (2000, "also alone")]
-    # Tiny batches keep any one task from seeing a whole chain.
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 30}):
+    # Tiny batches and groups keep any one task from seeing a whole chain.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 30, MAX_GROUP_ROWS: 30}):
         labelled = rows_of(label_rings(frame(spark, rows, EDGE), *NO_SKEW))
     members = defaultdict(set)
     for row in labelled:

@@ -1,23 +1,20 @@
-"""CSV files, keyed tables and scratch folders."""
+"""CSV files and scratch folders."""
 
-from dataclasses import replace
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from lendprint import schemas
+from lendprint import schemas, scratch
 from lendprint.plans.feature_upkeep import conform_features, run_conform_job
 from lendprint.plans.target_lists import load_uploads, narrow_target_list
-from lendprint.scratch import in_parallel, materialize, scratch_path, scratch_scope
+from lendprint.scratch import in_parallel, materialize, release, scratch_path, scratch_scope
 from lendprint.sources.csv_tables import read_features, read_targets, write_csv_table, write_features
-from lendprint.sources.keyed_table import KeyedTable
 from lendprint.sources.tables import read_table
 from tests.odd_tables import UPLOAD
-from tests.support import assert_same_rows, at, by_key, frame, rows_of
-
-PAIR = {"key": "string", "value": "bigint"}
+from tests.support import assert_same_rows, at, by_key, frame, rows_of, settings
 
 
 def test_target_lists_survive_a_round_trip(spark, tmp_path):
@@ -28,6 +25,51 @@ def test_target_lists_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(rows_of(read_targets(spark, str(tmp_path / "targets"))), rows_of(targets))
 
 
+def _csv_folder(folder, **files):
+    for name, text in files.items():
+        (folder / f"{name} list.csv").write_text(text)
+    return str(folder)
+
+
+def test_files_with_an_index_column_are_read_by_name_in_any_column_order(spark, tmp_path):
+    folder = _csv_folder(
+        tmp_path,
+        first=",user_id,profitable\n0,3000,1\n",
+        second="\ufeff,profitable,user_id\n0,0,3001.0\n\n",
+        third='channel,user_id\n"two\nlines",3002\n',
+        fourth='channel,user_id\n5" screen, 3003 \n',
+    )
+    rows = by_key(read_targets(spark, folder), "user_id", "profitable", "channel")
+    assert rows.keys() == {(3000, 1, None), (3001, 0, None), (3002, None, "two\nlines"), (3003, None, '5" screen')}
+
+
+# These files are damaged on purpose.
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (",id,profitable\n0,7,1\n", "lacks the required column user_id"),
+        ("user_id,User_ID\n7,8\n", "names a column twice"),
+        ('user_id,channel\n1,a\n2,"open\n3,b\n4,c\n', "has an unclosed quote"),
+        ('user_id,channel\n1,5" screen\n2,"open\n3,b\n', "has an unclosed quote"),
+        ('user_id,channel\n1,"open\n2,"again\n3,b\n', "has an unclosed quote"),
+        ("user_id,profitable\n7,1\nseven,1\n", "user_id is no bigint: seven"),
+        ("user_id,profitable\n7,True\n", "profitable is no int: True"),
+        ("user_id,channel\n7,a,b\n", "not 2 fields: 7,a"),
+        ("channel,user_id\n7\n", "not 2 fields: 7"),
+    ],
+)
+def test_a_damaged_file_is_refused_by_name(spark, tmp_path, text, complaint):
+    with pytest.raises(ValueError, match=f"second.*csv:? {complaint}"):
+        read_targets(spark, _csv_folder(tmp_path, first=",user_id,profitable\n0,3000,1\n", second=text))
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    folder = _csv_folder(tmp_path, large="user_id,channel\n" + "".join(f'{n},"a, b"\n' for n in range(900)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        rows = by_key(read_targets(spark, folder).selectExpr("*", "spark_partition_id() AS task"), "user_id")
+    assert rows.keys() == set(range(900)) and len({row["task"] for row in rows.values()}) > 1
+
+
 def test_narrowing_keeps_unknown_columns_and_checks_both_headers(spark, tmp_path):
     files = {
         "targets": "score,user_id\r\n0.50,1\r\nx,2\r\n0.50,1\r\n",
@@ -80,36 +122,6 @@ def test_features_never_replace_other_data(spark, odd_dir, tmp_path, output):
     assert (tmp_path / "notes.csv").read_text() == "keep me"
 
 
-def _values(df):
-    return {key: row["value"] for key, row in by_key(df, "key").items()}
-
-
-def test_upserts_and_removals_hold_across_snapshots(spark, tmp_path):
-    table, expected, reads = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=3), {}, []
-    assert table.read().isEmpty()
-    steps = [({"a": 1, "b": 2}, ""), ({"a": None, "c": 3}, "b"), ({"b": 4}, "c"), ({}, "a"), ({"a": 5}, "")]
-    for rows, removed in steps:
-        table.upsert(frame(spark, rows.items(), PAIR), frame(spark, map(tuple, removed), PAIR))
-        expected = {key: value for key, value in (expected | rows).items() if key not in removed}
-        reads.append((table.read(), expected))
-    for read, values in reads:
-        assert _values(read) == values
-    assert table.version() == 4 and len(table.superseded()) == 3
-
-
-@pytest.mark.parametrize("append_only", [False, True])
-def test_failed_and_replayed_writes_leave_no_trace(spark, tmp_path, append_only):
-    table = replace(KeyedTable(spark, str(tmp_path), PAIR, ["key"]), append_only=append_only)
-    table.upsert(frame(spark, [("a", 1)], PAIR), version=0)
-    with pytest.raises(Exception, match="lost executor"):
-        failing = spark.range(1).selectExpr("'b' AS key", "bigint(raise_error('lost executor')) AS value")
-        table.upsert(failing, version=1)
-    assert table.version() == 0
-    table.upsert(frame(spark, [("b", 2)], PAIR), version=1)
-    table.upsert(frame(spark, [("b", 99)], PAIR), version=1)
-    assert _values(table.read()) == {"a": 1, "b": 2}
-
-
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     def stored():
         return materialize(spark.range(3), "numbers")
@@ -122,6 +134,19 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_releasing_removes_only_tables_that_were_materialized(spark, tmp_path, new_scratch_tables):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    kept = materialize(given, "kept")
+    release(given, materialize(given, "released"), kept.where("true"))
+    assert new_scratch_tables() == ["kept"] and given.count() == kept.count() == 3
+
+
+def test_only_a_single_machine_may_lack_a_shared_folder_and_its_context_is_left_alone():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch._shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == tempfile.gettempdir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

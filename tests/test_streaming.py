@@ -1,5 +1,6 @@
 """Streams that crash, start again and then get late and repeated rows still end in the batch result."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -99,6 +100,18 @@ def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, arrivals):
     assert [tuple(row.values()) for row in rows_of(table.read())] == [(1, at("10:00:00"), at("11:00:00"), 60.0, 3)]
 
 
+def test_a_batch_reads_only_nearby_days_yet_extends_a_session_of_many_days(spark, tmp_path, arrivals, monkeypatch):
+    table, noon = revisions.session_table(spark, str(tmp_path / "table")), at("12:00:00")
+    nonstop = [request(f"n{n}", 1, "A", noon + timedelta(minutes=30 * n)) for n in range(48 * 4)]
+    daily = [request(f"d{n}", 2, "A", noon + timedelta(days=n)) for n in range(5)]
+    _deliver(arrivals, revisions.track_sessions, table, nonstop + daily)
+    read, reads = table.read, []
+    monkeypatch.setattr(table, "read", lambda *partitions: reads.append(read(*partitions)) or reads[-1])
+    _deliver(arrivals, revisions.track_sessions, table, [request("next", 1, "A", noon + timedelta(days=4))])
+    assert [stored.count() for stored in reads] == [3]
+    assert by_key(read().where("user_id = 1"), "started_at", "n_events").keys() == {(noon, 48 * 4 + 1)}
+
+
 def test_a_late_request_overturns_an_alert(spark, tmp_path, arrivals):
     table, watch = revisions.device_user_table(spark, str(tmp_path / "table")), revisions.watch_shared_devices
     _deliver(arrivals, watch, table, [request("b", 1, "A", "10:00:00"), request("c", 2, "A", "11:00:00")])
