@@ -9,27 +9,35 @@ from lendprint.functions.sql import literal, quoted
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_KEY = "__end"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+# The next number that the parser would rewrite or refuse as too long, after all that precedes it outside of strings.
+_FRAGILE_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
 
 # The one-key objects in which a database export wraps ids and times.
 _WRAPPERS = ("$oid", "$date")
+_WRAPPED_NUMBER = r'\A\{"[$a-z]++":(-?[0-9][-+.0-9eE]*+)\}\z'
 
 
 def parse_object(text: str) -> str:
     """One complete JSON object as a map of texts; null for anything else. A repeated key appears repeatedly."""
-    return _parse_whole(text, "map<string,string>", "map<string,string>")
+    values = f"transform_values(items[0], (key, item) -> {_unsealed('item')})"
+    return _parse_whole(text, "map<string,string>", "map<string,string>", values)
 
 
 def parse_fields(text: str, keys: Sequence[str]) -> str:
     """The texts under ``keys`` in one complete JSON object, as an array in that order; null for anything else.
 
-    Keys are case-sensitive, a repeated key gives its last value, and values other than strings give their JSON text.
+    Keys are case-sensitive, a repeated key gives its last value, and values other than strings give their JSON text,
+    with every number as it was written.
     """
     slots = [f"slot_{position}" for position in range(len(keys))]
     by_key, by_slot = (
         "struct<" + ", ".join(f"{quoted(name)}: string" for name in (*names, _END_KEY)) + ">" for names in (keys, slots)
     )
-    values = ", ".join(f"items[0].{slot}" for slot in slots)
-    return _parse_whole(text, by_key, by_slot, f"IF(items[0] IS NULL, NULL, array({values}))")
+    values = f"transform(array({', '.join(f'items[0].{slot}' for slot in slots)}), item -> {_unsealed('item')})"
+    return _parse_whole(text, by_key, by_slot, f"IF(items[0] IS NULL, NULL, {values})")
 
 
 def parse_marked_object(text: str) -> str:
@@ -40,7 +48,8 @@ def parse_marked_object(text: str) -> str:
 def unwrap(value: str) -> str:
     """``x`` for the JSON text of ``{"$oid": x}`` or ``{"$date": x}``; any other text unchanged."""
     opens = " OR ".join(f"""startswith({value}, '{{"{key}":')""" for key in _WRAPPERS)
-    inner = f"map_values(from_json({value}, 'map<string,string>'))"
+    number = f"regexp_extract_all({value}, {literal(_WRAPPED_NUMBER)}, 1)"
+    inner = f"IF(size({number}) = 1, {number}, map_values(from_json({value}, 'map<string,string>')))"
     return f"IF({opens}, transform(array({inner}), held -> IF(size(held) = 1, held[0], {value}))[0], {value})"
 
 
@@ -49,11 +58,18 @@ def decode_utf8(data: str) -> str:
     return f"try_validate_utf8(CAST({data} AS string))"
 
 
-def _parse_whole(text: str, parsed_as: str, exposed_as: str, result: str = "items[0]") -> str:
+def _parse_whole(text: str, parsed_as: str, exposed_as: str, result: str) -> str:
     # from_json ignores whatever follows the first value. So the text is parsed as the first item of an array whose
-    # second item holds the text's own hash: only a single complete value leaves that item in its place.
-    seal = f"string(xxhash64({text}))"
-    sealed = f"""concat('[', {text}, ',{{"{_END_KEY}":"', {seal}, '"}}]')"""
+    # second item holds a seal, the text's own hash: only a single complete value leaves that item in its place.
+    # Numbers pass through as strings between two seals, because from_json would turn 13.10 into 13.1.
+    seal = f"concat('<', xxhash64({text}), '>')"
+    guarded = f"""regexp_replace({text}, {literal(_FRAGILE_NUMBER)}, concat('$1"', seal, '$2', seal, '"'))"""
+    sealed = f"""concat('[', {guarded}, ',{{"{_END_KEY}":"', seal, '"}}]')"""
     items = f"CAST(from_json({sealed}, {literal(f'array<{parsed_as}>')}, {_STRICT}) AS array<{exposed_as}>)"
-    whole = f"size(items) = 2 AND get(items, 1).{_END_KEY} = {seal}"
-    return f"transform(array({items}), items -> IF({whole}, {result}, NULL))[0]"
+    whole = f"size(items) = 2 AND get(items, 1).{_END_KEY} = seal"
+    return f"transform(array({seal}), seal -> transform(array({items}), items -> IF({whole}, {result}, NULL))[0])[0]"
+
+
+def _unsealed(value: str) -> str:
+    bare = f"""replace(replace(replace({value}, '"' || seal, ''), seal || '"', ''), seal, '')"""
+    return f"IF(contains({value}, seal), {bare}, {value})"

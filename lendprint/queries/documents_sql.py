@@ -30,13 +30,16 @@ _SPELLINGS = ", ".join(
 )
 
 DOCUMENT_STEPS = f"""
-objects AS (SELECT min(line_id) AS doc_id, doc FROM request_docs WHERE try(json_type(doc)) = 'OBJECT' GROUP BY doc),
+objects AS (
+    SELECT min(line_id) AS doc_id, doc, body FROM (SELECT *, ltrim(doc, chr(65279)) AS body FROM request_docs)
+    WHERE try(json_type(body)) = 'OBJECT' GROUP BY doc, body
+),
 fields AS (
     SELECT doc_id, field, json_type(held) AS kind,
         CASE WHEN json_keys(held) IN (['$oid'], ['$date']) THEN (held ->> '$.*')[1] ELSE held ->> '$' END AS content
     FROM (
-        SELECT doc_id, unnest(json_keys(doc)) AS field, unnest(json_extract(doc, '$.*')) AS held,
-            generate_subscripts(json_keys(doc), 1) AS place
+        SELECT doc_id, unnest(json_keys(body)) AS field, unnest(json_extract(body, '$.*')) AS held,
+            generate_subscripts(json_keys(body), 1) AS place
         FROM objects
     )
     QUALIFY row_number() OVER (PARTITION BY doc_id, field ORDER BY place DESC) = 1

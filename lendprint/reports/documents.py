@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from lendprint.functions.json_text import parse_marked_object
 from lendprint.functions.sql import literal
 from lendprint.operators.frames import aggregate, project
-from lendprint.sources.documents import spelled_as, with_field_values
+from lendprint.sources.documents import DOCUMENT, spelled_as, with_field_values
 from lendprint.vocabulary import FIELD_SPELLINGS
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Per top-level key, the distinct documents that hold it, split by the JSON kind of its last value."""
-    objects = project(project(lines, ["doc"]).distinct(), [], {"fields": f"map_entries({parse_marked_object('doc')})"})
+    objects = project(lines.select("doc").distinct(), [], {"fields": f"map_entries({parse_marked_object(DOCUMENT)})"})
     is_last = "array_position(reverse(fields.key), field.key) = size(fields) - position"
     has_repeats = "size(array_distinct(fields.key)) < size(fields)"
     last_values = f"IF({has_repeats}, filter(fields, (field, position) -> {is_last}), fields)"

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 
 from lendprint import schemas
 from lendprint.plans import ingest
+from lendprint.queries.documents import clean_telemetry, document_rejects
+from lendprint.queries.streams import stream_clean_telemetry
 from lendprint.reports.documents import field_census
 from lendprint.sources.documents import write_documents
 from lendprint.sources.requests import read_requests
@@ -43,6 +45,25 @@ def test_a_document_with_line_breaks_is_exported_as_one_line(spark, tmp_path):
     assert _brands(events) == {"a": "vivo"}
 
 
+def test_batch_rejects_and_stream_agree_on_number_texts_and_byte_order_marks(spark, tmp_path):
+    time = '"updatedAt": "2024-01-01T12:00:00"'
+    lines = [
+        f'\ufeff{{"id": "first", {time}}}',
+        f'{{"id": 1.10, {time}, "os-version": 13.10, "brand": 1e2, "device": {{"$oid": 12345678.50}}}}',
+        f'{{"id": 1.1, {time}, "unused": [{"9" * 1200}]}}',
+        f'\ufeff{{"id": "later", {time}}}',
+        "\ufeff[]",
+    ]
+    numbered = [(number, "day", line) for number, line in enumerate(lines)]
+    write_parquet(tmp_path / "request_docs.parquet", numbered, schemas.DOCUMENT_LINE)
+    cleaned = clean_telemetry(spark, str(tmp_path))
+    plain = {(event_id, None, None, None) for event_id in ("first", "1.1", "later")}
+    texts = by_key(cleaned, "event_id", "os_version", "brand", "device").keys()
+    assert texts == {("1.10", "13.10", "1e2", "12345678.50"), *plain}
+    assert by_key(document_rejects(spark, str(tmp_path)), "line_id", "doc").keys() == {(4, "\ufeff[]")}
+    assert_same_rows(rows_of(stream_clean_telemetry(spark, str(tmp_path))), rows_of(cleaned))
+
+
 def test_the_census_counts_a_repeated_key_by_its_last_value(spark):
     document = r'{"a": 1, "a": "1", "q\"": "\\", "n": 1e999, "s": "", "o": {"x": "y", "x": 2}}'
     lines = frame(spark, [(1, "day", document), (2, "day", document)], schemas.DOCUMENT_LINE)
