@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -69,6 +70,29 @@ def test_without_two_labels_everyone_gets_the_same_score(applicants, tmp_path, l
     assert set(_predictions(training).values()) == {score} and training.metrics == {"test_auc": None}
 
 
+@pytest.fixture(scope="module")
+def sample_dir(spark, data_root):
+    """The largest sample folder. Its feature table is computed once for both models."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(models, "flat_features", cache(models.flat_features))
+        yield f"{data_root}/sf0.1"
+
+
+def test_classifier_quality_on_held_out_users(spark, sample_dir):
+    scored = models.profitability_classifier(spark, sample_dir).toPandas()
+    tested = scored[scored.split == "test"]
+    good, bad = (tested.score[tested.label == label].to_numpy() for label in (1, 0))
+    assert len(tested) >= 400 and scored.score.between(0, 1).all()
+    assert (good[:, None] > bad).mean() >= 0.65
+
+
+def test_regression_quality_on_held_out_users(spark, sample_dir):
+    scored = models.profit_regression(spark, sample_dir).toPandas()
+    tested, train_mean = scored[scored.split == "test"], scored.profit[scored.split == "train"].mean()
+    assert len(tested) >= 400 and np.isfinite(scored.predicted_profit).all()
+    assert np.linalg.norm(tested.profit - tested.predicted_profit) <= 0.95 * np.linalg.norm(tested.profit - train_mean)
+
+
 def test_segments_are_a_converged_k_means_numbered_by_size(spark, small_dir):
     members = defaultdict(list)
     for row in by_key(models.usage_segments(spark, small_dir), "user_id").values():
