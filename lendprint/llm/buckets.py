@@ -16,31 +16,43 @@ from lendprint.session import MAX_BROADCAST_ROWS, shuffle_partitions
 _PARTS = ("low_part", "high_part")
 
 
-def arrange_tiles(rows: DataFrame, bucket: Sequence[str], member: str, part_rows: int) -> DataFrame:
-    """Shuffle rows into bounded tiles, such that any two rows of a bucket meet.
+def arrange_tiles(
+    rows: DataFrame, bucket: Sequence[str], member: str, part_rows: int, clique: str | None = None
+) -> DataFrame:
+    """Shuffle rows into bounded tiles, such that any two rows of a bucket meet, unless they share a ``clique``.
 
     A bucket of up to ``part_rows`` rows is one tile. A larger one is cut by the hash of ``member``, which is unique
-    within it, into parts of about that size. Each part is a tile, and so is each pair of parts. Adds ``low_part`` and
-    ``high_part``, which name the tile, and ``in_high``, which marks the second half of a tile of two parts.
+    within it, into parts of about that size. Each part is a tile, and so is each pair of parts. The bucket's largest
+    clique, a non-null value of that expression, gets parts of its own, which meet only the other parts. Adds
+    ``low_part`` and ``high_part``, which name the tile, and ``in_high``, which marks the second of its two parts.
     """
     spark = rows.sparkSession
-    sizes = aggregate(rows, bucket, {"parts": f"int(ceil(count(1) / {part_rows}))"})
-    crowded = materialize(sizes.where("parts > 1"), "crowded_buckets")
-    n_crowded = crowded.count()
-    if n_crowded:
+    if clique is None:
+        sizes = aggregate(rows, bucket, {"n": "count(1)", "largest": "struct(0L AS n)"})
+    else:
+        per_clique = aggregate(rows, [*bucket, f"{clique} AS id"], {"n": "count(1)"})
+        sizes = aggregate(per_clique, bucket, {"n": "sum(n)", "largest": "max(struct(IF(id IS NULL, 0, n) AS n, id))"})
+    parts = {"open_parts": f"ceil((n - largest.n) / {part_rows})", "clique_parts": f"ceil(largest.n / {part_rows})"}
+    crowded = materialize(project(sizes.where(f"n > {part_rows}"), [*bucket, "largest"], parts), "crowded_buckets")
+    if n_crowded := crowded.count():
         lookup = F.broadcast(crowded) if n_crowded <= MAX_BROADCAST_ROWS.of(spark) else crowded
-        sized = rows.join(lookup, list(bucket), "left").fillna({"parts": 1})
-        own = f"int(pmod(xxhash64({member}), parts))"
-        paired = with_columns(sized, {"own": own, "partner": "explode(sequence(0, parts - 1))"})
+        sized = rows.join(lookup, list(bucket), "left").fillna({"open_parts": 1, "clique_parts": 0})
+        apart, draw = f"{clique} = largest.id" if clique else "false", f"xxhash64({member})"
+        pairing = {
+            "own": f"IF({apart}, open_parts + pmod({draw}, clique_parts), pmod({draw}, open_parts))",
+            "partner": f"explode(sequence(0, open_parts + IF({apart}, 0, clique_parts) - 1))",
+        }
         tile = {"low_part": "least(own, partner)", "high_part": "greatest(own, partner)", "in_high": "own > partner"}
-        tiled = project(paired, rows.columns, tile)
+        tiled = project(with_columns(sized.where("open_parts > 0"), pairing), rows.columns, tile)
     else:
         tiled = with_columns(rows, {"low_part": "0", "high_part": "0", "in_high": "false"})
     spread = tiled.repartition(shuffle_partitions(spark), *bucket, *_PARTS)
     return spread.sortWithinPartitions(*bucket, *_PARTS, "in_high")
 
 
-def whole_tiles(batches: Iterable[pa.RecordBatch], bucket: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_tiles(
+    batches: Iterable[pa.RecordBatch], bucket: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut the batches of ``arrange_tiles`` so that none ends within a tile; yield each with its tiles' offsets."""
     unfinished = None
     for batch in batches:
@@ -56,7 +68,7 @@ def whole_tiles(batches: Iterable[pa.RecordBatch], bucket: Sequence[str]) -> Ite
 
 
 def name_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``keeper``, the least ``first``, and ``group_size``, the sum of ``copies``, over what each ``node`` reaches."""
+    """Add ``keeper``, the least ``first``, and ``group_size``, the sum of ``copies``, over what a ``node`` reaches."""
     roots = connected_components(links)
     groups = aggregate(nodes.join(roots, "node"), ["root"], {"keeper": "min(first)", "group_size": "sum(copies)"})
     named = skew_join(roots, groups, ["root"], HeavyKeys.find(roots, ["root"]), "node")

@@ -4,10 +4,10 @@ Unit vectors of high cosine have a small squared distance, and when they are rot
 holds no more than its share of it. Each block is range-joined on a grid under that share, and the candidates are
 verified on the whole vectors in double precision. No link is missed.
 
-Equal vectors are merged first, and pairs never leave the task that finds them: a tile reports one row per linked
-vector. Memory and output are therefore bounded under any skew, but comparing distinct vectors of one cell takes time
-that grows with the square of their number. Cells get finer with the table, the more effectively the higher the
-threshold is.
+Equal vectors are merged first, the members of a large and tight group are counted instead of compared, and pairs never
+leave the task that finds them: a tile reports one row per linked vector. Memory and output are therefore bounded under
+any skew. The other vectors of one cell take time that grows with the square of their number. Cells get finer with the
+table, which helps the more the higher the threshold is; at 0.95, evenly spread vectors stay nearly quadratic.
 """
 
 import math
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendprint.llm.buckets import arrange_tiles, name_groups, whole_tiles
+from lendprint.llm.cliques import clique_of, find_centers
 from lendprint.llm.kernels.arrays import offsets_of
-from lendprint.llm.kernels.subspaces import Subspaces, rescaled
+from lendprint.llm.kernels.subspaces import NO_CLIQUE, Subspaces, by_length, pairings
 from lendprint.llm.tasks import column, map_slices
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.skew import BY_INPUT_SPLIT, HeavyKeys, skew_join
@@ -82,15 +83,29 @@ def _group_vectors(rows: DataFrame, threshold: float, block_dims: int, part_rows
     depth = _grid_depth(nodes.count(), threshold, block_dims, part_rows)
     subspaces = partial(Subspaces, threshold=threshold, max_block_dims=block_dims, depth=depth)
 
-    cells = map_slices(F.col("vector"), partial(_cells, subspaces), "array<bigint>")
-    placed = nodes.where("usable").withColumn("cells", cells)
-    entries = project(placed, ["node", "copies", "vector"], {"n_dims": "size(vector)", "cell": "explode(cells)"})
-    tiles = arrange_tiles(entries, ["n_dims", "cell"], "node", part_rows)
-    links = materialize(tiles.mapInArrow(partial(_links, subspaces), "node long, other long, n_links long"), "tile_links")
+    usable = nodes.where("usable")
+    usable = usable.withColumn("clique", clique_of(F.col("vector"), find_centers(usable), threshold))
+    links = materialize(_joined_links(usable, subspaces, part_rows).union(_clique_links(usable)), "vector_links")
     degrees = aggregate(links, ["node"], {"n_links": "sum(n_links)"})
     return name_groups(nodes.drop("vector"), links).join(degrees, "node", "left")
 
 
+def _joined_links(nodes: DataFrame, subspaces: Callable[[int], Subspaces], part_rows: int) -> DataFrame:
+    """From each tile, per linked ``node``, an ``other`` that it is connected to and the ``n_links`` found there."""
+    placed = nodes.withColumn("cells", map_slices(F.col("vector"), partial(_cells, subspaces), "array<bigint>"))
+    bucket = {"n_dims": "size(vector)", "cell": "explode(cells)"}
+    entries = project(placed, ["node", "copies", "clique", "vector"], bucket)
+    tiles = arrange_tiles(entries, list(bucket), "node", part_rows, f"nullif(clique, {NO_CLIQUE})")
+    return tiles.mapInArrow(partial(_link_tiles, subspaces), "node bigint, other bigint, n_links bigint")
+
+
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    """The same for the links within cliques, of which there are no more than centers."""
+    members = materialize(nodes.where(f"clique != {NO_CLIQUE}").select("node", "copies", "clique"), "clique_members")
+    totals = F.broadcast(aggregate(members, ["clique"], {"other": "min(node)", "total": "sum(copies)"}))
+    return project(members.join(totals, "clique"), ["node", "other"], {"n_links": "total - copies"})
+
+
 def _grid_depth(n_vectors: int, threshold: float, block_dims: int, part_rows: int) -> int:
     """How often to halve each block so that evenly spread vectors fill about three quarters of a part in each cell."""
     # Half the radius of the range join, in standard deviations of a coordinate. Narrower cells only add copies.
@@ -101,23 +116,22 @@ def _grid_depth(n_vectors: int, threshold: float, block_dims: int, part_rows: in
 
 
 def _cells(subspaces: Callable[[int], Subspaces], vectors: pa.ListArray) -> pa.ListArray:
-    lengths, found = vectors.value_lengths().to_numpy(), []
-    for n_dims in np.unique(lengths).tolist():
-        space, rows = subspaces(n_dims), np.flatnonzero(lengths == n_dims)
-        matrix = vectors.take(rows).flatten().to_numpy().reshape(-1, n_dims)
-        for block, points in enumerate(space.blocks(rescaled(matrix))):
+    found = []
+    for rows, matrix in by_length(vectors):
+        space = subspaces(matrix.shape[1])
+        for block, points in enumerate(space.blocks(matrix)):
             members, cells = space.cells_near(block, points)
             found.append([rows[members], cells])
     rows, cells = np.hstack(found)
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), cells[np.argsort(rows, kind="stable")])
 
 
-def _links(subspaces: Callable[[int], Subspaces], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_tiles(subspaces: Callable[[int], Subspaces], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, offsets in whole_tiles(batches, ["n_dims", "cell"]):
         for tile in (rows[start:end] for start, end in pairwise(offsets) if end - start > 1):
             n_dims, cell, low, high = (tile[name][0].as_py() for name in ("n_dims", "cell", "low_part", "high_part"))
             vectors, nodes = tile["vector"].flatten().to_numpy().reshape(-1, n_dims), tile["node"].to_numpy()
-            n_low = None if low == high else tile["in_high"].false_count
-            n_links, roots = subspaces(n_dims).link_tile(cell, vectors, tile["copies"].to_numpy(), n_low)
+            sides = pairings(tile["clique"].to_numpy(), None if low == high else tile["in_high"].to_numpy(False))
+            n_links, roots = subspaces(n_dims).link_tile(cell, vectors, tile["copies"].to_numpy(), sides)
             linked = n_links > 0
             yield pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]], "n_links": n_links[linked]})

@@ -1,16 +1,20 @@
 """The geometry of a subspace pigeonhole join: rotation, blocks, grid cells, and the links within one tile."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 
 from lendprint.kernels.graph import merge_roots
 from lendprint.llm.kernels.arrays import expand_ranges
 
+NO_CLIQUE = -1
+
 # Length of a rotated vector. Its coordinates are rounded to integers, small enough for float32 to hold every squared
 # distance exactly, so all tasks agree on which of them a pair belongs to.
 _LENGTH = 2000
@@ -19,7 +23,20 @@ _STRIP_ROWS, _STRIP_COLUMNS = 128, 2048
 _PAIRS_AT_ONCE = 16_384
 
 
-def rescaled(vectors: np.ndarray) -> np.ndarray:
+def by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that vectors have, their row numbers and their matrix. Null vectors are left out."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    for n_dims in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == n_dims)
+        yield rows, vectors.take(rows).flatten().to_numpy().reshape(-1, n_dims)
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    vectors = _rescaled(vectors)
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+
+
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """In double precision, each times the power of two that keeps its squares from overflowing or vanishing."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors.astype(np.float64), -exponents)
@@ -58,7 +75,7 @@ class Subspaces:
     def blocks(self, vectors: np.ndarray) -> np.ndarray:
         """``[block, vector, axis]`` after a randomized Hadamard rotation, which evens out the blocks' shares."""
         rotated = np.zeros((self.width, len(vectors)))
-        rotated[: self.n_dims] = vectors.T / np.sqrt((vectors * vectors).sum(axis=1))
+        rotated[: self.n_dims] = unit_vectors(vectors).T
         for signs in np.random.RandomState(0).choice([-1.0, 1.0], (_ROTATION_ROUNDS, self.width, 1)):
             rotated *= signs / math.sqrt(self.width)
             for level in range(self.width.bit_length() - 1):
@@ -87,16 +104,19 @@ class Subspaces:
             left = np.maximum(left[owners] - gaps**2, 0)
         return rows, cells
 
-    def link_tile(self, cell: int, vectors: np.ndarray, copies: np.ndarray, n_low: int | None) -> tuple[np.ndarray, ...]:
+    def link_tile(
+        self, cell: int, vectors: np.ndarray, copies: np.ndarray, pairings: Iterable[tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Per vector, the copies of those that this tile links it to, and the first vector that it connects it to.
 
-        If ``n_low`` is set, only pairs of one of the first ``n_low`` vectors and a later one count. A pair belongs to
-        the first block in which it is within the budget and to the cell of its midpoint there, so to one tile only.
+        Each of the ``pairings`` names two disjoint sets of vectors to join, or one set twice. A pair belongs to the
+        first block in which it is within the budget and to the cell of its midpoint there, so to one tile only.
         """
-        block, vectors = cell >> self.depth, rescaled(vectors)
+        block, vectors = cell >> self.depth, _rescaled(vectors)
         blocks, norms = self.blocks(vectors), np.sqrt((vectors * vectors).sum(axis=1))
         n_links, roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
-        for a, b in _rebatched(self._range_join(blocks[block], n_low)):
+        candidates = chain.from_iterable(self._range_join(blocks[block], *sides) for sides in pairings)
+        for a, b in _rebatched(candidates):
             for earlier in blocks[:block]:
                 apart = ((earlier[a] - earlier[b]) ** 2).sum(axis=1) > self.budget
                 a, b = a[apart], b[apart]
@@ -109,27 +129,36 @@ class Subspaces:
             roots = merge_roots(roots, a, b)
         return n_links, roots
 
-    def _range_join(self, points: np.ndarray, n_low: int | None) -> Iterator[np.ndarray]:
+    def _range_join(self, points: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
         """The pairs within the budget: a sweep along the last axis, with one matrix product for each strip."""
-        sweep = points[:, -1]
-        rows = columns = np.argsort(sweep)
-        if n_low is not None:
-            rows, columns = rows[rows < n_low], rows[rows >= n_low]
+        sweep, is_self_join = points[:, -1], rows is columns
+        rows, columns = (side[np.argsort(sweep[side], kind="stable")] for side in (rows, columns))
         squares, ones = (points * points).sum(axis=1), np.ones(len(points), np.float32)
         row_terms = np.column_stack([points, squares - self.budget, ones])[rows]
         column_terms = np.column_stack([-2 * points, ones, squares])[columns]
         reach, sorted_sweep = math.isqrt(self.budget), sweep[columns]
         for top in range(0, len(rows), _STRIP_ROWS):
             strip = rows[top : top + _STRIP_ROWS]
-            first = top if n_low is None else np.searchsorted(sorted_sweep, sweep[strip[0]] - reach)
+            first = top if is_self_join else np.searchsorted(sorted_sweep, sweep[strip[0]] - reach)
             last = np.searchsorted(sorted_sweep, sweep[strip[-1]] + reach, "right")
             for start in range(first, last, _STRIP_COLUMNS):
                 excess = row_terms[top : top + _STRIP_ROWS] @ column_terms[start : min(start + _STRIP_COLUMNS, last)].T
                 i, j = np.divmod(np.flatnonzero(excess <= 0), excess.shape[1])
-                once = top + i < start + j if n_low is None else slice(None)
+                once = top + i < start + j if is_self_join else slice(None)
                 yield np.stack([strip[i[once]], columns[start + j[once]]])
 
 
+def pairings(cliques: np.ndarray, in_high: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sets of a tile's vectors to join: all pairs, or those across its two halves, except within a clique."""
+    for clique in np.unique(cliques):
+        own = cliques == clique
+        if in_high is not None:
+            yield np.flatnonzero(own & ~in_high), np.flatnonzero(in_high & (~own | (clique == NO_CLIQUE)))
+            continue
+        members = np.flatnonzero(own)
+        yield members, members if clique == NO_CLIQUE else np.flatnonzero(cliques < clique)
+
+
 def _rebatched(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """The same pairs in batches of about ``_PAIRS_AT_ONCE``."""
     pending, size = [], 0

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendprint.llm import queries, queries_sql
+from lendprint.llm.cliques import clique_of, find_centers
 from lendprint.llm.embeddings import near_duplicate_vectors
-from lendprint.llm.kernels.subspaces import Subspaces
+from lendprint.llm.kernels.subspaces import NO_CLIQUE, Subspaces, pairings
 from lendprint.session import MAX_GROUP_ROWS
 from tests.llm.support import smallest_reachable
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, settings
@@ -17,7 +18,8 @@ def clustered(seed, count, n_dims, noise):
     """Vectors of any length around a few centers, so that many cosines fall on either side of the threshold."""
     draw = np.random.default_rng(seed)
     centers = draw.normal(size=(8, n_dims))[draw.integers(0, 8, count)]
-    return (centers + noise * draw.uniform(0.5, 1.5, (count, 1)) * draw.normal(size=(count, n_dims))) * draw.uniform(0.1, 9, (count, 1))
+    deviations = noise * draw.uniform(0.5, 1.5, (count, 1)) * draw.normal(size=(count, n_dims))
+    return (centers + deviations) * draw.uniform(0.1, 9, (count, 1))
 
 
 def linked_pairs(vectors, threshold):
@@ -41,18 +43,24 @@ def test_every_link_belongs_to_exactly_one_cell(n_dims, threshold, block_dims, d
         rows, cells = space.cells_near(block, points)
         for cell in np.unique(cells).tolist():
             members = rows[cells == cell]
-            n_links[members] += space.link_tile(cell, vectors[members], np.ones(len(members), np.int64), None)[0]
+            everyone = pairings(np.full(len(members), NO_CLIQUE), None)
+            n_links[members] += space.link_tile(cell, vectors[members], np.ones(len(members), np.int64), everyone)[0]
     assert n_links.any() and (n_links == linked_pairs(vectors, threshold).sum(axis=1)).all()
 
 
-def test_groups_match_brute_force_with_split_cells_and_a_third_of_the_rows_alike(spark):
-    vectors = clustered(7, 180, 16, 0.3)
+@pytest.mark.parametrize("part_rows", [40, 1000], ids=["split_cells", "whole_cells"])
+def test_groups_match_brute_force_with_many_copies_and_a_large_clique(spark, part_rows):
+    vectors, draw = clustered(7, 360, 16, 0.3), np.random.default_rng(8)
     vectors[:30] = vectors[0]
-    vectors[30:60] = vectors[0] * np.random.default_rng(8).normal(1, 0.01, (30, 16))
-    linked = linked_pairs(vectors, 0.95)
+    vectors[30:150] = vectors[0] * (1 + draw.normal(size=(120, 16)) * draw.uniform(0, 0.3, (120, 1)))
+    vectors[150:200] = vectors[-1] * draw.normal(1, 0.01, (50, 16))
+    table, linked = table_of(spark, range(len(vectors)), list(vectors)), linked_pairs(vectors, 0.95)
+    cliques = clique_of(table["embedding"], find_centers(table.selectExpr("embedding AS vector")), 0.95)
+    assert 120 < table.where(cliques != NO_CLIQUE).count() < 190
+
     groups = smallest_reachable(range(len(vectors)), lambda a, b: linked[a, b])
-    with settings(spark, {MAX_GROUP_ROWS: 25, "spark.sql.execution.arrow.maxRecordsPerBatch": 40}):
-        rows = by_key(near_duplicate_vectors(table_of(spark, range(180), list(vectors)), part_rows=40), "vec_id")
+    with settings(spark, {MAX_GROUP_ROWS: 25, "spark.sql.execution.arrow.maxRecordsPerBatch": part_rows}):
+        rows = by_key(near_duplicate_vectors(table, part_rows=part_rows), "vec_id")
     sizes = list(groups.values())
     assert {vec_id: tuple(row.values())[1:] for vec_id, row in rows.items()} == {
         vec_id: (linked[vec_id].sum(), group, vec_id == group, sizes.count(group)) for vec_id, group in groups.items()
@@ -83,7 +91,7 @@ def test_an_empty_table_and_bad_settings(spark):
 
 
 def test_the_query_matches_its_statement(spark, tmp_path):
-    vectors = pa.array(list(clustered(9, 120, 64, 0.25).astype(np.float32)) + [None, [0.0] * 64], pa.list_(pa.float32()))
+    vectors = pa.array([*clustered(9, 120, 64, 0.25).astype(np.float32), None, [0.0] * 64], pa.list_(pa.float32()))
     pq.write_table(pa.table({"vec_id": range(len(vectors)), "embedding": vectors}), tmp_path / "embeddings.parquet")
     expected = run_sql(tmp_path, queries_sql.EMBEDDING_GROUPS)
     assert 10 < sum(row["kept"] for row in expected) < 100
