@@ -18,10 +18,17 @@ from lendprint.llm.tasks import unused_name
 
 ROUNDS = 10
 
-# A character of a mailbox name is replaced by one of its own range.
+# A character of a mailbox name or account number is replaced by one of its own range.
 _CHARACTER_RANGES = ("09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ", "Āſ", "АЯ", "ая")
 _MAILBOX_CHARACTER = "[" + "".join(f"{first}-{last}" for first, last in _CHARACTER_RANGES) + "ßÿ._%+-]"
 
+# The length of an IBAN, and the countries whose numbers have it.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|NL", 19: "SI", 20: "AT|EE|LT|LU", 21: "CH|HR|LI|LV", 22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC", 28: "CY|HU|PL", 31: "MT",
+}
+
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 # Dates are permuted among the days of two centuries, whose number is the product of the two radices.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
 
@@ -46,10 +53,12 @@ def pseudonymize(
     """Replace the personal data in each whole text, and add an array of the ``kind`` and ``pseudonym`` of each value.
 
     - ``card``: 13 to 19 digits that pass the Luhn check. The first digit stays and the check digit is recomputed.
+    - ``iban``: a European account number that passes the mod-97 check. The country stays, the check is recomputed.
     - ``ssn``: a US social security number with a possible area, group and serial.
     - ``phone``: North American, or international with a plus sign. The country code stays.
     - ``ipv4``: four octets up to 255. Each keeps its number of digits.
-    - ``date``: a calendar day of 1900 to 2099, as 2024-03-25, 25.03.2024 or 03/25/2024 (see ``day_first``).
+    - ``date``: a calendar day of 1900 to 2099, as 2024-03-25, 25.03.2024, 03/25/2024 (see ``day_first``),
+      March 25, 2024 or 25 March 2024.
     - ``email``: letters and digits before the @ change within their alphabets. The domain stays.
 
     Whatever fails its check is left alone, as is a null or empty text, whose array is empty. Every row is kept, and a
@@ -60,7 +69,7 @@ def pseudonymize(
 
 
 def reveal(docs: DataFrame, key: str, text_col: str = "text", day_first: bool = False) -> DataFrame:
-    """Undo ``pseudonymize``. The texts come back exactly, except that a day or month may gain a leading zero."""
+    """Undo ``pseudonymize``. The texts come back exactly, except for leading zeros of days and months."""
     revealed = unused_name(docs, "_revealed")
     return _rewrite(docs, key, text_col, revealed, day_first, forwards=False).drop(revealed)
 
@@ -71,7 +80,7 @@ def _rewrite(docs: DataFrame, key: str, text_col: str, output_col: str, day_firs
     email, numbers = _email(), _numbers(day_first)
     # A number is no part of a word or of a dotted sequence, though a date may go on into a time.
     any_number = "|".join(layout.pattern for layout in numbers)
-    alone = rf"(?=[0-9+(])(?<![0-9A-Za-z]|[0-9]\.)(?:{any_number})(?:(?=T[0-9]{{2}}:)|(?![0-9A-Za-z]|\.[0-9]))"
+    alone = rf"(?=[0-9+(A-Z])(?<![0-9A-Za-z]|[0-9]\.)(?:{any_number})(?:(?=T[0-9]{{2}}:)|(?![0-9A-Za-z]|\.[0-9]))"
     pattern, text = literal(f"{email.pattern}|{alone}"), f"string({quoted(text_col)})"
 
     secret = hashlib.sha256(key.encode()).hexdigest()
@@ -83,7 +92,8 @@ def _rewrite(docs: DataFrame, key: str, text_col: str, output_col: str, day_firs
         text_col: F.expr(f"IF(size({found}) = 0, {text}, {rewritten})"),
         output_col: F.expr(f"filter({found}, candidate -> candidate.kind IS NOT NULL)"),
     }
-    return docs.withColumn(found, F.expr(f"transform({candidates}, value -> {replace})")).withColumns(columns).drop(found)
+    replaced = docs.withColumn(found, F.expr(f"transform({candidates}, value -> {replace})"))
+    return replaced.withColumns(columns).drop(found)
 
 
 def _replacement(formats: Sequence[_Format], permute: Callable[[str, str], str]) -> str:
@@ -116,21 +126,18 @@ def _feistel(symbols: str, secret: str, tweak: str, forwards: bool) -> str:
 
 
 def _email() -> _Format:
-    alphabets = ("".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in _CHARACTER_RANGES)
-    own = f"coalesce(get(filter(array({', '.join(map(literal, alphabets))}), chars -> contains(chars, c)), 0), c)"
-    mailbox = "split(substring_index(value, '@', 1), '')"
-    letters = f"zip_with({mailbox}, permuted, (c, symbol) -> substr({own}, symbol.digit + 1, 1))"
+    mailbox = "substring_index(value, '@', 1)"
     return _Format(
         "email",
         rf"(?<!{_MAILBOX_CHARACTER}){_MAILBOX_CHARACTER}{{1,256}}+@(?:[\p{{L}}0-9-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}",
-        f"transform({mailbox}, c -> {_let('alphabet', own, _symbol('instr(alphabet, c) - 1', 'length(alphabet)'))})",
-        f"concat(array_join({letters}, ''), '@', substring_index(value, '@', -1))",
+        _character_symbols(mailbox),
+        f"concat({_permuted_characters(mailbox)}, '@', substring_index(value, '@', -1))",
     )
 
 
 def _numbers(day_first: bool) -> list[_Format]:
-    slashed = "dmy" if day_first else "mdy"
-    return [_ipv4(), _card(), _ssn(), _date("ymd", "-"), _date("dmy", "."), _date(slashed, "/"), _phone()]
+    dates = [_numeric_date("ymd", "-"), _numeric_date("dmy", "."), _numeric_date("dmy" if day_first else "mdy", "/")]
+    return [_ipv4(), _card(), _iban(), _ssn(), *dates, _written_date(), _phone()]
 
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -139,8 +146,8 @@ _PERMUTED_DIGITS = "array_join(CAST(permuted.digit AS array<string>), '')"
 
 
 def _card() -> _Format:
-    check_digit = _luhn_sum("concat(body, '0')")
-    digits = _let("body", f"concat(left(value, 1), {_PERMUTED_DIGITS})", f"concat(body, string(pmod(-{check_digit}, 10)))")
+    unchecked_sum = _luhn_sum("body || '0'")
+    digits = _let("body", f"left(value, 1) || {_PERMUTED_DIGITS}", f"body || string(pmod(-{unchecked_sum}, 10))")
     return _Format(
         "card",
         r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
@@ -155,9 +162,29 @@ def _luhn_sum(digits: str) -> str:
     return f"aggregate(transform(split(reverse({digits}), ''), (d, place) -> {weighted}), 0L, (total, d) -> total + d)"
 
 
+def _iban() -> _Format:
+    def remainder(text: str) -> str:
+        step = "(rest * IF(c < 'A', 10, 100) + int(conv(c, 36, 10))) % 97"
+        return f"aggregate(split({text}, ''), 0, (rest, c) -> {step})"
+
+    patterns = (
+        f"(?:{countries})(?!0[01]|99)[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    account, unchecked = "replace(substr(value, 5), ' ', '')", remainder("body || left(value, 2) || '00'")
+    whole = _let("body", _permuted_characters(account), f"printf('%s%02d%s', left(value, 2), 98 - {unchecked}, body)")
+    return _Format(
+        "iban",
+        f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(patterns)})",
+        _character_symbols(account),
+        _interleave("split(value, '[^ ]')", f"split({whole}, '')"),
+        f"{remainder(f'{account} || left(value, 4)')} = 1",
+    )
+
+
 def _ssn() -> _Format:
     area, group, serial = (f"{_FIELDS}[{n}]" for n in range(3))
-    symbols = [_symbol(f"{area} - IF({area} > 666, 2, 1)", 898), _symbol(f"{group} - 1", 99), _symbol(f"{serial} - 1", 9999)]
+    symbols = map(_symbol, (f"{area} - IF({area} > 666, 2, 1)", f"{group} - 1", f"{serial} - 1"), (898, 99, 9999))
     new_area = "permuted[0].digit + IF(permuted[0].digit >= 665, 2, 1)"
     return _Format(
         "ssn",
@@ -193,22 +220,36 @@ def _ipv4() -> _Format:
     )
 
 
-def _date(order: str, separator: str) -> _Format:
+def _numeric_date(order: str, separator: str) -> _Format:
     """The layout whose fields stand in ``order``, a permutation of 'ymd'."""
-    fields = ", ".join(f"{_FIELDS}[{order.index(field)}]" for field in "ymd")
-    day = f"try_cast(format_string('%04d-%d-%d', {fields}) AS date)"
-    number, (low, high) = f"datediff({day}, DATE'{_FIRST_DAY}')", _DAY_RADICES
     width = "IF(length(value) = 10, '%02d', '%d')"
     parts = {"y": "string(year(new))", "m": f"printf({width}, month(new))", "d": f"printf({width}, day(new))"}
+    return _date(
+        f"[{separator}]".join("[0-9]{4}" if field == "y" else "[0-9]{1,2}" for field in order),
+        [f"{_FIELDS}[{order.index(field)}]" for field in "ymd"],
+        f"concat_ws('{separator}', {', '.join(parts[field] for field in order)})",
+    )
+
+
+def _written_date() -> _Format:
+    months = f"split('{_MONTHS}', '[|]')"
+    month, day = f"array_position({months}, regexp_substr(value, '[A-Za-z]+'))", "int(regexp_substr(value, '[0-9]+'))"
+    template = "IF(contains(value, ','), '%1$s %2$d, %3$d', '%2$d %1$s %3$d')"
+    return _date(
+        f"(?:(?:{_MONTHS}) [0-9]{{1,2}},|[0-9]{{1,2}} (?:{_MONTHS})) [0-9]{{4}}",
+        ["int(right(value, 4))", month, day],
+        f"printf({template}, element_at({months}, month(new)), day(new), year(new))",
+    )
+
+
+def _date(pattern: str, year_month_day: Sequence[str], render_new: str) -> _Format:
+    day = f"try_cast(printf('%04d-%d-%d', {', '.join(year_month_day)}) AS date)"
+    number, (low, high) = f"datediff({day}, DATE'{_FIRST_DAY}')", _DAY_RADICES
     return _Format(
         "date",
-        f"[{separator}]".join("[0-9]{4}" if field == "y" else "[0-9]{1,2}" for field in order),
+        pattern,
         f"array({_symbol(f'{number} % {low}', low)}, {_symbol(f'{number} div {low}', high)})",
-        _let(
-            "new",
-            f"date_add(DATE'{_FIRST_DAY}', permuted[0].digit + {low} * permuted[1].digit)",
-            f"concat_ws('{separator}', {', '.join(parts[field] for field in order)})",
-        ),
+        _let("new", f"date_add(DATE'{_FIRST_DAY}', permuted[0].digit + {low} * permuted[1].digit)", render_new),
         f"{day} >= DATE'{_FIRST_DAY}' AND {day} <= DATE'{_LAST_DAY}'",
     )
 
@@ -226,6 +267,22 @@ def _decimal_symbols(digits: str) -> str:
     return f"transform(split({digits}, ''), d -> {_symbol('d', 10)})"
 
 
+def _alphabet_of(character: str) -> str:
+    alphabets = ("".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in _CHARACTER_RANGES)
+    holding = f"filter(array({', '.join(map(literal, alphabets))}), chars -> contains(chars, {character}))"
+    return f"coalesce(get({holding}, 0), {character})"
+
+
+def _character_symbols(text: str) -> str:
+    symbol = _let("alphabet", _alphabet_of("c"), _symbol("instr(alphabet, c) - 1", "length(alphabet)"))
+    return f"transform(split({text}, ''), c -> {symbol})"
+
+
+def _permuted_characters(text: str) -> str:
+    character = f"substr({_alphabet_of('c')}, symbol.digit + 1, 1)"
+    return f"array_join(zip_with(split({text}, ''), permuted, (c, symbol) -> {character}), '')"
+
+
 def _with_digits(digits: str) -> str:
     """``value`` with its digits replaced one by one and its punctuation kept."""
     return _interleave("split(value, '[0-9]')", f"split({digits}, '')")

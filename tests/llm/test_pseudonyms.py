@@ -18,6 +18,8 @@ VALUES = {
     "4111-1111-1111-1111": "card",
     "3782 822463 10005": "card",
     "6011000990139424009": "card",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "GB82WEST12345698765432": "iban",
     "123-45-6789": "ssn",
     "+1 (136) 555-7479": "phone",
     "136-555-7479": "phone",
@@ -36,7 +38,7 @@ VALUES = {
     "josé_müller@example.de": "email",
 }
 DECOYS = [
-    "4111111111111112",
+    "4111111111111112 GB83WEST12345698765432 February 30, 2020 or May 2020",
     "666-45-6789 000-45-6789 123-00-6789",
     "256.1.1.1 1.2.3.4.5 version 4.0.",
     "2023-02-29 1899-12-31 13/13/2020 0000-00-00",
@@ -72,6 +74,8 @@ def test_a_pseudonym_is_another_valid_value_in_the_same_layout(pseudonyms):
         assert pseudonym != value and layout(pseudonym) == layout(value)
         if VALUES[value] == "card":
             assert luhn_holds(pseudonym) and pseudonym[0] == value[0]
+        if VALUES[value] == "iban":
+            assert int("".join(str(int(c, 36)) for c in pseudonym[4:].replace(" ", "") + pseudonym[:4])) % 97 == 1
         if VALUES[value] == "ipv4":
             assert max(map(int, pseudonym.split("."))) <= 255
     assert pseudonyms["+44 20 7946 0958"].startswith("+44 ") and pseudonyms["+45 32123456"].startswith("+45 ")
@@ -120,9 +124,10 @@ def test_neighboring_values_and_the_end_of_a_very_long_text_are_found(spark, pse
     assert row["text"] == " ".join([filler, *map(pseudonyms.get, neighbors)])
 
 
-def test_slashed_dates_can_put_the_day_first(spark, pseudonyms):
-    (row,) = replaced(spark, ["29/02/2024"], day_first=True)
-    assert row["text"] == pseudonyms["29.02.2024"].replace(".", "/")
+def test_dates_can_name_the_month_or_put_the_day_first(spark, pseudonyms):
+    (row,) = replaced(spark, ["29/02/2024; February 29, 2024; 29 February 2024"], day_first=True)
+    new = date.fromisoformat(pseudonyms["2024-02-29"])
+    assert row["text"] == f"{new:%d/%m/%Y}; {new:%B} {new.day}, {new.year}; {new.day} {new:%B %Y}"
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, pseudonyms):
