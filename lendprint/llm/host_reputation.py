@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendprint.functions.sql import is_one_of, literal, matches, quoted
-from lendprint.llm.tasks import column, unused_name
+from lendprint.llm.tasks import column, pack_row, unpack_row
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.skew import BY_INPUT_SPLIT, HeavyKeys, skew_join
 from lendprint.scratch import materialize, materialize_result
@@ -89,7 +89,8 @@ def host_reputation(
     which the rate exceeds with the given ``confidence``. Without any label the rate is one half. URLs without a host
     form the site ''.
     """
-    outcomes = pages.select(F.expr(_site(url_host(quoted(url_col)))), column(bad_col).cast("boolean")).toDF("site", "bad")
+    site = F.expr(_site(url_host(quoted(url_col))))
+    outcomes = pages.select(site, column(bad_col).cast("boolean")).toDF("site", "bad")
     counts = aggregate(outcomes, ["site"], {"n_labelled": "count(bad)", "n_bad": "count_if(bad)"})
     sites = with_columns(counts, {**_ancestors(public_suffixes), "n": "double(n_labelled)", "bad": "double(n_bad)"})
 
@@ -121,9 +122,9 @@ def judge_urls(
     bound of its site in ``reputation`` exceeds ``max_bad_rate``, and allowed if the site is not listed. A null URL, or
     one without ``://``, has an empty host and path. Every row is kept; columns of the added names are replaced.
     """
-    row, url = unused_name(pages, "_row"), f"string({quoted(url_col)})"
-    parsed = pages.select(F.struct("*").alias(row), F.expr(url_host(url)), F.expr(url_path(url)))
-    located = with_columns(parsed.toDF(row, "host", "path"), {"site": _site("host")})
+    url = f"string({quoted(url_col)})"
+    parsed = pack_row(pages, {"host": F.expr(url_host(url)), "path": F.expr(url_path(url))})
+    located = with_columns(parsed, {"site": _site("host")})
     rates = reputation.select("site", "bad_rate", "bad_rate_low")
     rated = skew_join(located, rates, ["site"], HeavyKeys.find(located, ["site"]), BY_INPUT_SPLIT)
 
@@ -137,8 +138,7 @@ def judge_urls(
         "bad_rate": "bad_rate",
         "bad_rate_low": "bad_rate_low",
     }
-    kept = {name: f"{row}.{quoted(name)}" for name in pages.columns if name.lower() not in added}
-    return project(rated, [], {**kept, **added})
+    return unpack_row(rated, added)
 
 
 def _site(host: str) -> str:
@@ -176,7 +176,8 @@ def _prior_strength(children: DataFrame, parent: str) -> float:
         "utmost": "sum(w) - sum(w * w) / sum(w)",
     }
     families = aggregate(weighted, [parent], moments).where("siblings > 1")
-    excess, room = families.selectExpr("sum(scatter - p * (1 - p) * noise)", "sum(p * (1 - p) * (utmost - noise))").first()
+    totals = families.selectExpr("sum(scatter - p * (1 - p) * noise)", "sum(p * (1 - p) * (utmost - noise))")
+    excess, room = totals.first()
     if room is None or room < 1e-9:
         return DEFAULT_STRENGTH
     return min(max(room / excess - 1, MIN_STRENGTH), MAX_STRENGTH) if excess > 0 else MAX_STRENGTH

@@ -9,6 +9,7 @@ from lendprint.llm.language import identify_language, train_language_model
 from lendprint.llm.pseudonyms import pseudonymize
 from lendprint.llm.sharding import assign_shards, shard_of
 from lendprint.llm.simhash import near_duplicate_groups
+from lendprint.llm.tasks import spread
 from lendprint.llm.token_counts import build_length_table, count_tokens
 from lendprint.llm.vocabularies import read_ranks, vocabulary_path
 from lendprint.operators.frames import project
@@ -48,7 +49,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "text_crc32": "crc32(coalesce(text, ''))",
         "law": "'key'",
     }
-    placed = assign_shards(project(_texts(spark, data_dir), ["doc_id"], measures), SHARDS)
+    placed = assign_shards(project(read_table(spark, data_dir, "documents"), ["doc_id"], measures), SHARDS)
     return placed.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
@@ -67,7 +68,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model of the documents that are not held out."""
-    docs = project(read_table(spark, data_dir, "documents"), ["doc_id", "text", "lang"], {"held_out": IS_HELD_OUT})
+    docs = _texts(spark, data_dir, "lang").selectExpr("*", f"{IS_HELD_OUT} AS held_out")
     model = train_language_model(docs.where("NOT held_out"))
     return identify_language(docs.drop("lang"), model).drop("text")
 
@@ -95,5 +96,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items", "matches")
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *others))

@@ -4,10 +4,14 @@ A row's shard follows from its key and the number of shards, with no ring or tab
 moves only the share (m - n) / m of the keys, all of them into the new shards.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendprint.llm.tasks import column, unused_name
+from lendprint.llm.tasks import column, pack_row, unpack_row
+from lendprint.operators.frames import aggregate, project
+from lendprint.operators.ordered import row_number, scan_groups
+from lendprint.operators.skew import BY_INPUT_SPLIT, HeavyKeys, skew_join
+from lendprint.scratch import materialize
 from lendprint.session import MAX_BROADCAST_ROWS, shuffle_partitions
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
@@ -44,28 +48,27 @@ def shard_of(key_col: str, shards: int) -> Column:
 def assign_shards(df: DataFrame, shards: int, key_col: str = "doc_id", id_col: str | None = None) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, numbered from 0 without gaps in a fixed pseudo-random order.
 
-    The order follows from ``id_col``, by default the key; name one if many rows share a key. Rows with the same id,
-    null included, get neighboring slots. Every row is kept, and columns of the two names are replaced.
+    The order follows from ``id_col``, by default the key. Rows with the same id, null included, get neighboring slots
+    in no fixed order, however many they are. Every row is kept, and columns of the two names are replaced.
 
     No task sorts a whole shard: shards are cut into ranges of the order, and counts of the ranges give their offsets.
-    ``df`` is read twice for that, so it must give the same rows each time.
+    ``df`` is read more than once for that, so it must give the same rows each time.
     """
-    spark = df.sparkSession
-    range_bits = max(1, (_RANGES_PER_TASK * shuffle_partitions(spark) // (1 if id_col else shards)).bit_length())
+    spark, cell = df.sparkSession, ["shard", "part"]
+    range_bits = max(1, (_RANGES_PER_TASK * shuffle_partitions(spark) // shards).bit_length())
     row_id = column(id_col or key_col).cast("string")
     draw = F.xxhash64(F.lit("slot"), row_id)
-    shard, part, order, offset = (unused_name(df, name) for name in ("_shard", "_range", "_order", "_offset"))
-    placed = df.withColumns(
-        {shard: shard_of(key_col, shards), part: F.shiftright(draw, 64 - range_bits), order: F.struct(draw, row_id)}
-    )
+    position = {"part": F.shiftright(draw, 64 - range_bits), "draw": draw, "id": row_id}
+    placed = pack_row(df, {"shard": shard_of(key_col, shards), **position, "split": F.expr(BY_INPUT_SPLIT)})
 
-    so_far = F.sum("count").over(Window.partitionBy(shard).orderBy(part))
-    offsets = placed.groupBy(shard, part).count().select(shard, part, (so_far - F.col("count")).alias(offset))
+    counts = materialize(aggregate(placed, cell, {"n": "count(1)"}), "range_counts")
+    offsets = project(counts, cell, {"earlier": "sum(n) OVER (PARTITION BY shard ORDER BY part) - n"})
     if shards << range_bits <= MAX_BROADCAST_ROWS.of(spark):
         offsets = F.broadcast(offsets)
-    slot = F.col(offset) + F.row_number().over(Window.partitionBy(shard, part).orderBy(order)) - 1
-    numbered = placed.join(offsets, [shard, part], "left").withColumns({"shard": F.col(shard), "slot": slot})
-    return numbered.drop(shard, part, order, offset)
+    heavy = HeavyKeys.find(counts, cell, weight="n")
+    numbered = scan_groups(placed, cell, ["draw", "id", "split"], heavy, {"place": row_number()})
+    joined = skew_join(numbered, offsets, cell, heavy, "place")
+    return unpack_row(joined, {"shard": "shard", "slot": "earlier + place - 1"})
 
 
 def shard_moves(df: DataFrame, shards: int, new_shards: int, key_col: str = "doc_id") -> DataFrame:

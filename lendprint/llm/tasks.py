@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Generic, TypeVar
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendprint.functions.sql import quoted
+from lendprint.operators.frames import project
+from lendprint.sources.files import hadoop_path
 
 # Bytes, or list elements, that a routine gets at once. Its working memory is a small multiple of this.
 SLICE_SIZE = 1 << 20
+# A Parquet file of this size may be a single row group, which cannot be split, and is yet worth several tasks.
+_UNSPLIT_FILE_BYTES = range(4 << 20, 128 << 20)
 
 State = TypeVar("State")
 
@@ -44,6 +49,16 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def spread(table: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Deal a table of fewer, and smaller, files than would keep all cores busy out to them. Others are left alone."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return table
+    sizes = [system.getFileStatus(path).getLen() for system, path in (hadoop_path(spark, unquote(f)) for f in files)]
+    return table.repartition(cores, column(id_col)) if max(sizes) in _UNSPLIT_FILE_BYTES else table
+
+
 def slice_bounds(values: pa.Array) -> Iterator[slice]:
     """Cut strings or lists into runs of about ``SLICE_SIZE``. A value is never cut, so a long one exceeds it."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
@@ -84,3 +99,14 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     held = unused_name(df, "_fields")
     df = df.withColumn(held, struct)
     return df.withColumns({name: F.col(held)[name] for name in df.schema[held].dataType.names}).drop(held)
+
+
+def pack_row(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``columns`` beside one struct of all the given ones, whose names can then clash with nothing."""
+    return df.select(F.struct("*"), *columns.values()).toDF("given", *columns)
+
+
+def unpack_row(packed: DataFrame, added: Mapping[str, str]) -> DataFrame:
+    """The columns given to ``pack_row``, followed by the ``added`` ones, which replace those of the same names."""
+    names = [name for name in packed.schema["given"].dataType.names if name.lower() not in added]
+    return project(packed, [], {**{name: f"given.{quoted(name)}" for name in names}, **added})

@@ -27,7 +27,8 @@ def reputation(spark):
     rows = [row for n in range(12) for row in reviews(f"h{n}.junk.com", 8 + n % 3, 2 - n % 3)]
     rows += [row for n in range(240) for row in reviews(f"h{n % 4}.fine{n // 4}.com", n % 3, 10 - n % 3)]
     rows += reviews("new.junk.com", 0, n_open=3) + reviews("unlucky.fine0.com", 1) + reviews("rogue.fine1.com", 900, 20)
-    rows += reviews("Me@Shop.Example.co.uk.:8080", 0, 1) + reviews("192.0.2.1:80", 0, 1) + [(None, True), ("none", None)]
+    rows += reviews("Me@Shop.Example.co.uk.:8080", 0, 1) + reviews("192.0.2.1:80", 0, 1)
+    rows += [(None, True), ("none", None)]
     with settings(spark, {MAX_GROUP_ROWS: 8}):
         return host_reputation(frame(spark, rows, REVIEW))
 
@@ -75,8 +76,10 @@ def test_the_learned_prior_is_nearly_as_good_as_the_true_one(spark):
     n_bad = draw.binomial(sizes, rates)
     rows = [row for n in range(500) for row in reviews(f"h{n}.example.com", n_bad[n], sizes[n] - n_bad[n])]
     sites = by_key(host_reputation(frame(spark, rows, REVIEW)), "site")
-    means, bounds = (np.array([sites[f"h{n}.example.com"][name] for n in range(500)]) for name in ("bad_rate", "bad_rate_low"))
-    learned, ideal, raw = (((guess - rates) ** 2).mean() for guess in (means, (n_bad + 3) / (sizes + 10), n_bad / sizes))
+    hosts = [sites[f"h{n}.example.com"] for n in range(500)]
+    means, bounds = (np.array([host[name] for host in hosts]) for name in ("bad_rate", "bad_rate_low"))
+    guesses = means, (n_bad + 3) / (sizes + 10), n_bad / sizes
+    learned, ideal, raw = (((guess - rates) ** 2).mean() for guess in guesses)
     assert learned < 1.05 * ideal < raw / 2 and 0.93 < (rates > bounds).mean() < 0.99
 
 
@@ -94,7 +97,7 @@ def test_the_longest_fitting_rule_decides_whatever_other_columns_there_are(spark
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    types = {"url": "string", **dict.fromkeys(["site", "_row", "_salt", "Host"], "int")}
+    types = {"url": "string", **dict.fromkeys(["site", "given", "_salt", "Host"], "int")}
     rows = by_key(judge_urls(frame(spark, [(url, 1, 2, None, 4) for url in expected], types), reputation, RULES), "url")
     assert {url: tuple(row.values())[1:8] for url, row in rows.items()} == {
         url: (1, 2, None, *judgement) for url, judgement in expected.items()

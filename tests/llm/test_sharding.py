@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendprint.llm import queries, sharding
 from lendprint.llm.sharding import assign_shards, jump_hash, shard_moves
+from lendprint.session import MAX_GROUP_ROWS
 from tests.llm.support import DOC, documents, runs_python
 from tests.support import by_key, frame, rows_of, settings, write_parquet
 
@@ -60,12 +61,15 @@ def test_new_shards_take_only_their_share_and_nothing_else_moves(spark):
     assert {row["new_shard"] for row in moves} == {8, 9} and 700 < len(moves) < 900
 
 
-def test_null_repeated_and_hot_keys_and_clashing_columns(spark):
-    types = {"source": "string", "doc_id": "bigint", **dict.fromkeys(["_shard", "count", "slot"], "string")}
-    rows = [("hot", n % 40, "a", "b", "c") for n in range(90)] + [(key, None, "a", "b", "c") for key in (None, None, "")]
-    placed = rows_of(assign_shards(frame(spark, rows, types), 4, key_col="source", id_col="doc_id"))
+@pytest.mark.parametrize("id_col", ["doc_id", None])
+def test_null_repeated_and_hot_keys_and_clashing_columns(spark, id_col):
+    types = {"source": "string", "doc_id": "bigint", **dict.fromkeys(["given", "part", "Slot"], "string")}
+    rows = [("hot", n % 40) for n in range(90)] + [(None, None), (None, None), ("", None)]
+    table = frame(spark, [(*row, "a", "b", "c") for row in rows], types)
+    with settings(spark, {MAX_GROUP_ROWS: 4}):
+        placed = rows_of(assign_shards(table, 4, key_col="source", id_col=id_col))
     assert sum(assert_gapless(placed).values()) == len(rows) and len({(r["source"], r["shard"]) for r in placed}) == 3
-    assert all(list(row) == [*types, "shard"] and (row["_shard"], row["count"]) == ("a", "b") for row in placed)
+    assert Counter(tuple(row.values())[:-2] for row in placed) == Counter((*row, "a", "b") for row in rows)
     assert rows_of(assign_shards(documents(spark, []), 4)) == []
 
 
