@@ -93,11 +93,12 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str], trusted: st
 
 
 def _hash_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
-    scans = (with_columns(scan_fragments(spark, folder), {"replica": literal(name)}) for name, folder in replicas.items())
+    scans = (with_columns(scan_fragments(spark, replicas[name]), {"replica": literal(name)}) for name in replicas)
+    header = r"substring_index(fragment, '\r\n\r\n', 1)"
     measures = {
         "size": f"octet_length(fragment) + {len(RECORD_MARK)}L",
         "digest": f"unhex(sha2(concat(binary('{RECORD_MARK}'), binary(fragment)), 256))",
-        "target_uri": f"nullif(regexp_extract(substring_index(fragment, '\r\n\r\n', 1), {literal(_TARGET_URI)}, 1), '')",
+        "target_uri": f"nullif(regexp_extract({header}, {literal(_TARGET_URI)}, 1), '')",
     }
     file = ["replica", "file"]
     hashed = materialize(project(union_all(scans), [*file, "split", "position", "plain_size"], measures), "fragments")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
-from lendprint.llm.kernels.arrays import code_points, cut_bytes, flat_bytes, offsets_of
+from lendprint.llm.kernels.arrays import code_points, cut_bytes, flat_bytes
 
 # The split pattern of byte-level tokenizers, and the contractions that it names.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

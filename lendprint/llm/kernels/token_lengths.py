@@ -31,7 +31,8 @@ def pack_table(pre_tokens: pa.Array, lengths: Iterable[int]) -> tuple[np.ndarray
         _, first = np.unique(slots, return_index=True)
         placed = first[keys[slots[first], 1] == 0]
         keys[slots[placed]], values[slots[placed]] = waiting[placed], lengths[placed]
-        waiting, lengths, slots = (np.delete(rest, placed, axis=0) for rest in (waiting, lengths, (slots + 1) % n_slots))
+        waiting, lengths, slots = (np.delete(rest, placed, axis=0) for rest in (waiting, lengths, slots))
+        slots = (slots + 1) % n_slots
     return keys, values
 
 

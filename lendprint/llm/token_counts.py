@@ -75,7 +75,8 @@ def count_tokens(docs: DataFrame, table: LengthTable, text_col: str = "text", ca
     remembers up to twice ``cache_size`` pre-tokens that the table lacks.
     """
     counter = PerWorker(docs.sparkSession, TokenCounter, table.definition, character_classes(), table.slots, cache_size)
-    return docs.withColumn("n_tokens", map_slices(text_of(text_col), lambda texts: counter.get().count(texts), "bigint"))
+    counts = map_slices(text_of(text_col), lambda texts: counter.get().count(texts), "bigint")
+    return docs.withColumn("n_tokens", counts)
 
 
 def _as_row(summary: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -76,7 +76,10 @@ def test_spans_odd_rows_and_clashing_columns_in_one_block_or_several(spark, bloc
     docs = frame(spark, [(n, text, 1, 2) for n, text in enumerate(texts)], {**DOC, "_matches": "int", "matches": "int"})
     benchmark = Benchmark(frame(spark, items, ITEM), block_chars=block_chars)
     rows = by_key(find_contamination(docs, benchmark), "doc_id")
-    spans = [[(m["item_id"], m["distance"], text[m["start"] : m["end"]]) for m in rows[n]["matches"]] for n, text in enumerate(texts)]
+    spans = [
+        [(match["item_id"], match["distance"], text[match["start"] : match["end"]]) for match in rows[n]["matches"]]
+        for n, text in enumerate(texts)
+    ]
     assert spans == [[(1, 0, shouted)], [(None, 2, edited), (2, 2, edited)], [], [], [], [], []]
     assert by_key(decontaminate(docs, benchmark), "doc_id") == by_key(docs.where("doc_id > 1"), "doc_id")
 

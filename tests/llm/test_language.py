@@ -26,8 +26,8 @@ def ngrams(text):
 
 
 def plain_posteriors(text, n_features):
-    counts = {lang: sum((ngrams(text) for text, label in TRAINING if label == lang), Counter()) for lang in ("aa", "bb")}
     joint = {"aa": 3 / 4, "bb": 1 / 4}
+    counts = {lang: sum((ngrams(text) for text, label in TRAINING if label == lang), Counter()) for lang in joint}
     for ngram, n in ngrams(text).items():
         if any(ngram in seen for seen in counts.values()):
             for lang, seen in counts.items():

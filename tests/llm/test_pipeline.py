@@ -40,7 +40,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
     cleaned, encoded = by_key(tables[-2], "doc_id"), by_key(tables[-1], "doc_id")
-    assert [n for n in sorted(cleaned) if cleaned[n]["text"] != TEXTS[n]] == [7] and "1111 1111" not in cleaned[7]["text"]
+    assert [n for n in sorted(cleaned) if cleaned[n]["text"] != TEXTS[n]] == [7]
+    assert "1111 1111" not in cleaned[7]["text"]
     tokens = {rank: token for token, rank in read_ranks(vocabulary_path("byte_bpe_50k.tiktoken")).items()}
     for n, doc in cleaned.items():
         assert doc["n_chars"] == len(doc["text"]) and [doc[name] for name in CLASHING] == list(range(len(CLASHING)))

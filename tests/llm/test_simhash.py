@@ -20,7 +20,7 @@ def plain_fingerprint(text):
     lowered = "".join(char.lower() if "A" <= char <= "Z" else char for char in text or "")
     words = [word for word in lowered.translate(dict.fromkeys(range(9, 14), " ")).split(" ") if word]
     shingles = [words[start : start + 4] for start in range(max(len(words) - 3, 1))] if words else []
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), seed=42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * int((hashes >> bit & 1).sum()) > len(hashes))
 
 
@@ -61,7 +61,8 @@ def test_a_hot_bucket_is_cut_into_small_tiles_in_which_all_its_pairs_meet(spark)
     for row in rows_of(arrange_tiles(rows, ["bucket"], "member", 10)):
         tiles.setdefault((row["bucket"], row["low_part"], row["high_part"]), []).append(row["member"])
     assert max(map(len, tiles.values())) < 35
-    assert {pair for tile in tiles.values() for pair in combinations(sorted(tile), 2)} == set(combinations(range(60), 2))
+    pairs = {pair for tile in tiles.values() for pair in combinations(sorted(tile), 2)}
+    assert pairs == set(combinations(range(60), 2))
 
 
 def test_groups_of_edited_odd_and_very_long_texts_with_heavy_keys(spark):
@@ -73,7 +74,8 @@ def test_groups_of_edited_odd_and_very_long_texts_with_heavy_keys(spark):
     odd = [None, "", " \t\n", "One", "oNE\r", "two words", "É\u00a0b c\x1cd e f", "é\u00a0b c\x1cd e f", "a b c d e"]
     texts = [*edited, *odd, prose(4, 70_000), *["the very same five words"] * 30]
     with settings(spark, {MAX_GROUP_ROWS: 10}):
-        prints, groups = assert_matches_brute_force(near_duplicate_groups(documents(spark, texts)), dict(enumerate(texts)))
+        result = near_duplicate_groups(documents(spark, texts))
+    prints, groups = assert_matches_brute_force(result, dict(enumerate(texts)))
     assert len(set(groups.values())) < len(set(prints.values())) - 10
 
 
