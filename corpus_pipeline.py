@@ -15,7 +15,7 @@ from lendprint.llm.language import keep_identified, train_language_model
 from lendprint.llm.pseudonyms import pseudonymize
 from lendprint.llm.queries import IS_HELD_OUT, encode_with_digests, pseudonym_key
 from lendprint.llm.simhash import drop_near_duplicates
-from lendprint.llm.tasks import unused_name
+from lendprint.llm.tasks import spread, unused_name
 from lendprint.scratch import materialize_result, release
 from lendprint.sources.tables import read_table
 
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. No more than two of their results are stored at any time."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         result = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
         release(docs)
