@@ -6,7 +6,7 @@ edges, so the wide rows of the archive are read once and filtered before anythin
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from lendprint.scratch import materialize
 from lendprint.session import MAX_BROADCAST_ROWS, MAX_LISTED_KEYS
 from lendprint.sources.requests import EVENT_COLUMNS
 
+_IS_OWN = "reason = 'own'"
 _EDGE_KEY = {"edge": "concat(coalesce(string(user_id), ''), ':', coalesce(device, ''))"}
 
 
@@ -49,11 +50,16 @@ class Neighborhoods:
     def needed_for(self, users: DataFrame) -> tuple[DataFrame, Skew]:
         """Requests that cover the neighborhoods of distinct ``users``, and their skew.
 
-        These are all requests if the users need over half of them and leaving out the rest would take a shuffle.
+        The edges of a few users become a plain filter, which Spark pushes down to the archive; those of more are
+        broadcast. Beyond that, narrowing takes a shuffle, and is left out if the users need over half of all requests.
         """
-        chosen = self._choose(users)
-        n_edges, n_rows = chosen.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
-        if n_edges <= MAX_BROADCAST_ROWS.of(chosen.sparkSession):
+        spark, chosen = self._requests.sparkSession, self._choose(users)
+        n_own, n_edges, n_rows = chosen.selectExpr(f"count_if({_IS_OWN})", "count(*)", "nvl(sum(n_rows), 0)").first()
+        if n_own <= MAX_LISTED_KEYS.of(spark):
+            own = chosen.where(_IS_OWN).collect()
+            bare_users = [edge.user_id for edge in own if edge.device is None]
+            needed = self._requests.where(_is_near({edge.device for edge in own} - {None}, bare_users))
+        elif n_edges <= MAX_BROADCAST_ROWS.of(spark):
             keys = F.broadcast(project(chosen, [], _EDGE_KEY))
             needed = with_columns(self._requests, _EDGE_KEY).join(keys, "edge", "left_semi")
         elif 2 * n_rows <= (everything := Skew(self.edges, "n_rows")).n_rows:
@@ -86,4 +92,10 @@ def applicant_requests(requests: DataFrame, user_id: int) -> DataFrame | None:
     devices = [device for (device,) in own_devices.orderBy("device").take(max_listed + 1)]
     if len(devices) > max_listed:
         return Neighborhoods(requests).needed_for(project(requests.where(is_own), ["user_id"]).distinct())[0]
-    return requests.where(f"{is_one_of('device', devices)} OR {is_own}") if devices else None
+    return requests.where(_is_near(devices, [user_id])) if devices else None
+
+
+def _is_near(devices: Collection[str], user_ids: Collection[int]) -> str:
+    on_devices = is_one_of("device", sorted(devices)) if devices else "false"
+    of_users = f"user_id IN ({', '.join(f'{int(user_id)}L' for user_id in user_ids)})" if user_ids else "false"
+    return f"{on_devices} OR {of_users}"

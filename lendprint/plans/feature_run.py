@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lendprint import schemas
-from lendprint.features.neighborhoods import applicant_requests
-from lendprint.features.table import user_feature_batches, user_features
+from lendprint.features.neighborhoods import Neighborhoods, applicant_requests
+from lendprint.features.table import user_feature_batches
 from lendprint.features.targets import target_users
 from lendprint.features.telemetry import Skew
 from lendprint.layout import FEATURE_TABLE, zero_legacy_features
@@ -21,7 +21,7 @@ from lendprint.sources.addresses import read_addresses
 from lendprint.sources.csv_tables import read_targets, write_csv_table, write_features
 from lendprint.sources.files import run_name
 from lendprint.sources.lookup_store import LookupStore
-from lendprint.sources.requests import off_grid_events, read_requests
+from lendprint.sources.requests import IS_OFF_GRID, off_grid_events, read_requests
 
 _log = logging.getLogger(__name__)
 
@@ -106,12 +106,17 @@ def _run(
 ) -> FeatureRun:
     users, reports = target_users(read_targets(spark, targets)), f"{output.rstrip('/')}.reports/{run_name()}"
     with scratch_scope(spark):
-        features = user_features(requests, users, read_addresses(spark, addresses))
-        written = write_features(zero_legacy_features(features) if legacy_zeros else features, output)
-    skipped, off_grid = in_parallel(
-        spark,
-        lambda: write_csv_table(users.join(written, "user_id", "left_anti"), f"{reports}/skipped_targets"),
-        lambda: write_csv_table(off_grid_events(requests), f"{reports}/off_grid_events"),
-    )
+        archive = Neighborhoods(requests, {"off_grid": f"bool_or({IS_OFF_GRID})"})
+
+        def write_table() -> DataFrame:
+            features = next(user_feature_batches(*archive.needed_for(users), users, read_addresses(spark, addresses)))
+            return write_features(zero_legacy_features(features) if legacy_zeros else features, output)
+
+        def write_off_grid() -> DataFrame:
+            searched = requests.where("false") if archive.edges.where("off_grid").isEmpty() else requests
+            return write_csv_table(off_grid_events(searched), f"{reports}/off_grid_events")
+
+        written, off_grid = in_parallel(spark, write_table, write_off_grid)
+    skipped = write_csv_table(users.join(written, "user_id", "left_anti"), f"{reports}/skipped_targets")
     _log.info("Wrote the features to %s. The targets who have no device are listed under %s.", output, reports)
     return FeatureRun(written, skipped, off_grid)

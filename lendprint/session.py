@@ -60,9 +60,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def lookup_session(spark: SparkSession) -> SparkSession:
     """A sibling of ``spark`` for rows that were counted and fit one task. It runs each query as a single job."""
     session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for name, value in (*inherited, *_LOOKUP_SETTINGS.items()):
-        session.conf.set(name, value)
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*changed, *_LOOKUP_SETTINGS.items()):
+        if session.conf.isModifiable(name) or not re.match(r"spark\.(?!lendprint\.)", name):
+            session.conf.set(name, value)
     return session
 
 

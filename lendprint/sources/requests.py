@@ -37,6 +37,7 @@ EVENT_COLUMNS = {
     "lat_e3": to_e3("latitude"),
     "lon_e3": to_e3("longitude"),
 }
+IS_OFF_GRID = f"{is_off_grid('latitude')} OR {is_off_grid('longitude')}"
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -66,5 +67,4 @@ def distinct_events(requests: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def off_grid_events(requests: DataFrame) -> DataFrame:
     """The events with a coordinate too large for the integer grid. They locate their device, but give no point."""
-    absurd = requests.where(f"{is_off_grid('latitude')} OR {is_off_grid('longitude')}")
-    return distinct_events(absurd, ["user_id", "device", "latitude", "longitude"])
+    return distinct_events(requests.where(IS_OFF_GRID), ["user_id", "device", "latitude", "longitude"])
