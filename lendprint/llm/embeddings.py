@@ -11,6 +11,7 @@ table, which helps the more the higher the threshold is; at 0.95, evenly spread
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -29,7 +30,7 @@ from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.skew import BY_INPUT_SPLIT, HeavyKeys, skew_join
 from lendprint.scratch import materialize, materialize_result
 
-_IS_USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
+_IS_USABLE = f"forall(vector, x -> coalesce(abs(x) <= {sys.float_info.max}D, false)) AND exists(vector, x -> x != 0)"
 # 128 bits stand for a vector where only its identity matters.
 _DIGEST = "struct(xxhash64(1, vector) AS high, xxhash64(2, vector) AS low)"
 
@@ -83,25 +84,28 @@ def _group_vectors(rows: DataFrame, threshold: float, block_dims: int, part_rows
     depth = _grid_depth(nodes.count(), threshold, block_dims, part_rows)
     subspaces = partial(Subspaces, threshold=threshold, max_block_dims=block_dims, depth=depth)
 
-    usable = nodes.where("usable")
-    usable = usable.withColumn("clique", clique_of(F.col("vector"), find_centers(usable), threshold))
-    links = materialize(_joined_links(usable, subspaces, part_rows).union(_clique_links(usable)), "vector_links")
+    usable, vector = nodes.where("usable").select("node", "copies", "vector"), F.col("vector")
+    placement = {
+        "clique": clique_of(vector, find_centers(usable), threshold),
+        "cells": map_slices(vector, partial(_cells, subspaces), "array<bigint>"),
+    }
+    placed = materialize(usable.withColumns(placement), "placed_vectors")
+    links = materialize(_joined_links(placed, subspaces, part_rows).union(_clique_links(placed)), "vector_links")
     degrees = aggregate(links, ["node"], {"n_links": "sum(n_links)"})
     return name_groups(nodes.drop("vector"), links).join(degrees, "node", "left")
 
 
-def _joined_links(nodes: DataFrame, subspaces: Callable[[int], Subspaces], part_rows: int) -> DataFrame:
+def _joined_links(placed: DataFrame, subspaces: Callable[[int], Subspaces], part_rows: int) -> DataFrame:
     """From each tile, per linked ``node``, an ``other`` that it is connected to and the ``n_links`` found there."""
-    placed = nodes.withColumn("cells", map_slices(F.col("vector"), partial(_cells, subspaces), "array<bigint>"))
     bucket = {"n_dims": "size(vector)", "cell": "explode(cells)"}
     entries = project(placed, ["node", "copies", "clique", "vector"], bucket)
     tiles = arrange_tiles(entries, list(bucket), "node", part_rows, f"nullif(clique, {NO_CLIQUE})")
     return tiles.mapInArrow(partial(_link_tiles, subspaces), "node bigint, other bigint, n_links bigint")
 
 
-def _clique_links(nodes: DataFrame) -> DataFrame:
+def _clique_links(placed: DataFrame) -> DataFrame:
     """The same for the links within cliques, of which there are no more than centers."""
-    members = materialize(nodes.where(f"clique != {NO_CLIQUE}").select("node", "copies", "clique"), "clique_members")
+    members = placed.where(f"clique != {NO_CLIQUE}")
     totals = F.broadcast(aggregate(members, ["clique"], {"other": "min(node)", "total": "sum(copies)"}))
     return project(members.join(totals, "clique"), ["node", "other"], {"n_links": "total - copies"})
 
