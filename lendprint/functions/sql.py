@@ -6,8 +6,8 @@ from collections.abc import Iterable, Mapping
 
 
 def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as a SQL string literal, in which Spark substitutes no ``${variable}``."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")
     return f"'{escaped}'"
 
 

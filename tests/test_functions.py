@@ -134,8 +134,8 @@ def test_only_one_key_wrappers_are_unwrapped(check):
     check(json_text.unwrap("x"), {'{"$oid":"a"}': "a", '{"$date":17}': "17", '{"$oid":null}': None, **kept})
 
 
-def test_literals_keep_quotes_and_backslashes(check):
-    text = "it's \\n"
+def test_literals_keep_quotes_backslashes_and_variables(check):
+    text = "it's \\n ${spark.app.name}"
     check(f"x = {literal(text)}", {text: True})
 
 
