@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lendprint.operators.components import connected_components
 from lendprint.operators.frames import aggregate, project, with_columns
-from lendprint.operators.skew import HeavyKeys, skew_join
 from lendprint.scratch import materialize
 from lendprint.session import MAX_BROADCAST_ROWS, shuffle_partitions
 
@@ -68,9 +67,14 @@ def whole_tiles(
 
 
 def name_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``keeper``, the least ``first``, and ``group_size``, the sum of ``copies``, over what a ``node`` reaches."""
-    roots = connected_components(links)
-    groups = aggregate(nodes.join(roots, "node"), ["root"], {"keeper": "min(first)", "group_size": "sum(copies)"})
-    named = skew_join(roots, groups, ["root"], HeavyKeys.find(roots, ["root"]), "node")
+    """Add ``keeper``, the least ``first``, and ``group_size``, the sum of ``copies``, over what a ``node`` reaches.
+
+    Every group is summed and joined in salted parts, so that only one row of each part ever meets the others.
+    """
+    salt = f"pmod(xxhash64(node), {shuffle_partitions(nodes.sparkSession)})"
+    roots = with_columns(connected_components(links), {"salt": salt})
+    parts = aggregate(nodes.join(roots, "node"), ["root", "salt"], {"first": "min(first)", "copies": "sum(copies)"})
+    totals = {"keeper": "min(first) OVER (PARTITION BY root)", "group_size": "sum(copies) OVER (PARTITION BY root)"}
+    named = roots.join(project(parts, ["root", "salt"], totals).hint("merge"), ["root", "salt"])
     or_alone = {"keeper": "coalesce(keeper, first)", "group_size": "coalesce(group_size, copies)"}
     return project(nodes.join(named, "node", "left"), nodes.columns, or_alone)
