@@ -5,7 +5,7 @@ lengths of frequent pre-tokens are broadcast as a compact hash table. A worker e
 them and caches the result. Texts are never exploded into rows of pre-tokens, and counting shuffles nothing.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from lendprint.scratch import materialize, scratch_scope
 # Most pre-tokens in the table, which is collected and broadcast at 34 bytes for each.
 MAX_TABLE_SIZE = 1 << 21
 # Summaries that one task merges.
-_FAN_IN = 16
+_FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,16 @@ def build_length_table(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_row(most_frequent(_as_tables(batches), size))
 
-    schema = "pre_token array<binary>, n array<bigint>"
+    def store(rows: DataFrame, condense: Callable) -> DataFrame:
+        condensed = rows.mapInArrow(condense, "pre_token array<binary>, n array<bigint>")
+        return materialize(condensed.withColumn("task", F.spark_partition_id()), "summaries")
+
     with scratch_scope(docs.sparkSession):
-        summaries = materialize(docs.select(text_of(text_col).alias("text")).mapInArrow(summarize, schema), "summaries")
-        while (n_summaries := summaries.count()) > _FAN_IN:
-            dealt = summaries.repartitionById(-(-n_summaries // _FAN_IN), F.hash("n"))
-            summaries = materialize(dealt.mapInArrow(merge, schema), "summaries")
+        summaries = store(docs.select(text_of(text_col).alias("text")), summarize)
+        last_task = summaries.agg(F.max("task")).first()[0] or 0
+        while last_task >= _FAN_IN:
+            last_task //= _FAN_IN
+            summaries = store(summaries.repartitionById(last_task + 1, F.expr(f"int(task div {_FAN_IN})")), merge)
         frequent = most_frequent(_as_tables(summaries.toArrow().to_batches()), size)["pre_token"].combine_chunks()
     return LengthTable(definition, pack_table(frequent, map(tokenizer.length, frequent.to_pylist())))
 
