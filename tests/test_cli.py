@@ -2,11 +2,12 @@
 
 import pytest
 
+from lendprint import schemas
 from lendprint.cli import main
 from lendprint.queries.inputs import as_csv
-from lendprint.sources.csv_tables import read_csv_table, read_features
+from lendprint.sources.csv_tables import read_csv_table, read_features, read_targets
 from lendprint.sources.tables import table_path
-from tests.support import by_key
+from tests.support import by_key, request, write_parquet
 
 
 def _run(spark, command, *flags, **options):
@@ -28,6 +29,30 @@ def test_features_then_training_then_scoring(spark, tiny_dir, tmp_path, caplog):
     assert "targets who have no device" in caplog.text and "test_rmse" in caplog.text
 
 
+def test_indexing_then_fetching(spark, tmp_path):
+    rows = [request("own", 2, "A"), request("shared", 3, "A"), request("other", 3, "B"), request("bare", 4, None)]
+    telemetry, targets = write_parquet(tmp_path / "requests", rows, schemas.REQUEST), tmp_path / "targets.csv"
+    targets.write_text("user_id\n2\n4\n5\n")
+    store, output, skipped = (str(tmp_path / name) for name in ("store", "output", "skipped"))
+    _run(spark, "index", telemetry=telemetry, store=store)
+    _run(spark, "fetch", store=store, targets=targets, output=output, skipped=skipped)
+    assert by_key(spark.read.parquet(output), "event_id").keys() == {"own", "shared", "bare"}
+    assert by_key(read_targets(spark, skipped), "user_id").keys() == {4, 5}
+
+
+def test_geocoding_extends_the_address_table(spark, tmp_path, capsys):
+    # A file stands in for the service, and its answer is made up for the test.
+    (tmp_path / "1.0000_2.0000.json").write_text('{"address": {"town": "Testville"}}')
+    (tmp_path / "targets").write_text("user_id\n2\n")
+    write_parquet(tmp_path / "telemetry", [request("a", 2, "A", latitude=1, longitude=2)], schemas.REQUEST)
+    write_parquet(tmp_path / "addresses", [], schemas.ADDRESS)
+    places = {name: tmp_path / name for name in ("targets", "telemetry", "addresses", "answers", "output")}
+    service = {"url_template": tmp_path.as_uri() + "/{lat}_{lon}.json", "user_agent": "tests", "calls_per_second": 100}
+    _run(spark, "geocode", **places, **service)
+    _run(spark, "address", lat=1, lon=2, addresses=places["output"])
+    assert capsys.readouterr().out == '{"town": "Testville"}\n'
+
+
 def test_an_unknown_applicant_is_answered_with_a_message(spark, tiny_dir, capsys):
     _run(spark, "applicant", user_id=-1, telemetry=table_path(tiny_dir, "app_requests"), addresses="unused")
     assert capsys.readouterr().out == "User -1 has no devices.\n"
