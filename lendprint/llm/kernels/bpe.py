@@ -1,7 +1,7 @@
 """Byte-pair merging in time linear in the length of a pre-token."""
 
-from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from lendprint.llm.kernels.pre_tokens import BYTE_LEVEL_PATTERN, PreTokens, Rece
 # Bits per word of the bitmap, as a power of two. Three levels of such words cover 262,144 ranks with one top word.
 _WORD_SHIFT = 6
 _WORD_MASK = (1 << _WORD_SHIFT) - 1
+# Bytes of pre-tokens that share one pass through the queue. A longer pre-token is never cut.
+_BYTES_AT_ONCE = 1 << 16
 
 
 class RankQueue:
@@ -24,79 +26,123 @@ class RankQueue:
         self._leaves = [0] * ((n_ranks >> _WORD_SHIFT) + 1)
         self._branches = [0] * ((n_ranks >> 2 * _WORD_SHIFT) + 1)
         self._top = 0
-        self._lowest_pushed = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
-        if bucket is not None:
-            bucket.append(position)
-            return
-        self._buckets[rank] = [position]
-        if rank < self._lowest_pushed:
-            self._lowest_pushed = rank
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Give a rank that has no entries its first ones."""
+        self._buckets[rank] = positions
         leaf = rank >> _WORD_SHIFT
         if not self._leaves[leaf]:
             self._branches[leaf >> _WORD_SHIFT] |= 1 << (leaf & _WORD_MASK)
             self._top |= 1 << (leaf >> _WORD_SHIFT)
         self._leaves[leaf] |= 1 << (rank & _WORD_MASK)
 
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Empty the queue by rank and then by position. Between entries, others may be pushed at any other rank."""
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
+    def push(self, rank: int, position: int) -> None:
+        bucket = self._buckets[rank]
+        if bucket is None:
+            self.fill(rank, [position])
+        else:
+            bucket.append(position)
+
+    def drain(self) -> Iterator[tuple[int, list[int]]]:
+        """Yield the lowest rank and its bucket, for the caller to pop leftmost first, until the queue is empty.
+
+        The caller may push at any rank whose bucket it has not begun, and may leave a bucket to get it again later.
+        """
+        buckets, leaves, branches, begun = self._buckets, self._leaves, self._branches, set()
         while top := self._top:
             branch = (top & -top).bit_length() - 1
             twigs = branches[branch]
             leaf = branch << _WORD_SHIFT | (twigs & -twigs).bit_length() - 1
             ranks = leaves[leaf]
-            rank = self._lowest_pushed = leaf << _WORD_SHIFT | (ranks & -ranks).bit_length() - 1
+            rank = leaf << _WORD_SHIFT | (ranks & -ranks).bit_length() - 1
             bucket = buckets[rank]
-            if len(bucket) > 1:
+            if rank in begun:
+                begun.remove(rank)
+            else:
                 bucket.sort(reverse=True)
-            while bucket and self._lowest_pushed == rank:
-                yield rank, bucket.pop()
-            if not bucket:
-                buckets[rank] = None
-                leaves[leaf] ^= ranks & -ranks
-                if not leaves[leaf]:
-                    branches[branch] ^= twigs & -twigs
-                    if not branches[branch]:
-                        self._top ^= top & -top
-
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The token ids of one pre-token: neighbors merge by lowest rank, leftmost first, until no merge is a token.
-
-    The parts form a doubly linked list over their start positions. A merge queues the two pairs that it creates, and
-    entries whose pair no longer exists are skipped when their turn comes.
+            yield rank, bucket
+            if bucket:
+                begun.add(rank)
+                continue
+            buckets[rank] = None
+            leaves[leaf] ^= ranks & -ranks
+            if not leaves[leaf]:
+                branches[branch] ^= twigs & -twigs
+                if not branches[branch]:
+                    self._top ^= top & -top
+
+
+class Merger:
+    """Turns pre-tokens into token ids: neighbors merge by lowest rank, leftmost first, until no merge is a token.
+
+    Many pre-tokens lie end to end and share one queue, so the bitmap is searched once for all merges of a rank.
     """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_rank = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, start)
-    for rank, start in queue.drain():
-        if pair_rank[start] != rank:
-            continue
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        pair_rank[start] = pair_rank[absorbed] = None
-        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-            pair_rank[start] = rank
-            push(rank, start)
-        if start:
-            before = preceding[start]
-            rank = pair_rank[before] = rank_of(piece[before:end])
-            if rank is not None:
-                push(rank, before)
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks, self._no_rank = ranks, max(ranks.values()) + 1
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._byte_pair_ranks = np.full((256, 256), self._no_rank, np.int32)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self._byte_pair_ranks[token[0], token[1]] = rank
+
+    def packed_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each pre-token, as the bytes of 32-bit integers. One that is a token itself is not merged."""
+        compound = [piece for piece in pieces if piece not in self._ranks]
+        starts = offsets_of(list(map(len, compound)))[:-1]
+        cuts = [*np.flatnonzero(np.diff(starts // _BYTES_AT_ONCE, prepend=-1)), len(compound)]
+        merged = (ids for first, last in pairwise(cuts) for ids in self._merge(compound[first:last]))
+        return [next(merged) if rank is None else np.int32(rank).tobytes() for rank in map(self._ranks.get, pieces)]
+
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        data, borders = b"".join(pieces), offsets_of(list(map(len, pieces)))
+        codes, is_border = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        is_border[borders] = True
+        ids, pair_ranks = self._byte_ranks[codes], self._byte_pair_ranks[codes, np.roll(codes, -1)]
+        pair_ranks[is_border[1:]] = self._no_rank
+        self._join_parts(data, is_border.tolist(), ids.data, pair_ranks.tolist(), self._queue_of(pair_ranks))
+        left = ids != self._no_rank
+        return cut_bytes(ids[left].view(np.uint8), offsets_of(left)[borders] * ids.itemsize).to_pylist()
+
+    def _queue_of(self, pair_ranks: np.ndarray) -> RankQueue:
+        queue, positions = RankQueue(self._no_rank), np.flatnonzero(pair_ranks != self._no_rank)
+        entries = np.sort(pair_ranks[positions].astype(np.int64) << 32 | positions)
+        ranks, positions = entries >> 32, entries.astype(np.uint32).tolist()
+        firsts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for rank, (first, last) in zip(ranks[firsts].tolist(), pairwise([*firsts, len(positions)])):
+            queue.fill(rank, positions[first:last])
+        return queue
+
+    def _join_parts(
+        self, data: bytes, is_border: list[bool], ids: memoryview, pair_ranks: list[int], queue: RankQueue
+    ) -> None:
+        """Merge until ``ids`` holds a rank only where a token starts.
+
+        The parts form a doubly linked list over their start positions. A merge queues the two pairs that it creates,
+        and entries whose pair no longer exists are skipped when their turn comes.
+        """
+        rank_of, no_rank, push = self._ranks.get, self._no_rank, queue.push
+        preceding = list(range(-1, len(data) + 1))
+        following = preceding[2:]
+        for rank, bucket in queue.drain():
+            while bucket:
+                start = bucket.pop()
+                if pair_ranks[start] != rank:
+                    continue
+                absorbed = following[start]
+                end = following[start] = following[absorbed]
+                preceding[end], ids[start] = start, rank
+                left = right = ids[absorbed] = pair_ranks[absorbed] = no_rank
+                if not is_border[end] and (right := rank_of(data[start : following[end]], no_rank)) != no_rank:
+                    push(right, start)
+                pair_ranks[start] = right
+                if not is_border[start]:
+                    before = preceding[start]
+                    left = pair_ranks[before] = rank_of(data[before:end], no_rank)
+                    if left != no_rank:
+                        push(left, before)
+                if left < rank or right < rank:
+                    break
 
 
 class Codec:
@@ -106,13 +152,12 @@ class Codec:
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self._pattern, self._classes = pattern, classes
-        queue = RankQueue(len(self._tokens))
-        self._packed_ids = RecentCache(lambda piece: array("i", merge_bytes(piece, ranks, queue)).tobytes(), cache_size)
+        self._packed_ids = RecentCache(Merger(ranks).packed_ids, cache_size)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pre_tokens = self._split(texts)
         distinct = pre_tokens.values.dictionary_encode()
-        packed = pa.array(list(map(self._packed_ids.__getitem__, distinct.dictionary.to_numpy(False))), pa.binary())
+        packed = pa.array(self._packed_ids.values_of(distinct.dictionary), pa.binary())
         data, offsets = flat_bytes(packed.take(distinct.indices))
         ids = data.view(np.int32)
         return pa.ListArray.from_arrays(offsets[pre_tokens.offsets] // ids.itemsize, ids)

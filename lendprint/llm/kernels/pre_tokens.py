@@ -1,6 +1,6 @@
 """Cutting texts into pre-tokens, the units that a byte-pair encoder works on, and remembering results for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 
@@ -67,22 +67,33 @@ def split_byte_level(texts: pa.Array, classes: np.ndarray) -> PreTokens:
     return PreTokens(cut_bytes(data, starts), np.searchsorted(starts, text_offsets))
 
 
-class RecentCache(dict):
-    """Computes the value of a missing pre-token. Holds two generations of up to ``capacity`` short ones each."""
+class RecentCache:
+    """Remembers what was computed for pre-tokens. Holds two generations of up to ``capacity`` short ones each."""
 
     MAX_KEY_BYTES = 64
 
-    def __init__(self, compute: Callable[[bytes], object], capacity: int):
-        super().__init__()
-        self._compute, self._capacity, self._older = compute, capacity, {}
-
-    def __missing__(self, key: bytes) -> object:
-        value = self._older.get(key)
-        if value is None:
-            value = self._compute(key)
-        if len(key) <= self.MAX_KEY_BYTES:
-            if len(self) >= self._capacity:
-                self._older = self.copy()
-                self.clear()
-            self[key] = value
-        return value
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], capacity: int):
+        self._compute, self._capacity, self._recent, self._older = compute, capacity, {}, {}
+
+    def __len__(self) -> int:
+        return len(self._recent) + len(self._older)
+
+    def values_of(self, pre_tokens: pa.Array) -> list:
+        """The value of each pre-token. Those that neither generation holds are computed in one call."""
+        keys = pre_tokens.to_numpy(zero_copy_only=False).tolist()
+        values = list(map(self._recent.get, keys))
+        missed = [place for place, value in enumerate(values) if value is None]
+        found = {keys[place]: self._older.get(keys[place]) for place in missed}
+        unknown = [key for key, value in found.items() if value is None]
+        found.update(zip(unknown, self._compute(unknown)))
+        for place in missed:
+            values[place] = found[keys[place]]
+        self._remember(found)
+        return values
+
+    def _remember(self, found: dict) -> None:
+        for key, value in found.items():
+            if len(key) <= self.MAX_KEY_BYTES:
+                if len(self._recent) >= self._capacity:
+                    self._recent, self._older = {}, self._recent
+                self._recent[key] = value

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -125,13 +126,13 @@ class TokenCounter:
 
     def __init__(self, definition: str, classes: np.ndarray, table: tuple[np.ndarray, np.ndarray], cache_size: int):
         self._tokenizer, self._table = ByteLevelTokenizer(definition, classes), table
-        self._cache = RecentCache(self._tokenizer.length, cache_size)
+        self._cache = RecentCache(partial(map, self._tokenizer.length), cache_size)
 
     def count(self, texts: pa.Array) -> pa.Array:
         pre_tokens, n_added = self._tokenizer.split(texts)
         distinct = pre_tokens.values.dictionary_encode()
         lengths = look_up(self._table, distinct.dictionary)
         missed = np.flatnonzero(lengths < 0)
-        lengths[missed] = list(map(self._cache.__getitem__, distinct.dictionary.take(missed).to_numpy(False)))
+        lengths[missed] = self._cache.values_of(distinct.dictionary.take(missed))
         totals = offsets_of(lengths.take(distinct.indices.to_numpy()))
         return pa.array(np.diff(totals[pre_tokens.offsets]) + n_added)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from lendprint.llm import queries
 from lendprint.llm.bpe import BytePairEncoding
-from lendprint.llm.kernels.bpe import Codec, RankQueue, merge_bytes
+from lendprint.llm.kernels.bpe import Codec, Merger, RankQueue
 from lendprint.llm.kernels.pre_tokens import BYTE_LEVEL_PATTERN, character_classes, split_byte_level
 from lendprint.llm.vocabularies import read_ranks, vocabulary_path
 from lendprint.sources.tables import read_table
@@ -35,6 +35,10 @@ def plain_merge(piece, ranks):
     return [ranks[part] for part in parts]
 
 
+def queue_merge(pieces, ranks):
+    return [memoryview(ids).cast("i").tolist() for ids in Merger(ranks).packed_ids(pieces)]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
@@ -50,16 +54,23 @@ def test_the_queue_orders_by_rank_and_position_across_all_levels():
     entries = [(draw.choice([0, 63, 64, 4095, 4096, 299_999, draw.randrange(300_000)]), n) for n in range(500)]
     for entry in draw.sample(entries, len(entries)):
         queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries) and list(queue.drain()) == []
+    assert [(rank, bucket.pop()) for rank, bucket in queue.drain()] == sorted(entries)
+    assert list(queue.drain()) == []
 
 
 def test_merging_is_exact_even_where_a_merge_enables_one_of_lower_rank():
     draw = random.Random(2)
     for _ in range(150):
         tokens = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(25)})
-        ranks, queue = BYTES | dict(zip(tokens, draw.sample(range(256, 9000), len(tokens)))), RankQueue(9000)
-        for piece in (bytes(draw.choices(b"ab", k=draw.randint(1, 40))) for _ in range(10)):
-            assert merge_bytes(piece, ranks, queue) == plain_merge(piece, ranks)
+        ranks = BYTES | dict(zip(tokens, draw.sample(range(256, 9000), len(tokens))))
+        pieces = [bytes(draw.choices(b"ab", k=draw.randint(1, 40))) for _ in range(10)]
+        assert queue_merge(pieces, ranks) == [plain_merge(piece, ranks) for piece in pieces]
+
+
+@pytest.mark.parametrize("pieces", [[], [b""], [b"ba", b"", b"b", b"ba", b"ab", b""], [b"baba"] * 40_000])
+def test_pre_tokens_that_share_the_queue_never_merge_with_each_other(pieces):
+    ranks = BYTES | {b"ab": 256, b"aba": 257, b"abab": 258}
+    assert queue_merge(pieces, ranks) == [plain_merge(piece, ranks) for piece in pieces]
 
 
 @examples(deadline=None, database=None, max_examples=400)

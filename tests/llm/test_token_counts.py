@@ -50,9 +50,11 @@ def test_any_texts_count_as_the_library_counts_them(counter, library_count, text
 
 def test_the_cache_is_bounded_and_keeps_what_is_in_use():
     computed = []
-    cache = RecentCache(lambda key: computed.append(key) or len(key), capacity=3)
-    assert all((cache[b"%d" % n], cache[b"hot"]) == (len(str(n)), 3) for n in range(50))
-    assert computed.count(b"hot") == 1 and len(cache) <= 3
+    cache = RecentCache(lambda keys: computed.extend(keys) or map(len, keys), capacity=3)
+    for n in range(50):
+        assert cache.values_of(pa.array([b"%d" % n, b"hot", b"hot"])) == [len(str(n)), 3, 3]
+        assert len(cache) <= 2 * 3
+    assert computed.count(b"hot") == 1
 
 
 def test_summaries_are_merged_in_a_tree_down_to_the_most_frequent(spark, path, monkeypatch):
