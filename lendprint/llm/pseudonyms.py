@@ -28,6 +28,10 @@ _IBAN_COUNTRIES = {
     24: "CZ|ES|RO|SE|SK", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC", 28: "CY|HU|PL", 31: "MT",
 }
 
+# More groups of four digits than one card has. The last may not be the start of a date or an address.
+_GROUP_RUN = r"[0-9]{4}(?:[ -][0-9]{4}){4,63}(?![._%+:@-]++[\p{L}0-9])"
+
+_YEAR = "(?:19|20)[0-9]{2}"
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 # Dates are permuted among the days of two centuries, whose number is the product of the two radices.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
@@ -53,10 +57,12 @@ def pseudonymize(
     """Replace the personal data in each whole text, and add an array of the ``kind`` and ``pseudonym`` of each value.
 
     - ``card``: 13 to 19 digits that pass the Luhn check. The first digit stays and the check digit is recomputed.
+      In a longer row of four-digit groups, read 64 at a time, a card may start at any group that is not a year.
     - ``iban``: a European account number that passes the mod-97 check. The country stays, the check is recomputed.
     - ``ssn``: a US social security number with a possible area, group and serial.
     - ``phone``: North American, or international with a plus sign. The country code stays.
     - ``ipv4``: four octets up to 255. Each keeps its number of digits.
+    - ``ipv6``: a global address. Its first group and its zeros stay, and each group keeps its number of digits.
     - ``date``: a calendar day of 1900 to 2099, as 2024-03-25, 25.03.2024, 03/25/2024 (see ``day_first``),
       March 25, 2024 or 25 March 2024.
     - ``email``: letters and digits before the @ change within their alphabets. The domain stays.
@@ -69,7 +75,11 @@ def pseudonymize(
 
 
 def reveal(docs: DataFrame, key: str, text_col: str = "text", day_first: bool = False) -> DataFrame:
-    """Undo ``pseudonymize``. The texts come back exactly, except for leading zeros of days and months."""
+    """Undo ``pseudonymize``.
+
+    The texts come back exactly, except for leading zeros of days and months and the case of IPv6 addresses. A card
+    right behind four more digits that are no year is misread where its pseudonym passes the check with those too.
+    """
     revealed = unused_name(docs, "_revealed")
     return _rewrite(docs, key, text_col, revealed, day_first, forwards=False).drop(revealed)
 
@@ -79,7 +89,7 @@ def _rewrite(docs: DataFrame, key: str, text_col: str, output_col: str, day_firs
         raise ValueError("Pseudonyms need a key")
     email, numbers = _email(), _numbers(day_first)
     # A number is no part of a word or of a dotted sequence, though a date may go on into a time.
-    any_number = "|".join(layout.pattern for layout in numbers)
+    any_number = "|".join([_GROUP_RUN, *(layout.pattern for layout in numbers)])
     alone = rf"(?=[0-9+(A-Z])(?<![0-9A-Za-z]|[0-9]\.)(?:{any_number})(?:(?=T[0-9]{{2}}:)|(?![0-9A-Za-z]|\.[0-9]))"
     pattern, text = literal(f"{email.pattern}|{alone}"), f"string({quoted(text_col)})"
 
@@ -87,12 +97,14 @@ def _rewrite(docs: DataFrame, key: str, text_col: str, output_col: str, day_firs
     replace = _replacement([email, *numbers], lambda symbols, tweak: _feistel(symbols, secret, tweak, forwards))
     candidates = f"regexp_extract_all(IF({text} RLIKE '[0-9@]', {text}, ''), {pattern}, 0)"
     found = unused_name(docs, "_found")
-    rewritten = _interleave(f"split({text}, {pattern})", f"{found}.pseudonym")
+    rewritten = _interleave(f"split({text}, {pattern})", f"transform({found}, parts -> concat_ws('', parts.pseudonym))")
     columns = {
         text_col: F.expr(f"IF(size({found}) = 0, {text}, {rewritten})"),
-        output_col: F.expr(f"filter({found}, candidate -> candidate.kind IS NOT NULL)"),
+        output_col: F.expr(f"filter(flatten({found}), part -> part.kind IS NOT NULL)"),
     }
-    replaced = docs.withColumn(found, F.expr(f"transform({candidates}, value -> {replace})"))
+    parts = f"IF({matches('candidate', _GROUP_RUN)}, {_cut_at_cards('candidate')}, array(candidate))"
+    each_part = f"transform({parts}, value -> {replace})"
+    replaced = docs.withColumn(found, F.expr(f"transform({candidates}, candidate -> {each_part})"))
     return replaced.withColumns(columns).drop(found)
 
 
@@ -137,7 +149,7 @@ def _email() -> _Format:
 
 def _numbers(day_first: bool) -> list[_Format]:
     dates = [_numeric_date("ymd", "-"), _numeric_date("dmy", "."), _numeric_date("dmy" if day_first else "mdy", "/")]
-    return [_ipv4(), _card(), _iban(), _ssn(), *dates, _written_date(), _phone()]
+    return [_ipv4(), _ipv6(), _card(), _iban(), _ssn(), *dates, _written_date(), _phone()]
 
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -157,6 +169,17 @@ def _card() -> _Format:
     )
 
 
+def _cut_at_cards(run: str) -> str:
+    """A row of four-digit groups as an array of its cards, taken from the left, and of the text around them."""
+    width = len("0000 0000 0000 0000")
+    checksum = _luhn_sum(f"translate(substr({run}, head, {width}), ' -', '')")
+    is_card = f"NOT {matches(f'substr({run}, head, 4)', _YEAR)} AND {checksum} % 10 = 0"
+    step = f"IF(head >= element_at(cuts, -1) AND {is_card}, concat(cuts, array(head, head + {width})), cuts)"
+    cuts = f"aggregate(sequence(1, length({run}) - {width} + 1, 5), array(1), (cuts, head) -> {step})"
+    part = f"substr({run}, cut, coalesce(get(cuts, n + 1) - cut, length({run})))"
+    return _let("cuts", cuts, f"transform(cuts, (cut, n) -> {part})")
+
+
 def _luhn_sum(digits: str) -> str:
     weighted = "IF(place % 2 = 0, int(d), int(d) * 2 % 10 + int(d) div 5)"
     return f"aggregate(transform(split(reverse({digits}), ''), (d, place) -> {weighted}), 0L, (total, d) -> total + d)"
@@ -220,12 +243,27 @@ def _ipv4() -> _Format:
     )
 
 
+def _ipv6() -> _Format:
+    group, significant = "[0-9A-Fa-f]{1,4}", "'[1-9A-Fa-f][0-9A-Fa-f]*'"
+    groups = f"regexp_extract_all(substr(value, 5), {significant}, 0)"
+    lowest = "shiftleft(1, 4 * length(digits) - 4)"
+    new_groups = f"zip_with({groups}, permuted, (digits, symbol) -> hex({lowest} + symbol.digit))"
+    address = "left(value, 4) || " + _interleave(f"split(substr(value, 5), {significant})", new_groups)
+    return _Format(
+        "ipv6",
+        f"[23][0-9A-Fa-f]{{3}}(?:(?::{group}){{7}}|(?::{group}){{0,6}}:(?:(?::{group}){{1,6}}|:))",
+        f"transform({groups}, digits -> {_symbol(f'int(conv(digits, 16, 10)) - {lowest}', f'15 * {lowest}')})",
+        _let("address", address, "IF(value = lower(value), lower(address), address)"),
+        f"size({groups}) > 1 AND regexp_count(value, '{group}|::') <= 8",
+    )
+
+
 def _numeric_date(order: str, separator: str) -> _Format:
     """The layout whose fields stand in ``order``, a permutation of 'ymd'."""
     width = "IF(length(value) = 10, '%02d', '%d')"
     parts = {"y": "string(year(new))", "m": f"printf({width}, month(new))", "d": f"printf({width}, day(new))"}
     return _date(
-        f"[{separator}]".join("[0-9]{4}" if field == "y" else "[0-9]{1,2}" for field in order),
+        f"[{separator}]".join(_YEAR if field == "y" else "[0-9]{1,2}" for field in order),
         [f"{_FIELDS}[{order.index(field)}]" for field in "ymd"],
         f"concat_ws('{separator}', {', '.join(parts[field] for field in order)})",
     )
@@ -236,7 +274,7 @@ def _written_date() -> _Format:
     month, day = f"array_position({months}, regexp_substr(value, '[A-Za-z]+'))", "int(regexp_substr(value, '[0-9]+'))"
     template = "IF(contains(value, ','), '%1$s %2$d, %3$d', '%2$d %1$s %3$d')"
     return _date(
-        f"(?:(?:{_MONTHS}) [0-9]{{1,2}},|[0-9]{{1,2}} (?:{_MONTHS})) [0-9]{{4}}",
+        f"(?:(?:{_MONTHS}) [0-9]{{1,2}},|[0-9]{{1,2}} (?:{_MONTHS})) {_YEAR}",
         ["int(right(value, 4))", month, day],
         f"printf({template}, element_at({months}, month(new)), day(new), year(new))",
     )

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -43,6 +44,8 @@ DECOYS = [
     "256.1.1.1 1.2.3.4.5 version 4.0.",
     "2023-02-29 1899-12-31 13/13/2020 0000-00-00",
     "0.4111111111111111 ab4111111111111111 4111111111111111ef",
+    "2001 2002 2003 2004 2005 2006 2007 2008 2009 2010 2011 2012 2013 2014 2015 2016",
+    "2001:db8:: 2024:03:25 10:30:00 face::add 2001:1:2:3::4:5:6:7 2001:db8::12345",
     "a@b @example.org 12345 +12 (555)",
 ]
 
@@ -124,6 +127,28 @@ def test_neighboring_values_and_the_end_of_a_very_long_text_are_found(spark, pse
     assert row["text"] == " ".join([filler, *map(pseudonyms.get, neighbors)])
 
 
+def test_numbers_beside_a_card_do_not_hide_it(spark, pseudonyms):
+    values = ["4111 1111 1111 1111", "4111-1111-1111-1111", "2024-02-29"]
+    templates = ["in 2024 {0}.", "pin 7300 {0} 0925", "1999 2000 {0} {1} 1234", "May 5, {0}", "{0} {2}", "9/9/{1}"]
+    templates += ["2024 {0}です", "2024-{1}"]
+    texts = [template.format(*values) for template in templates]
+    hidden = [row["text"] for row in replaced(spark, texts)]
+    assert hidden == [template.format(*map(pseudonyms.get, values)) for template in templates]
+    assert [row["text"] for row in rows_of(reveal(documents(spark, hidden), KEY).orderBy("doc_id"))] == texts
+
+
+def test_every_spelling_of_an_ipv6_address_gets_the_same_other_address(spark):
+    spellings = ["2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "2001:DB8:0:0:0:8A2E:370:7334"]
+    texts = [f"from [{address}]:443" for address in [*spellings, "2001:db8::8a2e:370:7335", "2001:db8:5::"]]
+    rows = replaced(spark, texts)
+    assert [[found["kind"] for found in row["pii"]] for row in rows] == [["ipv6"]] * len(texts)
+    addresses = [IPv6Address(row["pii"][0]["pseudonym"]) for row in rows]
+    assert len(set(addresses[:3])) == 1 and len({*addresses, IPv6Address(spellings[0])}) == 4
+    hidden = [row["text"] for row in rows]
+    assert list(map(len, hidden)) == list(map(len, texts))
+    assert [row["text"] for row in rows_of(reveal(documents(spark, hidden), KEY).orderBy("doc_id"))] == texts
+
+
 def test_dates_can_name_the_month_or_put_the_day_first(spark, pseudonyms):
     (row,) = replaced(spark, ["29/02/2024; February 29, 2024; 29 February 2024"], day_first=True)
     new = date.fromisoformat(pseudonyms["2024-02-29"])
@@ -131,10 +156,10 @@ def test_dates_can_name_the_month_or_put_the_day_first(spark, pseudonyms):
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, pseudonyms):
-    types = {**DOC, **dict.fromkeys(["value", "layout", "_found", "pii"], "int")}
-    rows = rows_of(pseudonymize(frame(spark, [(None, "192.0.2.44", 1, 2, 3, 4)] * 2, types), KEY))
+    types = {**DOC, **dict.fromkeys(["value", "layout", "candidate", "_found", "pii"], "int")}
+    rows = rows_of(pseudonymize(frame(spark, [(None, "192.0.2.44", 1, 2, 3, 4, 5)] * 2, types), KEY))
     pseudonym = pseudonyms["192.0.2.44"]
-    assert rows == [dict(zip(types, (None, pseudonym, 1, 2, 3, [{"kind": "ipv4", "pseudonym": pseudonym}])))] * 2
+    assert rows == [dict(zip(types, (None, pseudonym, 1, 2, 3, 4, [{"kind": "ipv4", "pseudonym": pseudonym}])))] * 2
     assert replaced(spark, []) == []
     with pytest.raises(ValueError, match="key"):
         pseudonymize(documents(spark, []), "")
