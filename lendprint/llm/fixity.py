@@ -10,7 +10,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendprint.functions.sql import is_one_of, literal
+from lendprint.functions.sql import all_present, is_one_of, literal
 from lendprint.llm.warc import RECORD_MARK, scan_fragments
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
 from lendprint.operators.ordered import group_sum, running_sum, scan_groups
@@ -53,13 +53,14 @@ def build_trees(spark: SparkSession, replicas: Mapping[str, str], spans: Sequenc
 def compare_replicas(
     trees: DataFrame, replicas: Sequence[str], trusted: str | None = None, spans: Sequence[int] = SPANS
 ) -> DataFrame:
-    """``(replica, file, status, offset, length, n_records, target_uri, repair_from)`` for each damage or sound file.
+    """``(replica, file, status, offset, length, n_records, target_uri, repair_from, shift)`` per damage or sound file.
 
     A file is ``intact``, or ``absent`` from a replica, with a null offset. Otherwise its records that differ from the
     version which most replicas hold are listed: ``corrupt``, ``missing``, or ``unexpected`` where most have none.
     ``repair_from`` names a replica with the right version. The ``trusted`` replica breaks ties; without it, all
-    versions in a tie are ``disputed``. Records are matched by offset, so those behind lost or inserted bytes are
-    listed too. ``spans`` must be those that the trees were built with.
+    versions in a tie are ``disputed``. Sound records at a wrong offset, as behind lost or inserted bytes, are
+    ``moved``: one row sums all that lie ``shift`` bytes too late and gives the first one's offset. Only records that
+    are displaced together with an exact copy are still listed one by one. ``spans`` must be those of the trees.
     """
     if not replicas or trusted not in (None, *replicas):
         raise ValueError("Name the replicas, including the trusted one")
@@ -73,11 +74,11 @@ def compare_replicas(
         for depth in range(1, len(spans) + 2):
             branches = project(suspects, ["file", "holders"], {"parent": "start"})
             children = trees.where(f"depth = {depth}").join(branches, ["file", "parent"])
-            versions = {"versions": "collect_set(struct(replica, struct(digest, length) AS content, target_uri))"}
+            versions = {"versions": "collect_set(struct(replica, struct(digest, length, target_uri) AS content))"}
             compared = aggregate(children, ["file", "holders", "start"], versions)
             differs = "size(versions) < size(holders) OR size(array_distinct(versions.content)) > 1"
             suspects = materialize(compared.where(differs), "suspects")
-        return _vote(suspects, trusted)
+        return _describe(_vote(suspects, trusted))
 
     damage = materialize_result(trees.sparkSession, descend, "damaged_records")
     sound = roots.join(damage.select("replica", "file").distinct(), ["replica", "file"], "left_anti")
@@ -112,7 +113,7 @@ def _hash_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame
 
 
 def _vote(suspects: DataFrame, trusted: str | None) -> DataFrame:
-    """The verdict on each replica's version of the records that differ. Holding no record there is a version too."""
+    """Where a replica's ``content`` is ``disputed`` or not the ``expected`` one. Holding no record is a version too."""
     content = "get(filter(versions, version -> version.replica = holder), 0).content"
     held = with_columns(suspects, {"held": f"transform(holders, holder -> struct(holder, {content} AS content))"})
     weight = f"IF(other.holder = {literal(trusted)}, 3, 2)" if trusted else "2"
@@ -120,18 +121,46 @@ def _vote(suspects: DataFrame, trusted: str | None) -> DataFrame:
     ballots = f"transform(held, own -> struct({votes} AS votes, own.holder AS replica, own.content AS content))"
     counted = with_columns(held, {"ballots": ballots})
     ranked = counted.selectExpr("*", "array_max(ballots) AS best", "inline(ballots)")
-    status = """CASE
-        WHEN exists(ballots, rival -> rival.votes = best.votes AND NOT rival.content <=> best.content) THEN 'disputed'
-        WHEN content <=> best.content THEN NULL
-        WHEN content IS NULL THEN 'missing'
-        WHEN best.content IS NULL THEN 'unexpected'
-        ELSE 'corrupt' END"""
+    outcome = {
+        "expected": "best.content",
+        "disputed": "exists(ballots, rival -> rival.votes = best.votes AND NOT rival.content <=> best.content)",
+        "repair_from": "best.replica",
+    }
+    judged = project(ranked, ["replica", "file", "start", "content"], outcome)
+    return judged.where("disputed OR NOT content <=> expected")
+
+
+def _moves(differences: DataFrame) -> DataFrame:
+    """Each ``record`` that a replica's file holds at just one wrong offset, ``found_at``, and lacks at ``due_at``."""
+    settled, file = differences.where("NOT disputed"), ["replica", "file"]
+    found = project(settled, file, {"record": "content", "found_at": "start"})
+    due = project(settled, [*file, "repair_from"], {"record": "expected", "due_at": "start"})
+    summary = {"n": "count(1)", **{name: f"min({name})" for name in ("found_at", "due_at", "repair_from")}}
+    places = aggregate(union_all([found, due]).where("record IS NOT NULL"), [*file, "record"], summary)
+    return places.where(f"n = 2 AND {all_present('found_at', 'due_at')}")
+
+
+def _describe(differences: DataFrame) -> DataFrame:
+    """One finding for the moves of each distance, and one for every difference that they do not explain."""
+    moves, file = materialize(_moves(differences), "moves"), ["replica", "file"]
+    totals = {
+        "offset": "min(found_at)",
+        "length": "sum(record.length)",
+        "n_records": "count(1)",
+        "repair_from": "min(repair_from)",
+    }
+    moved = aggregate(moves, [*file, "'moved' AS status", "found_at - due_at AS shift"], totals)
+
+    for version, offset in {"content": "found_at", "expected": "due_at"}.items():
+        marked = differences.join(project(moves, file, {"start": offset, "is_moved": "true"}), [*file, "start"], "left")
+        differences = with_columns(marked, {version: f"IF(is_moved, NULL, {version})"}).drop("is_moved")
     findings = {
+        "status": """CASE WHEN disputed THEN 'disputed' WHEN content IS NULL THEN 'missing'
+            WHEN expected IS NULL THEN 'unexpected' ELSE 'corrupt' END""",
         "offset": "start",
-        "length": "coalesce(content.length, best.content.length)",
+        "length": "coalesce(content.length, expected.length)",
         "n_records": "1L",
-        "target_uri": "array_max(transform(versions, v -> struct(v.replica = best.replica, v.target_uri AS uri))).uri",
-        "repair_from": "IF(status = 'disputed', NULL, best.replica)",
+        "target_uri": "coalesce(expected.target_uri, content.target_uri)",
+        "repair_from": "IF(disputed, NULL, repair_from)",
     }
-    judged = with_columns(ranked, {"status": status}).where("status IS NOT NULL")
-    return project(judged, ["replica", "file", "status"], findings)
+    return union_all([project(differences.where("disputed OR NOT content <=> expected"), file, findings), moved])

@@ -57,6 +57,10 @@ def trees(spark, tmp_path_factory):
         "longer.warc": [SOUND + RECORDS[0], SOUND, SOUND],
         "tail.warc": [SOUND + b"WARC/1.", SOUND, SOUND],
         "swapped.warc": [record(1, b"x") + record(2, b"x"), *[record(2, b"x") + record(1, b"x")] * 2],
+        "lost_bytes.warc": [SOUND[: OFFSETS[5] - 9] + SOUND[OFFSETS[5] - 6 :], SOUND, SOUND],
+        "lost_record.warc": [SOUND, b"".join(RECORDS[:7] + RECORDS[8:]), SOUND],
+        "inserted.warc": [SOUND, SOUND, b"".join([*RECORDS[:30], record(99, b"x"), *RECORDS[30:]])],
+        "copies.warc": [record(1, b"") + record(2, b"x") * 2, *[record(1, b"x") + record(2, b"x") * 2] * 2],
         "tie.warc": [SOUND, flipped(SOUND, 80), None],
         "packed.warc.gz": [packed, gzip.compress(SOUND), packed[: len(packed) // 2]],
     }
@@ -90,7 +94,28 @@ def test_lost_added_and_reordered_records(report):
     assert findings(report, "cut.warc") == [("c", "corrupt", OFFSETS[58]), ("c", "missing", OFFSETS[59])]
     assert findings(report, "longer.warc") == [("a", "unexpected", OFFSETS[60])]
     assert findings(report, "tail.warc") == [("a", "corrupt", OFFSETS[59])]
-    assert findings(report, "swapped.warc") == [("a", "corrupt", 0), ("a", "corrupt", len(record(1, b"x")))]
+    assert findings(report, "swapped.warc") == [("a", "moved", 0), ("a", "moved", len(record(1, b"x")))]
+
+
+def test_sound_records_behind_lost_or_inserted_bytes_are_one_finding(report):
+    def details(file):
+        rows = [row for row in report if row["file"] == file and row["status"] != "intact"]
+        return sorted((row["status"], row["offset"], row["n_records"], row["shift"], row["target_uri"]) for row in rows)
+
+    added = len(record(99, b"x"))
+    assert details("lost_bytes.warc") == [
+        ("corrupt", OFFSETS[4], 1, None, "http://example.org/4"),
+        ("moved", OFFSETS[5] - 3, 55, -3, None),
+    ]
+    assert details("lost_record.warc") == [
+        ("missing", OFFSETS[7], 1, None, "http://example.org/7"),
+        ("moved", OFFSETS[7], 52, -len(RECORDS[7]), None),
+    ]
+    assert details("inserted.warc") == [
+        ("moved", OFFSETS[30] + added, 30, added, None),
+        ("unexpected", OFFSETS[30], 1, None, "http://example.org/99"),
+    ]
+    assert [status for status, *_ in details("copies.warc")] == ["corrupt", *["missing"] * 2, *["unexpected"] * 2]
 
 
 def test_compression_does_not_matter_but_a_broken_stream_does(report):
