@@ -1,6 +1,6 @@
 """Cutting texts into pre-tokens, the units that a byte-pair encoder works on, and remembering results for them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -17,6 +17,8 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # Unicode has no letters, numbers or white space from here on.
 _CLASSIFIED_CODES = 0x40000
+# Bytes of text whose characters are classified at once, unless single pre-tokens are longer.
+_WINDOW_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,27 @@ def character_classes() -> np.ndarray:
 def split_byte_level(texts: pa.Array, classes: np.ndarray) -> PreTokens:
     """The matches of ``BYTE_LEVEL_PATTERN`` in each text, found for all texts at once and without copying them."""
     data, text_offsets = flat_bytes(texts)
+    starts = np.concatenate([part.astype(np.int32) for part in _starts_by_window(data, text_offsets, classes)])
+    return PreTokens(cut_bytes(data, starts), np.searchsorted(starts, text_offsets.astype(np.int32)))
+
+
+def _starts_by_window(data: np.ndarray, text_offsets: np.ndarray, classes: np.ndarray) -> Iterator[np.ndarray]:
+    """``_starts`` in bounded steps. A window's end can affect its last two pre-tokens, so the next begins with them."""
+    first, size = 0, _WINDOW_BYTES
+    while (end := first + size) < len(data):
+        while data[end] & 0xC0 == 0x80:
+            end -= 1
+        starts = first + _starts(data[first:end], text_offsets.clip(first, end) - first, classes)
+        if len(starts) > 3:
+            yield starts[:-3]
+            first, size = starts[-3], _WINDOW_BYTES
+        else:
+            size *= 2
+    yield first + _starts(data[first:], text_offsets.clip(first) - first, classes)
+
+
+def _starts(data: np.ndarray, text_offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The offset of each pre-token, followed by the end of the last."""
     char_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     codes = code_points(str(data, "utf-8") + "\0\0\0")
     kinds = classes.take(codes, mode="clip")
@@ -63,8 +86,7 @@ def split_byte_level(texts: pa.Array, classes: np.ndarray) -> PreTokens:
         opens[found + 1] = False
         opens[found + 1 + len(contraction)] = True
 
-    starts = char_offsets[np.flatnonzero(opens[: len(char_offsets)])]
-    return PreTokens(cut_bytes(data, starts), np.searchsorted(starts, text_offsets))
+    return char_offsets[np.flatnonzero(opens[: len(char_offsets)])]
 
 
 class RecentCache:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -73,10 +74,12 @@ def test_pre_tokens_that_share_the_queue_never_merge_with_each_other(pieces):
     assert queue_merge(pieces, ranks) == [plain_merge(piece, ranks) for piece in pieces]
 
 
+@pytest.mark.parametrize("window_bytes", [1, 7, 1 << 17])
 @examples(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.text(" '\n\u00a0stmdrevl1é.🙂", max_size=14), max_size=6))
-def test_splitting_all_texts_at_once_gives_the_matches_of_the_pattern(texts):
-    split = split_byte_level(pa.array(texts, pa.string()), character_classes())
+@given(texts=st.lists(st.text(" '\n\u00a0stmdrevl1é.🙂", max_size=14), max_size=6))
+def test_splitting_all_texts_at_once_gives_the_matches_of_the_pattern(window_bytes, texts):
+    with patch("lendprint.llm.kernels.pre_tokens._WINDOW_BYTES", window_bytes):
+        split = split_byte_level(pa.array(texts, pa.string()), character_classes())
     pieces = pa.ListArray.from_arrays(split.offsets, split.values.cast(pa.string())).to_pylist()
     assert pieces == [regex.findall(BYTE_LEVEL_PATTERN, text) for text in texts]
 
