@@ -1,5 +1,7 @@
 """SimHash fingerprints, and the search for close ones within tiles."""
 
+import re
+from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
@@ -8,7 +10,8 @@ from xxhash import xxh64_intdigest
 
 from lendprint.kernels.graph import merge_roots
 
-_SHINGLES_AT_ONCE = 65_535
+# A stretch of text that ends with a whole word, and has few enough words for a 16-bit count.
+_WINDOW = re.compile(rb".{1,100000}\S*", re.DOTALL)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> pa.Array:
@@ -18,18 +21,23 @@ def fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> pa.Array:
 
 
 def _majority_bits(text: bytes, shingle_words: int, seed: int) -> np.ndarray:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    n_shingles = len(words) - width + 1 if words else 0
-    votes = np.zeros(64, np.int64)
-    for start in range(0, n_shingles, _SHINGLES_AT_ONCE):
-        stop = min(start + _SHINGLES_AT_ONCE, n_shingles)
-        shingles = map(b" ".join, zip(*(words[start + k : stop + k] for k in range(width))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(seed)), "<u8", stop - start)
-        votes += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    votes, n_shingles, words = np.zeros(64, np.int64), 0, []
+    for window in _WINDOW.finditer(text):
+        words += window[0].lower().split()
+        bits = _hash_bits(zip(*(words[first:] for first in range(shingle_words))), seed)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        n_shingles += len(bits)
+        words = words[len(bits) :]
+    if words and not n_shingles:
+        return _hash_bits([words], seed)[0] > 0
     return 2 * votes > n_shingles
 
 
+def _hash_bits(shingles: Iterable[Iterable[bytes]], seed: int) -> np.ndarray:
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(seed)), "<u8")
+    return np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+
+
 def spanning_links(prints: np.ndarray, offsets: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """At most one link per fingerprint, connecting the same ones as all close pairs within each tile would."""
     bits = prints.view(np.uint64)

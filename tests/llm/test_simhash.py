@@ -4,11 +4,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from lendprint.llm import queries
 from lendprint.llm.buckets import arrange_tiles
+from lendprint.llm.kernels.simhash import fingerprints
 from lendprint.llm.simhash import close_links, covering_masks, drop_near_duplicates, near_duplicate_groups
 from lendprint.session import MAX_GROUP_ROWS
 from lendprint.sources.tables import read_table
@@ -34,6 +36,13 @@ def assert_matches_brute_force(result, texts):
     return prints, groups
 
 
+def test_shingles_reach_across_the_windows_of_a_long_text():
+    texts = [(" " * gap).join(random_words(gap, count)) for count in (3, 4, 9) for gap in (33_330, 99_995, 250_000)]
+    texts += ["É" * 70_000 + " b C d e", "a " * 120_000, " " * 200_001]
+    found = fingerprints(pa.array(texts, pa.binary()), shingle_words=4, seed=42)
+    assert [value % 2**64 for value in found.to_pylist()] == list(map(plain_fingerprint, texts))
+
+
 @pytest.mark.parametrize("distance", range(5))
 def test_the_masks_hide_every_set_of_so_many_bits(distance):
     differences = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], distance)), np.uint64)
