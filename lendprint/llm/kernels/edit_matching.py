@@ -15,6 +15,8 @@ _HITS_AT_ONCE = 8192
 # The check of a group tells this many characters apart. Confusing the others can only let more hits through.
 _SYMBOLS = 64
 _CODE_POINTS = 0x110000
+# Characters that are held as code points at once.
+_WINDOW_CHARS = 1 << 16
 
 
 class Normalizer:
@@ -25,20 +27,26 @@ class Normalizer:
         self._or_blank = np.where(np.strings.isalnum(codes.view("U1")), codes, np.uint32(ord(" ")))
 
     def __call__(self, text: str) -> str:
-        codes, kept = self._scan(text)
-        return str(codes[kept], "utf-32-le").rstrip()
-
-    def sources(self, text: str) -> np.ndarray:
-        """For each character of the normalized text, the position in ``text`` that it comes from."""
-        _, kept = self._scan(text)
-        if len(kept) == len(text):
-            return np.flatnonzero(kept)
-        return np.repeat(np.arange(len(text)), [len(char.casefold()) for char in text])[kept]
+        return "".join(str(codes[kept], "utf-32-le") for _, codes, kept in self._scan(text)).rstrip()
+
+    def sources(self, text: str, places: np.ndarray) -> np.ndarray:
+        """The positions in ``text`` that the characters at some ``places`` of the normalized text come from."""
+        found, n_read, n_kept = np.zeros_like(places), 0, 0
+        for window, _, kept in self._scan(text):
+            widths = 1 if len(kept) == len(window) else [len(char.casefold()) for char in window]
+            origins = np.repeat(np.arange(len(window)), widths)[kept]
+            inside = (n_kept <= places) & (places < n_kept + len(origins))
+            found[inside] = n_read + origins[places[inside] - n_kept]
+            n_read, n_kept = n_read + len(window), n_kept + len(origins)
+        return found
 
-    def _scan(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        codes = self._or_blank.take(code_points(" " + text.casefold()))
-        in_word = codes != ord(" ")
-        return codes[1:], in_word[1:] | in_word[:-1]
+    def _scan(self, text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Each window of the text, with its folded characters and which of them stay."""
+        previous = " "
+        for window in _windows(text):
+            codes = self._or_blank.take(code_points(previous + window.casefold()))
+            in_word, previous = codes != ord(" "), chr(codes[-1])
+            yield window, codes[1:], in_word[1:] | in_word[:-1]
 
 
 def best_end(pattern: str, text: str) -> tuple[int, int]:
@@ -111,8 +119,8 @@ class EditMatcher:
                 found[row].append(match)
         for text, matches in zip(texts, found):
             if matches:
-                sources = self._normalize.sources(text)
-                matches[:] = [(*match, sources[start], sources[end - 1] + 1) for *match, start, end in matches]
+                spans = self._normalize.sources(text, np.array([(start, end - 1) for *_, start, end in matches]))
+                matches[:] = [(*match[:2], first, last + 1) for match, (first, last) in zip(matches, spans)]
         return found
 
     def _index_groups(self, groups: list[tuple[str, int]]) -> None:
@@ -129,7 +137,7 @@ class EditMatcher:
     def _candidates(self, texts: list[str]) -> dict[tuple[int, int], set[int]]:
         """For each text and item, the places where the item would start if nothing before a hit were edited."""
         joined, offsets = "".join(texts), offsets_of([len(text) for text in texts])
-        symbols = self._symbols.take(code_points(joined))
+        symbols = np.frombuffer(b"".join(self._symbols.take(code_points(part)) for part in _windows(joined)), np.uint8)
         candidates = defaultdict(set)
         for ends, (items, end_in_item, groups, end_in_group) in self._piece_hits(joined):
             passed = self._groups_occur(symbols, groups, ends - end_in_group)
@@ -177,5 +185,9 @@ class EditMatcher:
         return number, distance, end - length, end
 
 
+def _windows(text: str) -> Iterator[str]:
+    return (text[start : start + _WINDOW_CHARS] for start in range(0, len(text), _WINDOW_CHARS))
+
+
 def _even_cuts(length: int, parts: int) -> list[int]:
     return [length * part // parts for part in range(parts + 1)]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from lendprint.llm import queries
 from lendprint.llm.decontamination import Benchmark, decontaminate, find_contamination
-from lendprint.llm.kernels.edit_matching import EditMatcher, best_end
+from lendprint.llm.kernels.edit_matching import EditMatcher, Normalizer, best_end
 from lendprint.sources.tables import read_table
 from tests.llm.support import DOC, documents, physical_plan, prose
 from tests.support import by_key, frame, rows_of
@@ -64,6 +65,15 @@ def test_exactly_the_occurrences_within_the_budget_are_found(error_rate):
     assert 15 < sum(map(bool, found)) < 90
 
 
+@pytest.mark.parametrize("window_chars", [1, 2, 5])
+def test_windows_change_neither_the_normalized_text_nor_the_spans(window_chars):
+    text, matcher = f" -- Maße, ﬁne İl;  {QUESTION.upper()} ß {RIDDLE}  ", EditMatcher([QUESTION, RIDDLE], 0.1, 20)
+    with patch("lendprint.llm.kernels.edit_matching._WINDOW_CHARS", window_chars):
+        assert Normalizer()(text) == normalized(text)
+        (found,) = matcher.find([text])
+    assert [text[start:end] for _, _, start, end in found] == [QUESTION.upper()[:-1], RIDDLE[:-1]]
+
+
 def test_a_repetitive_text_and_item_do_not_multiply_the_work():
     assert EditMatcher(["a" * 100 + "b"], 0.1, 20).find(["a" * 20_000]) == [[(0, 1, 0, 100)]]
 
