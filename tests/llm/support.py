@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tests.support import frame
 
 DOC = {"doc_id": "bigint", "text": "string"}
@@ -52,3 +54,20 @@ def physical_plan(df):
 
 def runs_python(df):
     return any(word in physical_plan(df) for word in ("Python", "Pandas", "InArrow"))
+
+
+def plain_runs(words, min_words=24, min_repeats=3):
+    """``(start, length, period)`` of every run, by comparing the words at every distance."""
+    codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        counts = lengths >= max(min_words, min_repeats * period)
+        for stretch in zip(starts[counts].tolist(), lengths[counts].tolist()):
+            periods.setdefault(stretch, period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: run[::2])
+
+
+def uncollapsed_words(words, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
