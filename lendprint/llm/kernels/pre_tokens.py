@@ -14,7 +14,11 @@ from lendprint.llm.kernels.arrays import code_points, cut_bytes, flat_bytes
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves and number the others from U+0100 on.
+_VISIBLE_BYTES = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256)) - _VISIBLE_BYTES))}
+
+OTHER, LETTER, NUMBER, SPACE = range(4)
 # Unicode has no letters, numbers or white space from here on.
 _CLASSIFIED_CODES = 0x40000
 # Bytes of text whose characters are classified at once, unless single pre-tokens are longer.
@@ -34,12 +38,15 @@ class PreTokens:
         return cls(lists.values.cast(pa.binary()), lists.offsets.to_numpy())
 
 
+def classified_characters() -> str:
+    return "".join(map(chr, [*range(0xD800), *range(0xE000, _CLASSIFIED_CODES)]))
+
+
 @cache
 def character_classes() -> np.ndarray:
     """The class of each code point, asked of the tokenizer library so that both follow one version of Unicode."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, _CLASSIFIED_CODES)]))
-    classes = np.full(_CLASSIFIED_CODES, _OTHER, np.uint8)
-    for kind, others in {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _SPACE: r"\S+"}.items():
+    characters, classes = classified_characters(), np.full(_CLASSIFIED_CODES, OTHER, np.uint8)
+    for kind, others in {LETTER: r"\P{L}+", NUMBER: r"\P{N}+", SPACE: r"\S+"}.items():
         classes[code_points(normalizers.Replace(Regex(others), "").normalize_str(characters))] = kind
     return classes
 
@@ -77,7 +84,7 @@ def _starts(data: np.ndarray, text_offsets: np.ndarray, classes: np.ndarray) ->
     # Runs of one class stay together, except that a run of white space gives up its last character before a word.
     opens = opens_text.copy()
     opens[1:] |= (kinds[1:] != kinds[:-1]) & (codes[:-1] != ord(" "))
-    opens[:-1] |= (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~opens_text[1:]
+    opens[:-1] |= (kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~opens_text[1:]
     apostrophes = np.flatnonzero(opens & (codes == ord("'")))
     for contraction in _CONTRACTIONS:
         found = apostrophes

@@ -10,17 +10,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lendprint.llm.kernels.arrays import flat_bytes, offsets_of
-from lendprint.llm.kernels.pre_tokens import PreTokens, RecentCache, split_byte_level
+from lendprint.llm.kernels.pre_tokens import BYTE_SPELLING, PreTokens, RecentCache, split_byte_level
 
 # A key is two 64-bit words: the bytes of the pre-token, and their number in the last byte.
 MAX_KEY_BYTES = 15
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-# Byte-level vocabularies spell visible Latin-1 bytes as themselves and number the others from U+0100 on.
-_VISIBLE_BYTES = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
-_BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256)) - _VISIBLE_BYTES))}
-
 
 def pack_table(pre_tokens: pa.Array, lengths: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
     """Keys and values of an open-addressing table, at most half full, of pre-tokens of up to ``MAX_KEY_BYTES``."""
@@ -112,7 +108,7 @@ class ByteLevelTokenizer:
         return PreTokens(pre_tokens.values, pre_tokens.offsets[offsets]), np.diff(offsets) - 1
 
     def length(self, pre_token: bytes) -> int:
-        return len(self._model.tokenize(pre_token.decode("latin-1").translate(_BYTE_SPELLING)))
+        return len(self._model.tokenize(pre_token.decode("latin-1").translate(BYTE_SPELLING)))
 
     def tally(self, texts: pa.Array) -> pa.Table:
         """``(pre_token, n)`` for the pre-tokens that are short enough for the table."""

@@ -17,3 +17,10 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file, which has one token in Base64 and its rank on each line."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+def read_tokenizer(path: str | Path) -> tuple[str, bytes]:
+    """The suffix and content of a ``.json`` file of the tokenizers library or of a SentencePiece ``.model``."""
+    if Path(path).suffix not in (".json", ".model"):
+        raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
+    return Path(path).suffix, Path(path).read_bytes()
