@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendprint.llm.alignment import align_tokens, score_links
 from lendprint.llm.bpe import BytePairEncoding
 from lendprint.llm.decontamination import Benchmark, find_contamination
 from lendprint.llm.embeddings import near_duplicate_vectors
 from lendprint.llm.language import identify_language, train_language_model
+from lendprint.llm.packing import cut_pieces, pack_pieces
 from lendprint.llm.pseudonyms import pseudonymize
 from lendprint.llm.sharding import assign_shards, shard_of
 from lendprint.llm.simhash import near_duplicate_groups
@@ -22,6 +24,7 @@ TRIAL_KEY = "lendprint trial key"
 
 SHARDS = 16
 CONTEXT_TOKENS = 1024
+SEQUENCE_TOKENS = 2048
 VOCABULARY = "byte_bpe_50k"
 # The quarter of the documents that the language model does not learn from, so that its accuracy can be measured.
 IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
@@ -96,5 +99,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items", "matches")
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    tokenizers = vocabulary_path(f"{VOCABULARY}.json"), vocabulary_path("piece_bpe_32k.model")
+    summary = {
+        "n_a": "bigint(size(a_ids))",
+        "n_b": "bigint(size(b_ids))",
+        "n_groups": "bigint(size(a_sizes))",
+        "groups_sha256": "IF(groups = '', '', sha2(groups, 256))",
+    }
+    scored = score_links(project(align_tokens(_texts(spark, data_dir), *tokenizers), ["doc_id", "links"], summary))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of each document, with a checksum of their ids and their place in a training sequence."""
+    pieces = cut_pieces(_texts(spark, data_dir), vocabulary_path("word_bpe_49k.json"), 0, SEQUENCE_TOKENS)
+    checked = project(pieces, ["doc_id", "piece", "start", "length"], {"ids_crc32": "crc32(tokens)"})
+    return pack_pieces(checked, SEQUENCE_TOKENS)
+
+
 def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *others))
