@@ -14,6 +14,9 @@ from lendprint.sources.lookup_store import LookupStore
 from lendprint.sources.requests import event_columns
 from lendprint.sources.tables import read_table
 
+# The requests that a lookup store gets in a second load.
+_IS_LATEST_LOAD = "archived_at >= TIMESTAMP_NTZ '2024-06-01 00:00:00'"
+
 
 def narrow_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target rows whose user an earlier feature table holds, as read back from the written CSV."""
@@ -57,3 +60,24 @@ def telemetry_lookup_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = LookupStore(spark, scratch_path(spark, "lookup_store"))
     store.add(read_table(spark, data_dir, "app_requests"))
     return lookups.daily_fetches(store, read_table(spark, data_dir, "target_list"), scratch_path(spark, "skipped"))
+
+
+def open_applicant_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own events of the targets whose outcome is still open, from a store that has grown in two loads."""
+    listed = read_table(spark, data_dir, "target_list")
+    decided = listed.where("profitable IN (0, 1)")
+    return _grown_store(spark, data_dir).fetch_own(targets.target_users(listed).join(decided, "user_id", "left_anti"))
+
+
+def loss_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anyone's events on the handsets that an unprofitable target has used, from such a store, for a fraud review."""
+    store = _grown_store(spark, data_dir)
+    unprofitable = targets.target_users(read_table(spark, data_dir, "target_list").where("profitable = 0"))
+    return store.fetch_devices(store.shelves_of(unprofitable))
+
+
+def _grown_store(spark: SparkSession, data_dir: str) -> LookupStore:
+    store = LookupStore(spark, scratch_path(spark, "lookup_store"))
+    for load in (f"NOT {_IS_LATEST_LOAD}", _IS_LATEST_LOAD):
+        store.add(read_table(spark, data_dir, "app_requests").where(load))
+    return store

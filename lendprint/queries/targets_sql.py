@@ -89,3 +89,13 @@ SELECT decided_on, len(user_ids) AS n_users, n_devices,
     (SELECT count(*) FROM plain WHERE list_contains(user_ids, user_id)) AS n_own_events, skipped_users
 FROM days
 """
+
+OPEN_APPLICANT_HISTORY = f"""{WITH_EVENTS}
+SELECT * FROM source_events
+WHERE user_id IN (SELECT user_id FROM targets EXCEPT SELECT user_id FROM target_list WHERE profitable IN (0, 1))
+"""
+
+LOSS_DEVICE_EVENTS = f"""{WITH_EVENTS}
+SELECT * FROM source_events
+WHERE device IN (SELECT device FROM pairs JOIN target_list USING (user_id) WHERE profitable = 0 AND user_id <> 1)
+"""

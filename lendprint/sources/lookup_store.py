@@ -2,6 +2,7 @@
 
 Every event lies on one *shelf*: that of its device or, lacking one, that of its user. The events are bucketed and
 sorted by shelf, and a small index lists the shelves of each user. A user's shelves hold exactly their neighborhood.
+On a shelf the events stand by *owner*, so a user's own are found quickly even on a device that thousands share.
 """
 
 from __future__ import annotations
@@ -11,24 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from lendprint import schemas
 from lendprint.operators.frames import project, with_columns
 from lendprint.scratch import materialize
+from lendprint.sources.key_index import VALUES_PER_SCAN, any_of
 from lendprint.sources.keyed_table import KeyedTable
 from lendprint.sources.requests import distinct_events
 
 SHELF = "IF(device != '', 'device ' || device, 'user ' || coalesce(string(user_id), ''))"
+_PLACE = {"shelf": SHELF, "owner": "xxhash64(bigint(user_id))"}
 
 
 class LookupStore:
     """The store at ``path``, which any later run can open again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        event_types = {"shelf": "string", **schemas.REQUEST}
+        event_types = {"shelf": "string", "owner": "bigint", **schemas.REQUEST}
         index_types = {"user_id": "bigint", "shelf": "string", "device": "string"}
-        self._events = KeyedTable(spark, f"{path}/events", event_types, ["shelf", "event_id"])
+        self._events = KeyedTable(spark, f"{path}/events", event_types, [*_PLACE, "event_id"])
         self._index = KeyedTable(spark, f"{path}/shelves", index_types, ["user_id", "shelf"])
 
     def add(self, requests: DataFrame) -> None:
         """Store the distinct, cleaned events of ``requests``. Adding the same ones again changes nothing."""
-        self._events.upsert(with_columns(distinct_events(requests, list(schemas.REQUEST)[1:]), {"shelf": SHELF}))
+        self._events.upsert(with_columns(distinct_events(requests, list(schemas.REQUEST)[1:]), _PLACE))
         shelves = project(requests, ["user_id"], {"shelf": SHELF, "device": "nullif(device, '')"})
         self._index.upsert(shelves.where("user_id IS NOT NULL").distinct())
 
@@ -37,12 +40,21 @@ class LookupStore:
         return materialize(self._index.matching(users), "shelves")
 
     def fetch_shelves(self, shelves: DataFrame) -> DataFrame:
-        return self._events.matching(shelves).drop("shelf")
+        return self._events.matching(shelves).drop(*_PLACE)
 
     def fetch_users(self, users: DataFrame) -> DataFrame:
         """Once each, the users' own events and anyone's events on their devices."""
         return self.fetch_shelves(self.shelves_of(users))
 
+    def fetch_own(self, users: DataFrame) -> DataFrame:
+        """Once each, the users' own events, with or without a device."""
+        shelves = self.shelves_of(users)
+        events, known = self._events.matching(shelves), project(shelves, ["user_id"]).distinct()
+        owners = known.selectExpr(_PLACE["owner"]).orderBy("user_id").take(VALUES_PER_SCAN + 1)
+        if len(owners) <= VALUES_PER_SCAN:
+            events = events.where(any_of("owner", (owner for (owner,) in owners)))
+        return project(events.join(known, "user_id", "left_semi"), schemas.REQUEST)
+
     def fetch_devices(self, devices: DataFrame) -> DataFrame:
         """Once each, anyone's events on the devices."""
         return self.fetch_shelves(project(devices, [], {"shelf": "'device ' || device"}))

@@ -101,6 +101,25 @@ def counted_jobs(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def scanned_rows(df):
+    """Run ``df``, and count the rows that its scans have read."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = df.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for n in range(leaves.size()) if (leaf := leaves.apply(n)).nodeName().startswith("Scan")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def bytes_read(spark, action):
+    """The bytes that the file system hands out while ``action`` runs. It does not count vectored reads."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = sum(each.getBytesRead() for each in statistics())
+        action()
+    return sum(each.getBytesRead() for each in statistics()) - before
+
+
 def assert_same_rows(actual, expected):
     """The same columns in the same order and the same rows in any order. Doubles agree to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
