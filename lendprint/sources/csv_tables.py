@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lendprint import schemas
-from lendprint.functions.sql import ddl, is_one_of, literal, matches
+from lendprint.functions.csv_text import ends_inside_quotes, raw_fields, unquoted
+from lendprint.functions.sql import ddl, is_one_of, literal
 from lendprint.functions.values import blank_to_null
 from lendprint.layout import FEATURE_TABLE
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
+from lendprint.sources.csv_records import read_records
 from lendprint.sources.files import list_names, rename, run_name
 
 # RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary characters.
@@ -20,9 +23,6 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_OPENS_A_FIELD = rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}'
-_STRICT_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 _PROBLEMS_NAMED = 5
 
 
@@ -31,13 +31,14 @@ def read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str]) ->
 
     The files may differ in their columns and in the order of them. Undeclared columns stay text, and an unnamed index
     column is dropped. Nothing is lost silently: an unclosed quote, a record with too few or too many fields and a
-    value that does not fit its type each raise a ValueError that names the file.
+    value that does not fit its type each raise a ValueError that names the file. A large file is read by many tasks,
+    also if its fields hold line breaks.
     """
-    layouts = _layouts(spark, path)
-    if not layouts:
-        raise ValueError(f"{path} holds no CSV header with the required column user_id")
     declared = {name.lower(): sql_type for name, sql_type in types.items()}
-    table = union_all(_read_layout(spark, path, layout, declared, len(layouts) > 1) for layout in layouts)
+    parts = [_read_layout(layout, read_fields, declared) for layout, read_fields in _readers(spark, path)]
+    if not parts:
+        raise ValueError(f"{path} holds no CSV header with the required column user_id")
+    table = union_all(parts)
     problems = table.where("_problem IS NOT NULL").select("_problem").orderBy("_problem").take(_PROBLEMS_NAMED)
     if problems:
         raise ValueError("Unreadable CSV: " + "; ".join(problem for (problem,) in problems))
@@ -88,40 +89,47 @@ def _as_written(df: DataFrame, path: str) -> DataFrame:
     return reader.schema(df.schema).csv(path)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _readers(spark: SparkSession, path: str) -> Iterator[tuple[Row, Callable[[Sequence[str]], DataFrame]]]:
+    """Each layout, with a function that reads its records as ``file``, ``is_misshapen`` and fields of given names."""
     located = {
         "file": "_metadata.file_path",
         "position": "struct(_metadata.file_block_start, monotonically_increasing_id())",
     }
-    return project(spark.read.text(path), ["value"], located).where("trim(value) != ''")
-
-
-def _layouts(spark: SparkSession, path: str) -> Sequence[Row]:
-    """The ``files`` under ``path``, grouped by their ``header`` and by whether a field in them ``spans_lines``."""
-    described = {
-        "header": "min_by(value, position)",
-        "spans_lines": f"""bool_or(contains(value, '"') AND {matches('value', _OPENS_A_FIELD)})""",
-    }
-    files = aggregate(_lines(spark, path), ["file"], described)
+    lines = project(spark.read.text(path), ["value"], located).where("trim(value) != ''")
+    layouts = _layouts(lines, {"spans_lines": f"bool_or({ends_inside_quotes('value')})"})
+    for layout in layouts:
+        if not layout.spans_lines:
+            yield layout, partial(_fields_of_lines, spark, path, layout.files if len(layouts) > 1 else None)
+    if spanning := [file for layout in layouts if layout.spans_lines for file in layout.files]:
+        records = read_records(spark, path, spanning)
+        for layout in _layouts(records, {"header_at": "min(position)"}):
+            is_data = f"{is_one_of('file', layout.files)} AND position > array{tuple(layout.header_at)}"
+            yield layout, partial(_fields_of_records, records.where(is_data))
+
+
+def _layouts(records: DataFrame, traits: Mapping[str, str]) -> Sequence[Row]:
+    """The ``files``, grouped by their ``header`` and by further aggregates of their records."""
+    described = {"header": "min_by(value, position)", **traits}
+    files = aggregate(records, ["file"], described)
     layouts = aggregate(files, list(described), {"files": "sort_array(collect_list(file))"}).collect()
     return sorted(layouts, key=lambda layout: layout.files)
 
 
-def _check_quotes(spark: SparkSession, path: str, files: Sequence[str]) -> None:
-    """In files whose fields span lines every quote must be in its place, or one could swallow the records behind it."""
-    n_quotes = """(octet_length(value) - octet_length(replace(value, '"', '')))"""
-    counts = {
-        "so_far": f"sum({n_quotes}) OVER (PARTITION BY file ORDER BY position)",
-        "total": f"sum({n_quotes}) OVER (PARTITION BY file)",
-    }
-    quoting = with_columns(_lines(spark, path).where(f"{is_one_of('file', files)} AND {n_quotes} > 0"), counts)
-    completed = f"""concat(IF((so_far - {n_quotes}) % 2 = 1, '"', ''), value, IF(so_far % 2 = 1, '"', ''))"""
-    misquoted = quoting.where(f"total % 2 = 1 OR NOT {matches(completed, f'{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+')}")
-    if file := misquoted.selectExpr("min(file)").first()[0]:
-        raise ValueError(f"{file} has an unclosed quote")
+def _fields_of_lines(spark: SparkSession, path: str, files: Sequence[str] | None, fields: Sequence[str]) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, columnNameOfCorruptRecord="misshapen")
+    records = reader.schema(ddl(dict.fromkeys([*fields, "misshapen"], "string"))).csv(path)
+    if files:
+        records = records.where(is_one_of("_metadata.file_path", files))
+    return project(records, fields, {"file": "_metadata.file_path", "is_misshapen": "misshapen IS NOT NULL"})
+
+
+def _fields_of_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    split = with_columns(records, {"texts": f"transform({raw_fields('value')}, raw -> {unquoted('raw')})"})
+    texts = {field: f"get(texts, {position})" for position, field in enumerate(fields)}
+    return project(split, ["file"], {**texts, "is_misshapen": f"size(texts) != {len(fields)}"})
 
 
-def _read_layout(spark: SparkSession, path: str, layout: Row, types: Mapping[str, str], has_others: bool) -> DataFrame:
+def _read_layout(layout: Row, read_fields: Callable[[Sequence[str]], DataFrame], types: Mapping[str, str]) -> DataFrame:
     """The typed columns of one layout's files, and the ``_problem`` of each record that has one."""
     names = next(csv.reader([layout.header]))
     named = [name.lower() for name in names if name]
@@ -129,16 +137,8 @@ def _read_layout(spark: SparkSession, path: str, layout: Row, types: Mapping[str
         raise ValueError(f"The CSV header of {layout.files[0]} lacks the required column user_id")
     if len(set(named)) < len(named):
         raise ValueError(f"The CSV header of {layout.files[0]} names a column twice")
-    if layout.spans_lines:
-        _check_quotes(spark, path, layout.files)
 
-    # Only files with line breaks in their fields have to be read whole, each by one task.
     fields = [f"field_{position}" for position in range(len(names))]
-    reader = spark.read.options(**_DIALECT, multiLine=layout.spans_lines, columnNameOfCorruptRecord="misshapen")
-    records = reader.schema(ddl(dict.fromkeys([*fields, "misshapen"], "string"))).csv(path)
-    if has_others:
-        records = records.where(is_one_of("_metadata.file_path", layout.files))
-
     columns, unreadable = {}, []
     for name, field in zip(names, fields):
         sql_type = types.get(name.lower(), "string")
@@ -148,9 +148,9 @@ def _read_layout(spark: SparkSession, path: str, layout: Row, types: Mapping[str
             complaint = f"concat({literal(f'{name} is no {sql_type}: ')}, {field})"
             unreadable.append(f"IF(trim({field}) != '' AND {columns[name]} IS NULL, {complaint}, NULL)")
     # Spark counts a record's fields only if it parses them all, which showing them all makes it do.
-    misshapen = f"IF(misshapen IS NULL, NULL, concat('not {len(names)} fields: ', concat_ws(',', {', '.join(fields)})))"
-    problem = f"concat(_metadata.file_path, ': ', left(coalesce({', '.join([misshapen, *unreadable])}), 200))"
-    return project(records, [], {**columns, "_problem": problem})
+    misshapen = f"IF(is_misshapen, concat('not {len(names)} fields: ', concat_ws(',', {', '.join(fields)})), NULL)"
+    problem = f"concat(file, ': ', left(coalesce({', '.join([misshapen, *unreadable])}), 200))"
+    return project(read_fields(fields), [], {**columns, "_problem": problem})
 
 
 def _typed(text: str, sql_type: str) -> str:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lendprint.functions.sql import literal, matches
+from lendprint.functions.csv_text import raw_fields, unquoted
+from lendprint.functions.sql import matches
 from lendprint.functions.values import blank_to_null, parse_number
 from lendprint.operators.frames import project, with_columns
 from lendprint.operators.skew import HeavyKeys, skew_join
@@ -17,8 +18,6 @@ _VALUES = {
     "channel": blank_to_null("channel"),
 }
 _USER_ID = r" *[0-9]{1,18}(\.0)? *"
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_NEXT_FIELD = rf'\G((?:{_QUOTED}|(?!"))[^,]*+),'
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -27,11 +26,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     The values are null unless the status is 'ok'.
     """
     line = ["file_name", "line_no"]
-    split = with_columns(uploads, {"fields": f"regexp_extract_all(line_text || ',', {literal(_NEXT_FIELD)}, 1)"})
+    split = with_columns(uploads, {"fields": raw_fields("line_text")})
     records = project(
         split,
         [*line, "line_text"],
-        {"closed": "array_join(fields, ',') = line_text", "fields": f"transform(fields, raw -> {_unquoted('raw')})"},
+        {"closed": "array_join(fields, ',') = line_text", "fields": f"transform(fields, raw -> {unquoted('raw')})"},
     )
     headers = project(
         records.where("line_no = 1"),
@@ -49,9 +48,3 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     END"""
     values = {name: f"IF(status = 'ok', {value}, NULL)" for name, value in _VALUES.items()}
     return project(with_columns(texts, {"status": status}), [*line, "line_text", "status"], values)
-
-
-def _unquoted(field: str) -> str:
-    opening = literal(f"^{_QUOTED}")
-    inside = f"""replace(regexp_extract({field}, {opening}, 1), '""', '"')"""
-    return f"""IF(startswith({field}, '"'), {inside} || regexp_replace({field}, {opening}, ''), {field})"""
