@@ -81,10 +81,31 @@ def backfill_addresses(
 def extend_addresses(addresses: DataFrame, answers: DataFrame, output: str) -> DataFrame:
     """Write a new address table: the stored entries, followed by the addresses that a backfill found."""
     next_id = addresses.selectExpr("coalesce(max(entry_id) + 1, 0)").first()[0]
-    found = with_columns(answers.where("status = 'found'"), {"entry_id": f"{next_id}L + monotonically_increasing_id()"})
+    numbered = {"entry_id": f"{next_id}L + monotonically_increasing_id()"}
+    found = with_columns(answers.where("status = 'fetched'"), numbered)
     return write_table(project(addresses, schemas.ADDRESS).union(project(found, schemas.ADDRESS)), output)
 
 
+def run_backfill_job(
+    target_list: DataFrame,
+    requests: DataFrame,
+    addresses: DataFrame,
+    ask: Callable[[DataFrame], DataFrame],
+    progress: str,
+    output: str,
+    chunk_points: int = 1_000,
+) -> DataFrame:
+    """Ask for the targets' homes that ``addresses`` lack, and write the extended table for the feature job to read.
+
+    The answers are saved under ``progress`` as they come, and are returned.
+    """
+    answers = answer_table(addresses.sparkSession, progress)
+    backlog = geocode_backlog(target_list, requests, address_index(decode_addresses(addresses)))
+    backfill_addresses(backlog, ask, answers, chunk_points)
+    extend_addresses(addresses, answers.read(), output)
+    return answers.read()
+
+
 def find_address(addresses: DataFrame, lat: float, lon: float, geocoder: Geocoder | None = None) -> Mapping | None:
     """The address of one coordinate: the stored answer if there is one, else the geocoder's."""
     at_point = " AND ".join(f"{axis} = {to_e4(f'{float(value)!r}D')}" for axis, value in zip(POINT, (lat, lon)))

@@ -63,10 +63,10 @@ plain AS (
         nullif(os_version, 'nan') AS os_text,
         nullif(locale, 'nan') AS locale_text,
         (hour(updated_at) * 3600 + minute(updated_at) * 60 + second(updated_at))::INT AS second_of_day,
-        round_even(latitude * 10000, 0)::BIGINT AS lat_e4,
-        round_even(longitude * 10000, 0)::BIGINT AS lon_e4,
-        round_even(lat_e4 / 10000 * 1000, 0)::BIGINT AS own_lat,
-        round_even(lon_e4 / 10000 * 1000, 0)::BIGINT AS own_lon
+        TRY_CAST(round_even(latitude * 10000, 0) AS BIGINT) AS lat_e4,
+        TRY_CAST(round_even(longitude * 10000, 0) AS BIGINT) AS lon_e4,
+        TRY_CAST(round_even(round_even(latitude * 10000, 0) / 10000 * 1000, 0) AS BIGINT) AS own_lat,
+        TRY_CAST(round_even(round_even(longitude * 10000, 0) / 10000 * 1000, 0) AS BIGINT) AS own_lon
     FROM source_events
 ),
 users AS (SELECT DISTINCT user_id FROM plain WHERE user_id IS NOT NULL),

@@ -11,7 +11,7 @@ from lendprint.features.places import PLACE
 from lendprint.layout import narrow_sums
 from lendprint.operators.frames import join_blocks, project, with_columns
 from lendprint.operators.movement import approx_movement_stats
-from lendprint.plans.address_cache import answer_table, backfill_addresses, upsert_address_cache
+from lendprint.plans.address_cache import run_backfill_job, upsert_address_cache
 from lendprint.queries.inputs import prepared
 from lendprint.reports.addresses import address_flags, key_census
 from lendprint.scratch import scratch_path
@@ -106,10 +106,16 @@ def address_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remote_geocode_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocoder's answer, after retries, for each target's missing home, from the folder's recorded calls."""
-    answers = answer_table(spark, scratch_path(spark, "answers"))
-    ask = partial(recorded_answers, replies=read_table(spark, data_dir, "geocoder_replies"))
-    backfill_addresses(geocode_backlog(spark, data_dir), ask, answers, chunk_points=_RECORDED_CHUNK_POINTS)
-    return with_columns(answers.read(), {"address": "string(address)"})
+    answers = run_backfill_job(
+        read_table(spark, data_dir, "target_list"),
+        read_table(spark, data_dir, "app_requests"),
+        _addresses(spark, data_dir),
+        ask=partial(recorded_answers, replies=read_table(spark, data_dir, "geocoder_replies")),
+        progress=scratch_path(spark, "answers"),
+        output=scratch_path(spark, "addresses"),
+        chunk_points=_RECORDED_CHUNK_POINTS,
+    )
+    return with_columns(answers, {"address": "string(address)"})
 
 
 def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,15 @@ FROM winners
 UNION ALL
 SELECT lat_e4, lon_e4, lat_long, address, 'inserted', place_id FROM ({_NEAREST.format(points='backlog')})
 """
+
+REMOTE_GEOCODE_BACKFILL = f"""{_WITH_PLACES},
+replies AS (
+    SELECT *, row_number() OVER (PARTITION BY lat_e4, lon_e4 ORDER BY attempt, reply_id) AS turn,
+        CASE WHEN error IS NULL AND json_valid(address) THEN json_type(address) = 'OBJECT' ELSE false END AS succeeds
+    FROM backlog LEFT JOIN geocoder_replies USING (lat_e4, lon_e4)
+)
+SELECT lat_e4, lon_e4, lat_long, n_targets, CASE WHEN succeeds THEN address END AS address,
+    CASE WHEN succeeds THEN 'fetched' ELSE 'failed' END AS status, coalesce(attempt, 0) AS attempts, error
+FROM replies
+QUALIFY row_number() OVER (PARTITION BY lat_e4, lon_e4 ORDER BY CASE WHEN succeeds THEN turn END, turn DESC) = 1
+"""

@@ -1,7 +1,7 @@
 """Answers of a remote reverse geocoder: called from the executors, politely and with retries, or from a recording.
 
-Either way, each point gains its ``address`` as JSON bytes, a ``status`` ('found', 'no_address' or 'failed'), the number
-of ``attempts`` and, if they all failed, the last ``error``.
+Either way, each point gains its ``address`` as JSON bytes, a ``status`` ('fetched', 'no_address' or 'failed'), the
+number of ``attempts`` and, if they all failed, the last ``error``.
 """
 
 import json
@@ -9,29 +9,35 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendprint.functions.json_text import parse_object
 from lendprint.functions.sql import ddl
-from lendprint.operators.frames import aggregate, project, with_columns
+from lendprint.operators.frames import aggregate, project
 from lendprint.sources.addresses import POINT
 
 # Takes a latitude and a longitude in degrees. Returns the address, or None if the point has none; raises on failure.
 Geocoder = Callable[[float, float], Mapping | None]
 
-ANSWER = {"address": "binary", "status": "string", "attempts": "int", "error": "string"}
-_ARROW_ANSWER = pa.schema(zip(ANSWER, (pa.binary(), pa.string(), pa.int32(), pa.string())))
+ANSWER = {"address": "binary", "status": "string", "attempts": "bigint", "error": "string"}
+_ARROW_ANSWER = pa.schema(zip(ANSWER, (pa.binary(), pa.string(), pa.int64(), pa.string())))
+# The pause stops doubling after this many failures.
+_MAX_DOUBLINGS = 6
 
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard to press the service: ``connections`` tasks share a limit of ``calls_per_second``."""
+    """How hard to press the service: ``connections`` tasks share a limit of ``calls_per_second``.
+
+    A run leaves a point to the next run after ``max_attempts`` failures. With None, it calls until the service answers.
+    """
 
     connections: int = 4
     calls_per_second: float = 1.0
-    max_attempts: int = 5
+    max_attempts: int | None = 5
 
 
 def http_geocoder(url_template: str, user_agent: str, timeout_seconds: float = 10.0) -> Geocoder:
@@ -55,8 +61,8 @@ def reverse_geocode(points: DataFrame, geocoder: Geocoder, policy: CallPolicy =
 
     def ask(lat_e4: int, lon_e4: int) -> dict:
         error = None
-        for attempt in range(1, max_attempts + 1):
-            time.sleep(pause_seconds * 2 ** (attempt - 1))
+        for attempt in count(1) if max_attempts is None else range(1, max_attempts + 1):
+            time.sleep(pause_seconds * 2 ** min(attempt - 1, _MAX_DOUBLINGS))
             try:
                 address = geocoder(lat_e4 / 1e4, lon_e4 / 1e4)
             except Exception as failure:
@@ -64,7 +70,7 @@ def reverse_geocode(points: DataFrame, geocoder: Geocoder, policy: CallPolicy =
                 continue
             if address is None:
                 return {"status": "no_address", "attempts": attempt}
-            return {"address": json.dumps(address).encode(), "status": "found", "attempts": attempt}
+            return {"address": json.dumps(address).encode(), "status": "fetched", "attempts": attempt}
         return {"status": "failed", "attempts": max_attempts, "error": error}
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,22 +83,22 @@ def reverse_geocode(points: DataFrame, geocoder: Geocoder, policy: CallPolicy =
     return spread.mapInArrow(ask_all, f"{points.schema.toDDL()}, {ddl(ANSWER)}")
 
 
-def recorded_answers(points: DataFrame, replies: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
+def recorded_answers(points: DataFrame, replies: DataFrame) -> DataFrame:
     """Add to each point the answer that its calls led to in a log of ``(reply_id, point, attempt, error, address)``.
 
-    The first reply without an error that holds a JSON object counts, if it came within the allowed attempts.
+    The first reply without an error that holds a JSON object decides, however late it came, and else the last one.
+    ``attempts`` and ``error`` are that reply's own; 0 and null for a point that the log lacks.
     """
-    allowed = replies.where(f"attempt BETWEEN 1 AND {policy.max_attempts}").join(points, POINT, "left_semi")
-    failure = f"coalesce(error, IF({parse_object('address')} IS NULL, 'unreadable reply', NULL))"
+    succeeds = f"IF(error IS NULL, {parse_object('address')} IS NOT NULL, false)"
     outcome = {
-        "answer": "min(IF(error IS NULL, struct(attempt, reply_id, address), NULL))",
+        "answer": f"min(IF({succeeds}, struct(attempt, reply_id, address), NULL))",
         "last": "max(struct(attempt, reply_id, error))",
     }
     answers = {
         "address": "binary(answer.address)",
-        "status": "IF(answer IS NULL, 'failed', 'found')",
-        "attempts": "int(coalesce(answer.attempt, last.attempt, 0))",
-        "error": "IF(answer IS NULL, coalesce(last.error, 'no reply'), NULL)",
+        "status": "IF(answer IS NULL, 'failed', 'fetched')",
+        "attempts": "coalesce(answer.attempt, last.attempt, 0)",
+        "error": "IF(answer IS NULL, last.error, NULL)",
     }
-    outcomes = aggregate(with_columns(allowed, {"error": failure}), POINT, outcome)
+    outcomes = aggregate(replies.join(points, POINT, "left_semi"), POINT, outcome)
     return project(points.join(outcomes, POINT, "left"), points.columns, answers)

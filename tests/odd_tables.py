@@ -11,6 +11,7 @@ from tests.support import write_parquet
 
 UPLOAD = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 PLACE = {"place_id": "bigint", "latitude": "double", "longitude": "double", "address": "string"}
+REPLY = {**dict.fromkeys(["reply_id", "lat_e4", "lon_e4", "attempt"], "bigint"), "error": "string", "address": "string"}
 EARLIER_FEATURES = {
     "row_id": "bigint",
     "user_id": "bigint",
@@ -62,6 +63,7 @@ def write_odd_tables(folder, seed=0):
         "earlier_features": (_earlier_features(rng), EARLIER_FEATURES),
         "address_cache": (_addresses(rng, requests), schemas.ADDRESS),
         "gazetteer": (_places(rng), PLACE),
+        "geocoder_replies": (_replies(rng, requests), REPLY),
     }
     for name, (rows, types) in tables.items():
         write_parquet(f"{folder}/{name}.parquet", rng.sample(rows, len(rows)), types)
@@ -179,5 +181,16 @@ def _places(rng):
     return [(place_id, *point, _address(rng)) for place_id, point in enumerate([(math.nan, 0.0), *points, *points[:5]])]
 
 
+def _replies(rng, requests):
+    coordinates = [(row["latitude"], row["longitude"]) for row in requests]
+    finite = [point for point in coordinates if None not in point and all(map(math.isfinite, point))]
+    calls = [
+        (*point, rng.choice([1, 2, 2, 7, 30]), rng.choice([None, "timeout"]), rng.choice(answers))
+        for point in sorted({(round(lat * 1e4), round(lon * 1e4)) for lat, lon in finite})
+        for answers in [[None, "", '{"city": "cu', "[]", "{}", _address(rng)]] * rng.randrange(6)
+    ]
+    return [(reply_id, *call) for reply_id, call in enumerate(calls)]
+
+
 def _address(rng):
     return json.dumps(dict.fromkeys(rng.sample([*ADDRESS_KEYS, "road"], 3), "Žéफ़"), ensure_ascii=False)

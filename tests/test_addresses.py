@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -11,11 +12,11 @@ from lendprint import schemas
 from lendprint.features.geocoding import geocode_backlog
 from lendprint.plans import address_cache
 from lendprint.plans.address_cache import answer_table, backfill_addresses, find_address, upsert_address_cache
-from lendprint.queries import places
+from lendprint.queries import places, places_sql
 from lendprint.sources.addresses import address_index, decode_addresses, read_addresses
 from lendprint.sources.geocoder import CallPolicy, http_geocoder, recorded_answers, reverse_geocode
 from lendprint.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, frame, rows_of, write_parquet
+from tests.support import assert_same_rows, by_key, frame, rows_of, run_sql, write_parquet
 
 NO_PAUSE = CallPolicy(connections=2, calls_per_second=math.inf, max_attempts=3)
 POINT = {"lat_e4": "bigint", "lon_e4": "bigint"}
@@ -39,7 +40,7 @@ def test_a_second_upsert_finds_nothing_to_add_or_set_aside(spark, odd_dir, tmp_p
     assert_same_rows(rows_of(second.drop("entry_id")), rows_of(first.drop("entry_id")))
 
 
-def test_failed_calls_are_retried_up_to_the_limit(spark):
+def test_failed_calls_are_retried_up_to_the_limit_or_until_they_succeed(spark):
     calls = {}
 
     def fails_as_often_as_its_latitude(lat, lon):
@@ -51,11 +52,15 @@ def test_failed_calls_are_retried_up_to_the_limit(spark):
     points = frame(spark, [(0, 0), (20_000, 0), (30_000, 0)], POINT)
     answers = by_key(reverse_geocode(points, fails_as_often_as_its_latitude, NO_PAUSE), "lat_e4")
     assert {lat: (row["status"], row["attempts"]) for lat, row in answers.items()} == {
-        0: ("found", 1), 20_000: ("found", 3), 30_000: ("failed", 3)
+        0: ("fetched", 1), 20_000: ("fetched", 3), 30_000: ("failed", 3)
     }
     assert json.loads(answers[0]["address"]) == {"city": "Testville"}
     assert answers[30_000]["address"] is None and "too slow" in answers[30_000]["error"]
 
+    stubborn = replace(NO_PAUSE, max_attempts=None)
+    (row,) = rows_of(reverse_geocode(frame(spark, [(20_000_000, 0)], POINT), fails_as_often_as_its_latitude, stubborn))
+    assert (row["status"], row["attempts"]) == ("fetched", 2001)
+
 
 def test_the_client_fills_in_the_url_and_reads_the_address(spark, tmp_path):
     (tmp_path / "25.0000_-0.0005.json").write_text('{"address": {"town": "Testville"}}')
@@ -63,7 +68,7 @@ def test_the_client_fills_in_the_url_and_reads_the_address(spark, tmp_path):
     geocoder = http_geocoder(tmp_path.as_uri() + "/{lat}_{lon}.json", "lendprint-tests")
     answers = reverse_geocode(frame(spark, [(250_000, -5), (0, 0), (1, 1)], POINT), geocoder, NO_PAUSE)
     statuses = {lat: row["status"] for lat, row in by_key(answers, "lat_e4").items()}
-    assert statuses == {250_000: "found", 0: "no_address", 1: "failed"}
+    assert statuses == {250_000: "fetched", 0: "no_address", 1: "failed"}
 
 
 def test_backfilled_answers_empty_the_backlog(spark, odd_dir, tmp_path):
@@ -93,27 +98,33 @@ def test_a_stopped_backfill_asks_again_only_for_points_without_an_answer(spark,
     assert 0 < answers.read().count() < 30
     backfill_addresses(backlog, ask, answer_table(spark, str(tmp_path)), chunk_points=10)
     assert Counter(point for chunk in chunks for point in chunk) == Counter([*range(30), chunks[0][0]])
-    assert by_key(answers.read(), "lat_e4", "status").keys() == {(n, "found") for n in range(30)}
+    assert by_key(answers.read(), "lat_e4", "status").keys() == {(n, "fetched") for n in range(30)}
 
 
 def test_recorded_calls_count_up_to_the_first_sound_reply(spark):
     calls = [
         (0, 3, None, '{"a": 3}'), (0, 1, "timeout", '{"a": 1}'), (0, 2, None, '{"a": 2}'), (0, 2, None, "{}"),
-        (1, 1, None, '{"cut'), (1, 3, "too many requests", None), (1, 4, None, "{}"),
+        (1, 1, None, '{"cut'), (1, 3, "too many requests", None), (1, 40, None, "{ }"),
+        (2, 1, None, "[]"), (2, 9, "timeout", "{}"), (3, 1, "timeout", None), (3, 1, None, ""),
     ]
     types = {"reply_id": "bigint", **POINT, "attempt": "bigint", "error": "string", "address": "string"}
     replies = frame(spark, [(n, lat, 0, *rest) for n, (lat, *rest) in enumerate(calls)], types)
-    answers = by_key(recorded_answers(frame(spark, [(n, 0) for n in range(3)], POINT), replies, NO_PAUSE), "lat_e4")
-    assert [tuple(answers[n].values())[2:] for n in range(3)] == [
-        (b'{"a": 2}', "found", 2, None), (None, "failed", 3, "too many requests"), (None, "failed", 0, "no reply")
+    answers = by_key(recorded_answers(frame(spark, [(n, 0) for n in range(5)], POINT), replies), "lat_e4")
+    assert [tuple(answers[n].values())[2:] for n in range(5)] == [
+        (b'{"a": 2}', "fetched", 2, None),
+        (b"{ }", "fetched", 40, None),
+        (None, "failed", 9, "timeout"),
+        (None, "failed", 1, None),
+        (None, "failed", 0, None),
     ]
 
 
 def test_the_backfill_query_answers_for_the_whole_backlog(spark, small_dir):
     answers = by_key(places.remote_geocode_backfill(spark, small_dir), *POINT)
     assert answers.keys() == by_key(places.geocode_backlog(spark, small_dir), *POINT).keys()
-    found = [row for row in answers.values() if row["status"] == "found"]
+    found = [row for row in answers.values() if row["status"] == "fetched"]
     assert len(found) > len(answers) / 2 and max(row["attempts"] for row in found) > 1
+    assert_same_rows(list(answers.values()), run_sql(small_dir, places_sql.REMOTE_GEOCODE_BACKFILL))
     assert all(isinstance(json.loads(row["address"]), dict) for row in found)
 
 

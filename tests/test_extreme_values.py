@@ -2,13 +2,15 @@
 
 import pytest
 
+from lendprint import schemas
 from lendprint.features import rollups
 from lendprint.features.telemetry import Skew, usage_edges
 from lendprint.layout import FEATURE_TABLE, pack_features
 from lendprint.operators.frames import conform_schema
+from lendprint.queries import events, events_sql
 from lendprint.sources.csv_tables import read_features, write_features
 from lendprint.sources.requests import distinct_events
-from tests.support import by_key, request, requests_frame
+from tests.support import assert_same_rows, by_key, request, requests_frame, run_sql, write_parquet
 
 BILLIONS = 3_100_000_001
 
@@ -28,3 +30,14 @@ def test_a_handset_with_billions_of_events_keeps_its_exact_sums_up_to_the_csv(sp
     assert by_key(pack_features(stored.where("user_id = 3")), "user_id")[3]["device_activity_features"] == [1, 0, 0, 0]
     with pytest.raises(Exception, match="Associated_Device_Morning_Count of user 2 does not fit"):
         pack_features(stored).collect()
+
+
+def test_a_coordinate_whose_thousandths_do_not_fit_is_filled_like_a_missing_one(spark, tmp_path):
+    latitudes = {"a": 1e300, "b": 1e300, "c": -1e16, "d": 25.00149, "e": 2.0**50}
+    rows = [request(event_id, 2, "A", latitude=latitude) for event_id, latitude in latitudes.items()]
+    write_parquet(tmp_path / "app_requests.parquet", rows, schemas.REQUEST)
+    write_parquet(tmp_path / "target_list.parquet", [], schemas.TARGET)
+    filled = by_key(events.fill_coordinates(spark, str(tmp_path)), "event_id")
+    expected = [*[(25002, True)] * 3, (25002, False), (1000 * 2**50, False)]
+    assert [(filled[event_id]["lat_e3"], filled[event_id]["was_filled"]) for event_id in latitudes] == expected
+    assert_same_rows(list(filled.values()), run_sql(tmp_path, events_sql.FILL_COORDINATES))
