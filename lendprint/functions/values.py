@@ -21,6 +21,11 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def six_decimals(number: str) -> str:
+    """A double rounded for comparing. Whole numbers, which most features are, skip the slow decimal arithmetic."""
+    return f"IF({number} = rint({number}), {number}, round({number}, 6))"
+
+
 def parse_number(text: str) -> str:
     """A finite decimal or exponent literal as a double. Outer spaces are allowed."""
     is_literal = matches(text, rf" *{DECIMAL_PATTERN}(?:[eE][+-]?[0-9]+)? *")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lendprint.features.neighborhoods import Neighborhoods
@@ -12,11 +15,15 @@ from lendprint.features.targets import target_users
 from lendprint.functions.values import blank_to_null
 from lendprint.layout import FEATURE_TABLE
 from lendprint.operators.frames import conform_schema, join_blocks, latest_per_key, project, with_columns
+from lendprint.reports.run_diff import RunDiff, compare_runs
 from lendprint.scratch import materialize_result, scratch_scope
 from lendprint.sources.addresses import read_addresses
-from lendprint.sources.csv_tables import read_features, read_targets, write_features
+from lendprint.sources.csv_tables import read_features, read_targets, write_csv_table, write_features
 from lendprint.sources.keyed_table import KeyedTable
 from lendprint.sources.requests import read_requests
+from lendprint.sources.tables import write_table
+
+_log = logging.getLogger(__name__)
 
 
 def conform_features(earlier: DataFrame) -> DataFrame:
@@ -34,6 +41,20 @@ def run_conform_job(spark: SparkSession, earlier: str, output: str) -> DataFrame
     return write_features(conform_features(read_features(spark, earlier)), output)
 
 
+def run_diff_job(spark: SparkSession, old: str, new: str, output: str) -> RunDiff:
+    """Compare two feature CSVs of any layouts.
+
+    ``output`` gets each user's change as the Parquet table ``users``, and the features that only one of the layouts
+    holds as the CSV table ``unmatched_features``.
+    """
+    diff = compare_runs(read_features(spark, old), read_features(spark, new))
+    sides = dict.fromkeys(diff.only_in_old, "old") | dict.fromkeys(diff.only_in_new, "new")
+    unmatched = pa.table([list(sides), list(sides.values())], schema=pa.schema({"feature": "str", "only_in": "str"}))
+    write_csv_table(spark.createDataFrame(unmatched).coalesce(1), f"{output}/unmatched_features")
+    _log.info("%d features are only in %s, and %d only in %s.", len(diff.only_in_old), old, len(diff.only_in_new), new)
+    return replace(diff, users=write_table(diff.users, f"{output}/users"))
+
+
 def resume_feature_job(
     spark: SparkSession,
     targets: str,

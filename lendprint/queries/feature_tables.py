@@ -11,8 +11,8 @@ from lendprint.layout import FEATURE_TABLE, pack_features
 from lendprint.operators.frames import aggregate, empty_frame
 from lendprint.plans import feature_run, feature_upkeep
 from lendprint.queries.inputs import as_csv, as_json_lines, flat_features
+from lendprint.reports import correlations, screening
 from lendprint.reports import features as reports
-from lendprint.reports import screening
 from lendprint.scratch import scratch_path
 from lendprint.sources.csv_tables import write_features
 from lendprint.sources.tables import read_table, table_path
@@ -109,3 +109,15 @@ def feature_drift_report(spark: SparkSession, data_dir: str, first_month: date =
     """Month by month, how far each numeric feature's distribution has moved from that of earlier applicants."""
     target_list = read_table(spark, data_dir, "target_list")
     return screening.drift_report(flat_features(spark, data_dir), target_list, first_month)
+
+
+def feature_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly every two numeric features move together."""
+    return correlations.correlation_report(flat_features(spark, data_dir))
+
+
+def feature_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users came or went since the earlier runs, and which of each user's features changed."""
+    old, new = as_csv(spark, data_dir, "earlier_features"), scratch_path(spark, "features")
+    write_features(flat_features(spark, data_dir), new)
+    return feature_upkeep.run_diff_job(spark, old, new, scratch_path(spark, "diff")).users

@@ -141,3 +141,35 @@ SELECT feature, month_start, n_users, coalesce(n, 0) AS n_baseline,
     sum((p - q) * ln(p / q)) FILTER (NOT clustered) AS psi, sum((p - q) * ln(p / q)) FILTER (clustered) AS location_psi
 FROM months LEFT JOIN baseline USING (feature, bin) GROUP BY ALL
 """
+
+FEATURE_CORRELATION_REPORT = f"""{WITH_FEATURES}, {_VALUES},
+paired AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, a.clustered OR b.clustered AS clustered,
+        count(a.val + b.val) AS n,
+        CASE WHEN count(DISTINCT a.rounded) FILTER (b.val IS NOT NULL) > 1
+            AND count(DISTINCT b.rounded) FILTER (a.val IS NOT NULL) > 1 THEN corr(a.val, b.val) END AS exact
+    FROM feature_values a JOIN feature_values b ON a.user_id = b.user_id AND a.feature < b.feature GROUP BY ALL
+)
+SELECT feature_a, feature_b, CASE WHEN NOT clustered THEN n END AS n_users,
+    CASE WHEN NOT clustered THEN r END AS correlation, CASE WHEN clustered THEN [n, r] ELSE [] END AS location_stats
+FROM (SELECT *, CASE WHEN abs(exact) < 1e-9 THEN 0 ELSE exact END AS r FROM paired)
+"""
+
+_DIFFERS = {
+    name: f"""CASE WHEN isfinite(old.{name}) AND isfinite(new.{name})
+        THEN abs(old.{name}::DOUBLE - new.{name}) > 1e-6 * greatest(abs(old.{name}), abs(new.{name}))
+        ELSE isfinite(old.{name}) OR isfinite(new.{name}) END"""
+    for name in _CARRIED_OVER.keys() - {"user_id"}
+} | {"battery_state": "old.battery_state IS DISTINCT FROM new.battery_state"}
+_DIFFERING = ", ".join(f"CASE WHEN {_DIFFERS[name]} THEN '{name}' END" for name in sorted(_DIFFERS))
+
+FEATURE_RUN_DIFF = f"""{WITH_FEATURES}, {_CONFORMED},
+compared AS (
+    SELECT user_id, CASE WHEN old.user_id IS NULL THEN 'added' WHEN new.user_id IS NULL THEN 'dropped' END AS move,
+        [name FOR name IN [{_DIFFERING}] IF name IS NOT NULL] AS differing
+    FROM conformed old FULL JOIN features new USING (user_id)
+)
+SELECT user_id, coalesce(move, CASE WHEN len(differing) > 0 THEN 'changed' ELSE 'same' END) AS change,
+    CASE WHEN move IS NULL THEN differing ELSE [] END AS changed_features
+FROM compared
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendprint.functions.sql import is_one_of, literal
+from lendprint.functions.values import six_decimals
 from lendprint.layout import FEATURE_ARRAYS, NUMERIC_FEATURES
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.ordered import group_sum, running_sum, scan_groups
@@ -24,7 +25,7 @@ _BINS = 10
 _LEAST_SHARE = "1e-4"
 
 _STACKED = f"posexplode(array({', '.join(f'double({name})' for name in NUMERIC_FEATURES)})) AS (position, raw)"
-_ROUNDED = "IF(raw = rint(raw), raw, round(raw, 6)) AS value"
+_ROUNDED = f"{six_decimals('raw')} AS value"
 _NAMES = f"array({', '.join(map(literal, NUMERIC_FEATURES))})"
 _IS_CLUSTERED = is_one_of("feature", FEATURE_ARRAYS["location_values"])
 
