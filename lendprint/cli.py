@@ -9,15 +9,17 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from lendprint.features.geocoding import geocode_backlog
 from lendprint.features.targets import target_labels, target_profits, target_users
+from lendprint.layout import NUMERIC_FEATURES
 from lendprint.models import underwriting
 from lendprint.plans import address_cache, feature_run, feature_upkeep, ingest, target_lists
+from lendprint.reports.correlations import pairwise_correlations
 from lendprint.session import build_session
-from lendprint.sources.addresses import address_index, decode_addresses, read_addresses
+from lendprint.sources.addresses import read_addresses
 from lendprint.sources.csv_tables import read_features, read_targets, write_csv_table
 from lendprint.sources.geocoder import CallPolicy, http_geocoder, reverse_geocode
 from lendprint.sources.lookup_store import LookupStore
@@ -70,14 +72,20 @@ def index(spark, telemetry: str, store: str):
 
 
 @_command
-def fetch(spark, store: str, targets: str, output: str, skipped: str):
+def fetch(spark, store: str, targets: str, output: str, skipped: str, own_only: bool = False):
     """Write the targets' telemetry from such a store as Parquet, and the targets without a device as CSV."""
     opened, users = LookupStore(spark, store), target_users(read_targets(spark, targets))
     shelves = opened.shelves_of(users)
-    opened.fetch_shelves(shelves).write.parquet(output)
+    (opened.fetch_own(users) if own_only else opened.fetch_shelves(shelves)).write.parquet(output)
     write_csv_table(users.join(shelves.where("device IS NOT NULL"), "user_id", "left_anti"), skipped)
 
 
+@_command
+def fetch_devices(spark, store: str, devices: str, output: str):
+    """Write anyone's events on the devices that a text file lists, one on each line, from such a store as Parquet."""
+    LookupStore(spark, store).fetch_devices(spark.read.text(devices).toDF("device")).write.parquet(output)
+
+
 @_command
 def resume(
     spark, targets: str, telemetry: str, addresses: str, earlier: str, progress: str, output: str, batches: int = 8
@@ -99,6 +107,18 @@ def conform(spark, earlier: str, output: str):
     feature_upkeep.run_conform_job(spark, earlier, output)
 
 
+@_command
+def diff(spark, old: str, new: str, output: str):
+    """Write which users and features differ between two feature CSVs of any layouts."""
+    feature_upkeep.run_diff_job(spark, old, new, output)
+
+
+@_command
+def correlate(spark, feature_csv: str, output: str):
+    """Write the correlation of every two numeric features of a feature CSV."""
+    write_csv_table(pairwise_correlations(read_features(spark, feature_csv), NUMERIC_FEATURES), output)
+
+
 @_command
 def narrow_targets(spark, targets: str, earlier: str, output: str):
     """Keep the rows of a target CSV whose user is in an earlier feature CSV."""
@@ -150,14 +170,16 @@ def geocode(
     output: str,
     connections: int = CallPolicy.connections,
     calls_per_second: float = CallPolicy.calls_per_second,
+    max_attempts: int = CallPolicy.max_attempts,
 ):
-    """Extend an address table from a service whose URL takes {lat} and {lon}. Run it again after a stop."""
-    stored, saved = read_addresses(spark, addresses), address_cache.answer_table(spark, answers)
-    index = address_index(decode_addresses(stored))
-    backlog = geocode_backlog(read_targets(spark, targets), read_requests(spark, telemetry), index)
-    geocoder, policy = http_geocoder(url_template, user_agent), CallPolicy(connections, calls_per_second)
-    address_cache.backfill_addresses(backlog, lambda points: reverse_geocode(points, geocoder, policy), saved)
-    address_cache.extend_addresses(stored, saved.read(), output)
+    """Extend an address table from a service whose URL takes {lat} and {lon}. Run it again after a stop.
+
+    With --max-attempts 0, each point is retried until the service answers.
+    """
+    inputs = read_targets(spark, targets), read_requests(spark, telemetry), read_addresses(spark, addresses)
+    policy = CallPolicy(connections, calls_per_second, max_attempts or None)
+    ask = partial(reverse_geocode, geocoder=http_geocoder(url_template, user_agent), policy=policy)
+    address_cache.run_backfill_job(*inputs, ask, answers, output)
 
 
 @_command

@@ -24,9 +24,12 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 _folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused location that every executor can reach, in a new folder that is removed when the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/lendprint-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused location that every executor can reach, in a new folder that is removed when the application ends.
+
+    That folder is made in the shared one, or in ``parent`` if its files are to be renamed to a place near there.
+    """
+    folder = f"{(parent or _shared_folder(spark)).rstrip('/')}/lendprint-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)

@@ -39,6 +39,12 @@ def test_indexing_then_fetching(spark, tmp_path):
     assert by_key(spark.read.parquet(output), "event_id").keys() == {"own", "shared", "bare"}
     assert by_key(read_targets(spark, skipped), "user_id").keys() == {4, 5}
 
+    (tmp_path / "devices").write_text("B\nunknown\n")
+    _run(spark, "fetch", "--own-only", store=store, targets=targets, output=f"{output}_own", skipped=f"{skipped}_own")
+    _run(spark, "fetch-devices", store=store, devices=tmp_path / "devices", output=f"{output}_devices")
+    assert by_key(spark.read.parquet(f"{output}_own"), "event_id").keys() == {"own", "bare"}
+    assert by_key(spark.read.parquet(f"{output}_devices"), "event_id").keys() == {"other"}
+
 
 def test_geocoding_extends_the_address_table(spark, tmp_path, capsys):
     # A file stands in for the service, and its answer is made up for the test.
