@@ -26,7 +26,7 @@ _ALIGNMENT = """a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes
 
 
 def align_tokens(
-    docs: DataFrame, tokenizer_a: str | Path, tokenizer_b: str | Path, text_col: str = "text", cache_size: int = 170_000
+    docs: DataFrame, tokenizer_a: str | Path, tokenizer_b: str | Path, text_col: str = "text", cache_size: int = 200_000
 ) -> DataFrame:
     """Encode a space and the whole text with two tokenizers, and cut the tokens into groups wherever both end one.
 
@@ -39,7 +39,7 @@ def align_tokens(
     - ``links``: for each ``a_id`` and ``b_id``, the number ``n`` of pairs of such tokens that share a group.
 
     All are empty for a null or empty text, and for one whose bytes either side does not spell exactly. Every row is
-    kept, repeated or not. A worker remembers up to twice ``cache_size`` windows, and as many pre-tokens.
+    kept, repeated or not. A worker remembers up to ``cache_size`` words for each tokenizer.
     """
     arguments = [read_tokenizer(tokenizer_a), read_tokenizer(tokenizer_b)], character_classes(), cache_size
     shared = PerWorker(docs.sparkSession, Aligner, *arguments)

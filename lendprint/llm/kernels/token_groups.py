@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lendprint.llm.kernels.arrays import cut_bytes, expand_ranges, flat_bytes, offsets_of
-from lendprint.llm.kernels.pre_tokens import RecentCache
+from lendprint.llm.kernels.memo import Memo
 from lendprint.llm.kernels.token_ids import open_tokenizer
 
 # A text's number and two ids share one 64-bit integer.
@@ -15,6 +15,8 @@ _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
 # What follows an id in the written form: within a side, between the sides, between groups and at the end.
 _SEPARATORS = (",", "|", ";", "")
+# Remembering more windows than this would cost more than aligning the rare ones again.
+_MAX_WINDOWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class Aligner:
         self._lengths = [pc.binary_length(spelling).to_numpy() for spelling in self._spellings]
         self._is_space_marked = pc.starts_with(self._spellings[0], " ").to_numpy(zero_copy_only=False)
         self._written = pa.array(f"{n}{separator}" for n in range(n_ids) for separator in _SEPARATORS)
-        self._windows = RecentCache(self._align_windows, cache_size)
+        self._windows = Memo(self._align_windows, min(cache_size, _MAX_WINDOWS))
 
     def align(self, texts: pa.Array) -> tuple[Side, Side]:
         (a_ids, a_texts), (b_ids, b_texts) = self._tokenize(texts)
@@ -64,9 +66,7 @@ class Aligner:
         sides = (a_ids, a_cuts), (~b_ids, b_cuts)
         halves = [cut_bytes(ids.view(np.uint8), cuts * ids.itemsize) for ids, cuts in sides]
         windows = pc.binary_join_element_wise(*halves, b"")
-        distinct = windows.dictionary_encode()
-        alignments = pa.array(self._windows.values_of(distinct.dictionary), pa.binary())
-        ends_group, _ = flat_bytes(alignments.take(distinct.indices))
+        ends_group, _ = flat_bytes(self._windows.values_of(windows))
         in_b = flat_bytes(windows)[0].view(np.int32) < 0
         a_groups, b_groups = (np.append(0, np.flatnonzero(ends_group[own]) + 1) for own in (~in_b, in_b))
         return Side(a_ids, a_texts, a_groups), Side(b_ids, b_texts, b_groups)
@@ -106,13 +106,14 @@ class Aligner:
         is_shared = b_starts[opposite] == a_starts[marked]
         return marked[is_shared], opposite[is_shared]
 
-    def _align_windows(self, windows: list[bytes]) -> list[bytes]:
+    def _align_windows(self, windows: pa.Array) -> pa.Array:
         """For each window one byte per id, which says whether that token ends a group."""
-        ids = np.frombuffer(b"".join(windows), np.int32)
+        data, offsets = flat_bytes(windows)
+        ids = data.view(np.int32)
         in_b, ends_group = ids < 0, np.empty(len(ids), np.uint8)
         a_ends, b_ends = np.cumsum(self._lengths[0][ids[~in_b]]), np.cumsum(self._lengths[1][~ids[in_b]])
         ends_group[~in_b], ends_group[in_b] = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
-        return cut_bytes(ends_group, offsets_of(list(map(len, windows))) // ids.itemsize).to_numpy(False).tolist()
+        return cut_bytes(ends_group, offsets // ids.itemsize)
 
 
 def count_links(a: Side, b: Side) -> pa.ListArray:

@@ -4,8 +4,6 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -15,14 +13,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
 from lendprint.llm.kernels.arrays import cut_bytes, flat_bytes, offsets_of
-from lendprint.llm.kernels.pre_tokens import (
-    BYTE_SPELLING,
-    NUMBER,
-    SPACE,
-    RecentCache,
-    classified_characters,
-    split_byte_level,
-)
+from lendprint.llm.kernels.memo import Memo
+from lendprint.llm.kernels.pre_tokens import BYTE_SPELLING, NUMBER, SPACE, classified_characters, split_byte_level
 
 # The steps before the model in the two kinds of tokenizer whose pre-tokens are found here.
 _BYTE_LEVEL = {
@@ -53,8 +45,8 @@ _WORD_LEVEL = {
 }
 
 _PIECE_SPACE = "▁"
-# Characters that SentencePiece is given at once where that is safe. Its memory and its time for each grow with them.
-_PIECE_WINDOW_CHARS = 1 << 10
+# Words that SentencePiece is given at once. Its memory and its time for each grow with them.
+_PIECE_WINDOW_WORDS = 64
 
 
 class JsonTokenizer:
@@ -84,7 +76,7 @@ class JsonTokenizer:
         self._is_word_level = steps == _WORD_LEVEL
         self._lowered_otherwise = _lowered_otherwise() if self._is_word_level else None
         self._spells_bytes = (settings["decoder"] or {}).get("type") == "ByteLevel"
-        self._cache = RecentCache(partial(map, self._word_ids if self._is_word_level else self._model_ids), cache_size)
+        self._memo = Memo(self._ask_model, cache_size)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_pre_token:
@@ -93,9 +85,7 @@ class JsonTokenizer:
         cut = [self._added_pattern.split(text) if self._added_ids else [text] for text in texts.to_pylist()]
         passages = list(chain.from_iterable(cut))
         added = pa.array(map(self._added_ids.get, passages), pa.binary())
-        data, offsets = flat_bytes(pc.coalesce(added, self._packed_ids(passages)))
-        ids = data.view(np.int32)
-        return pa.ListArray.from_arrays(offsets[offsets_of(list(map(len, cut)))] // ids.itemsize, ids)
+        return _id_lists(pc.coalesce(added, self._packed_ids(passages)), offsets_of(list(map(len, cut))))
 
     def encode_after_space(self, texts: pa.Array) -> pa.ListArray:
         return self.encode(pc.utf8_replace_slice(texts, 0, 0, " "))
@@ -111,11 +101,13 @@ class JsonTokenizer:
     def _packed_ids(self, passages: list[str]) -> pa.Array:
         prepared = map(self._as_byte_level, passages) if self._is_word_level else passages
         pre_tokens = split_byte_level(pa.array(prepared, pa.string()), self._classes)
-        distinct = pre_tokens.values.dictionary_encode()
-        packed = pa.array(self._cache.values_of(distinct.dictionary), pa.binary())
-        data, offsets = flat_bytes(packed.take(distinct.indices))
+        data, offsets = flat_bytes(self._memo.values_of(pre_tokens.values))
         return cut_bytes(data, offsets[pre_tokens.offsets])
 
+    def _ask_model(self, pre_tokens: pa.Array) -> pa.Array:
+        ids_of = self._word_ids if self._is_word_level else self._model_ids
+        return pa.array(map(ids_of, pre_tokens.to_numpy(zero_copy_only=False)), pa.binary())
+
     def _as_byte_level(self, text: str) -> str:
         """The normalized text. Only a blank before an apostrophe would make the byte-level pattern cut it elsewhere."""
         is_plain = unicodedata.is_normalized("NFC", text) and not self._lowered_otherwise.search(text)
@@ -135,21 +127,32 @@ class JsonTokenizer:
 
 
 class PieceTokenizer:
-    """A SentencePiece model, which reads the strings of its special tokens as ordinary text."""
+    """A SentencePiece model, which reads the strings of its special tokens as ordinary text.
+
+    If it alters no character and has no piece that reaches from a word into the blanks behind it, it is asked only for
+    the distinct words of the texts. Any other model gets the whole texts.
+    """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, cache_size: int):
         self._library = SentencePieceProcessor(model_proto=definition)
         self._pieces = self._library.id_to_piece(list(range(self._library.get_piece_size())))
-        adds_space = self._library.normalize("a").startswith(_PIECE_SPACE)
-        joins_words = any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in self._pieces)
-        self._safe_cut = re.compile(r"(?<=\w) (?=\w)" if adds_space and not joins_words else "(?!)")
+        probe = f"  {classified_characters()}  "
+        alters_nothing = self._library.normalize(probe) == f" {probe}".replace(" ", _PIECE_SPACE)
+        self._by_word = alters_nothing and not any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in self._pieces)
+        self._starts_blank = np.array([piece.startswith(_PIECE_SPACE) for piece in self._pieces])
+        self._is_blank = np.array([piece.endswith(_PIECE_SPACE) for piece in self._pieces])
+        self._memo = Memo(self._ask_model, cache_size)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [array("i") for _ in range(len(texts))]
-        for ids, text in zip(encoded, texts.to_pylist()):
-            for window in self._windows(text):
-                ids.fromlist(self._library.encode(window))
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, encoded))), np.frombuffer(b"".join(encoded), np.int32))
+        if not self._by_word:
+            return pa.array(map(self._library.encode, texts.to_pylist()), pa.list_(pa.int32()))
+        spaced = pc.utf8_replace_slice(pc.replace_substring(texts, _PIECE_SPACE, " "), 0, 0, " ")
+        data, text_offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        is_blank, opens = data == ord(" "), np.zeros(len(data) + 1, bool)
+        opens[1:-1] = is_blank[1:] & ~is_blank[:-1]
+        opens[text_offsets] = True
+        starts = np.flatnonzero(opens)
+        return _id_lists(self._memo.values_of(cut_bytes(data, starts)), np.searchsorted(starts, text_offsets))
 
     def encode_after_space(self, texts: pa.Array) -> pa.ListArray:
         """The model puts the space before each text itself."""
@@ -162,13 +165,20 @@ class PieceTokenizer:
             for n, piece in enumerate(self._pieces)
         ]
 
-    def _windows(self, text: str) -> Iterator[str]:
-        """The text cut at blanks that no piece can span. The model puts each of them back."""
-        start = 0
-        while cut := self._safe_cut.search(text, start + _PIECE_WINDOW_CHARS):
-            yield text[start : cut.start()]
-            start = cut.end()
-        yield text[start:]
+    def _ask_model(self, words: pa.Array) -> pa.Array:
+        """The ids of each word with the blanks before it. Blanks that end a text would join the next word's."""
+        is_trailing = pc.ends_with(words, " ")
+        whole, ids = words.filter(pc.invert(is_trailing)).to_numpy(zero_copy_only=False), array("i")
+        for first in range(0, len(whole), _PIECE_WINDOW_WORDS):
+            ids.fromlist(self._library.encode(b"".join(whole[first : first + _PIECE_WINDOW_WORDS])[1:]))
+        ids = np.asarray(ids)
+        opens = self._starts_blank[ids] & ~np.roll(self._is_blank[ids], 1)
+        packed = cut_bytes(ids.view(np.uint8), np.flatnonzero(np.append(opens, True)) * ids.itemsize)
+        apart = pa.array(map(self._trailing_ids, words.filter(is_trailing).to_pylist()), pa.binary())
+        return pa.concat_arrays([packed, apart]).take(pc.rank(is_trailing).to_numpy() - 1)
+
+    def _trailing_ids(self, blanks: bytes) -> bytes:
+        return array("i", self._library.encode(b"a" + blanks)[len(self._library.encode(b"a")) :]).tobytes()
 
 
 def open_tokenizer(
@@ -177,10 +187,17 @@ def open_tokenizer(
     """The tokenizer of a file's suffix and content."""
     suffix, definition = file
     if suffix == ".model":
-        return PieceTokenizer(definition)
+        return PieceTokenizer(definition, cache_size)
     return JsonTokenizer(definition, classes, special_as_text, cache_size)
 
 
+def _id_lists(packed: pa.Array, text_offsets: np.ndarray) -> pa.ListArray:
+    """The ids of each text, from the bytes of the ids of its parts."""
+    data, offsets = flat_bytes(packed)
+    ids = data.view(np.int32)
+    return pa.ListArray.from_arrays(offsets[text_offsets] // ids.itemsize, ids)
+
+
 def _lowered_otherwise() -> re.Pattern:
     """Matches what the library lower-cases unlike Python: newer characters, and the sigma at the end of a word."""
     characters = classified_characters().replace("\n", "")

@@ -32,7 +32,7 @@ def cut_pieces(
     max_tokens: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
-    cache_size: int = 340_000,
+    cache_size: int = 200_000,
 ) -> DataFrame:
     """Encode each whole text, append ``end_id``, and cut the ids after every ``max_tokens``.
 

@@ -53,7 +53,7 @@ def test_awkward_and_very_long_texts(tokenizer):
 @examples(deadline=None, database=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=5))
 def test_any_mix_of_spaces_marks_digits_and_special_strings(tokenizer, texts):
-    with patch("lendprint.llm.kernels.token_ids._PIECE_WINDOW_CHARS", 1):
+    with patch("lendprint.llm.kernels.token_ids._PIECE_WINDOW_WORDS", 3):
         assert_same_ids(tokenizer, texts)
 
 
