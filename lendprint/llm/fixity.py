@@ -1,8 +1,8 @@
 """Fixity audits of WARC replicas by Merkle trees.
 
-Each replica is read once, and no payload is shuffled. Records are hashed, then ever wider ranges of offsets, up to one
-root per file. Replicas are compared from the roots down, following only the branches in which they differ, so the
-comparison costs what the damage touches.
+Each replica is read once, and no payload is shuffled. The stored bytes of each record are hashed, then ever wider
+ranges of offsets, up to one root per file. Replicas are compared from the roots down, following only the branches in
+which they differ or cannot be read, so the comparison costs what the damage touches.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,29 +11,35 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from lendprint.functions.sql import all_present, is_one_of, literal
-from lendprint.llm.warc import RECORD_MARK, scan_fragments
+from lendprint.llm.warc import RANGE_BYTES, scan_records
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
-from lendprint.operators.ordered import group_sum, running_sum, scan_groups
-from lendprint.operators.skew import HeavyKeys
 from lendprint.scratch import materialize, materialize_result
 
 # Bytes that a node covers at each depth below the root; the records hang from the last. Each divides the one before.
 SPANS = (1 << 26, 1 << 21, 1 << 16)
 
-_TARGET_URI = r"\A[0-9]\r\n(?:[^\r\n]++\r\n){0,64}?(?i:WARC-Target-URI): *([^\r\n]*)"
+_NODE = ("replica", "file", "depth", "start", "parent", "length", "n_records", "digest", "target_uri")
+_BROKEN = {"broken_from": "min(broken_from)", "broken_to": "max(broken_to)"}
 
 
-def build_trees(spark: SparkSession, replicas: Mapping[str, str], spans: Sequence[int] = SPANS) -> DataFrame:
+def build_trees(
+    spark: SparkSession, replicas: Mapping[str, str], spans: Sequence[int] = SPANS, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """The nodes of the trees of all files in the named folders. Stored, they can stand in for a replica later.
 
-    A node is ``(replica, file, depth, start, parent, length, n_records, digest, target_uri)``. Roots have depth 0;
-    ``start`` is an offset in the uncompressed file and ``parent`` the start of the node above. A record reaches up to
-    the next record mark, so every byte is covered, and a payload that quotes the mark counts as two records. An empty
-    file has no tree.
+    A node is ``(replica, file, depth, start, parent, length, n_records, digest, target_uri, broken_from, broken_to)``.
+    Roots have depth 0, and the leaves are the records of ``scan_records``. ``start`` is an offset in the stored file
+    and ``parent`` the start of the node above. The last two enclose what is unreadable below the node, if anything is;
+    a file whose end is unreadable is broken without end.
     """
     if not spans or any(wide % narrow for wide, narrow in pairwise(spans)):
         raise ValueError("Each span must divide the one before it")
-    nodes = materialize_result(spark, lambda: _hash_records(spark, replicas), "record_digests")
+    leaves = {
+        "n_records": "1L",
+        "broken_from": "IF(readable, NULL, start)",
+        "broken_to": f"IF(readable, NULL, IF(start + length < size, start + length, {2**63 - 1}L))",
+    }
+    nodes = with_columns(scan_records(spark, replicas, range_bytes), leaves)
     levels = []
     for depth in range(len(spans) + 1, 0, -1):
         parent = f"start - start % {spans[depth - 2]}" if depth > 1 else "0L"
@@ -43,30 +49,39 @@ def build_trees(spark: SparkSession, replicas: Mapping[str, str], spans: Sequenc
             "length": "sum(length)",
             "n_records": "sum(n_records)",
             "digest": f"unhex(sha2(concat('{depth} ', array_join({children}, ' ')), 256))",
+            **_BROKEN,
         }
         above = aggregate(levels[-1], ["replica", "file", "parent"], summary).withColumnRenamed("parent", "start")
         nodes = materialize(above, "tree_level")
-    tree = union_all([*levels, with_columns(nodes, {"depth": "0"})])
-    return tree.select("replica", "file", "depth", "start", "parent", "length", "n_records", "digest", "target_uri")
+    return union_all([*levels, with_columns(nodes, {"depth": "0"})]).select(*_NODE, *_BROKEN)
 
 
 def compare_replicas(
     trees: DataFrame, replicas: Sequence[str], trusted: str | None = None, spans: Sequence[int] = SPANS
 ) -> DataFrame:
-    """``(replica, file, status, offset, length, n_records, target_uri, repair_from, shift)`` per damage or sound file.
-
-    A file is ``intact``, or ``absent`` from a replica, with a null offset. Otherwise its records that differ from the
-    version which most replicas hold are listed: ``corrupt``, ``missing``, or ``unexpected`` where most have none.
-    ``repair_from`` names a replica with the right version. The ``trusted`` replica breaks ties; without it, all
-    versions in a tie are ``disputed``. Sound records at a wrong offset, as behind lost or inserted bytes, are
-    ``moved``: one row sums all that lie ``shift`` bytes too late and gives the first one's offset. Only records that
-    are displaced together with an exact copy are still listed one by one. ``spans`` must be those of the trees.
+    """One row for each damage and for each sound file of each replica.
+
+    The columns are ``replica``, ``file``, ``status``, ``offset``, ``length``, ``n_records``, ``target_uri``,
+    ``repair_from``, ``readable`` and ``shift``. A file is ``intact``, or ``absent`` from a replica, with a null offset.
+    Otherwise its records that differ from the version which most replicas hold are listed: ``corrupt``, ``missing``,
+    or ``unexpected`` where most have none. ``repair_from`` names a replica with the right version.
+
+    Bytes that are not ``readable`` never count as a version, however many replicas hold them, and prove nothing about
+    the records that they may have replaced. If no replica has a sound version, their status is ``unreadable``. The
+    ``trusted`` replica breaks ties; without it, all versions in a tie are ``disputed``.
+
+    Sound records at a wrong offset, as behind lost or inserted bytes, are ``moved``: one row sums all that lie
+    ``shift`` bytes too late and gives the first one's offset. Only records that are displaced together with an exact
+    copy are still listed one by one. ``spans`` must be those of the trees.
     """
     if not replicas or trusted not in (None, *replicas):
         raise ValueError("Name the replicas, including the trusted one")
     trees = trees.where(is_one_of("replica", replicas))
     roots = trees.where("depth = 0")
-    summary = {"holders": "collect_set(replica)", "differs": "min(digest) != max(digest)"}
+    summary = {
+        "holders": "collect_set(struct(replica, broken_from, broken_to))",
+        "differs": "min(digest) != max(digest) OR count(broken_from) > 0",
+    }
     files = materialize(aggregate(roots, ["file"], summary), "compared_roots")
 
     def descend() -> DataFrame:
@@ -74,17 +89,20 @@ def compare_replicas(
         for depth in range(1, len(spans) + 2):
             branches = project(suspects, ["file", "holders"], {"parent": "start"})
             children = trees.where(f"depth = {depth}").join(branches, ["file", "parent"])
-            versions = {"versions": "collect_set(struct(replica, struct(digest, length, target_uri) AS content))"}
+            content = "struct(digest, length, target_uri, broken_from IS NULL AS readable) AS content"
+            versions = {"versions": f"collect_set(struct(replica, {content}))"}
             compared = aggregate(children, ["file", "holders", "start"], versions)
-            differs = "size(versions) < size(holders) OR size(array_distinct(versions.content)) > 1"
+            differs = """size(versions) < size(holders) OR size(array_distinct(versions.content)) > 1
+                OR array_contains(versions.content.readable, false)"""
             suspects = materialize(compared.where(differs), "suspects")
         return _describe(_vote(suspects, trusted))
 
     damage = materialize_result(trees.sparkSession, descend, "damaged_records")
     sound = roots.join(damage.select("replica", "file").distinct(), ["replica", "file"], "left_anti")
     intact = project(sound, ["replica", "file", "length", "n_records"], {"status": "'intact'"})
-    lacking = f"explode(array_except(array({', '.join(map(literal, replicas))}), holders))"
-    absent = project(files, ["file"], {"replica": lacking, "status": "'absent'", "repair_from": "array_min(holders)"})
+    lacking = f"explode(array_except(array({', '.join(map(literal, replicas))}), holders.replica))"
+    absent = project(files, ["file"], {"replica": lacking, "status": "'absent'"})
+    absent = absent.join(aggregate(sound, ["file"], {"repair_from": "min(replica)"}), "file", "left")
     return union_all([damage, intact, absent])
 
 
@@ -93,37 +111,27 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str], trusted: st
     return compare_replicas(build_trees(spark, replicas), list(replicas), trusted)
 
 
-def _hash_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
-    scans = (with_columns(scan_fragments(spark, replicas[name]), {"replica": literal(name)}) for name in replicas)
-    header = r"substring_index(fragment, '\r\n\r\n', 1)"
-    measures = {
-        "size": f"octet_length(fragment) + {len(RECORD_MARK)}L",
-        "digest": f"unhex(sha2(concat(binary('{RECORD_MARK}'), binary(fragment)), 256))",
-        "target_uri": f"nullif(regexp_extract({header}, {literal(_TARGET_URI)}, 1), '')",
-    }
-    file = ["replica", "file"]
-    hashed = materialize(project(union_all(scans), [*file, "split", "position", "plain_size"], measures), "fragments")
-    sums = {"so_far": running_sum("size"), "total": group_sum("size")}
-    placed = scan_groups(hashed, file, ["split", "position"], HeavyKeys.find(hashed, file), sums)
-    # A size includes the mark before the fragment, which a file's first one lacks. The last one takes what is left.
-    start = f"greatest(so_far - size - {len(RECORD_MARK)}, 0)"
-    end = f"coalesce(IF(so_far = total, plain_size, NULL), so_far - {len(RECORD_MARK)})"
-    records = {"start": start, "length": f"{end} - {start}", "n_records": "1L"}
-    return project(placed, [*file, "digest", "target_uri"], records).where("length > 0")
-
-
 def _vote(suspects: DataFrame, trusted: str | None) -> DataFrame:
-    """Where a replica's ``content`` is ``disputed`` or not the ``expected`` one. Holding no record is a version too."""
-    content = "get(filter(versions, version -> version.replica = holder), 0).content"
+    """Where a replica's ``content`` is ``disputed`` or not the ``expected`` one. Holding no record is a version too.
+
+    Numbers decide first. On whether a record belongs here at all, a file that is sound throughout comes next, since
+    damage displaces records. Trust comes last.
+    """
+    content = "get(filter(versions, version -> version.replica = holder.replica), 0).content"
     held = with_columns(suspects, {"held": f"transform(holders, holder -> struct(holder, {content} AS content))"})
-    weight = f"IF(other.holder = {literal(trusted)}, 3, 2)" if trusted else "2"
-    votes = f"aggregate(held, 0, (n, other) -> n + IF(other.content <=> own.content, {weight}, 0))"
-    ballots = f"transform(held, own -> struct({votes} AS votes, own.holder AS replica, own.content AS content))"
+    is_blind = "nvl(start >= other.holder.broken_from AND start < other.holder.broken_to, false)"
+    may_vote = f"nvl(other.content.readable, NOT {is_blind})"
+    weight = f"""4 * size(holders) + 2 * int(size(versions) < size(holders) AND other.holder.broken_from IS NULL)
+        + int({f"other.holder.replica = {literal(trusted)}" if trusted else "false"})"""
+    votes = f"aggregate(held, 0, (n, other) -> n + IF(other.content <=> own.content AND {may_vote}, {weight}, 0))"
+    ballots = f"transform(held, own -> struct({votes} AS votes, own.holder.replica AS replica, own.content AS content))"
     counted = with_columns(held, {"ballots": ballots})
     ranked = counted.selectExpr("*", "array_max(ballots) AS best", "inline(ballots)")
+    is_tie = "exists(ballots, rival -> rival.votes = best.votes AND NOT rival.content <=> best.content)"
     outcome = {
-        "expected": "best.content",
-        "disputed": "exists(ballots, rival -> rival.votes = best.votes AND NOT rival.content <=> best.content)",
+        "is_lost": "best.votes = 0",
+        "expected": "IF(best.votes = 0, NULL, best.content)",
+        "disputed": f"best.votes > 0 AND {is_tie}",
         "repair_from": "best.replica",
     }
     judged = project(ranked, ["replica", "file", "start", "content"], outcome)
@@ -156,11 +164,12 @@ def _describe(differences: DataFrame) -> DataFrame:
         differences = with_columns(marked, {version: f"IF(is_moved, NULL, {version})"}).drop("is_moved")
     findings = {
         "status": """CASE WHEN disputed THEN 'disputed' WHEN content IS NULL THEN 'missing'
-            WHEN expected IS NULL THEN 'unexpected' ELSE 'corrupt' END""",
+            WHEN is_lost THEN 'unreadable' WHEN expected IS NULL THEN 'unexpected' ELSE 'corrupt' END""",
         "offset": "start",
         "length": "coalesce(content.length, expected.length)",
         "n_records": "1L",
         "target_uri": "coalesce(expected.target_uri, content.target_uri)",
-        "repair_from": "IF(disputed, NULL, repair_from)",
+        "repair_from": "IF(disputed OR is_lost, NULL, repair_from)",
+        "readable": "content.readable",
     }
     return union_all([project(differences.where("disputed OR NOT content <=> expected"), file, findings), moved])

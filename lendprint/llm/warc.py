@@ -1,19 +1,35 @@
 """Writing pages as WARC files, and scanning such files record by record with their offsets."""
 
+import gzip
+import re
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendprint.llm.tasks import column, text_of
-from lendprint.operators.frames import project
-from lendprint.sources.files import hadoop_path, list_names, rename
+from lendprint.llm.kernels.stored_records import RECORD_END, StoredFile, scan_range
+from lendprint.llm.tasks import column, map_slices, text_of
+from lendprint.operators.frames import aggregate, project, with_columns
+from lendprint.scratch import materialize, scratch_path, scratch_scope
+from lendprint.sources.files import exists, hadoop_path, list_names, rename
+
+# Stored bytes that one task scans.
+RANGE_BYTES = 1 << 26
+
+_FILE = pa.schema({"replica": pa.string(), "file": pa.string(), "size": pa.int64()})
+_RECORD = {"start": "int64", "length": "int64", "digest": "binary", "readable": "bool", "target_uri": "string"}
+_SCANNED = pa.schema([*_FILE, ("range_start", pa.int64()), *_RECORD.items()])
+_RECORDS_PER_BATCH = 10_000
+# Hadoop keeps such a checksum beside each file that it writes to a local disk.
+_SIDECAR = re.compile(r"\..*\.crc")
 
-# Every record of any WARC version starts with this.
-RECORD_MARK = "WARC/1."
-_RECORD_END = "\r\n\r\n"
 _HEADER = (
-    f"{RECORD_MARK}1\r\n"
+    "WARC/1.1\r\n"
     "WARC-Type: resource\r\n"
     "WARC-Record-ID: <urn:uuid:%s>\r\n"
     "WARC-Date: %s\r\n"
@@ -29,6 +45,7 @@ def warc_records(
     """Add or replace ``record``, the page as a WARC resource record whose id follows from the page's id and URL.
 
     A null page has an empty payload and a null URL reads ``about:blank``. Line breaks in a URL are percent-encoded.
+    Repeated rows give equal records, with one id.
     """
     url = F.coalesce(column(url_col).cast("string"), F.lit("about:blank"))
     uri = F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A")
@@ -39,39 +56,99 @@ def warc_records(
     return pages.withColumn("record", F.concat(header, payload))
 
 
+def compress_records(records: DataFrame) -> DataFrame:
+    """Replace each ``record`` by its gzip member, so that it can be read, checked and repaired without the others."""
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record + RECORD_END, compresslevel=1, mtime=0)
+        return packed if packed.endswith(b"\0") else packed + gzip.compress(b"", mtime=0)
+
+    def compress(values: pa.Array) -> pa.Array:
+        return pa.array(map(member, values.to_pylist()), pa.binary())
+
+    return records.withColumn("record", map_slices(F.col("record").cast("binary"), compress, "binary"))
+
+
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 50_000, compress: bool = True) -> None:
     """Write the column ``record`` into a new folder of numbered WARC files, in the order of its partitions.
 
-    An existing folder is refused. A compressed file is one gzip stream.
+    An existing folder is refused. A compressed file has one gzip member for each record.
     """
-    options = {
-        "lineSep": _RECORD_END,
-        "maxRecordsPerFile": records_per_file,
-        "compression": "gzip" if compress else "none",
-        "zlib.compress.level": "BEST_SPEED",
-    }
-    records.select("record").write.options(**options).format("text").save(folder)
-    spark, extension = records.sparkSession, ".warc.gz" if compress else ".warc"
-    for number, name in enumerate(name for name in list_names(spark, folder) if name.startswith("part-")):
-        rename(spark, f"{folder}/{name}", f"{folder}/{number:06}{extension}")
-
-
-def scan_fragments(spark: SparkSession, folder: str) -> DataFrame:
-    """The bytes between record marks in all files under ``folder``, as the string column ``fragment``.
-
-    No header is trusted, so damage never hides the records behind it, and plain files are read in parallel splits. A
-    file's first fragment precedes its first record and is normally empty. A compressed file ends where it stops being
-    readable. ``file`` is the path within the folder, ``split`` and ``position`` give the order within it, and
-    ``plain_size`` is its size unless it is compressed.
+    if compress:
+        write_members(compress_records(records.select("record")), folder, records_per_file)
+    else:
+        _write_files(records.select("record"), folder, ".warc", RECORD_END.decode(), records_per_file)
+
+
+def write_members(members: DataFrame, folder: str, records_per_file: int = 50_000) -> None:
+    """``write_warc`` for the result of ``compress_records``."""
+    # Spark's writer must put something behind each value, so it is left the last byte. That is the top byte of the
+    # record's length, and so zero: a record of 16 MB or more is followed by an empty member.
+    rest = members.selectExpr("CAST(substring(record, 1, length(record) - 1) AS string) AS record")
+    _write_files(rest, folder, ".warc.gz", "\0", records_per_file)
+
+
+def scan_records(spark: SparkSession, replicas: Mapping[str, str], range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``(replica, file, size, start, length, digest, readable, target_uri)`` for all files under the named folders.
+
+    ``file`` is the path within the folder and ``size`` its bytes. Offsets and SHA-256 digests are those of the stored
+    bytes, which the records of a file cover exactly once. In a ``.gz`` file a record is a gzip member, so a file that
+    is a single stream is a single record; what lies between sound members is not ``readable``. In any other file a
+    record reaches up to the next record mark, so a payload that quotes the mark counts as two.
+
+    Large files are scanned in parallel ranges, compressed or not. Files are listed and opened through Arrow, because
+    Spark's readers skip empty and hidden ones and inflate the others on their own.
     """
+    roots = {replica: _arrow_uri(spark, folder) for replica, folder in replicas.items()}
+    files = pa.Table.from_pylist([file for replica in roots for file in _list_files(replica, roots[replica])], _FILE)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in batches for task in batch.to_pylist()):
+            system, root = fs.FileSystem.from_uri(roots[task["replica"]])
+            with system.open_input_file(f"{root}/{task['file']}") as stream:
+                end = min(task["range_start"] + range_bytes, task["size"])
+                found = scan_range(StoredFile(stream), task["file"], task["range_start"], end)
+                for records in batched(found, _RECORDS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist([task | record for record in records], _SCANNED)
+
+    starts = {"range_start": f"explode(sequence(0L, greatest(size - 1, 0), {range_bytes}L))"}
+    n_tasks = max(sum(files["size"].to_pylist()) // RANGE_BYTES, 2 * spark.sparkContext.defaultParallelism)
+    tasks = with_columns(spark.createDataFrame(files), starts).repartition(n_tasks)
+    return _without_overlaps(materialize(tasks.mapInArrow(scan, from_arrow_schema(_SCANNED)), "record_digests"))
+
+
+def _write_files(values: DataFrame, folder: str, extension: str, terminator: str, records_per_file: int) -> None:
+    spark = values.sparkSession
+    if exists(spark, folder):
+        raise FileExistsError(folder)
+    with scratch_scope(spark):
+        draft = scratch_path(spark, "parts", parent=folder)
+        values.write.options(lineSep=terminator, maxRecordsPerFile=records_per_file).format("text").save(draft)
+        parts = [f"{draft}/{name}" for name in list_names(spark, draft) if name.startswith("part-")]
+        # Spark writes a file for the first partition even if that has no rows.
+        file_system, first = hadoop_path(spark, parts[0])
+        for number, part in enumerate(parts if file_system.getFileStatus(first).getLen() else parts[1:]):
+            rename(spark, part, f"{folder}/{number:06}{extension}")
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
     file_system, path = hadoop_path(spark, folder)
-    depth = len([step for step in file_system.makeQualified(path).toString().split("/") if step])
-    options = {"lineSep": RECORD_MARK, "recursiveFileLookup": True, "ignoreCorruptFiles": True}
-    columns = {
-        "file": f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')",
-        "split": "_metadata.file_block_start",
-        "position": "monotonically_increasing_id()",
-        "plain_size": "IF(endswith(_metadata.file_name, '.gz'), NULL, _metadata.file_size)",
-        "fragment": "value",
-    }
-    return project(spark.read.options(**options).format("text").load(folder), [], columns)
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
+
+
+def _list_files(replica: str, uri: str) -> Iterator[dict]:
+    system, root = fs.FileSystem.from_uri(uri)
+    for entry in system.get_file_info(fs.FileSelector(root, recursive=True)):
+        if entry.is_file and not _SIDECAR.fullmatch(entry.base_name):
+            yield {"replica": replica, "file": entry.path.removeprefix(root).lstrip("/"), "size": entry.size}
+
+
+def _without_overlaps(records: DataFrame) -> DataFrame:
+    """A range can start at a gzip file that a payload holds verbatim. What an earlier range has covered goes."""
+    key = ["replica", "file", "range_start"]
+    ranges = aggregate(records, key, {"first": "min(start)", "reach": "max(start + length)"})
+    earlier = "PARTITION BY replica, file ORDER BY range_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    overlaps = project(ranges, [*key, "first"], {"covered": f"max(reach) OVER ({earlier})"}).where("first < covered")
+    overlaps = materialize(overlaps, "overlaps")
+    kept = records.join(overlaps, key, "left").where("start >= nvl(covered, 0)") if overlaps.count() else records
+    return project(kept, [*_FILE.names, *_RECORD])

@@ -8,43 +8,17 @@ import pytest
 
 from lendprint.llm.fixity import audit_replicas, build_trees, compare_replicas
 from lendprint.llm.warc import warc_records, write_warc
+from tests.llm.replicas import SPANS, findings, flipped, record, write_replicas
 from tests.llm.support import prose
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 
 PAGE = {"page_id": "bigint", "url": "string", "html": "string", "record": "int"}
-SPANS = (4096, 512)
 NOON = datetime(2024, 5, 1, 12, tzinfo=timezone.utc)
-
-
-def record(number, payload):
-    header = f"WARC/1.0\r\nWARC-Target-URI: http://example.org/{number}\r\nContent-Length: {len(payload)}\r\n\r\n"
-    return header.encode() + payload + b"\r\n\r\n"
-
-
 RECORDS = [record(number, b"\xff\x00" + prose(number, 20).encode()) for number in range(60)]
 OFFSETS = [len(b"".join(RECORDS[:number])) for number in range(61)]
 SOUND = b"".join(RECORDS)
 
 
-def flipped(data, position, bits=1):
-    return data[:position] + bytes([data[position] ^ bits]) + data[position + 1 :]
-
-
-def write_replicas(root, files):
-    for name, versions in files.items():
-        for replica, content in zip("abc", versions):
-            if content is not None:
-                path = root / replica / name
-                path.parent.mkdir(parents=True, exist_ok=True)
-                path.write_bytes(content)
-    return {replica: str(root / replica) for replica in "abc"}
-
-
-def findings(report, file):
-    rows = [row for row in report if row["file"] == file and row["status"] != "intact"]
-    return sorted((row["replica"], row["status"], row["offset"]) for row in rows)
-
-
 @pytest.fixture(scope="module")
 def trees(spark, tmp_path_factory):
     not_utf8 = SOUND.index(b"\xff", OFFSETS[17])
@@ -64,8 +38,7 @@ def trees(spark, tmp_path_factory):
         "tie.warc": [SOUND, flipped(SOUND, 80), None],
         "packed.warc.gz": [packed, gzip.compress(SOUND), packed[: len(packed) // 2]],
     }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 0}):
-        return build_trees(spark, write_replicas(tmp_path_factory.mktemp("replicas"), files), SPANS)
+    return build_trees(spark, write_replicas(tmp_path_factory.mktemp("replicas"), files), SPANS, range_bytes=900)
 
 
 @pytest.fixture(scope="module")
@@ -118,9 +91,9 @@ def test_sound_records_behind_lost_or_inserted_bytes_are_one_finding(report):
     assert [status for status, *_ in details("copies.warc")] == ["corrupt", *["missing"] * 2, *["unexpected"] * 2]
 
 
-def test_compression_does_not_matter_but_a_broken_stream_does(report):
-    lost = findings(report, "packed.warc.gz")
-    assert {replica for replica, _, _ in lost} == {"c"} and ("c", "missing", OFFSETS[59]) in lost
+def test_a_recompressed_file_is_another_version_and_a_broken_stream_is_none(report):
+    found = findings(report, "packed.warc.gz")
+    assert ("b", "corrupt", 0) in found and any(replica == "c" for replica, _, _ in found)
 
 
 def test_a_tie_is_disputed_unless_a_replica_is_trusted(trees, report):
