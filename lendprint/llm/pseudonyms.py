@@ -6,21 +6,24 @@ document, however they are punctuated, and different values never share one.
 """
 
 import hashlib
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendprint.functions.sql import literal, matches, quoted
+from lendprint.llm.scripts import UNSPACED, alphabets
 from lendprint.llm.tasks import unused_name
 
 ROUNDS = 10
-
-# A character of a mailbox name or account number is replaced by one of its own range.
-_CHARACTER_RANGES = ("09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ", "Āſ", "АЯ", "ая")
-_MAILBOX_CHARACTER = "[" + "".join(f"{first}-{last}" for first, last in _CHARACTER_RANGES) + "ßÿ._%+-]"
+# A value is permuted again until its trait is back. The rarest needs 100 steps on average, and never this many.
+MAX_STEPS = 4096
+# The round function of a longer value hashes the resting half once, instead of once for each symbol.
+MAX_SHORT_SYMBOLS = 256
 
 # The length of an IBAN, and the countries whose numbers have it.
 _IBAN_COUNTRIES = {
@@ -28,9 +31,6 @@ _IBAN_COUNTRIES = {
     24: "CZ|ES|RO|SE|SK", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC", 28: "CY|HU|PL", 31: "MT",
 }
 
-# More groups of four digits than one card has. The last may not be the start of a date or an address.
-_GROUP_RUN = r"[0-9]{4}(?:[ -][0-9]{4}){4,63}(?![._%+:@-]++[\p{L}0-9])"
-
 _YEAR = "(?:19|20)[0-9]{2}"
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 # Dates are permuted among the days of two centuries, whose number is the product of the two radices.
@@ -42,6 +42,7 @@ class _Format:
     """One layout of a kind of value. Apart from ``pattern``, the fields are SQL over the matched text ``value``.
 
     ``symbols`` gives an array of ``(digit, radix)``, and ``render`` writes the array ``permuted`` of the same shape.
+    ``trait`` is a text computed from ``permuted`` that a pseudonym must share with its value to be read the same way.
     """
 
     kind: str
@@ -49,6 +50,7 @@ class _Format:
     symbols: str
     render: str
     is_valid: str = "true"
+    trait: str = "string(NULL)"
 
 
 def pseudonymize(
@@ -56,16 +58,18 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the personal data in each whole text, and add an array of the ``kind`` and ``pseudonym`` of each value.
 
-    - ``card``: 13 to 19 digits that pass the Luhn check. The first digit stays and the check digit is recomputed.
-      In a longer row of four-digit groups, read 64 at a time, a card may start at any group that is not a year.
+    - ``card``: 13 to 19 digits, in any grouping, that pass the Luhn check. The first digit stays. In a longer row of
+      numbers, of any length, a card starts at a group of four or more digits that is no year, and has no inner group
+      under three. Where several readings pass the check, the leftmost and then the longest is taken.
     - ``iban``: a European account number that passes the mod-97 check. The country stays, the check is recomputed.
     - ``ssn``: a US social security number with a possible area, group and serial.
     - ``phone``: North American, or international with a plus sign. The country code stays.
     - ``ipv4``: four octets up to 255. Each keeps its number of digits.
     - ``ipv6``: a global address. Its first group and its zeros stay, and each group keeps its number of digits.
-    - ``date``: a calendar day of 1900 to 2099, as 2024-03-25, 25.03.2024, 03/25/2024 (see ``day_first``),
-      March 25, 2024 or 25 March 2024.
-    - ``email``: letters and digits before the @ change within their alphabets. The domain stays.
+    - ``date``: a calendar day of 1900 to 2099, as 2024-03-25, 25.03.2024, 03/25/2024, 25/03/2024, March 25, 2024 or
+      25 March 2024. ``day_first`` decides where both orders are possible. A day after the 12th stays after the 12th.
+    - ``email``: the letters and digits before the @, of any number and script, change within their alphabets. The
+      domain stays. In a script without blanks, what precedes a Latin letter is taken for running text.
 
     Whatever fails its check is left alone, as is a null or empty text, whose array is empty. Every row is kept, and a
     column named like the output is replaced. A digest of the key, which suffices to undo the pseudonyms, is part of
@@ -78,7 +82,7 @@ def reveal(docs: DataFrame, key: str, text_col: str = "text", day_first: bool =
     """Undo ``pseudonymize``.
 
     The texts come back exactly, except for leading zeros of days and months and the case of IPv6 addresses. A card
-    right behind four more digits that are no year is misread where its pseudonym passes the check with those too.
+    right behind further digit groups is misread where those pass the check together with a part of its pseudonym.
     """
     revealed = unused_name(docs, "_revealed")
     return _rewrite(docs, key, text_col, revealed, day_first, forwards=False).drop(revealed)
@@ -89,12 +93,15 @@ def _rewrite(docs: DataFrame, key: str, text_col: str, output_col: str, day_firs
         raise ValueError("Pseudonyms need a key")
     email, numbers = _email(), _numbers(day_first)
     # A number is no part of a word or of a dotted sequence, though a date may go on into a time.
-    any_number = "|".join([_GROUP_RUN, *(layout.pattern for layout in numbers)])
-    alone = rf"(?=[0-9+(A-Z])(?<![0-9A-Za-z]|[0-9]\.)(?:{any_number})(?:(?=T[0-9]{{2}}:)|(?![0-9A-Za-z]|\.[0-9]))"
-    pattern, text = literal(f"{email.pattern}|{alone}"), f"string({quoted(text_col)})"
-
-    secret = hashlib.sha256(key.encode()).hexdigest()
-    replace = _replacement([email, *numbers], lambda symbols, tweak: _feistel(symbols, secret, tweak, forwards))
+    number = rf"(?:{'|'.join(layout.pattern for layout in numbers)})(?:(?=T[0-9]{{2}}:)|(?![0-9A-Za-z]|\.[0-9]))"
+    # A row of digit groups, which may hold cards, ends where another value, an expiry date or a time begins.
+    group, other = r"[0-9]++(?![A-Za-z]|\.[0-9])", f"{number}|{email.pattern}|[0-9]{{1,2}}[/:][0-9]"
+    row = f"(?=(?:[0-9][ -]?){{{_CARD_DIGITS[0]}}}){group}(?:[ -](?!{other}){group})*+"
+    pattern = literal(rf"{email.pattern}|(?=[0-9+(A-Z])(?<![0-9A-Za-z]|[0-9]\.)(?:{number}|{row})")
+    text, secret = f"string({quoted(text_col)})", hashlib.sha256(key.encode()).hexdigest()
+
+    formats = [email, *numbers, _card()]
+    replace = _replacement(formats, lambda symbols, tweak: _feistel(symbols, secret, tweak, forwards))
     candidates = f"regexp_extract_all(IF({text} RLIKE '[0-9@]', {text}, ''), {pattern}, 0)"
     found = unused_name(docs, "_found")
     rewritten = _interleave(f"split({text}, {pattern})", f"transform({found}, parts -> concat_ws('', parts.pseudonym))")
@@ -102,7 +109,7 @@ def _rewrite(docs: DataFrame, key: str, text_col: str, output_col: str, day_firs
         text_col: F.expr(f"IF(size({found}) = 0, {text}, {rewritten})"),
         output_col: F.expr(f"filter(flatten({found}), part -> part.kind IS NOT NULL)"),
     }
-    parts = f"IF({matches('candidate', _GROUP_RUN)}, {_cut_at_cards('candidate')}, array(candidate))"
+    parts = f"IF({matches('candidate', '[0-9 -]++')}, {_cut_at_cards('candidate')}, array(candidate))"
     each_part = f"transform({parts}, value -> {replace})"
     replaced = docs.withColumn(found, F.expr(f"transform({candidates}, candidate -> {each_part})"))
     return replaced.withColumns(columns).drop(found)
@@ -117,9 +124,19 @@ def _replacement(formats: Sequence[_Format], permute: Callable[[str, str], str])
     tests = (f"IF({matches('value', layout.pattern)}, {layout.is_valid}, false)" for layout in formats)
     recognized = f"CASE {' '.join(f'WHEN {test} THEN {n}' for n, test in enumerate(tests))} END"
     kind = by_layout([literal(layout.kind) for layout in formats])
-    permuted = permute(by_layout([layout.symbols for layout in formats]), kind)
+    symbols, trait = by_layout([layout.symbols for layout in formats]), by_layout([layout.trait for layout in formats])
+    permuted = _walk_cycle(symbols, permute("walk.symbols", kind), trait)
     pseudonym = _let("permuted", permuted, by_layout([layout.render for layout in formats]))
-    return _let("layout", recognized, f"struct({kind} AS kind, coalesce({pseudonym}, value) AS pseudonym)")
+    found = _let("layout", recognized, f"struct({kind} AS kind, coalesce({pseudonym}, value) AS pseudonym)")
+    return _let("letter_ranges", _letter_ranges(), found)
+
+
+def _walk_cycle(symbols: str, next_symbols: str, trait: str) -> str:
+    """Permute until the trait is the given one again, which permutes the values of each trait (Black and Rogaway)."""
+    step = _let("permuted", next_symbols, f"struct(permuted AS symbols, {trait} <=> wanted AS has_arrived)")
+    steps, start = f"sequence(1, IF(wanted IS NULL, 1, {MAX_STEPS}))", "struct(given AS symbols, false AS has_arrived)"
+    walked = f"aggregate({steps}, {start}, (walk, step) -> IF(walk.has_arrived, walk, {step})).symbols"
+    return _let("given", symbols, _let("wanted", _let("permuted", "given", trait), walked))
 
 
 def _feistel(symbols: str, secret: str, tweak: str, forwards: bool) -> str:
@@ -130,7 +147,8 @@ def _feistel(symbols: str, secret: str, tweak: str, forwards: bool) -> str:
     """
     rounds, sign = (f"sequence(1, {ROUNDS})", "+") if forwards else (f"sequence({ROUNDS}, 1)", "-")
     resting = "transform(state, (symbol, place) -> string(IF((place + turn) % 2 = 0, -symbol.radix, symbol.digit)))"
-    seed = f"concat_ws(',', '{secret}', {tweak}, string(turn), {resting})"
+    listed = f"concat_ws(',', '{secret}', {tweak}, string(turn), {resting})"
+    seed = _let("listed", listed, f"IF(size(state) > {MAX_SHORT_SYMBOLS}, sha2(listed, 256), listed)")
     shift = "bigint(conv(left(sha2(concat(seed, ':', string(place)), 256), 14), 16, 10))"
     moved = _symbol(f"pmod(symbol.digit {sign} {shift}, symbol.radix)", "symbol.radix")
     step = _let("seed", seed, f"transform(state, (symbol, place) -> IF((place + turn) % 2 = 0, {moved}, symbol))")
@@ -139,45 +157,69 @@ def _feistel(symbols: str, secret: str, tweak: str, forwards: bool) -> str:
 
 def _email() -> _Format:
     mailbox = "substring_index(value, '@', 1)"
+    # A letter that is newer than the JVM counts as unassigned there.
+    letters = r"\p{L}\p{M}\p{Nd}\p{Cn}"
+    character, unspaced = f"[{letters}._%+-]", f"[{UNSPACED}]"
+    start = rf"(?:(?<!{character})|\G|(?<={unspaced})(?=[A-Za-z]))(?={character})"
+    spaced = f"[{character}&&[^{UNSPACED}]]*+"
+    domain = rf"(?:[{letters}-]{{1,63}}+\.){{1,127}}(?:[A-Za-z]{{2,24}}|[\p{{L}}\p{{M}}&&[^A-Za-z]]{{2,24}})"
     return _Format(
         "email",
-        rf"(?<!{_MAILBOX_CHARACTER}){_MAILBOX_CHARACTER}{{1,256}}+@(?:[\p{{L}}0-9-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}",
+        f"{start}{spaced}(?:{unspaced}++(?![A-Za-z]){spaced})*+@{domain}",
         _character_symbols(mailbox),
         f"concat({_permuted_characters(mailbox)}, '@', substring_index(value, '@', -1))",
     )
 
 
 def _numbers(day_first: bool) -> list[_Format]:
-    dates = [_numeric_date("ymd", "-"), _numeric_date("dmy", "."), _numeric_date("dmy" if day_first else "mdy", "/")]
-    return [_ipv4(), _ipv6(), _card(), _iban(), _ssn(), *dates, _written_date(), _phone()]
+    slashed = [_numeric_date(order, "/") for order in (("dmy", "mdy") if day_first else ("mdy", "dmy"))]
+    dates = [_numeric_date("ymd", "-"), _numeric_date("dmy", "."), *slashed, _written_date()]
+    return [_ipv4(), _ipv6(), _iban(), _ssn(), *dates, _phone()]
 
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _FIELDS = "transform(split(value, '[^0-9]'), field -> int(field))"
 _PERMUTED_DIGITS = "array_join(CAST(permuted.digit AS array<string>), '')"
 
+_CARD_DIGITS = range(13, 20)
+_CARD_LENGTH = rf"(?=[0-9](?:[ -]?[0-9]){{{_CARD_DIGITS[0] - 1},{_CARD_DIGITS[-1] - 1}}}\z)"
+_USUAL_CARD = f"{_CARD_LENGTH}(?:[0-9]+|(?!{_YEAR})[0-9]{{4,}}(?:[ -][0-9]{{3,}})*[ -][0-9]+)"
+_MAX_USUAL_GROUPS = 6
+# A short first group needs the first digit of a payment network, and must not be a number before a usual card.
+_ANY_CARD = f"{_CARD_LENGTH}(?:[0-9]+|(?!{_YEAR})[0-9]{{4}}.*|(?!.*(?:[0-9]{{15}}|(?:[ -][0-9]{{4}}){{4}}))[2-6].*)"
+
 
 def _card() -> _Format:
+    """The trait keeps the outcome of the check for every longer reading that holds the card."""
     unchecked_sum = _luhn_sum("body || '0'")
     digits = _let("body", f"left(value, 1) || {_PERMUTED_DIGITS}", f"body || string(pmod(-{unchecked_sum}, 10))")
     return _Format(
         "card",
-        r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
+        _ANY_CARD,
         _decimal_symbols(f"substr({_DIGITS}, 2, length({_DIGITS}) - 2)"),
         _with_digits(digits),
         f"{_luhn_sum(_DIGITS)} % 10 = 0",
+        _let("body", digits, f"concat({unchecked_sum} % 10, body RLIKE '^{_YEAR}')"),
     )
 
 
-def _cut_at_cards(run: str) -> str:
-    """A row of four-digit groups as an array of its cards, taken from the left, and of the text around them."""
-    width = len("0000 0000 0000 0000")
-    checksum = _luhn_sum(f"translate(substr({run}, head, {width}), ' -', '')")
-    is_card = f"NOT {matches(f'substr({run}, head, 4)', _YEAR)} AND {checksum} % 10 = 0"
-    step = f"IF(head >= element_at(cuts, -1) AND {is_card}, concat(cuts, array(head, head + {width})), cuts)"
-    cuts = f"aggregate(sequence(1, length({run}) - {width} + 1, 5), array(1), (cuts, head) -> {step})"
-    part = f"substr({run}, cut, coalesce(get(cuts, n + 1) - cut, length({run})))"
-    return _let("cuts", cuts, f"transform(cuts, (cut, n) -> {part})")
+def _cut_at_cards(row: str) -> str:
+    """A row of digit groups as an array of its cards and of the text around them, in time linear in its length.
+
+    Each group at which a card starts is marked with a letter for the number of its digits. One pass of a pattern over
+    the marks then takes the cards from the left.
+    """
+
+    def length_if_card(text: str, pattern: str) -> str:
+        return _let("value", text, f"IF({matches('value', pattern)} AND {_card().is_valid}, length({_DIGITS}), NULL)")
+
+    reading = length_if_card("btrim(array_join(slice(parts, head + 1, n), ''), ' -')", _USUAL_CARD)
+    mark = f"nvl(chr(ascii('a') + array_max(transform(sequence(1, {_MAX_USUAL_GROUPS}), n -> {reading}))), '')"
+    marked = _let("parts", f"split({row}, '(?<=[ -])')", f"transform(parts, (part, head) -> {mark} || part)")
+    cards = "|".join(f"{chr(ord('a') + n)}(?:[^0-9]*+[0-9]){{{n}}}" for n in _CARD_DIGITS)
+    taken = f"regexp_extract_all(array_join({marked}, ''), '{cards}|[^a-z]++', 0)"
+    cut = f"transform({taken}, part -> regexp_replace(part, '[a-z]', ''))"
+    return f"IF({length_if_card(row, _ANY_CARD)} IS NULL, {cut}, array({row}))"
 
 
 def _luhn_sum(digits: str) -> str:
@@ -223,7 +265,7 @@ def _phone() -> _Format:
     kept = f"greatest(length({_DIGITS}) - 10, {country_code})"
     return _Format(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
         r"|\+1(?:[ .-]?[0-9]){10}|\+[2-9](?:(?:[ .-]| ?\(|\) ?)?[0-9]){7,14}",
         _decimal_symbols(f"substr({_DIGITS}, {kept} + 1)"),
         _with_digits(f"concat(left({_DIGITS}, {kept}), {_PERMUTED_DIGITS})"),
@@ -283,12 +325,14 @@ def _written_date() -> _Format:
 def _date(pattern: str, year_month_day: Sequence[str], render_new: str) -> _Format:
     day = f"try_cast(printf('%04d-%d-%d', {', '.join(year_month_day)}) AS date)"
     number, (low, high) = f"datediff({day}, DATE'{_FIRST_DAY}')", _DAY_RADICES
+    new = f"date_add(DATE'{_FIRST_DAY}', permuted[0].digit + {low} * permuted[1].digit)"
     return _Format(
         "date",
         pattern,
         f"array({_symbol(f'{number} % {low}', low)}, {_symbol(f'{number} div {low}', high)})",
-        _let("new", f"date_add(DATE'{_FIRST_DAY}', permuted[0].digit + {low} * permuted[1].digit)", render_new),
+        _let("new", new, render_new),
         f"{day} >= DATE'{_FIRST_DAY}' AND {day} <= DATE'{_LAST_DAY}'",
+        f"string(day({new}) > 12)",
     )
 
 
@@ -305,20 +349,37 @@ def _decimal_symbols(digits: str) -> str:
     return f"transform(split({digits}, ''), d -> {_symbol('d', 10)})"
 
 
-def _alphabet_of(character: str) -> str:
-    alphabets = ("".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in _CHARACTER_RANGES)
-    holding = f"filter(array({', '.join(map(literal, alphabets))}), chars -> contains(chars, {character}))"
-    return f"coalesce(get({holding}, 0), {character})"
+def _letter_ranges() -> str:
+    """The ``alphabets`` laid end to end, as stretches of consecutive characters.
+
+    Each is an array of its first and last code, its place, and the place and size of its alphabet.
+    """
+    ranges, place = [], 0
+    for alphabet in alphabets():
+        for _, stretch in groupby(enumerate(map(ord, alphabet), place), lambda entry: entry[1] - entry[0]):
+            places, codes = zip(*stretch)
+            ranges.append([codes[0], codes[-1], places[0], place, len(alphabet)])
+        place += len(alphabet)
+    return f"from_json('{json.dumps(ranges, separators=(',', ':'))}', 'array<array<int>>')"
+
+
+def _range_where(condition: str) -> str:
+    """The range ``r`` that meets a condition. Only three need to be tried for an ASCII character ``c``."""
+    return f"get(filter(IF(ascii(c) < 128, slice(letter_ranges, 1, 3), letter_ranges), r -> {condition}), 0)"
+
+
+_OWN_RANGE = _range_where("ascii(c) <= r[1] AND ascii(c) >= r[0]")
 
 
 def _character_symbols(text: str) -> str:
-    symbol = _let("alphabet", _alphabet_of("c"), _symbol("instr(alphabet, c) - 1", "length(alphabet)"))
+    symbol = _let("own", _OWN_RANGE, _symbol("nvl(ascii(c) - own[0] + own[2] - own[3], 0)", "nvl(own[4], 1)"))
     return f"transform(split({text}, ''), c -> {symbol})"
 
 
 def _permuted_characters(text: str) -> str:
-    character = f"substr({_alphabet_of('c')}, symbol.digit + 1, 1)"
-    return f"array_join(zip_with(split({text}, ''), permuted, (c, symbol) -> {character}), '')"
+    code = _let("new", _range_where("target >= r[2] AND target <= r[2] + r[1] - r[0]"), "new[0] + target - new[2]")
+    character = _let("target", f"{_OWN_RANGE}[3] + symbol.digit", f"decode(unhex(lpad(hex({code}), 8, '0')), 'UTF-32')")
+    return f"array_join(zip_with(split({text}, ''), permuted, (c, symbol) -> nvl({character}, c)), '')"
 
 
 def _with_digits(digits: str) -> str:

@@ -1,6 +1,9 @@
 """Format-preserving pseudonyms. Every card, number, date and address here is made up for the test."""
 
+import hashlib
+import random
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 from ipaddress import IPv6Address
 
@@ -19,11 +22,14 @@ VALUES = {
     "4111-1111-1111-1111": "card",
     "3782 822463 10005": "card",
     "6011000990139424009": "card",
+    "6011 0009 9013 9424 009": "card",
+    "6205 5000 0000 0000 004": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "123-45-6789": "ssn",
     "+1 (136) 555-7479": "phone",
     "136-555-7479": "phone",
+    "136 555 7479": "phone",
     "(136) 555 7479": "phone",
     "+11365557479": "phone",
     "+44 20 7946 0958": "phone",
@@ -34,9 +40,15 @@ VALUES = {
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
+    "29/02/2024": "date",
     "jo.doe+9@mail.example.org": "email",
     "JO.DOE+9@mail.example.org": "email",
     "josé_müller@example.de": "email",
+    "nguyễn@example.vn": "email",
+    "алёна@example.ru": "email",
+    "γιώργος@example.gr": "email",
+    "张伟88@例子.公司": "email",
+    "अर्जुन@example.in": "email",
 }
 DECOYS = [
     "4111111111111112 GB83WEST12345698765432 February 30, 2020 or May 2020",
@@ -56,7 +68,7 @@ def luhn_holds(text):
 
 
 def layout(text):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in text)
+    return [kind if (kind := unicodedata.category(char))[0] in "LMN" else char for char in text]
 
 
 def replaced(spark, texts, key=KEY, **options):
@@ -88,11 +100,93 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     digits = {value: re.sub(r"\D", "", pseudonym) for value, pseudonym in pseudonyms.items()}
     assert len({digits[value] for value in VALUES if value.startswith("4111")}) == 1
     assert len({digits[value][-10:] for value in VALUES if value.endswith("7479")}) == 1
-    layouts = {"2024-02-29": "%Y-%m-%d", "29.02.2024": "%d.%m.%Y", "02/29/2024": "%m/%d/%Y"}
+    layouts = {"2024-02-29": "%Y-%m-%d", "29.02.2024": "%d.%m.%Y", "02/29/2024": "%m/%d/%Y", "29/02/2024": "%d/%m/%Y"}
     assert len({datetime.strptime(pseudonyms[value], written) for value, written in layouts.items()}) == 1
     assert pseudonyms["JO.DOE+9@mail.example.org"].lower() == pseudonyms["jo.doe+9@mail.example.org"]
 
 
+def plain_feistel(digits, radices, kind):
+    for turn in range(1, 11):
+        moves = [(place + turn) % 2 == 0 for place in range(len(digits))]
+        resting = [-radix if moved else digit for digit, radix, moved in zip(digits, radices, moves)]
+        seed = ",".join(map(str, [hashlib.sha256(KEY.encode()).hexdigest(), kind, turn, *resting]))
+        shifts = (int(hashlib.sha256(f"{seed}:{place}".encode()).hexdigest()[:14], 16) for place in range(len(digits)))
+        digits = [(digit + shift * moved) % radix for digit, shift, moved, radix in zip(digits, shifts, moves, radices)]
+    return digits
+
+
+def plain_walk(value, step, trait):
+    new = step(value)
+    while trait(new) != trait(value):
+        new = step(new)
+    return new
+
+
+def test_the_pseudonyms_are_those_of_a_plain_feistel_network(pseudonyms):
+    def decimal(text, kind):
+        return "".join(map(str, plain_feistel(list(map(int, text)), [10] * len(text), kind)))
+
+    def next_card(card):
+        return next(filter(luhn_holds, (f"{card[0]}{decimal(card[1:-1], 'card')}{check}" for check in range(10))))
+
+    def extensions(card):
+        return [luhn_holds(f"{card}{digit}") for digit in range(10)]
+
+    def next_day(day):
+        low, high = plain_feistel(divmod((day - date(1900, 1, 1)).days, 17)[::-1], [17, 4297], "date")
+        return date(1900, 1, 1) + timedelta(low + 17 * high)
+
+    assert pseudonyms["+11365557479"] == "+1" + decimal("1365557479", "phone")
+    octets = zip([100, 0, 0, 10], plain_feistel([92, 0, 2, 34], [156, 10, 10, 90], "ipv4"))
+    assert pseudonyms["192.0.2.44"] == ".".join(str(lowest + digit) for lowest, digit in octets)
+    assert pseudonyms["2024-02-29"] == str(plain_walk(date(2024, 2, 29), next_day, lambda day: day.day > 12))
+    assert pseudonyms["4111111111111111"] == plain_walk("4111111111111111", next_card, extensions)
+
+
+def assert_revealed(spark, hidden, texts):
+    assert [row["text"] for row in rows_of(reveal(documents(spark, hidden), KEY).orderBy("doc_id"))] == texts
+
+
+def test_a_card_has_one_pseudonym_however_it_is_grouped_and_whatever_short_number_follows(spark):
+    draw, texts = random.Random(1), []
+    for length in [*range(13, 20)] * 6:
+        body = draw.choice("3456") + "".join(draw.choices("0123456789", k=length - 2))
+        card = next(filter(luhn_holds, (f"{body}{check}" for check in range(10))))
+        cuts = [0, *sorted(draw.sample(range(5, length), 3)), length]
+        groupings = [re.findall(f".{{1,{size}}}", card) for size in (19, 4, 2, 5)]
+        groupings.append([card[start:end] for start, end in zip(cuts, cuts[1:])])
+        texts.append(", ".join(draw.choice(" -").join(groups) for groups in groupings))
+    followed = [f"4111 1111 1111 1111 {code}" for code in [*range(120, 130), *range(10)]]
+    hidden = [row["text"] for row in replaced(spark, texts + followed)]
+    for text, new in zip(texts, hidden):
+        (digits,) = set(re.sub("[ -]", "", new).split(","))
+        assert luhn_holds(digits) and digits not in text and layout(new) == layout(text)
+    assert not any("1111 1111" in text for text in hidden)
+    assert_revealed(spark, hidden, texts + followed)
+
+
+def test_rows_of_digits_and_mailboxes_have_no_length_limit(spark, pseudonyms):
+    card, mailboxes = "4111 1111 1111 1111", [f"{'a' * length}@example.org" for length in (257, 20_000)]
+    rows = [f"{'2024 ' * n_groups}{card} 2024" for n_groups in (*range(58, 68), 20_000)]
+    hidden = [row["text"] for row in replaced(spark, [*mailboxes, *rows])]
+    assert hidden[2:] == [row.replace(card, pseudonyms[card]) for row in rows]
+    assert all(len(set(text)) > 26 and "aaaaaa" not in text for text in hidden[:2])
+    assert_revealed(spark, hidden, [*mailboxes, *rows])
+
+
+def test_every_letter_of_a_mailbox_changes_within_its_script_and_running_text_stays(spark, pseudonyms):
+    letters = "ễơёßώς张めク한กשبकि𐐨𠀀"
+    texts = [f"{letters}{n}@example.org" for n in range(6)] + ["ΝΊΚΟΣ@example.gr", "νίκοσ@example.gr"]
+    texts.append("请联系jo.doe+9@mail.example.org或josé_müller@example.de。")
+    *hidden, upper, lower, running = (row["text"] for row in replaced(spark, texts))
+    for letter, *others in zip(letters, *hidden):
+        kinds = {(unicodedata.name(char).split()[0], unicodedata.category(char)) for char in [letter, *others]}
+        assert len(set(others)) > 1 and len(kinds) == 1
+    assert "".join(map(str.lower, upper)) == lower
+    assert running == f"请联系{pseudonyms['jo.doe+9@mail.example.org']}或{pseudonyms['josé_müller@example.de']}。"
+    assert_revealed(spark, [*hidden, upper, lower, running], texts)
+
+
 def test_another_key_gives_other_pseudonyms(spark, pseudonyms):
     (row,) = replaced(spark, [", ".join(VALUES)], "another key")
     assert not {found["pseudonym"] for found in row["pii"]} & set(pseudonyms.values())
@@ -165,8 +259,9 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark, pseudonyms):
         pseudonymize(documents(spark, []), "")
 
 
-def test_the_query_changes_exactly_the_documents_with_personal_data(spark, small_dir):
+def test_the_query_changes_exactly_the_documents_with_personal_data(spark, small_dir, caplog):
     result = queries.pseudonymized_documents(spark, small_dir)
+    assert "public trial key" in caplog.text
     assert not runs_python(result) and "Exchange" not in physical_plan(result)
     rows = by_key(result, "doc_id")
     for doc in rows_of(read_table(spark, small_dir, "documents")):
