@@ -21,7 +21,10 @@ from lendprint.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no language of the labelled documents with even odds."""
+    """Drop texts that are null, have no letter, or fit no language of the labelled documents.
+
+    A text must fit one of them with even odds against the others, and about as well as that language's own texts do.
+    """
     return keep_identified(docs, train_language_model(docs.where(f"NOT {IS_HELD_OUT}")))
 
 

@@ -2,11 +2,14 @@
 
 Training counts the n-grams of every labelled text within its task and shuffles only the counts. Prediction broadcasts
 the matrix of log-probabilities and shuffles nothing.
+
+The posterior only ranks the learned languages, and is near 1 for a long text in any other. So filtering also asks how
+likely the text is per n-gram, against what the training texts of its language reach.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +25,27 @@ UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 25
 # Log-probabilities are multiples of this, so that their sums are exact and do not depend on how rows are batched.
 _WEIGHT_STEP = 2.0**-16
+# A text's fit may fall this many standard errors short by chance. Overlapping n-grams are far from independent.
+_CHANCE_ERRORS = 4
+# A language learned from a few words has no spread to speak of.
+_LEAST_SPREAD = 1.0
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted ``languages``, each with its log prior and its row of log-probabilities of the hashed n-grams."""
+    """The sorted ``languages``, each with its log prior and its row of log-probabilities of the hashed n-grams.
+
+    For each language, ``unseen_fits`` has the log-probability of an n-gram that no language has shown. ``usual_fits``
+    and ``fit_spreads`` have the mean and standard deviation of that of its own n-grams, each left out of the counts.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
     hasher: NgramHasher
+    unseen_fits: np.ndarray
+    usual_fits: np.ndarray
+    fit_spreads: np.ndarray
 
 
 def train_language_model(
@@ -64,16 +78,22 @@ def train_language_model(
     weights = np.zeros((len(languages), hasher.n_features), np.float32)
     weights[:, seen] = np.round(np.log(smoothed / smoothed.sum(axis=1, keepdims=True)) / _WEIGHT_STEP) * _WEIGHT_STEP
     priors = np.array([n_texts[language] for language in languages]) / max(sum(n_texts.values()), 1)
-    return LanguageModel(tuple(languages), np.log(priors), weights, hasher)
+    return LanguageModel(tuple(languages), np.log(priors), weights, hasher, *_fits(smoothed, rows, n, smoothing))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", with_misfit: bool = False
+) -> DataFrame:
     """Add ``lang_pred``, the most probable language of the whole text, and ``score``, its posterior probability.
 
     A null text, one without a letter, and any text under a model without languages give ``und`` and 0. A tie goes to
-    the language that sorts first. Every row is kept; columns of the two names are replaced.
+    the language that sorts first. Every row is kept; columns of the added names are replaced.
+
+    ``with_misfit`` adds ``misfit``: by how many of the language's ``fit_spreads`` the text's mean log-probability falls
+    short of the usual one, beyond what chance explains in so short a text. It is about 0 for ordinary text, and null
+    for ``und``.
     """
-    return with_fields(docs, _prediction(docs, model, text_col))
+    return with_fields(docs, _prediction(docs, model, text_col, with_misfit))
 
 
 def keep_identified(
@@ -82,17 +102,29 @@ def keep_identified(
     text_col: str = "text",
     min_score: float = 0.5,
     languages: list[str] | None = None,
+    max_misfit: float = 1.5,
 ) -> DataFrame:
     """The rows, unchanged, whose language is identified with at least ``min_score`` and is among ``languages``.
 
-    By default any language will do. A model without languages has no grounds to reject a text that has a letter.
+    By default any learned language will do. A text whose ``misfit`` exceeds ``max_misfit`` is in none of them, as with
+    other scripts, encoded data and junk. A model without languages has no grounds to reject a text that has a letter.
     """
     if not model.languages and languages is None:
         return docs.where(text_of(text_col).rlike(r"\p{L}"))
     held = unused_name(docs, "_prediction")
     predicted, score = F.col(held)["lang_pred"], F.col(held)["score"]
     wanted = predicted != UNDETERMINED if languages is None else predicted.isin(languages)
-    return docs.withColumn(held, _prediction(docs, model, text_col)).where(wanted & (score >= min_score)).drop(held)
+    fits = (score >= min_score) & F.coalesce(F.col(held)["misfit"] <= max_misfit, F.lit(True))
+    return docs.withColumn(held, _prediction(docs, model, text_col, with_misfit=True)).where(wanted & fits).drop(held)
+
+
+def _fits(smoothed: np.ndarray, rows: np.ndarray, n: np.ndarray, smoothing: float) -> tuple[np.ndarray, ...]:
+    """The unseen fit, usual fit and spread of each language, given the row and the count of each cell that has one."""
+    totals, shares = smoothed.sum(axis=1), n / np.bincount(rows, n)[rows]
+    left_out = np.log((n - 1 + smoothing) / (totals[rows] - 1))
+    usual = np.bincount(rows, shares * left_out)
+    spreads = np.sqrt(np.bincount(rows, shares * (left_out - usual[rows]) ** 2))
+    return np.log(smoothing / totals), usual, np.maximum(spreads, _LEAST_SPREAD)
 
 
 def _check_size(n_languages: int, hasher: NgramHasher) -> None:
@@ -123,21 +155,34 @@ def _feature_counts(labelled: DataFrame, hasher: NgramHasher) -> DataFrame:
     return per_task.groupBy("label", "feature").agg(F.sum("n").alias("n"))
 
 
-def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
-    weights = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    names, log_priors, hasher = [*model.languages, UNDETERMINED], model.log_priors, model.hasher
+def _prediction(docs: DataFrame, model: LanguageModel, text_col: str, with_misfit: bool) -> Column:
+    # Two more rows of weights count a text's n-grams, and those among them that no language has shown.
+    is_ngram = np.arange(model.hasher.n_features) > 0
+    counting = [is_ngram, is_ngram & ~model.log_probabilities.any(axis=0)] if with_misfit else []
+    weights = docs.sparkSession.sparkContext.broadcast(np.vstack([model.log_probabilities, *counting]))
+    model, names = replace(model, log_probabilities=None), [*model.languages, UNDETERMINED]
 
     def predict(values: pa.Array) -> pa.Array:
-        texts = values.to_pylist()
-        best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        if len(log_priors):
+        texts, n_languages = values.to_pylist(), len(model.languages)
+        best, score, misfit = np.full(len(texts), n_languages), np.zeros(len(texts)), np.zeros(len(texts))
+        if n_languages:
             readable = [row for row, text in enumerate(texts) if _has_letter(text)]
-            joint = hasher.scores(weights.value, [texts[row] for row in readable]) + log_priors
+            sums = model.hasher.scores(weights.value, [texts[row] for row in readable])
+            joint = sums[:, :n_languages] + model.log_priors
             best[readable] = joint.argmax(axis=1)
             score[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return struct_of({"lang_pred": pa.array(names).take(best), "score": pa.array(score)})
+            if with_misfit:
+                misfit[readable] = _misfit(model, sums, best[readable])
+        fields = {"lang_pred": pa.array(names).take(best), "score": pa.array(score)}
+        return struct_of(fields | ({"misfit": pa.array(misfit, mask=best == n_languages)} if with_misfit else {}))
+
+    return map_slices(text_of(text_col), predict, "lang_pred string, score double" + ", misfit double" * with_misfit)
+
 
-    return map_slices(text_of(text_col), predict, "lang_pred string, score double")
+def _misfit(model: LanguageModel, sums: np.ndarray, best: np.ndarray) -> np.ndarray:
+    n_ngrams, n_unseen = sums[:, -2], sums[:, -1]
+    fits = (sums[np.arange(len(sums)), best] + n_unseen * model.unseen_fits[best]) / n_ngrams
+    return np.maximum((model.usual_fits[best] - fits) / model.fit_spreads[best] - _CHANCE_ERRORS / np.sqrt(n_ngrams), 0)
 
 
 def _has_letter(text: str) -> bool:

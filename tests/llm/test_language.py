@@ -1,12 +1,15 @@
 """Language identification against naive Bayes worked out directly, and by accuracy on held-out documents."""
 
+import base64
 import math
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lendprint.llm import language, queries
 from lendprint.llm.kernels.ngrams import NgramHasher
 from lendprint.llm.language import identify_language, keep_identified, train_language_model
@@ -52,6 +55,33 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark, model):
         assert math.isclose(row["score"], max(posteriors.values()), rel_tol=1e-3)
 
 
+def test_the_misfit_measures_a_text_against_the_left_out_n_grams_of_its_language(spark, model):
+    n_seen = len(sum((ngrams(text) for text, _ in TRAINING), Counter()))
+    counts = sum((ngrams(text) for text, label in TRAINING if label == "aa"), Counter())
+    total, text = counts.total() + 0.05 * n_seen, "abé qq xyz cab éa zzz"
+    own = [math.log((counts[ngram] - 1 + 0.05) / (total - 1)) for ngram in counts.elements()]
+    fits = [math.log((counts[ngram] + 0.05) / total) for ngram in ngrams(text).elements()]
+    expected = (np.mean(own) - np.mean(fits)) / np.std(own) - 4 / math.sqrt(len(fits))
+    rows = rows_of(identify_language(documents(spark, [text, prose(7, 99, "abcé"), None]), model, with_misfit=True))
+    assert [row["misfit"] for row in rows] == [pytest.approx(expected, abs=1e-3), 0, None]
+
+
+def test_the_filter_drops_unseen_scripts_and_junk_and_keeps_every_sample_document(spark, small_dir):
+    # Made-up sentences in other scripts, random bytes in Base64, and keyboard junk.
+    foreign = [
+        "Этот текст написан на языке, которого модель не знает.",
+        "هذا نص بلغة لا يعرفها النموذج",
+        "यह पाठ ऐसी भाषा में है जिसे मॉडल नहीं जानता",
+        base64.b64encode(random.Random(1).randbytes(300)).decode(),
+        "asdf jkl; qwer uiop zxcv asdfghjkl qwertyuiop sdfg hjkl",
+    ]
+    docs = read_table(spark, small_dir, "documents")
+    for label in (None, "en"):
+        added = frame(spark, [(-1, text, label) for text in foreign], {**DOC, "lang": "string"})
+        kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(added, True), small_dir)
+        assert by_key(kept.select("doc_id"), "doc_id") == by_key(docs.select("doc_id"), "doc_id")
+
+
 def test_a_text_scores_the_same_among_any_neighbors(model):
     texts = [prose(1, 30_000, "abcd"), "b", prose(2, 9_000, "bcdж"), "é a"]
     alone = [model.hasher.scores(model.log_probabilities, [text]) for text in texts]
