@@ -5,6 +5,7 @@ finds the exact pieces, and Myers' bit-parallel edit distance verifies their sur
 budget is missed. The index is broadcast, so the corpus is not shuffled.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from lendprint.llm.kernels.arrays import offsets_of
 from lendprint.llm.kernels.edit_matching import EditMatcher
+from lendprint.llm.positions import StoredRows
 from lendprint.llm.tasks import PerWorker, column, map_slices, struct_of, text_of, unused_name
+from lendprint.operators.frames import aggregate, union_all
 from lendprint.scratch import materialize, release
 
 
@@ -23,10 +26,14 @@ class Benchmark:
     """A table of test ``items`` and the rule by which a text is said to hold one.
 
     Items and texts are compared with case folded and everything between words reduced to one blank. An item of n such
-    characters may differ from a part of the text by ``error_rate`` * n insertions, deletions and substitutions. Null
-    items and those below ``min_chars`` match nothing, since clean text holds them by chance. Repeated rows count once.
+    characters may differ from a part of the text by ``error_rate`` * n insertions, deletions and substitutions. Items
+    that are null or have no letter or digit match nothing. Repeated rows count once.
 
-    Workers index about ``block_chars`` characters at a time; a larger benchmark takes one pass for each such block.
+    An item below ``min_chars`` must occur exactly, between word borders. If it also has fewer than ``min_words``, clean
+    text may hold it by chance, so its matches are reported as not ``conclusive``.
+
+    Workers index about ``block_chars`` characters at a time. A larger benchmark takes one pass over the corpus for each
+    such block, which stores only the positions and matches of the rows that it hits.
     """
 
     items: DataFrame
@@ -35,6 +42,7 @@ class Benchmark:
     error_rate: float = 0.1
     min_chars: int = 20
     block_chars: int = 2_000_000
+    min_words: int = 4
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_rate < 0.5 or self.min_chars < 1:
@@ -46,34 +54,43 @@ def find_contamination(
 ) -> DataFrame:
     """Add an array with the best occurrence of each item in the whole text, sorted by item.
 
-    An occurrence is ``(item_id, distance, start, end)``; the positions count characters of the text as given, from 0,
-    with ``end`` excluded. Of equally good ones, the first to end is taken. A null or empty text holds no item. Every
-    row is kept, repeated or not, and a column named like the output is replaced.
+    An occurrence is ``(item_id, distance, start, end, conclusive)``; the positions count characters of the text as
+    given, from 0, with ``end`` excluded. Of equally good ones, the first to end is taken. A null or empty text holds no
+    item. Every row is kept, repeated or not, and a column named like the output is replaced.
     """
     named = benchmark.items.select(column(benchmark.id_col), text_of(benchmark.text_col)).toDF("item_id", "text")
     items = materialize(named.distinct(), "benchmark_items")
     n_blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // benchmark.block_chars + 1
-    held = unused_name(docs, "_matches")
-    for block in range(n_blocks):
-        found = _matches(items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}"), benchmark, text_col)
-        searched = docs.withColumn(held, F.concat(held, found) if block else found)
-        if block < n_blocks - 1:
-            searched = materialize(searched, "searched")
-            if block:
-                release(docs)
-        docs = searched
+    if n_blocks == 1:
+        searched = docs.withColumn(output_col, F.sort_array(_matches(items, benchmark, text_col)))
+    else:
+        blocks = (items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}") for block in range(n_blocks))
+        searched = _combine_passes(docs, (_matches(block, benchmark, text_col) for block in blocks), output_col)
     release(items)
-    return docs.withColumn(output_col, F.sort_array(held)).drop(held)
+    return searched
 
 
-def decontaminate(docs: DataFrame, benchmark: Benchmark, text_col: str = "text") -> DataFrame:
-    """The rows, unchanged, in which ``find_contamination`` finds no item."""
+def decontaminate(docs: DataFrame, benchmark: Benchmark, text_col: str = "text", strict: bool = False) -> DataFrame:
+    """The rows, unchanged, in which ``find_contamination`` finds no conclusive match or, if ``strict``, none at all."""
     held = unused_name(docs, "_found")
-    return find_contamination(docs, benchmark, text_col, held).where(F.size(held) == 0).drop(held)
+    is_leak = F.exists(held, lambda match: match["conclusive"] | strict)
+    return find_contamination(docs, benchmark, text_col, held).where(~is_leak).drop(held)
+
+
+def _combine_passes(docs: DataFrame, searches: Iterable[Column], output_col: str) -> DataFrame:
+    """Run each search over the stored corpus, and attach the hits of all by position, which moves no text."""
+    stored, hits = StoredRows(docs), []
+    for matches in searches:
+        searched = stored.rows.select(stored.position, matches).toDF("position", "matches")
+        hits.append(materialize(searched.where("size(matches) > 0").select("position.*", "matches"), "block_hits"))
+    combined = aggregate(union_all(hits), ["file", "row"], {"value": "sort_array(flatten(collect_list(matches)))"})
+    attached = stored.with_column(output_col, combined)
+    release(*hits)
+    return attached.withColumn(output_col, F.coalesce(column(output_col), F.array()))
 
 
 def _matches(block: DataFrame, benchmark: Benchmark, text_col: str) -> Column:
-    spark, items = block.sparkSession, block.toArrow()
+    spark, items, min_words = block.sparkSession, block.toArrow(), benchmark.min_words
     ids = spark.sparkContext.broadcast(items["item_id"].combine_chunks())
     matcher = PerWorker(spark, EditMatcher, items["text"].to_pylist(), benchmark.error_rate, benchmark.min_chars)
 
@@ -82,7 +99,9 @@ def _matches(block: DataFrame, benchmark: Benchmark, text_col: str) -> Column:
         flat = np.array([match for matches in found for match in matches], np.int32).reshape(-1, 4)
         item, distance, start, end = map(pa.array, flat.T)
         fields = {"item_id": ids.value.take(item), "distance": distance, "start": start, "end": end}
+        fields["conclusive"] = pa.array(matcher.get().are_conclusive(flat[:, 0], min_words))
         return pa.ListArray.from_arrays(offsets_of([len(matches) for matches in found]), struct_of(fields))
 
     id_type = block.schema["item_id"].dataType.simpleString()
-    return map_slices(text_of(text_col), find, f"array<struct<item_id {id_type}, distance int, start int, end int>>")
+    match_type = f"struct<item_id {id_type}, distance int, start int, end int, conclusive boolean>"
+    return map_slices(text_of(text_col), find, f"array<{match_type}>")

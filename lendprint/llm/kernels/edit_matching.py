@@ -1,13 +1,15 @@
 """Finding test items in texts within an edit distance."""
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
 
 from lendprint.llm.kernels.arrays import code_points, expand_ranges, offsets_of
+from lendprint.llm.scripts import UNSPACED, is_unspaced
 
 _WORD_BITS = 64
 _PIECES_PER_GROUP = 4
@@ -17,6 +19,8 @@ _SYMBOLS = 64
 _CODE_POINTS = 0x110000
 # Characters that are held as code points at once.
 _WINDOW_CHARS = 1 << 16
+# In a script without blanks, two characters count as a word.
+_WORD = re.compile(f"[{UNSPACED}]{{1,2}}|[^ {UNSPACED}]+")
 
 
 class Normalizer:
@@ -85,15 +89,21 @@ class EditMatcher:
     An item with a budget of k edits is cut into k + 1 pieces, one of which must then occur unchanged. The same
     argument holds one level up: some group of g neighboring pieces must occur with fewer than g edits. So the groups
     around all exact hits are checked first, side by side in machine words, and only the survivors as whole items.
+
+    An item below ``min_chars`` would occur within edits, or inside longer words, by chance. It must occur exactly and
+    between word borders.
     """
 
     def __init__(self, texts: list[str], error_rate: float, min_chars: int):
         self._normalize = Normalizer()
         self._items = [self._normalize(text) for text in texts]
         self._budgets = [int(len(item) * error_rate + 1e-9) for item in self._items]
-        occurrences, groups = defaultdict(list), []
+        self._is_short = np.array([len(item) < min_chars for item in self._items], bool)
+        self._n_words = np.array([len(_WORD.findall(item)) for item in self._items], np.int64)
+        occurrences, groups, short_items = defaultdict(list), [], defaultdict(list)
         for number, (item, budget) in enumerate(zip(self._items, self._budgets)):
-            if len(item) < min_chars:
+            if self._is_short[number]:
+                short_items[item].append(number)
                 continue
             cuts = _even_cuts(len(item), budget + 1)
             per_group = min(_PIECES_PER_GROUP, max(1, _WORD_BITS // (len(item) // (budget + 1) + 1)))
@@ -102,10 +112,8 @@ class EditMatcher:
                     occurrences[item[start:end]].append((number, end, len(groups), end - cuts[first]))
                 groups.append((item[cuts[first] : cuts[last]][:_WORD_BITS], last - first - 1))
 
-        self._automaton = ahocorasick.Automaton()
-        for number, piece in enumerate(occurrences):
-            self._automaton.add_word(piece, number)
-        self._automaton.make_automaton()
+        self._find_pieces = _finder({piece: number for number, piece in enumerate(occurrences)})
+        self._find_short_items = _finder({item: numbers for item, numbers in short_items.items() if item})
         self._first_occurrence = offsets_of([len(places) for places in occurrences.values()])
         self._occurrences = np.array(list(chain.from_iterable(occurrences.values())))
         self._index_groups(groups)
@@ -113,7 +121,7 @@ class EditMatcher:
     def find(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
         """For each text, ``(item number, distance, start, end)`` of the best occurrence of every item that it holds."""
         normalized = [self._normalize(text) for text in texts]
-        found = [[] for _ in texts]
+        found = list(map(self._short_matches, normalized))
         for (row, number), starts in sorted(self._candidates(normalized).items()):
             if match := self._verify(number, normalized[row], sorted(starts)):
                 found[row].append(match)
@@ -123,6 +131,18 @@ class EditMatcher:
                 matches[:] = [(*match[:2], first, last + 1) for match, (first, last) in zip(matches, spans)]
         return found
 
+    def are_conclusive(self, numbers: np.ndarray, min_words: int) -> np.ndarray:
+        """Whether each item is long enough, in characters or in words, not to occur in clean text by chance."""
+        return ~self._is_short[numbers] | (self._n_words[numbers] >= min_words)
+
+    def _short_matches(self, text: str) -> list[tuple[int, int, int, int]]:
+        found = {}
+        for last, numbers in self._find_short_items(text):
+            start, end = last + 1 - len(self._items[numbers[0]]), last + 1
+            if numbers[0] not in found and _is_word_border(text, start) and _is_word_border(text, end):
+                found |= {number: (number, 0, start, end) for number in numbers}
+        return list(found.values())
+
     def _index_groups(self, groups: list[tuple[str, int]]) -> None:
         codes = code_points("".join(text for text, _ in groups))
         alphabet, counts = np.unique(codes, return_counts=True)
@@ -149,7 +169,7 @@ class EditMatcher:
 
     def _piece_hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Bounded batches of the exact hits: where each ends, and the occurrence of the piece that it stands for."""
-        hits = self._automaton.iter(text) if len(self._occurrences) else iter(())
+        hits = self._find_pieces(text)
         while len(batch := np.fromiter(chain.from_iterable(islice(hits, _HITS_AT_ONCE)), np.int64)):
             ends, first = batch[0::2] + 1, self._first_occurrence[batch[1::2]]
             counts = self._first_occurrence[batch[1::2] + 1] - first
@@ -185,6 +205,19 @@ class EditMatcher:
         return number, distance, end - length, end
 
 
+def _finder(values: dict[str, object]) -> Callable[[str], Iterator[tuple[int, object]]]:
+    """A search that gives the last position and the value of every occurrence of a key."""
+    automaton = ahocorasick.Automaton()
+    for key, value in values.items():
+        automaton.add_word(key, value)
+    automaton.make_automaton()
+    return automaton.iter if values else lambda text: iter(())
+
+
+def _is_word_border(text: str, place: int) -> bool:
+    return place in (0, len(text)) or any(char == " " or is_unspaced(char) for char in text[place - 1 : place + 1])
+
+
 def _windows(text: str) -> Iterator[str]:
     return (text[start : start + _WINDOW_CHARS] for start in range(0, len(text), _WINDOW_CHARS))
 

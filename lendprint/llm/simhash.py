@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash, found with covering locality-sensitive hashing (Pagh, 2016).
 
-Texts are read once and never shuffled. Equal fingerprints are merged before the search, and a bucket reports only
+Texts are never shuffled. Equal fingerprints are merged before the search, and a bucket reports only
 enough links to connect its close fingerprints, so a group of copies costs its size and not its pairs.
 """
 
@@ -8,12 +8,13 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendprint.llm.buckets import arrange_tiles, name_groups, whole_tiles
 from lendprint.llm.kernels.simhash import fingerprints, spanning_links
-from lendprint.llm.tasks import column, map_slices, text_of, unused_name
+from lendprint.llm.positions import StoredRows
+from lendprint.llm.tasks import column, map_slices, text_of
 from lendprint.operators.frames import aggregate, project
 from lendprint.operators.skew import BY_INPUT_SPLIT, HeavyKeys, skew_join
 from lendprint.scratch import materialize, materialize_result
@@ -66,7 +67,7 @@ def near_duplicate_groups(
     texts are copies of each other. Repeated rows are each returned, and an empty table gives an empty one.
     ``part_rows`` bounds the fingerprints that are compared at once; it does not change the result.
     """
-    members = _members(docs, id_col, text_col, shingle_words, max_distance, part_rows)
+    members = _members(docs, _identity(id_col), simhash(text_col, shingle_words), max_distance, part_rows)
     return members.select(
         F.col("identity.id").alias(id_col),
         F.expr("lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"),
@@ -85,20 +86,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns: the one of smallest id.
 
-    Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both, any one stays.
+    Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both, any one stays. The
+    others are dropped by their position in the stored table, so no text is shuffled however many they are.
     """
-    members = _members(docs, id_col, text_col, shingle_words, max_distance, part_rows).where("group_size > 1")
-    fates = aggregate(members, ["identity"], {"stays": "bool_or(identity = keeper)", "copies": "count(1)"})
-    surplus = materialize(fates.where("NOT stays OR copies > 1"), "surplus_rows")
-
-    key, rank = unused_name(docs, "_identity"), unused_name(docs, "_rank")
-    keyed = docs.withColumn(key, _identity(id_col, text_col))
-    kept = keyed.join(surplus.select(F.col("identity").alias(key)), key, "left_anti").drop(key)
-    repeated = surplus.where("stays").select(F.col("identity").alias(key))
-    if repeated.isEmpty():
-        return kept
-    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return kept.union(ranked.where(F.col(rank) == 1).join(repeated, key, "left_semi").drop(key, rank))
+    stored = StoredRows(docs)
+    identity = _identity(id_col, F.xxhash64(column(text_col)).alias("content"), stored.position.alias("position"))
+    members = _members(stored.rows, identity, simhash(text_col, shingle_words), max_distance, part_rows)
+    return stored.without(members.where("identity.position != keeper.position").select("identity.position.*"))
 
 
 def close_links(prints: DataFrame, max_distance: int = 4, part_rows: int = 1024) -> DataFrame:
@@ -116,18 +110,14 @@ def close_links(prints: DataFrame, max_distance: int = 4, part_rows: int = 1024)
     return arrange_tiles(entries, ["bucket"], "fingerprint", part_rows).mapInArrow(link, "node bigint, other bigint")
 
 
-def _identity(id_col: str, text_col: str) -> Column:
+def _identity(id_col: str, *tie_breakers: Column) -> Column:
     """What tells rows apart, in the order in which they are preferred."""
-    row_id = column(id_col)
-    return F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.xxhash64(column(text_col)).alias("content"))
+    return F.struct(column(id_col).isNull().alias("unnamed"), column(id_col).alias("id"), *tie_breakers)
 
 
-def _members(
-    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int, part_rows: int
-) -> DataFrame:
+def _members(docs: DataFrame, identity: Column, fingerprint: Column, max_distance: int, part_rows: int) -> DataFrame:
     """Per row: ``identity``, ``fingerprint``, and the ``keeper`` and ``group_size`` of its group."""
-    signed = docs.select(_identity(id_col, text_col), simhash(text_col, shingle_words)).toDF("identity", "fingerprint")
-    rows = materialize(signed, "fingerprints")
+    rows = materialize(docs.select(identity, fingerprint).toDF("identity", "fingerprint"), "fingerprints")
 
     def group_fingerprints() -> DataFrame:
         distinct = aggregate(rows, ["fingerprint"], {"first": "min(identity)", "copies": "count(1)"})

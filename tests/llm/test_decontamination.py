@@ -90,10 +90,27 @@ def test_spans_odd_rows_and_clashing_columns_in_one_block_or_several(spark, bloc
         [(match["item_id"], match["distance"], text[match["start"] : match["end"]]) for match in rows[n]["matches"]]
         for n, text in enumerate(texts)
     ]
-    assert spans == [[(1, 0, shouted)], [(None, 2, edited), (2, 2, edited)], [], [], [], [], []]
+    long_spans = [[span for span in own if span[0] != 5] for own in spans]
+    assert long_spans == [[(1, 0, shouted)], [(None, 2, edited), (2, 2, edited)], [], [], [], [], []]
+    assert spans[0][-1] == (5, 0, "THE") and spans[2:] == [[], [], [], *[[(5, 0, "the")]] * 2]
     assert by_key(decontaminate(docs, benchmark), "doc_id") == by_key(docs.where("doc_id > 1"), "doc_id")
 
 
+def test_short_items_match_exactly_between_word_borders_and_the_caller_decides_on_the_shortest(spark):
+    sum_item, river_item = "What is 17 * 23 + 5?", "哪一条河流经过这座古老的城市中心"
+    benchmark = Benchmark(frame(spark, [(1, sum_item), (2, f"{river_item}？"), (3, "Paris"), (4, "?!")], ITEM))
+    texts = [f"Quiz: {sum_item}", f"问题{river_item}呢", "What is 17 * 23 + 50?", "Parisian comparison?!", "去Paris吧"]
+    docs = documents(spark, texts)
+    rows = by_key(find_contamination(docs, benchmark), "doc_id")
+    found = [
+        [(text[match["start"] : match["end"]], match["conclusive"]) for match in rows[n]["matches"]]
+        for n, text in enumerate(texts)
+    ]
+    assert found == [[(sum_item[:-1], True)], [(river_item, True)], [], [], [("Paris", False)]]
+    assert by_key(decontaminate(docs, benchmark), "doc_id").keys() == {2, 3, 4}
+    assert by_key(decontaminate(docs, benchmark, strict=True), "doc_id").keys() == {2, 3}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [QUESTION])
     assert rows_of(decontaminate(docs, Benchmark(frame(spark, [], ITEM)))) == rows_of(docs)
