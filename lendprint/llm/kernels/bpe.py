@@ -1,5 +1,6 @@
-"""Byte-pair merging in time linear in the length of a pre-token."""
+"""Byte-pair merging in time linear in the length of a pre-token, and in about twenty bytes for each of its bytes."""
 
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -16,34 +17,32 @@ _WORD_SHIFT = 6
 _WORD_MASK = (1 << _WORD_SHIFT) - 1
 # Bytes of pre-tokens that share one pass through the queue. A longer pre-token is never cut.
 _BYTES_AT_ONCE = 1 << 16
+# A bucket of up to this many positions is sorted faster as a list than in place.
+_SHORT_BUCKET = 16
 
 
 class RankQueue:
     """A bucket of positions for each merge rank, under a three-level bitmap of the buckets that are not empty."""
 
     def __init__(self, n_ranks: int):
-        self._buckets: list[list[int] | None] = [None] * n_ranks
+        self._buckets: list[array | None] = [None] * n_ranks
         self._leaves = [0] * ((n_ranks >> _WORD_SHIFT) + 1)
         self._branches = [0] * ((n_ranks >> 2 * _WORD_SHIFT) + 1)
         self._top = 0
 
-    def fill(self, rank: int, positions: list[int]) -> None:
-        """Give a rank that has no entries its first ones."""
-        self._buckets[rank] = positions
-        leaf = rank >> _WORD_SHIFT
-        if not self._leaves[leaf]:
+    def bucket(self, rank: int) -> array:
+        """The positions of a rank, for the caller to add at least one."""
+        if self._buckets[rank] is None:
+            self._buckets[rank], leaf = array("i"), rank >> _WORD_SHIFT
+            self._leaves[leaf] |= 1 << (rank & _WORD_MASK)
             self._branches[leaf >> _WORD_SHIFT] |= 1 << (leaf & _WORD_MASK)
             self._top |= 1 << (leaf >> _WORD_SHIFT)
-        self._leaves[leaf] |= 1 << (rank & _WORD_MASK)
+        return self._buckets[rank]
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
-        if bucket is None:
-            self.fill(rank, [position])
-        else:
-            bucket.append(position)
+        (self._buckets[rank] or self.bucket(rank)).append(position)
 
-    def drain(self) -> Iterator[tuple[int, list[int]]]:
+    def drain(self) -> Iterator[tuple[int, array]]:
         """Yield the lowest rank and its bucket, for the caller to pop leftmost first, until the queue is empty.
 
         The caller may push at any rank whose bucket it has not begun, and may leave a bucket to get it again later.
@@ -58,8 +57,10 @@ class RankQueue:
             bucket = buckets[rank]
             if rank in begun:
                 begun.remove(rank)
-            else:
-                bucket.sort(reverse=True)
+            elif len(bucket) > _SHORT_BUCKET:
+                np.asarray(bucket)[::-1].sort()
+            elif len(bucket) > 1:
+                bucket[:] = array("i", sorted(bucket, reverse=True))
             yield rank, bucket
             if bucket:
                 begun.add(rank)
@@ -80,6 +81,7 @@ class Merger:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks, self._no_rank = ranks, max(ranks.values()) + 1
+        self._step_type = "B" if max(map(len, ranks)) < 256 else "I"
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._byte_pair_ranks = np.full((256, 256), self._no_rank, np.int32)
         for token, rank in ranks.items():
@@ -100,44 +102,47 @@ class Merger:
         is_border[borders] = True
         ids, pair_ranks = self._byte_ranks[codes], self._byte_pair_ranks[codes, np.roll(codes, -1)]
         pair_ranks[is_border[1:]] = self._no_rank
-        self._join_parts(data, is_border.tolist(), ids.data, pair_ranks.tolist(), self._queue_of(pair_ranks))
-        left = ids != self._no_rank
-        return cut_bytes(ids[left].view(np.uint8), offsets_of(left)[borders] * ids.itemsize).to_pylist()
+        self._join_parts(data, is_border.data, ids.data, pair_ranks.data, self._queue_of(pair_ranks))
+        starts = np.flatnonzero(ids != self._no_rank)
+        return cut_bytes(ids[starts].view(np.uint8), np.searchsorted(starts, borders) * ids.itemsize).to_pylist()
 
     def _queue_of(self, pair_ranks: np.ndarray) -> RankQueue:
-        queue, positions = RankQueue(self._no_rank), np.flatnonzero(pair_ranks != self._no_rank)
-        entries = np.sort(pair_ranks[positions].astype(np.int64) << 32 | positions)
-        ranks, positions = entries >> 32, entries.astype(np.uint32).tolist()
-        firsts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
-        for rank, (first, last) in zip(ranks[firsts].tolist(), pairwise([*firsts, len(positions)])):
-            queue.fill(rank, positions[first:last])
+        queue = RankQueue(self._no_rank)
+        for start in range(0, len(pair_ranks), _BYTES_AT_ONCE):
+            positions = start + np.flatnonzero(pair_ranks[start : start + _BYTES_AT_ONCE] != self._no_rank)
+            entries = np.sort(pair_ranks[positions].astype(np.int64) << 32 | positions)
+            ranks, positions = entries >> 32, entries.astype(np.int32)
+            firsts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+            for rank, (first, last) in zip(ranks[firsts].tolist(), pairwise([*firsts, len(positions)])):
+                queue.bucket(rank).frombytes(positions[first:last].tobytes())
         return queue
 
     def _join_parts(
-        self, data: bytes, is_border: list[bool], ids: memoryview, pair_ranks: list[int], queue: RankQueue
+        self, data: bytes, is_border: memoryview, ids: memoryview, pair_ranks: memoryview, queue: RankQueue
     ) -> None:
         """Merge until ``ids`` holds a rank only where a token starts.
 
-        The parts form a doubly linked list over their start positions. A merge queues the two pairs that it creates,
-        and entries whose pair no longer exists are skipped when their turn comes.
+        The parts form a doubly linked list: the first and the last byte of each hold its length, which is the step to
+        the next part and from there back. A merge queues the two pairs that it creates, and entries whose pair no
+        longer exists are skipped when their turn comes.
         """
         rank_of, no_rank, push = self._ranks.get, self._no_rank, queue.push
-        preceding = list(range(-1, len(data) + 1))
-        following = preceding[2:]
+        steps = array(self._step_type, [1]) * len(data)
         for rank, bucket in queue.drain():
             while bucket:
                 start = bucket.pop()
                 if pair_ranks[start] != rank:
                     continue
-                absorbed = following[start]
-                end = following[start] = following[absorbed]
-                preceding[end], ids[start] = start, rank
+                absorbed = start + steps[start]
+                end = absorbed + steps[absorbed]
+                steps[start] = steps[end - 1] = end - start
+                ids[start] = rank
                 left = right = ids[absorbed] = pair_ranks[absorbed] = no_rank
-                if not is_border[end] and (right := rank_of(data[start : following[end]], no_rank)) != no_rank:
+                if not is_border[end] and (right := rank_of(data[start : end + steps[end]], no_rank)) != no_rank:
                     push(right, start)
                 pair_ranks[start] = right
                 if not is_border[start]:
-                    before = preceding[start]
+                    before = start - steps[start - 1]
                     left = pair_ranks[before] = rank_of(data[before:end], no_rank)
                     if left != no_rank:
                         push(left, before)

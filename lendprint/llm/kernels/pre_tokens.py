@@ -21,8 +21,10 @@ BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256))
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Unicode has no letters, numbers or white space from here on.
 _CLASSIFIED_CODES = 0x40000
-# Bytes of text whose characters are classified at once, unless single pre-tokens are longer.
+# Bytes of text whose characters are classified at once.
 _WINDOW_BYTES = 1 << 17
+# A pre-token of this many bytes is a run of one class, in whose middle a scan can start afresh.
+_LONG_PRE_TOKEN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -60,17 +62,25 @@ def split_byte_level(texts: pa.Array, classes: np.ndarray) -> PreTokens:
 
 def _starts_by_window(data: np.ndarray, text_offsets: np.ndarray, classes: np.ndarray) -> Iterator[np.ndarray]:
     """``_starts`` in bounded steps. A window's end can affect its last two pre-tokens, so the next begins with them."""
-    first, size = 0, _WINDOW_BYTES
-    while (end := first + size) < len(data):
-        while data[end] & 0xC0 == 0x80:
-            end -= 1
+    first, size, n_false_starts = 0, _WINDOW_BYTES, 0
+    while first + size < len(data):
+        end = _character_start(data, first + size)
         starts = first + _starts(data[first:end], text_offsets.clip(first, end) - first, classes)
         if len(starts) > 3:
-            yield starts[:-3]
-            first, size = starts[-3], _WINDOW_BYTES
+            yield starts[n_false_starts:-3]
+            first, size, n_false_starts = starts[-3], _WINDOW_BYTES, 0
+        elif len(starts) > 1 and end - starts[-2] >= _LONG_PRE_TOKEN_BYTES:
+            yield starts[n_false_starts:-1]
+            first, n_false_starts = _character_start(data, end - _LONG_PRE_TOKEN_BYTES // 2), 1
         else:
             size *= 2
-    yield first + _starts(data[first:], text_offsets.clip(first) - first, classes)
+    yield first + _starts(data[first:], text_offsets.clip(first) - first, classes)[n_false_starts:]
+
+
+def _character_start(data: np.ndarray, position: int) -> int:
+    while data[position] & 0xC0 == 0x80:
+        position -= 1
+    return position
 
 
 def _starts(data: np.ndarray, text_offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -84,6 +85,25 @@ def test_splitting_all_texts_at_once_gives_the_matches_of_the_pattern(window_byt
     assert pieces == [regex.findall(BYTE_LEVEL_PATTERN, text) for text in texts]
 
 
+@examples(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.tuples(st.sampled_from(" '\nslé1🙂"), st.sampled_from([1, 2, 63, 70, 150])), max_size=8))
+def test_a_scan_can_start_afresh_inside_a_long_pre_token(stretches):
+    text = "".join(char * count for char, count in stretches)
+    with patch("lendprint.llm.kernels.pre_tokens._WINDOW_BYTES", 17):
+        split = split_byte_level(pa.array([text, text]), character_classes())
+    assert split.values.cast(pa.string()).to_pylist() == regex.findall(BYTE_LEVEL_PATTERN, text) * 2
+
+
+def test_a_very_long_pre_token_needs_few_bytes_for_each_of_its_own(ranks):
+    codec = Codec(ranks, BYTE_LEVEL_PATTERN, character_classes(), 100)
+    text = "".join(random.Random(3).choices("etaoinshr", k=300_000))
+    tracemalloc.start()
+    ids = codec.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 35 * len(text) and codec.decode(ids).to_pylist() == [text.encode()]
+
+
 def test_another_vocabulary_and_pattern():
     ranks, pattern = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken")), r"(\p{L}+)|\p{N}{1,3}|[^\p{L}\p{N}]+"
     encoded = Codec(ranks, pattern, character_classes(), 100).encode(pa.array(AWKWARD_TEXTS[:6]))
