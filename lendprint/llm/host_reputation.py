@@ -5,58 +5,35 @@ that of its registered domain, the domain's around its public suffix, and the su
 strong each prior is follows from how much siblings really differ. Only counts per host are shuffled for that.
 """
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import pairwise
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendprint.functions.sql import is_one_of, literal, matches, quoted
+from lendprint.functions.sql import quoted
+from lendprint.llm.domains import site_of, url_host, url_path, with_domains
 from lendprint.llm.tasks import column, pack_row, unpack_row
+from lendprint.llm.url_rules import Rule, RuleTable
 from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.operators.skew import BY_INPUT_SPLIT, HeavyKeys, skew_join
 from lendprint.scratch import materialize, materialize_result
 
-# Common public suffixes of two labels. Any other host has its last label as suffix.
-PUBLIC_SUFFIXES = (
-    "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.mx",
-    "com.tr", "gov.uk", "net.au", "org.au", "org.uk",
-)
-
 # A prior counts as this many reviewed pages: at least, at most, and where no siblings can be compared.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 1000.0, 20.0
 
 # Every host belongs to one crawl, which stands above the suffixes.
 _LEVELS = ("site", "domain", "suffix", "crawl")
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-@dataclass(frozen=True)
-class Rule:
-    """Allows or blocks the URLs of a host and its subdomains whose path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
 
-    def __post_init__(self) -> None:
-        if self.verdict not in ("allow", "block") or not self.host:
-            raise ValueError("A rule needs a host and the verdict allow or block")
 
-    def __str__(self) -> str:
-        return self.host + self.path
+def mentions_any(content_col: str, terms: Sequence[str]) -> Column:
+    """Whether a page holds one of the terms as whole words, in any case; null for a null page.
 
-
-def url_host(url: str) -> str:
-    """What follows the first ``://`` up to the path, query or fragment, with A-Z lower-cased; else empty."""
-    host = f"regexp_extract(coalesce({url}, ''), '://([^/?#]*)', 1)"
-    return f"translate({host}, '{_UPPER_CASE}', '{_UPPER_CASE.lower()}')"
-
-
-def url_path(url: str) -> str:
-    return f"regexp_extract(coalesce({url}, ''), '://[^/?#]*([^?#]*)', 1)"
+    It stands in for a review. A single page can mislead, which is what the shrinkage over its host makes up for.
+    """
+    return column(content_col).rlike(rf"(?iu)\b(?:{'|'.join(map(re.escape, terms)) or '(?!)'})\b")
 
 
 def beta_lower_bound(alpha: str, beta: str, confidence: float) -> str:
@@ -80,22 +57,23 @@ def host_reputation(
     url_col: str = "url",
     bad_col: str = "is_bad",
     confidence: float = 0.95,
-    public_suffixes: Sequence[str] = PUBLIC_SUFFIXES,
+    public_suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per ``site``, a host without user, port or final dot, whether or not any of its pages is labelled.
 
     ``bad_col`` is true or false for a reviewed page and else null; repeated rows count each time. The columns are
     ``site``, ``domain``, ``suffix``, ``n_labelled``, ``n_bad``, the posterior mean ``bad_rate``, and ``bad_rate_low``,
     which the rate exceeds with the given ``confidence``. Without any label the rate is one half. URLs without a host
-    form the site ''.
+    form the site ''. ``public_suffixes`` is a table of any size, as ``read_public_suffixes`` gives it.
     """
-    site = F.expr(_site(url_host(quoted(url_col))))
+    site = F.expr(site_of(url_host(quoted(url_col))))
     outcomes = pages.select(site, column(bad_col).cast("boolean")).toDF("site", "bad")
     counts = aggregate(outcomes, ["site"], {"n_labelled": "count(bad)", "n_bad": "count_if(bad)"})
-    sites = with_columns(counts, {**_ancestors(public_suffixes), "n": "double(n_labelled)", "bad": "double(n_bad)"})
+    sites = with_columns(counts, {"crawl": "0", "n": "double(n_labelled)", "bad": "double(n_bad)"})
 
     def shrink() -> DataFrame:
-        tables, strengths = [materialize(sites, "site_counts")], []
+        counted = sites if public_suffixes is None else materialize(sites, "sites")
+        tables, strengths = [materialize(with_domains(counted, public_suffixes), "site_counts")], []
         for height in range(1, len(_LEVELS)):
             strengths.append(_prior_strength(tables[-1], _LEVELS[height]))
             tables.append(materialize(_pooled(tables[-1], _LEVELS[height:], strengths[-1]), "pooled_counts"))
@@ -112,52 +90,34 @@ def host_reputation(
 def judge_urls(
     pages: DataFrame,
     reputation: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     url_col: str = "url",
     max_bad_rate: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``bad_rate`` and ``bad_rate_low``.
 
-    The longest rule that fits decides, and of equally long ones a block. Without a rule, a URL is blocked if the lower
-    bound of its site in ``reputation`` exceeds ``max_bad_rate``, and allowed if the site is not listed. A null URL, or
-    one without ``://``, has an empty host and path. Every row is kept; columns of the added names are replaced.
+    ``rules`` may be a table of any size, as ``read_rules`` gives it. The longest rule that fits decides, and of equally
+    long ones a block. Without a rule, a URL is blocked if the lower bound of its site in ``reputation`` exceeds
+    ``max_bad_rate``, and allowed if the site is not listed. A null URL, or one without ``://``, has an empty host and
+    path. Every row is kept; columns of the added names are replaced.
+
+    Each host is judged once for each beginning of a path that the rules can tell apart, and the pages meet one join.
     """
-    url = f"string({quoted(url_col)})"
+    table, url = RuleTable(pages.sparkSession, rules), f"string({quoted(url_col)})"
     parsed = pack_row(pages, {"host": F.expr(url_host(url)), "path": F.expr(url_path(url))})
-    located = with_columns(parsed, {"site": _site("host")})
-    rates = reputation.select("site", "bad_rate", "bad_rate_low")
-    rated = skew_join(located, rates, ["site"], HeavyKeys.find(located, ["site"]), BY_INPUT_SPLIT)
-
-    ordered = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block", str(rule)))
-    by_reputation = f"IF(bad_rate_low > {float(max_bad_rate)}D, 'block', 'allow')"
-    added = {
-        "host": "host",
-        "path": "path",
-        "rule": _first_fit(ordered, [str(rule) for rule in ordered], "string(NULL)"),
-        "verdict": _first_fit(ordered, [rule.verdict for rule in ordered], by_reputation),
-        "bad_rate": "bad_rate",
-        "bad_rate_low": "bad_rate_low",
-    }
-    return unpack_row(rated, added)
+    located, place = with_columns(parsed, {"stem": f"left(path, {table.max_path_length})"}), ["host", "stem"]
 
+    def judge() -> DataFrame:
+        counted = aggregate(located, place, {"n_pages": "count(1)"})
+        places = materialize(with_columns(counted, {"site": site_of("host")}), "url_places")
+        ruled = places.join(table.decisions(places), place, "left")
+        rated = skew_join(ruled, reputation, ["site"], HeavyKeys.find(places, ["site"]), "host, stem")
+        verdict = f"coalesce(verdict, IF(bad_rate_low > {float(max_bad_rate)}D, 'block', 'allow'))"
+        return project(rated, [*place, "n_pages", "rule", "bad_rate", "bad_rate_low"], {"verdict": verdict})
 
-def _site(host: str) -> str:
-    return f"regexp_replace(substring_index({host}, '@', -1), {literal(r'[.]?(:[0-9]*)?\z')}, '')"
-
-
-def _ancestors(public_suffixes: Sequence[str]) -> dict[str, str]:
-    """The levels above ``site``. An IP address is its own domain, under the suffix of all addresses."""
-    labels = "1"
-    for depth in sorted({suffix.count(".") + 1 for suffix in public_suffixes}):
-        listed = [suffix for suffix in public_suffixes if suffix.count(".") + 1 == depth]
-        ending = f"substring_index(site, '.', -{depth})"
-        labels = f"IF({is_one_of(ending, listed)}, {depth}, {labels})"
-    is_address = matches("site", r"(?s)(.*\.)?[0-9]+|.*\]")
-    return {
-        "domain": f"IF({is_address}, site, substring_index(site, '.', -1 - {labels}))",
-        "suffix": f"IF({is_address}, '[address]', substring_index(site, '.', -{labels}))",
-        "crawl": "0",
-    }
+    judged = materialize_result(pages.sparkSession, judge, "url_verdicts")
+    joined = skew_join(located, judged, place, HeavyKeys.find(judged, place, weight="n_pages"), BY_INPUT_SPLIT)
+    return unpack_row(joined, {name: name for name in ("host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")})
 
 
 def _weight(strength: float) -> str:
@@ -197,12 +157,3 @@ def _posterior(children: DataFrame, strength: float) -> DataFrame:
     trust = f"{strength}D / ({strength}D + {others} + 1)"
     alpha = f"bad + {trust} * (parent_alpha - bad * {_weight(strength)})"
     return with_columns(children, {"alpha": alpha, "total": f"n + {trust} * {others}"})
-
-
-def _first_fit(rules: Sequence[Rule], results: Sequence[str], otherwise: str) -> str:
-    branches = [
-        f"WHEN endswith(concat('.', host), {literal('.' + rule.host.lower())}) "
-        f"AND startswith(path, {literal(rule.path)}) THEN {literal(result)}"
-        for rule, result in zip(rules, results)
-    ]
-    return f"CASE {' '.join(branches)} ELSE {otherwise} END" if rules else otherwise

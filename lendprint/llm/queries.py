@@ -1,11 +1,14 @@
 """The corpus operators with their production settings, as functions of a session and a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendprint.llm.alignment import align_tokens, score_links
 from lendprint.llm.bpe import BytePairEncoding
 from lendprint.llm.decontamination import Benchmark, find_contamination
 from lendprint.llm.embeddings import near_duplicate_vectors
+from lendprint.llm.host_reputation import host_reputation, judge_urls, mentions_any
 from lendprint.llm.language import identify_language, train_language_model
 from lendprint.llm.packing import cut_pieces, pack_pieces
 from lendprint.llm.pseudonyms import pseudonymize
@@ -13,6 +16,7 @@ from lendprint.llm.sharding import assign_shards, shard_of
 from lendprint.llm.simhash import near_duplicate_groups
 from lendprint.llm.tasks import spread
 from lendprint.llm.token_counts import build_length_table, count_tokens
+from lendprint.llm.url_rules import Rule
 from lendprint.llm.vocabularies import read_ranks, vocabulary_path
 from lendprint.operators.frames import project
 from lendprint.sources.tables import read_table
@@ -29,9 +33,23 @@ VOCABULARY = "byte_bpe_50k"
 # The quarter of the documents that the language model does not learn from, so that its accuracy can be measured.
 IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+# Words that mark a page as bad.
+SPAM_TERMS = ("adult", "casino", "free-bets", "pills", "spam")
+
+_log = logging.getLogger(__name__)
+
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if (key := spark.conf.get(KEY_SETTING, TRIAL_KEY)) == TRIAL_KEY:
+        _log.warning("%s is not set. Anyone can undo these pseudonyms, which use a public trial key.", KEY_SETTING)
+    return key
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +94,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs.drop("lang"), model).drop("text")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path, deciding rule, verdict, and the reputation that its host's pages earn by their words."""
+    pages = read_table(spark, data_dir, "pages")
+    reputation = host_reputation(pages.select("url", mentions_any("html", SPAM_TERMS).alias("is_bad")))
+    return judge_urls(pages.select("page_id", "url"), reputation, URL_RULES).drop("url")
+
+
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     return encode_with_digests(spark, _texts(spark, data_dir)).drop("token_ids")
@@ -96,7 +121,8 @@ def encode_with_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and where."""
     found = find_contamination(_texts(spark, data_dir), Benchmark(read_table(spark, data_dir, "benchmark")))
-    return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items", "matches")
+    summary = {"contaminated": "array_contains(matches.conclusive, true)", "n_items": "size(matches)"}
+    return project(found, ["doc_id"], {**summary, "matches": "matches"})
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

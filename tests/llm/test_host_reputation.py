@@ -1,10 +1,16 @@
 """URL rules by hand-worked cases, and the shrinkage of host reputations. All hosts and reviews are made up."""
 
+import re
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
-from lendprint.llm.host_reputation import Rule, beta_lower_bound, host_reputation, judge_urls
+from lendprint.llm import queries
+from lendprint.llm.host_reputation import beta_lower_bound, host_reputation, judge_urls
+from lendprint.llm.url_rules import Rule
 from lendprint.session import MAX_GROUP_ROWS
+from lendprint.sources.tables import read_table
 from tests.llm.support import runs_python
 from tests.support import by_key, frame, rows_of, settings
 
@@ -62,6 +68,49 @@ def test_the_pages_of_a_lone_host_count_only_once(spark):
     assert row["bad_rate"] == pytest.approx((3 + 2000 / 5261) / (4 + 4000 / 5261))
 
 
+def plain_strength(families):
+    """The prior strength at which the siblings' expected scatter is the observed one."""
+    excess = room = 0
+    for siblings in families:
+        n, bad = np.array([counts for counts in siblings if counts[0]]).reshape(-1, 2).T
+        if len(n) > 1:
+            w = n * 21 / (20 + np.maximum(n, 1))
+            p, share = np.average(bad / n, weights=w), w * (1 - w / w.sum())
+            excess += (w * (bad / n - p) ** 2).sum() - p * (1 - p) * (share / n).sum()
+            room += p * (1 - p) * (share * (1 - 1 / n)).sum()
+    return 20 if room < 1e-9 else np.clip(room / excess - 1, 1, 1000) if excess > 0 else 1000
+
+
+def plain_posteriors(counts):
+    """Both parameters' sum and the first, for keys that list a node's ancestors and then the node."""
+    if () in counts:
+        return {(): counts[()] + [1, 0.5]}
+    families = defaultdict(list)
+    for key in counts:
+        families[key[:-1]].append(key)
+    strength = plain_strength([counts[key] for key in keys] for keys in families.values())
+    told = {key: own * (strength + 1) / (strength + max(own[0], 1)) for key, own in counts.items()}
+    above = plain_posteriors({parent: sum(map(told.get, keys)) for parent, keys in families.items()})
+    priors = {key: above[key[:-1]] - told[key] for key in counts}
+    return {key: counts[key] + prior * strength / (strength + prior[0] + 1) for key, prior in priors.items()}
+
+
+def test_the_posteriors_of_many_domains_and_suffixes_are_those_of_a_plain_recursion(spark):
+    draw, counts = np.random.default_rng(2), {}
+    for suffix in ("com", "org", "com.sg", "pages.example", "sg"):
+        suffix_rate = draw.uniform(0.1, 0.7)
+        for domain in (f"d{n}.{suffix}" for n in range(6)):
+            rate = draw.beta(4 * suffix_rate, 4 - 4 * suffix_rate)
+            for number, n in enumerate(draw.integers(0, 12, draw.integers(1, 5))):
+                bad = draw.binomial(n, draw.beta(9 * rate + 0.1, 9.1 - 9 * rate))
+                counts[suffix, domain, f"h{number}.{domain}"] = np.array([n, bad])
+    rows = [row for (*_, site), (n, bad) in counts.items() for row in reviews(site, bad, n - bad, 1)]
+    suffixes = frame(spark, [("com.sg",), ("pages.example",)], {"rule": "string"})
+    found = by_key(host_reputation(frame(spark, rows, REVIEW), public_suffixes=suffixes), "suffix", "domain", "site")
+    expected = {key: alpha / total for key, (total, alpha) in plain_posteriors(counts).items()}
+    assert {key: row["bad_rate"] for key, row in found.items()} == pytest.approx(expected)
+
+
 def test_the_bound_is_close_to_the_quantile_of_the_beta_distribution(spark):
     shapes = [(alpha, beta) for alpha in (0.01, 0.5, 2.0, 9.0, 900.0) for beta in (0.01, 0.5, 2.0, 9.0, 900.0)]
     table = frame(spark, shapes, {"alpha": "double", "beta": "double"})
@@ -109,3 +158,15 @@ def test_no_pages_or_no_labels(spark):
     assert rows_of(judge_urls(empty, host_reputation(empty), RULES)) == []
     judged = rows_of(judge_urls(unreviewed, host_reputation(unreviewed)))
     assert [(row["verdict"], row["bad_rate"]) for row in judged] == [("allow", 0.5)] * 2
+
+
+def test_in_the_query_rules_decide_first_and_reputation_blocks_exactly_the_spam_hosts(spark, data_root):
+    rows = by_key(queries.url_verdicts(spark, f"{data_root}/sf0.1"), "page_id")
+    urls = dict(read_table(spark, f"{data_root}/sf0.1", "pages").select("page_id", "url").collect())
+    rules = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
+    assert rows.keys() == urls.keys()
+    for page_id, url in urls.items():
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        rule = max((rule for rule in rules if f".{rule}" in f".{host}{path}"), key=len, default=None)
+        verdict = rules.get(rule, "block" if re.search("adult|casino|bets|pills|spam", host) else "allow")
+        assert tuple(rows[page_id].values())[1:5] == (host, path, rule, verdict)

@@ -24,7 +24,8 @@ TOKENIZERS = [
     ("word_bpe_49k.json", True),
     ("piece_bpe_32k.model", True),
 ]
-FRAGMENTS = [*" \n \x1c\x85'sSre12½.ΣσİẞJ̌́é🙂▁각", "  ", "<|endoftext|>", "<|ENDOFTEXT|>", "<s>"]
+CHARACTERS = " \n\xa0\x1c\x85'sSre12½.ΣσİẞJé🙂▁\u030c\u0301\u1100\u1161\u11a8"
+FRAGMENTS = [*CHARACTERS, "  ", "<|endoftext|>", "<|ENDOFTEXT|>", "<s>"]
 
 
 @cache
