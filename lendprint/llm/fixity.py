@@ -68,7 +68,7 @@ def compare_replicas(
 
     Bytes that are not ``readable`` never count as a version, however many replicas hold them, and prove nothing about
     the records that they may have replaced. If no replica has a sound version, their status is ``unreadable``. The
-    ``trusted`` replica breaks ties; without it, all versions in a tie are ``disputed``.
+    ``trusted`` replica breaks ties up to the end of its file; otherwise all versions in a tie are ``disputed``.
 
     Sound records at a wrong offset, as behind lost or inserted bytes, are ``moved``: one row sums all that lie
     ``shift`` bytes too late and gives the first one's offset. Only records that are displaced together with an exact
@@ -79,7 +79,7 @@ def compare_replicas(
     trees = trees.where(is_one_of("replica", replicas))
     roots = trees.where("depth = 0")
     summary = {
-        "holders": "collect_set(struct(replica, broken_from, broken_to))",
+        "holders": "collect_set(struct(replica, length, broken_from, broken_to))",
         "differs": "min(digest) != max(digest) OR count(broken_from) > 0",
     }
     files = materialize(aggregate(roots, ["file"], summary), "compared_roots")
@@ -115,14 +115,15 @@ def _vote(suspects: DataFrame, trusted: str | None) -> DataFrame:
     """Where a replica's ``content`` is ``disputed`` or not the ``expected`` one. Holding no record is a version too.
 
     Numbers decide first. On whether a record belongs here at all, a file that is sound throughout comes next, since
-    damage displaces records. Trust comes last.
+    damage displaces records. Trust comes last, and ends with the trusted file, which may be cut between two records.
     """
     content = "get(filter(versions, version -> version.replica = holder.replica), 0).content"
     held = with_columns(suspects, {"held": f"transform(holders, holder -> struct(holder, {content} AS content))"})
     is_blind = "nvl(start >= other.holder.broken_from AND start < other.holder.broken_to, false)"
     may_vote = f"nvl(other.content.readable, NOT {is_blind})"
-    weight = f"""4 * size(holders) + 2 * int(size(versions) < size(holders) AND other.holder.broken_from IS NULL)
-        + int({f"other.holder.replica = {literal(trusted)}" if trusted else "false"})"""
+    is_witness = "size(versions) < size(holders) AND other.holder.broken_from IS NULL"
+    is_trusted = f"other.holder.replica = {literal(trusted)} AND start < other.holder.length" if trusted else "false"
+    weight = f"4 * size(holders) + 2 * int({is_witness}) + int({is_trusted})"
     votes = f"aggregate(held, 0, (n, other) -> n + IF(other.content <=> own.content AND {may_vote}, {weight}, 0))"
     ballots = f"transform(held, own -> struct({votes} AS votes, own.holder.replica AS replica, own.content AS content))"
     counted = with_columns(held, {"ballots": ballots})

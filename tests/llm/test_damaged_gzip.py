@@ -23,6 +23,7 @@ CUT = PACKED[: OFFSETS[50] + 30]
 PAIRS = {
     "trusted_cut": [CUT, PACKED],
     "trusted_stream_cut": [STREAM[:5000], STREAM],
+    "cut_between_members": [PACKED[: OFFSETS[99]], PACKED],
     "both_cut": [CUT, CUT],
     "cut_apart": [CUT, PACKED[: OFFSETS[52] + 30]],
     "both_unreadable": [b"no gzip", b"nor this"],
@@ -55,6 +56,7 @@ def missing(first, end):
     {
         "trusted_cut": [("a", "corrupt", OFFSETS[50]), *missing(51, 100)],
         "trusted_stream_cut": [("a", "corrupt", 0)],
+        "cut_between_members": [("a", "disputed", OFFSETS[99]), ("b", "disputed", OFFSETS[99])],
         "both_cut": [("a", "unreadable", OFFSETS[50]), ("b", "unreadable", OFFSETS[50])],
         "cut_apart": [("a", "corrupt", OFFSETS[50]), *missing(51, 52), ("b", "unreadable", OFFSETS[52])],
         "both_unreadable": [("a", "unreadable", 0), ("b", "unreadable", 0)],
