@@ -7,6 +7,7 @@ they lie q words apart and overlap, they together form a stretch of period q tha
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Set
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +66,11 @@ def find_runs(words: Words, min_length: int, min_repeats: int) -> np.ndarray:
 def without_repeats(texts: pa.Array, words: Words, runs: np.ndarray) -> pa.Array:
     """The texts without the words that follow a run's first period, and without the white space before those."""
     (data, text_offsets), (text, start, period, length) = flat_bytes(texts), runs.T
-    covering = np.zeros(len(data) + 1, np.int32)
-    np.add.at(covering, words.ends[words.offsets[text] + start + period - 1], 1)
-    np.add.at(covering, words.ends[words.offsets[text] + start + length - 1], -1)
-    stays = np.cumsum(covering, out=covering)[:-1] == 0
-    return cut_bytes(data[stays], offsets_of(stays)[text_offsets]).view(pa.string())
+    stays, before = np.ones(len(data), bool), words.offsets[text] + start - 1
+    for low, high in zip(words.ends[before + period], words.ends[before + length]):
+        stays[low:high] = False
+    sizes = [np.count_nonzero(stays[low:high]) for low, high in pairwise(text_offsets)]
+    return cut_bytes(data[stays], offsets_of(sizes)).view(pa.string())
 
 
 def _left_diverse_suffixes(sequence: np.ndarray, min_depth: int) -> tuple[np.ndarray, np.ndarray]:

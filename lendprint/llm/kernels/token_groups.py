@@ -1,5 +1,6 @@
 """Cutting two tokenizations of the same bytes into the smallest groups that end together."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +14,10 @@ from lendprint.llm.kernels.token_ids import open_tokenizer
 # A text's number and two ids share one 64-bit integer.
 _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
-# What follows an id in the written form: within a side, between the sides, between groups and at the end.
-_SEPARATORS = (",", "|", ";", "")
+# What follows an id in the written form: within a side, between the sides and between groups.
+_SEPARATORS = ",|;"
+# Windows or groups that are worked on at once, which bounds the working memory for a very long text.
+_AT_ONCE = 1 << 19
 # Remembering more windows than this would cost more than aligning the rare ones again.
 _MAX_WINDOWS = 1 << 16
 
@@ -33,6 +36,13 @@ class Side:
     def groups_of_texts(self) -> np.ndarray:
         return np.searchsorted(self.groups, self.texts)
 
+    def stretches(self) -> Iterator["Side"]:
+        """The same texts, cut down to one bounded stretch of the groups after another; at least one."""
+        for first in range(0, max(len(self.groups) - 1, 1), _AT_ONCE):
+            groups = self.groups[first : first + _AT_ONCE + 1]
+            low, high = groups[0], groups[-1]
+            yield Side(self.ids[low:high], self.texts.clip(low, high) - low, groups - low)
+
     def id_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.texts, self.ids)
 
@@ -62,26 +72,31 @@ class Aligner:
     def align(self, texts: pa.Array) -> tuple[Side, Side]:
         (a_ids, a_texts), (b_ids, b_texts) = self._tokenize(texts)
         a_cuts, b_cuts = self._anchors(a_ids, b_ids)
-        # A window is named by its ids. Those of the second side are complemented, which tells the sides apart.
-        sides = (a_ids, a_cuts), (~b_ids, b_cuts)
-        halves = [cut_bytes(ids.view(np.uint8), cuts * ids.itemsize) for ids, cuts in sides]
-        windows = pc.binary_join_element_wise(*halves, b"")
-        ends_group, _ = flat_bytes(self._windows.values_of(windows))
-        in_b = flat_bytes(windows)[0].view(np.int32) < 0
-        a_groups, b_groups = (np.append(0, np.flatnonzero(ends_group[own]) + 1) for own in (~in_b, in_b))
-        return Side(a_ids, a_texts, a_groups), Side(b_ids, b_texts, b_groups)
+        a_ends, b_ends = np.ones(len(a_ids) + 1, bool), np.ones(len(b_ids) + 1, bool)
+        for first in range(0, len(a_cuts) - 1, _AT_ONCE):
+            a, b = a_cuts[first : first + _AT_ONCE + 1], b_cuts[first : first + _AT_ONCE + 1]
+            # A window is named by its ids. Those of the second side are complemented, which tells the sides apart.
+            sides = (a_ids[a[0] : a[-1]], a - a[0]), (~b_ids[b[0] : b[-1]], b - b[0])
+            halves = [cut_bytes(ids.view(np.uint8), cuts * ids.itemsize) for ids, cuts in sides]
+            windows = pc.binary_join_element_wise(*halves, b"")
+            ends_group, _ = flat_bytes(self._windows.values_of(windows))
+            in_b = flat_bytes(windows)[0].view(np.int32) < 0
+            a_ends[a[0] + 1 : a[-1] + 1], b_ends[b[0] + 1 : b[-1] + 1] = ends_group[~in_b], ends_group[in_b]
+        return Side(a_ids, a_texts, np.flatnonzero(a_ends)), Side(b_ids, b_texts, np.flatnonzero(b_ends))
 
     def write(self, a: Side, b: Side) -> pa.Array:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
+        return pc.ascii_rtrim(pc.binary_join_element_wise(*map(self._write, a.stretches(), b.stretches()), ""), ";")
+
+    def _write(self, a: Side, b: Side) -> pa.Array:
         a_places = np.arange(len(a.ids)) + np.repeat(b.groups[:-1], np.diff(a.groups))
         b_places = np.arange(len(b.ids)) + np.repeat(a.groups[1:], np.diff(b.groups))
-        entries, texts = np.empty(len(a.ids) + len(b.ids), np.int32), a.texts + b.texts
+        entries = np.empty(len(a.ids) + len(b.ids), np.int32)
         entries[a_places], entries[b_places] = a.ids * len(_SEPARATORS), b.ids * len(_SEPARATORS)
         entries[a_places[a.groups[1:] - 1]] += _SEPARATORS.index("|")
         entries[b_places[b.groups[1:] - 1]] += _SEPARATORS.index(";")
-        entries[texts[1:][np.diff(texts) > 0] - 1] += _SEPARATORS.index("") - _SEPARATORS.index(";")
         data, offsets = flat_bytes(self._written.take(entries))
-        return cut_bytes(data, offsets[texts]).view(pa.string())
+        return cut_bytes(data, offsets[a.texts + b.texts]).view(pa.string())
 
     def _tokenize(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each side, the ids and their offsets by text. A text has none unless both sides spell it exactly."""
@@ -100,7 +115,10 @@ class Aligner:
 
     def _anchors(self, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of each side that start with a space where the other side has just ended a token, and the end."""
-        a_starts, b_starts = offsets_of(self._lengths[0][a_ids]), offsets_of(self._lengths[1][b_ids])
+        a_starts, b_starts = (
+            np.cumulative_sum(lengths[ids], dtype=np.int32, include_initial=True)
+            for lengths, ids in zip(self._lengths, (a_ids, b_ids))
+        )
         marked = np.flatnonzero(np.append(self._is_space_marked[a_ids], True))
         opposite = np.searchsorted(b_starts, a_starts[marked])
         is_shared = b_starts[opposite] == a_starts[marked]
@@ -121,6 +139,19 @@ def count_links(a: Side, b: Side) -> pa.ListArray:
 
     A group's equal ids are merged first, so one of thousands of equal tokens costs no more than its length.
     """
+    found = list(map(_linked_pairs, a.stretches(), b.stretches()))
+    pairs, n = map(np.concatenate, zip(*found))
+    if len(found) > 1:
+        order = np.argsort(pairs)
+        pairs, firsts = np.unique(pairs[order], return_index=True)
+        n = np.add.reduceat(n[order], firsts)
+    fields = [(pairs >> _ID_BITS & _ID_MASK).astype(np.int32), (pairs & _ID_MASK).astype(np.int32), n]
+    offsets = np.searchsorted(pairs, np.arange(len(a.texts)) << 2 * _ID_BITS)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["a_id", "b_id", "n"]))
+
+
+def _linked_pairs(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a text and two ids, and the links of each."""
     (groups, a_ids, a_occurrences), (b_groups, b_ids, b_occurrences) = a.distinct_ids(), b.distinct_ids()
     per_group = np.bincount(b_groups)
     left, right = expand_ranges(offsets_of(per_group)[groups], per_group[groups])
@@ -129,6 +160,4 @@ def count_links(a: Side, b: Side) -> pa.ListArray:
     pairs, n = np.unique(keys, return_counts=True)
     further = a_occurrences[left] * b_occurrences[right] - 1
     np.add.at(n, np.searchsorted(pairs, keys[further > 0]), further[further > 0])
-    fields = [(pairs >> _ID_BITS & _ID_MASK).astype(np.int32), (pairs & _ID_MASK).astype(np.int32), n]
-    offsets = np.searchsorted(pairs, np.arange(len(a.texts)) << 2 * _ID_BITS)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["a_id", "b_id", "n"]))
+    return pairs, n

@@ -6,13 +6,16 @@ from collections import Counter
 from functools import cache
 from itertools import accumulate, product
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lendprint.llm import queries
 from lendprint.llm.alignment import align_tokens, link_counts, score_links
-from lendprint.llm.vocabularies import read_ranks, vocabulary_path
+from lendprint.llm.kernels import token_groups
+from lendprint.llm.kernels.pre_tokens import character_classes
+from lendprint.llm.vocabularies import read_ranks, read_tokenizer, vocabulary_path
 from lendprint.session import MAX_BROADCAST_ROWS
 from lendprint.sources.tables import read_table
 from tests.llm.support import AWKWARD_TEXTS, DOC, documents, physical_plan, prose
@@ -89,6 +92,17 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
         assert (row["groups"], row["_fields"]) == (written(groups), 1)
 
 
+@pytest.mark.parametrize("texts", [AWKWARD_TEXTS[:7], ["", "▁"]])
+def test_working_in_short_stretches_changes_nothing(monkeypatch, texts):
+    monkeypatch.setattr(token_groups, "_AT_ONCE", 3)
+    aligner = token_groups.Aligner(list(map(read_tokenizer, paths())), character_classes(), 8)
+    sides = aligner.align(pa.array(texts))
+    for text, groups, links in zip(texts, aligner.write(*sides), token_groups.count_links(*sides).to_pylist()):
+        assert groups.as_py() == written(plain_groups(text))
+        expected = sorted((*pair, n) for pair, n in plain_links(plain_groups(text)).items())
+        assert [tuple(link.values()) for link in links] == expected
+
+
 def test_the_sides_can_be_swapped(spark):
     (row,) = rows_of(align_tokens(documents(spark, [AWKWARD_TEXTS[4]]), *paths()[::-1]))
     assert row["groups"] == written(group[::-1] for group in plain_groups(AWKWARD_TEXTS[4]))
