@@ -30,7 +30,7 @@ MAX_DEVICE_FANOUT = Limit("spark.lendprint.maxDeviceFanout", 64)
 MAX_LISTED_KEYS = Limit("spark.lendprint.maxListedKeys", 2_000)
 # Most rows of a narrow table that are sent to every executor.
 MAX_BROADCAST_ROWS = Limit("spark.lendprint.maxBroadcastRows", 200_000)
-# Most keys that a lookup in a stored table follows to their pages. For more, it reads their whole buckets.
+# Most keys that a lookup in a stored table follows to their pages in one step.
 MAX_PROBED_KEYS = Limit("spark.lendprint.maxProbedKeys", 10_000)
 # Most bytes of a stored table's bucket before it splits.
 MAX_BUCKET_BYTES = Limit("spark.lendprint.maxBucketBytes", 64 << 20)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -73,6 +74,17 @@ def test_probing_and_joining_find_the_same_rows(spark, tmp_path, layout):
     assert scanned_rows(table.matching(_keys(spark, [4000]))) < 5000 / 3
 
 
+def test_more_keys_than_one_step_takes_still_cost_only_their_pages(spark, tmp_path, monkeypatch):
+    table, steps = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), Mock(wraps=keyed_table.materialize)
+    table.upsert(_numbered(spark, 0, 300_000))
+    table.upsert(_numbered(spark, 0, 5, "-id"), _keys(spark, [7]))
+    monkeypatch.setattr(keyed_table, "materialize", steps)
+    with settings(spark, {MAX_PROBED_KEYS: 15}):
+        found = table.matching(_keys(spark, range(40)))
+    assert _values(found) == {str(key): -key if key < 5 else key for key in range(40) if key != 7}
+    assert steps.call_count == 4 and sum(scanned_rows(call.args[0]) for call in steps.call_args_list) < 42 * PAGE_ROWS
+
+
 def test_every_hash_falls_into_the_one_bucket_that_starts_like_it(spark):
     draw, directory = random.Random(2), [1]
     for _ in range(60):
