@@ -32,8 +32,8 @@ MAX_LISTED_KEYS = Limit("spark.lendprint.maxListedKeys", 2_000)
 MAX_BROADCAST_ROWS = Limit("spark.lendprint.maxBroadcastRows", 200_000)
 # Most keys that a lookup in a stored table follows to their pages in one step.
 MAX_PROBED_KEYS = Limit("spark.lendprint.maxProbedKeys", 10_000)
-# Most bytes of a stored table's bucket before it splits.
-MAX_BUCKET_BYTES = Limit("spark.lendprint.maxBucketBytes", 64 << 20)
+# Most bytes of a stored table's bucket. Those of all but the largest tables split sooner.
+MAX_BUCKET_BYTES = Limit("spark.lendprint.maxBucketBytes", 1 << 30)
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -85,6 +85,13 @@ def test_more_keys_than_one_step_takes_still_cost_only_their_pages(spark, tmp_pa
     assert steps.call_count == 4 and sum(scanned_rows(call.args[0]) for call in steps.call_args_list) < 42 * PAGE_ROWS
 
 
+def test_a_run_without_any_wanted_key_costs_no_page(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    for start in (0, 20_000, 40_000):
+        table.upsert(_numbered(spark, start, start + 20_000))
+    assert [scanned_rows(table.matching(_keys(spark, [key]))) for key in (7, "absent")] == [PAGE_ROWS, 0]
+
+
 def test_every_hash_falls_into_the_one_bucket_that_starts_like_it(spark):
     draw, directory = random.Random(2), [1]
     for _ in range(60):
