@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,9 @@ from lendprint.llm.scripts import UNSPACED, alphabets
 from lendprint.llm.tasks import unused_name
 
 ROUNDS = 10
-# A value is permuted again until its trait is back. The rarest needs 100 steps on average, and never this many.
-MAX_STEPS = 4096
+# A value is permuted again until its trait is back, in up to this many laps of this many steps each. The rarest trait
+# needs 100 steps on average. SQL cannot leave a loop early, but it can skip a whole lap.
+LAPS = 64
 # The round function of a longer value hashes the resting half once, instead of once for each symbol.
 MAX_SHORT_SYMBOLS = 256
 
@@ -134,8 +136,9 @@ def _replacement(formats: Sequence[_Format], permute: Callable[[str, str], str])
 def _walk_cycle(symbols: str, next_symbols: str, trait: str) -> str:
     """Permute until the trait is the given one again, which permutes the values of each trait (Black and Rogaway)."""
     step = _let("permuted", next_symbols, f"struct(permuted AS symbols, {trait} <=> wanted AS has_arrived)")
-    steps, start = f"sequence(1, IF(wanted IS NULL, 1, {MAX_STEPS}))", "struct(given AS symbols, false AS has_arrived)"
-    walked = f"aggregate({steps}, {start}, (walk, step) -> IF(walk.has_arrived, walk, {step})).symbols"
+    turns, start = f"sequence(1, IF(wanted IS NULL, 1, {LAPS}))", "struct(given AS symbols, false AS has_arrived)"
+    lap = f"aggregate({turns}, so_far, (walk, step) -> IF(walk.has_arrived, walk, {step}))"
+    walked = f"aggregate({turns}, {start}, (so_far, lap) -> IF(so_far.has_arrived, so_far, {lap})).symbols"
     return _let("given", symbols, _let("wanted", _let("permuted", "given", trait), walked))
 
 
@@ -160,7 +163,8 @@ def _email() -> _Format:
     # A letter that is newer than the JVM counts as unassigned there.
     letters = r"\p{L}\p{M}\p{Nd}\p{Cn}"
     character, unspaced = f"[{letters}._%+-]", f"[{UNSPACED}]"
-    start = rf"(?:(?<!{character})|\G|(?<={unspaced})(?=[A-Za-z]))(?={character})"
+    # The first test is only a shortcut past ordinary words.
+    start = rf"(?![^ @]{{0,64}}+ )(?:(?<!{character})|\G|(?<={unspaced})(?=[A-Za-z]))(?={character})"
     spaced = f"[{character}&&[^{UNSPACED}]]*+"
     domain = rf"(?:[{letters}-]{{1,63}}+\.){{1,127}}(?:[A-Za-z]{{2,24}}|[\p{{L}}\p{{M}}&&[^A-Za-z]]{{2,24}})"
     return _Format(
@@ -349,6 +353,7 @@ def _decimal_symbols(digits: str) -> str:
     return f"transform(split({digits}, ''), d -> {_symbol('d', 10)})"
 
 
+@cache
 def _letter_ranges() -> str:
     """The ``alphabets`` laid end to end, as stretches of consecutive characters.
 
