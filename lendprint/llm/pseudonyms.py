@@ -62,7 +62,8 @@ def pseudonymize(
 
     - ``card``: 13 to 19 digits, in any grouping, that pass the Luhn check. The first digit stays. In a longer row of
       numbers, of any length, a card starts at a group of four or more digits that is no year, and has no inner group
-      under three. Where several readings pass the check, the leftmost and then the longest is taken.
+      under three. Of overlapping readings that pass the check, one that starts with 2 to 6 is preferred, then the
+      leftmost, then the longest.
     - ``iban``: a European account number that passes the mod-97 check. The country stays, the check is recomputed.
     - ``ssn``: a US social security number with a possible area, group and serial.
     - ``phone``: North American, or international with a plus sign. The country code stays.
@@ -189,8 +190,11 @@ _CARD_DIGITS = range(13, 20)
 _CARD_LENGTH = rf"(?=[0-9](?:[ -]?[0-9]){{{_CARD_DIGITS[0] - 1},{_CARD_DIGITS[-1] - 1}}}\z)"
 _USUAL_CARD = f"{_CARD_LENGTH}(?:[0-9]+|(?!{_YEAR})[0-9]{{4,}}(?:[ -][0-9]{{3,}})*[ -][0-9]+)"
 _MAX_USUAL_GROUPS = 6
-# A short first group needs the first digit of a payment network, and must not be a number before a usual card.
-_ANY_CARD = f"{_CARD_LENGTH}(?:[0-9]+|(?!{_YEAR})[0-9]{{4}}.*|(?!.*(?:[0-9]{{15}}|(?:[ -][0-9]{{4}}){{4}}))[2-6].*)"
+# The first digits of the large payment networks.
+_NETWORK = "[2-6]"
+# A short first group needs such a digit, and must not be a number before a usual card.
+_ODDLY_GROUPED = f"(?!.*(?:[0-9]{{15}}|(?:[ -][0-9]{{4}}){{4}})){_NETWORK}.*"
+_ANY_CARD = f"{_CARD_LENGTH}(?:[0-9]+|(?!{_YEAR})[0-9]{{4}}.*|{_ODDLY_GROUPED})"
 
 
 def _card() -> _Format:
@@ -210,19 +214,25 @@ def _card() -> _Format:
 def _cut_at_cards(row: str) -> str:
     """A row of digit groups as an array of its cards and of the text around them, in time linear in its length.
 
-    Each group at which a card starts is marked with a letter for the number of its digits. One pass of a pattern over
-    the marks then takes the cards from the left.
+    Each group at which a card starts is marked with a letter for the number of its digits, a capital unless it starts
+    like a payment network's. One pass of a pattern then takes the cards from the left, a capital never across a small
+    letter.
     """
 
     def length_if_card(text: str, pattern: str) -> str:
         return _let("value", text, f"IF({matches('value', pattern)} AND {_card().is_valid}, length({_DIGITS}), NULL)")
 
     reading = length_if_card("btrim(array_join(slice(parts, head + 1, n), ''), ' -')", _USUAL_CARD)
-    mark = f"nvl(chr(ascii('a') + array_max(transform(sequence(1, {_MAX_USUAL_GROUPS}), n -> {reading}))), '')"
+    longest = f"array_max(transform(sequence(1, {_MAX_USUAL_GROUPS}), n -> {reading}))"
+    mark = f"nvl(chr(ascii(IF(part RLIKE '^{_NETWORK}', 'a', 'A')) + {longest}), '')"
     marked = _let("parts", f"split({row}, '(?<=[ -])')", f"transform(parts, (part, head) -> {mark} || part)")
-    cards = "|".join(f"{chr(ord('a') + n)}(?:[^0-9]*+[0-9]){{{n}}}" for n in _CARD_DIGITS)
-    taken = f"regexp_extract_all(array_join({marked}, ''), '{cards}|[^a-z]++', 0)"
-    cut = f"transform({taken}, part -> regexp_replace(part, '[a-z]', ''))"
+    cards = "|".join(
+        f"{chr(ord(letter) + n)}(?:[^0-9{barred}]*+[0-9]){{{n}}}"
+        for letter, barred in (("a", ""), ("A", "a-z"))
+        for n in _CARD_DIGITS
+    )
+    taken = f"regexp_extract_all(array_join({marked}, ''), '{cards}|[A-Z]?[^A-Za-z]++', 0)"
+    cut = f"transform({taken}, part -> regexp_replace(part, '[A-Za-z]', ''))"
     return f"IF({length_if_card(row, _ANY_CARD)} IS NULL, {cut}, array({row}))"
 
 

@@ -231,6 +231,14 @@ def test_numbers_beside_a_card_do_not_hide_it(spark, pseudonyms):
     assert [row["text"] for row in rows_of(reveal(documents(spark, hidden), KEY).orderBy("doc_id"))] == texts
 
 
+def test_a_group_that_passes_the_check_with_a_part_of_a_card_yields_to_the_card(spark, pseudonyms):
+    card = "4111 1111 1111 1111"
+    groups = [f"{n:04}" for n in (*range(1230, 1260), *range(9000, 9030)) if luhn_holds(f"{n} {card[:14]}")]
+    hidden = [row["text"] for row in replaced(spark, [f"{group} {card}" for group in groups])]
+    assert len(groups) == 6 and hidden == [f"{group} {pseudonyms[card]}" for group in groups]
+    assert [len(row["pii"]) for row in replaced(spark, [f"2024 {groups[0]} {card[:14]} 0001"])] == [1]
+
+
 def test_every_spelling_of_an_ipv6_address_gets_the_same_other_address(spark):
     spellings = ["2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "2001:DB8:0:0:0:8A2E:370:7334"]
     texts = [f"from [{address}]:443" for address in [*spellings, "2001:db8::8a2e:370:7335", "2001:db8:5::"]]
