@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lendprint import schemas
 from lendprint.operators.frames import project, with_columns
 from lendprint.scratch import materialize
-from lendprint.sources.key_index import VALUES_PER_SCAN, any_of
 from lendprint.sources.keyed_table import KeyedTable
 from lendprint.sources.requests import distinct_events
 
@@ -48,12 +47,8 @@ class LookupStore:
 
     def fetch_own(self, users: DataFrame) -> DataFrame:
         """Once each, the users' own events, with or without a device."""
-        shelves = self.shelves_of(users)
-        events, known = self._events.matching(shelves), project(shelves, ["user_id"]).distinct()
-        owners = known.selectExpr(_PLACE["owner"]).orderBy("user_id").take(VALUES_PER_SCAN + 1)
-        if len(owners) <= VALUES_PER_SCAN:
-            events = events.where(any_of("owner", (owner for (owner,) in owners)))
-        return project(events.join(known, "user_id", "left_semi"), schemas.REQUEST)
+        places = with_columns(self.shelves_of(users), {"owner": _PLACE["owner"]})
+        return project(self._events.matching(places, len(_PLACE)), schemas.REQUEST)
 
     def fetch_devices(self, devices: DataFrame) -> DataFrame:
         """Once each, anyone's events on the devices."""

@@ -167,3 +167,32 @@ def test_a_users_own_events_on_a_crowded_device_cost_only_their_pages(spark, tmp
     assert scanned_rows(own) <= 6 * PAGE_ROWS
     assert store.fetch_own(spark.range(1500, 2500).toDF("user_id")).count() == 500 * 20
     assert store.fetch_own(_user(spark, -1)).isEmpty()
+
+
+def test_the_own_events_of_many_users_do_not_cost_the_crowded_device_that_a_few_of_them_use(spark, tmp_path):
+    store = LookupStore(spark, str(tmp_path))
+    store.add(_requests(spark, 0, 600_000, device="IF(id < 12000, concat('d', id div 40), 'emulator')"))
+    users = [*range(600), 5000, 17_000, 29_999]
+    own = store.fetch_own(frame(spark, [(user,) for user in users], {"user_id": "bigint"}))
+    assert Counter(row["user_id"] for row in by_key(own, "event_id").values()) == dict.fromkeys(users, 20)
+    assert scanned_rows(own) < 600_000 / 10
+
+
+def test_every_way_of_looking_up_pairs_of_keys_finds_exactly_those_pairs(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key", "value"])
+    table.upsert(spark.range(6000).selectExpr("string(id % 3) AS key", "id div 3 - 1000 AS value"))
+    table.upsert(frame(spark, [("new", 0)], PAIR), removed=frame(spark, [("0", 1)], PAIR))
+    stored = {(str(n % 3), n // 3 - 1000) for n in range(6000)} - {("0", 1)} | {("new", 0)}
+    pairs = [*(("0", n) for n in range(-1100, 1100, 3)), ("1", 2), ("1", 2), ("new", 0), ("2", None), (None, 5)]
+    for limits, bytes_per_key in [({}, 0), ({}, 1 << 20), ({MAX_PROBED_KEYS: 400}, 0), ({MAX_PROBED_KEYS: 9}, 1 << 20)]:
+        for threshold in ("_BYTES_WORTH_A_PROBE", "_BYTES_WORTH_A_STEP"):
+            monkeypatch.setattr(keyed_table, threshold, bytes_per_key)
+        with settings(spark, limits):
+            found = table.matching(frame(spark, pairs, PAIR), depth=2).collect()
+        assert sorted(map(tuple, found)) == sorted(stored.intersection(pairs))
+
+
+@pytest.mark.parametrize("depth", [0, 2, 3])
+def test_only_integer_keys_can_follow_the_first_in_a_lookup(spark, tmp_path, depth):
+    with pytest.raises(ValueError, match="integer keys"):
+        KeyedTable(spark, str(tmp_path), PAIR, ["value", "key"]).matching(frame(spark, [], PAIR), depth)
