@@ -44,9 +44,18 @@ def _command(function: Callable) -> Callable:
 
 
 @_command
-def features(spark, targets: str, telemetry: str, addresses: str, output: str, legacy_zeros: bool = False):
-    """Write the feature CSV of every target from the Parquet archive."""
-    feature_run.run_feature_job(spark, targets, telemetry, addresses, output, legacy_zeros)
+def features(
+    spark,
+    targets: str,
+    telemetry: str,
+    addresses: str,
+    output: str,
+    legacy_zeros: bool = False,
+    from_store: bool = False,
+):
+    """Write the feature CSV of every target from the Parquet archive or, with --from-store, from a store of `index`."""
+    run = feature_run.run_stored_feature_job if from_store else feature_run.run_feature_job
+    run(spark, targets, telemetry, addresses, output, legacy_zeros)
 
 
 @_command

@@ -71,6 +71,18 @@ def run_document_feature_job(
         return _run(spark, targets, events, addresses, output, legacy_zeros)
 
 
+def run_stored_feature_job(
+    spark: SparkSession, targets: str, store: str, addresses: str, output: str, legacy_zeros: bool = False
+) -> FeatureRun:
+    """Like ``run_feature_job``, from a ``LookupStore``, so that a day's applicants cost only their own neighborhoods.
+
+    The features are the same. Events off the grid are reported as far as they lie in those neighborhoods.
+    """
+    with scratch_scope(spark):
+        fetched = LookupStore(spark, store).fetch_users(target_users(read_targets(spark, targets)))
+        return _run(spark, targets, materialize(fetched, "fetched"), addresses, output, legacy_zeros)
+
+
 def applicant_features(spark: SparkSession, user_id: int, telemetry: str, addresses: str) -> ApplicantAnswer:
     """Compute one applicant's features from their own requests and everyone's requests on their devices."""
     return _answer(spark, user_id, applicant_requests(read_requests(spark, telemetry), user_id), addresses)

@@ -15,6 +15,7 @@ from lendprint.reports import correlations, screening
 from lendprint.reports import features as reports
 from lendprint.scratch import scratch_path
 from lendprint.sources.csv_tables import write_features
+from lendprint.sources.lookup_store import LookupStore
 from lendprint.sources.tables import read_table, table_path
 
 # Requests archived from this moment on are new to the stored feature table.
@@ -54,6 +55,20 @@ def user_feature_table_from_docs(spark: SparkSession, data_dir: str) -> DataFram
     return pack_features(run.features)
 
 
+def user_feature_table_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table computed from the targets' neighborhoods alone, as a lookup store hands them out."""
+    store = scratch_path(spark, "lookup_store")
+    LookupStore(spark, store).add(read_table(spark, data_dir, "app_requests"))
+    run = feature_run.run_stored_feature_job(
+        spark,
+        targets=as_csv(spark, data_dir, "target_list"),
+        store=store,
+        addresses=table_path(data_dir, "address_cache"),
+        output=scratch_path(spark, "features"),
+    )
+    return pack_features(run.features)
+
+
 def applicant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One applicant's features on demand, for the hardest case: the target with the most devices."""
     pairs = user_device_pairs(read_table(spark, data_dir, "app_requests"))

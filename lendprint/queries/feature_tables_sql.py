@@ -44,6 +44,8 @@ WITH RECURSIVE {DOCUMENT_STEPS}, source_events AS (SELECT * FROM document_events
 SELECT {_SINGLES}, {_ARRAYS} FROM features
 """
 
+USER_FEATURE_TABLE_FROM_STORE = USER_FEATURE_TABLE
+
 APPLICANT_FEATURES = f"""{USER_FEATURE_TABLE}
 WHERE user_id = (
     SELECT user_id FROM pairs JOIN targets USING (user_id) GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1

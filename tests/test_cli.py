@@ -46,6 +46,18 @@ def test_indexing_then_fetching(spark, tmp_path):
     assert by_key(spark.read.parquet(f"{output}_devices"), "event_id").keys() == {"other"}
 
 
+def test_features_from_a_store_see_the_co_users_of_a_handset_but_not_their_other_ones(spark, tmp_path):
+    rows = [request("own", 2, "A"), request("shared", 3, "A"), request("other", 3, "B"), request("bare", 4, None)]
+    store, targets, output = tmp_path / "store", tmp_path / "targets.csv", tmp_path / "features"
+    targets.write_text("user_id\n2\n4\n5\n")
+    addresses = write_parquet(tmp_path / "addresses", [], schemas.ADDRESS)
+    _run(spark, "index", telemetry=write_parquet(tmp_path / "requests", rows, schemas.REQUEST), store=store)
+    _run(spark, "features", "--from-store", targets=targets, telemetry=store, addresses=addresses, output=output)
+    features = by_key(read_features(spark, str(output)), "user_id")
+    assert {user: row["associated_device_total_page_visits"] for user, row in features.items()} == {2: 2}
+    assert by_key(read_targets(spark, f"{output}.reports/*/skipped_targets"), "user_id").keys() == {4, 5}
+
+
 def test_geocoding_extends_the_address_table(spark, tmp_path, capsys):
     # A file stands in for the service, and its answer is made up for the test.
     (tmp_path / "1.0000_2.0000.json").write_text('{"address": {"town": "Testville"}}')
