@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length, cutting only those that exceed it.
 
 Pieces are dealt by hash into lanes of bounded size, and each lane streams through an online best-fit packer with a
-fixed number of open sequences. The hash mixes sources and lengths, which is what best fit needs, and makes the result
-the same however the input is partitioned and whichever task has to run again.
+fixed number of open sequences. They reach it in short waves, each from its longest piece to its shortest, so that the
+short ones fill the gaps of sequences that are still open. The hash mixes sources and lengths in every wave, and makes
+the result the same however the input is partitioned and whichever task has to run again.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +24,8 @@ from lendprint.operators.frames import aggregate, project, with_columns
 from lendprint.scratch import materialize
 
 _PIECE = "piece int, start bigint, length bigint, tokens binary"
+# Pieces in a wave, for each open sequence. The long pieces of a larger wave would close sequences that still have gaps.
+_WAVE_PER_OPEN = 2
 
 
 def cut_pieces(
@@ -72,7 +75,7 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0 and ending within ``max_tokens``.
 
-    A lane gets about ``lane_pieces`` pieces, in the order of a hash of ``key_cols`` and the length, and keeps at most
+    A lane gets about ``lane_pieces`` pieces, by a hash of ``key_cols`` and the length, and keeps at most
     ``open_sequences`` open. Every row is kept, also with null or repeated keys; rows equal in key and length may swap
     places between runs. Columns of the two names are replaced. A length that is null, below 1 or above ``max_tokens``
     is an error. The pieces are stored once, to count them, and shuffled once.
@@ -82,7 +85,9 @@ def pack_pieces(
     length = F.coalesce(column(length_col).cast("bigint"), F.lit(0))
     drawn = pack_row(pieces, {"length": length, "draw": F.xxhash64(*map(column, key_cols), length)})
     stored = materialize(drawn, "pieces")
-    n_lanes = max(round(stored.count() / lane_pieces), 1)
+    n_pieces = stored.count()
+    n_lanes = max(round(n_pieces / lane_pieces), 1)
+    n_waves = max(round(n_pieces / n_lanes / (_WAVE_PER_OPEN * open_sequences)), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
@@ -98,7 +103,8 @@ def pack_pieces(
 
     lanes = with_columns(stored, {"lane": f"pmod(draw, {n_lanes})"}).repartition("lane")
     result = f"{stored.select('given').schema.toDDL()}, sequence_id bigint, offset bigint"
-    placed = lanes.sortWithinPartitions("lane", "draw").mapInArrow(pack, result)
+    arrivals = lanes.sortWithinPartitions("lane", F.pmod("draw", n_lanes * n_waves), F.desc("length"), "draw")
+    placed = arrivals.mapInArrow(pack, result)
     return unpack_row(placed, {"sequence_id": "sequence_id", "offset": "offset"})
 
 

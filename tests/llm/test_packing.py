@@ -64,7 +64,7 @@ def test_lanes_waste_little_and_do_not_depend_on_the_partitioning(spark):
     pieces = spark.range(30_000).selectExpr("id AS doc_id", "0 AS piece", length)
     rows = by_key(pack_pieces(pieces, lane_pieces=10_000), "doc_id")
     assert rows == by_key(pack_pieces(pieces.repartition(7), lane_pieces=10_000), "doc_id")
-    assert len(gapless_sequences(rows.values(), 2048)) < 1.01 * sum(row["length"] for row in rows.values()) / 2048
+    assert len(gapless_sequences(rows.values(), 2048)) < 1.001 * sum(row["length"] for row in rows.values()) / 2048
 
 
 def test_odd_documents_can_be_read_back_from_the_sequences(spark):
@@ -97,4 +97,4 @@ def test_the_query_places_every_piece_with_its_checksum(spark, small_dir):
     rows = rows_of(queries.packed_documents(spark, small_dir))
     expected = [(*piece, zlib.crc32(tokens)) for *piece, tokens in plain_pieces(docs, 2048)]
     assert sorted(tuple(row.values())[:5] for row in rows) == sorted(expected)
-    assert len(gapless_sequences(rows, 2048)) < 1.03 * sum(row["length"] for row in rows) / 2048
+    assert len(gapless_sequences(rows, 2048)) < 1.005 * sum(row["length"] for row in rows) / 2048
