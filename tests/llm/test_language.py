@@ -3,6 +3,7 @@
 import base64
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -28,6 +29,18 @@ def ngrams(text):
     return Counter(ngram for ngram in found if ngram.strip())
 
 
+def hashed_ngrams(text):
+    features = Counter()
+    for ngram, n in ngrams(re.sub(r"[^a-z\x80-\U0010ffff]", " ", text.lower())).items():
+        state = 0
+        for char in ngram:
+            state = (state + ord(char) - ord(" ") + 1) * 0x9E3779B1 % 2**32
+            state ^= state >> 15
+        features[state >> 15] += n
+    del features[0]
+    return features
+
+
 def plain_posteriors(text, n_features):
     joint = {"aa": 3 / 4, "bb": 1 / 4}
     counts = {lang: sum((ngrams(text) for text, label in TRAINING if label == lang), Counter()) for lang in joint}
@@ -125,3 +138,25 @@ def test_the_query_is_accurate_on_held_out_documents(spark, small_dir):
     held_out = [doc_id for doc_id in truth if zlib.crc32(b"%d" % doc_id) % 4 == 2]
     assert rows.keys() == truth.keys() and [doc_id for doc_id in truth if rows[doc_id]["held_out"]] == held_out
     assert sum(rows[doc_id]["lang_pred"] == truth[doc_id] for doc_id in held_out) >= 0.98 * len(held_out)
+
+
+def test_the_query_predicts_what_plain_naive_bayes_learns_from_the_documents_that_are_not_held_out(spark, tiny_dir):
+    docs = by_key(read_table(spark, tiny_dir, "documents"), "doc_id")
+    features = {doc_id: hashed_ngrams(doc["text"]) for doc_id, doc in docs.items()}
+    taught = {doc_id: doc["lang"] for doc_id, doc in docs.items() if zlib.crc32(b"%d" % doc_id) % 4 != 2}
+    n_texts = Counter(taught.values())
+    counts = {lang: Counter() for lang in n_texts}
+    for doc_id, lang in taught.items():
+        counts[lang].update(features[doc_id])
+    seen = set().union(*counts.values())
+    totals = {lang: own.total() + 0.05 * len(seen) for lang, own in counts.items()}
+    rows = by_key(queries.document_languages(spark, tiny_dir), "doc_id")
+    for doc_id, found in features.items():
+        joint = {
+            lang: math.log(n_texts[lang])
+            + sum(found[feature] * math.log((own[feature] + 0.05) / totals[lang]) for feature in found.keys() & seen)
+            for lang, own in counts.items()
+        }
+        best = max(joint, key=joint.get)
+        posterior = 1 / sum(math.exp(weight - joint[best]) for weight in joint.values())
+        assert (rows[doc_id]["lang_pred"], rows[doc_id]["score"]) == (best, pytest.approx(posterior, abs=1e-3))
