@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from lendprint.llm.kernels.arrays import offsets_of
 from lendprint.llm.kernels.edit_matching import EditMatcher
+from lendprint.llm.memory import worker_bytes
 from lendprint.llm.positions import StoredRows
 from lendprint.llm.tasks import PerWorker, column, map_slices, struct_of, text_of, unused_name
 from lendprint.operators.frames import aggregate, union_all
 from lendprint.scratch import materialize, release
 
+# Peak bytes of a worker's index for each character of the items, and for each edit that they may have.
+_BYTES_PER_CHAR, _BYTES_PER_EDIT = 130, 250
+
 
 @dataclass(frozen=True)
 class Benchmark:
@@ -32,8 +36,9 @@ class Benchmark:
     An item below ``min_chars`` must occur exactly, between word borders. If it also has fewer than ``min_words``, clean
     text may hold it by chance, so its matches are reported as not ``conclusive``.
 
-    Workers index about ``block_chars`` characters at a time. A larger benchmark takes one pass over the corpus for each
-    such block, which stores only the positions and matches of the rows that it hits.
+    Workers index about ``block_chars`` characters at a time, by default as many as fit half of their ``worker_bytes``.
+    A larger benchmark takes one pass over the corpus for each such block, which stores only the positions and matches
+    of the rows that it hits.
     """
 
     items: DataFrame
@@ -41,13 +46,18 @@ class Benchmark:
     text_col: str = "text"
     error_rate: float = 0.1
     min_chars: int = 20
-    block_chars: int = 2_000_000
+    block_chars: int | None = None
     min_words: int = 4
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_rate < 0.5 or self.min_chars < 1:
             raise ValueError("error_rate must be at least 0 and below 0.5, and min_chars at least 1")
 
+    def count_blocks(self, n_chars: int) -> int:
+        """The passes over the corpus that items of so many characters take."""
+        bytes_per_char = _BYTES_PER_CHAR + round(_BYTES_PER_EDIT * self.error_rate)
+        return n_chars // (self.block_chars or worker_bytes(self.items.sparkSession) // 2 // bytes_per_char) + 1
+
 
 def find_contamination(
     docs: DataFrame, benchmark: Benchmark, text_col: str = "text", output_col: str = "matches"
@@ -60,7 +70,7 @@ def find_contamination(
     """
     named = benchmark.items.select(column(benchmark.id_col), text_of(benchmark.text_col)).toDF("item_id", "text")
     items = materialize(named.distinct(), "benchmark_items")
-    n_blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // benchmark.block_chars + 1
+    n_blocks = benchmark.count_blocks(items.agg(F.sum(F.length("text") + 1)).first()[0] or 0)
     if n_blocks == 1:
         searched = docs.withColumn(output_col, F.sort_array(_matches(items, benchmark, text_col)))
     else:

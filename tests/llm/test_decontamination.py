@@ -111,6 +111,21 @@ def test_short_items_match_exactly_between_word_borders_and_the_caller_decides_o
     assert by_key(decontaminate(docs, benchmark, strict=True), "doc_id").keys() == {2, 3}
 
 
+@pytest.mark.parametrize(
+    ("memory", "error_rate", "n_blocks"),
+    [
+        ({}, 0.1, 29),
+        ({}, 0.4, 43),
+        ({"spark.python.worker.memory": "2g"}, 0.1, 8),
+        ({"spark.executor.pyspark.memory": "32g", "spark.executor.cores": "4"}, 0.1, 2),
+    ],
+)
+def test_workers_with_more_memory_take_fewer_passes(spark, memory, error_rate, n_blocks):
+    benchmark = Benchmark(frame(spark, [], ITEM), error_rate=error_rate)
+    with patch.object(spark.conf, "get", memory.get):
+        assert benchmark.count_blocks(50_000_000) == n_blocks
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [QUESTION])
     assert rows_of(decontaminate(docs, Benchmark(frame(spark, [], ITEM)))) == rows_of(docs)
