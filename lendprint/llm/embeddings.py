@@ -33,6 +33,9 @@ from lendprint.scratch import materialize, materialize_result
 _IS_USABLE = f"forall(vector, x -> coalesce(abs(x) <= {sys.float_info.max}D, false)) AND exists(vector, x -> x != 0)"
 # 128 bits stand for a vector where only its identity matters.
 _DIGEST = "struct(xxhash64(1, vector) AS high, xxhash64(2, vector) AS low)"
+_MOST_BLOCKS = 8
+# In a smaller block, too many unrelated vectors would lie within its share of the distance.
+_LEAST_BLOCK_DIMS = 8
 
 
 def near_duplicate_vectors(
@@ -40,7 +43,7 @@ def near_duplicate_vectors(
     threshold: float = 0.95,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block_dims: int = 8,
+    block_dims: int | None = None,
     part_rows: int = 32_768,
 ) -> DataFrame:
     """Per row: its id, ``n_links``, ``component_id``, ``kept`` and ``group_size``. Other columns are ignored.
@@ -51,9 +54,10 @@ def near_duplicate_vectors(
     links with nothing. Repeated rows are each returned, and an empty table gives an empty one.
 
     ``block_dims``, a power of two, and ``part_rows``, half the most vectors that a task holds at once, decide only
-    the cost. Every vector is shuffled at least once for each block, so long vectors want larger blocks.
+    the cost. Every vector is shuffled at least once for each block, so by default the vectors of the mean length
+    are cut into no more than eight.
     """
-    if not 0 < threshold <= 1 or block_dims < 1 or block_dims & (block_dims - 1):
+    if not 0 < threshold <= 1 or block_dims is not None and (block_dims < 1 or block_dims & (block_dims - 1)):
         raise ValueError("threshold must be above 0 and at most 1, and block_dims a power of two")
     vector = column(vector_col)
     if embeddings.select(vector).dtypes[0][1] != "array<float>":
@@ -75,13 +79,15 @@ def near_duplicate_vectors(
     return project(members, [], results)
 
 
-def _group_vectors(rows: DataFrame, threshold: float, block_dims: int, part_rows: int) -> DataFrame:
+def _group_vectors(rows: DataFrame, threshold: float, block_dims: int | None, part_rows: int) -> DataFrame:
     """Per distinct vector: ``digest``, ``usable``, ``copies``, ``n_links`` to others, ``keeper`` and ``group_size``."""
     distinct = aggregate(rows, ["vector"], {"first": "min(id)", "copies": "count(1)"})
     # The node numbers differ from run to run, so they are stored before anything relies on them.
     described = {"digest": _DIGEST, "usable": "vector IS NOT NULL", "node": "monotonically_increasing_id()"}
     nodes = materialize(with_columns(distinct, described), "vectors")
-    depth = _grid_depth(nodes.count(), threshold, block_dims, part_rows)
+    n_vectors, mean_dims = nodes.selectExpr("count(1)", "nvl(int(avg(array_size(vector))), 1)").first()
+    block_dims = block_dims or _block_dims_for(mean_dims)
+    depth = _grid_depth(n_vectors, threshold, block_dims, part_rows)
     subspaces = partial(Subspaces, threshold=threshold, max_block_dims=block_dims, depth=depth)
 
     usable, vector = nodes.where("usable").select("node", "copies", "vector"), F.col("vector")
@@ -110,6 +116,10 @@ def _clique_links(placed: DataFrame) -> DataFrame:
     return project(members.join(totals, "clique"), ["node", "other"], {"n_links": "total - copies"})
 
 
+def _block_dims_for(n_dims: int) -> int:
+    return max((1 << (n_dims - 1).bit_length()) // _MOST_BLOCKS, _LEAST_BLOCK_DIMS)
+
+
 def _grid_depth(n_vectors: int, threshold: float, block_dims: int, part_rows: int) -> int:
     """How often to halve each block so that evenly spread vectors fill about three quarters of a part in each cell."""
     # Half the radius of the range join, in standard deviations of a coordinate. Narrower cells only add copies.

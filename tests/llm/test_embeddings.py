@@ -7,7 +7,7 @@ import pytest
 
 from lendprint.llm import queries, queries_sql
 from lendprint.llm.cliques import clique_of, find_centers
-from lendprint.llm.embeddings import near_duplicate_vectors
+from lendprint.llm.embeddings import _block_dims_for, near_duplicate_vectors
 from lendprint.llm.kernels.subspaces import NO_CLIQUE, Subspaces, pairings
 from lendprint.session import MAX_GROUP_ROWS
 from tests.llm.support import smallest_reachable
@@ -96,3 +96,12 @@ def test_the_query_matches_its_statement(spark, tmp_path):
     expected = run_sql(tmp_path, queries_sql.EMBEDDING_GROUPS)
     assert 10 < sum(row["kept"] for row in expected) < 100
     assert_same_rows(rows_of(queries.embedding_groups(spark, str(tmp_path))), expected)
+
+
+def test_long_vectors_get_larger_blocks_and_lose_no_link_near_the_threshold(spark):
+    assert [_block_dims_for(n_dims) for n_dims in (1, 64, 256, 768, 4096)] == [8, 8, 32, 128, 512]
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(60, 768)), 5, axis=0) + draw.normal(scale=0.23, size=(300, 768))
+    table, expected = table_of(spark, range(300), vectors.tolist()), linked_pairs(vectors, 0.95).sum(axis=1)
+    rows = by_key(near_duplicate_vectors(table, part_rows=200), "vec_id")
+    assert [rows[n]["n_links"] for n in range(300)] == expected.tolist() and 1 < expected.mean() < 3
