@@ -1,5 +1,6 @@
 """Streams that crash, start again and then get late and repeated rows still end in the batch result."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -91,6 +92,17 @@ def _deliver(arrivals, start, table, rows):
     start(table, arrivals).awaitTermination()
 
 
+def _files_per_run(table):
+    return Counter(file.parent for file in Path(table.path).rglob("*.parquet")).values()
+
+
+def test_a_batch_of_day_period_counts_adds_one_file_to_each_bucket(spark, tmp_path, arrivals):
+    table = counters.day_period_table(spark, str(tmp_path / "table"))
+    _deliver(arrivals, counters.count_day_periods, table, [request(f"e{n}", n // 2, "A") for n in range(400)])
+    assert by_key(table.read(), "user_id", "n_afternoon").keys() == {(user, 2) for user in range(200)}
+    assert set(_files_per_run(table)) == {1}
+
+
 def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, arrivals):
     table = revisions.session_table(spark, str(tmp_path / "table"))
     an_hour_apart = [request("a", 1, "A", "10:00:00"), request("c", 1, "A", "11:00:00")]
