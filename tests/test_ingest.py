@@ -9,6 +9,7 @@ from lendprint.plans import ingest
 from lendprint.queries.documents import clean_telemetry, document_rejects
 from lendprint.queries.streams import stream_clean_telemetry
 from lendprint.reports.documents import field_census
+from lendprint.session import MAX_BUCKET_BYTES, MAX_GROUP_ROWS
 from lendprint.sources.documents import write_documents
 from lendprint.sources.requests import read_requests
 from lendprint.sources.tables import table_path
@@ -95,6 +96,20 @@ def test_merging_the_same_events_again_changes_nothing(spark, tmp_path):
     assert_same_rows(rows_of(ingest.merge_events(store, updates)), unchanged)
 
 
+def test_a_large_archive_is_written_once_and_merged_without_shuffling_it_again(spark, tmp_path, capsys):
+    store, ids = ingest.event_store(spark, str(tmp_path)), [f"e{number}" for number in range(12_000)]
+    archive = requests_frame(spark, [request(name, 1, "A") for name in ids + ids[:50] + ids[:1] * 3000])
+    updates = requests_frame(spark, [request("e0", 2, "A", "12:00:01"), request("e1", 2, "A"), request("new", 2, "A")])
+    with settings(spark, {MAX_GROUP_ROWS: 1000, MAX_BUCKET_BYTES: 60_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        ingest.start_event_store(store, archive)
+        merged = ingest.merge_events(store, updates)
+        merged.explain()
+    assert not store.superseded() and "hashpartitioning" not in capsys.readouterr().out
+    expected = {("e0", 2, "updated"), ("new", 2, "inserted"), *((name, 1, "kept") for name in ids[1:])}
+    assert by_key(merged, "event_id", "user_id", "action").keys() == expected
+    assert by_key(merged.drop("action"), "event_id") == by_key(store.read(), "event_id")
+
+
 def test_exported_timelines_are_ordered_across_files(spark, odd_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         ingest.export_timelines(spark, table_path(odd_dir, "app_requests"), str(tmp_path / "out"))
