@@ -28,7 +28,7 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     different values there at six decimals.
     """
     names = sorted(columns)
-    parts = _moments_per_task(project(table, [], {name: finite(f"double({quoted(name)})") for name in names}))
+    parts = _moments_per_task(table, names)
     pair = "OVER (PARTITION BY a, b)"
     shifts = {f"shift_{side}": f"mean_{side} - sum(n * mean_{side}) {pair} / sum(n) {pair}" for side in "ab"}
     spreads = " * ".join(f"sqrt(sum(squares_{side} + n * shift_{side} * shift_{side}))" for side in "ab")
@@ -60,15 +60,17 @@ def correlation_report(features: DataFrame) -> DataFrame:
     return project(pairwise_correlations(features, NUMERIC_FEATURES), ["feature_a", "feature_b"], columns | apart)
 
 
-def _moments_per_task(values: DataFrame) -> DataFrame:
+def _moments_per_task(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each task and each two column numbers ``a < b`` that share a row there, their moments."""
-    n_columns = len(values.columns)
+    n_columns = len(names)
+    # One array, because Spark measures every Arrow column anew after each row that it hands to Python.
+    values = project(table, [], {"_values": f"array({', '.join(f'double({quoted(name)})' for name in names)})"})
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = PairMoments(n_columns)
         for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            moments.absorb(PairMoments.of(np.array(columns)))
+            columns = np.ascontiguousarray(batch[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, n_columns).T)
+            moments.absorb(PairMoments.of(np.where(np.isfinite(columns), columns, np.nan)))
         a, b = np.nonzero(np.triu(moments.n, 1))
         fields = {"a": a.astype(np.int32), "b": b.astype(np.int32), "n": moments.n[a, b]}
         for name in _OF_EACH_SIDE:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import combinations
 from statistics import correlation
 
@@ -43,6 +44,14 @@ def test_each_pair_is_correlated_over_its_own_rows_in_any_batches_and_tasks(spar
     assert empty == [{"feature_a": "never", "feature_b": "x", "n_users": 0, "correlation": None}]
 
 
+def test_a_wide_table_reaches_python_as_one_column(spark, capsys):
+    table = spark.range(50).selectExpr(*(f"IF(id = {n}, NULL, id * {n + 1}) AS f{n}" for n in range(12)))
+    found = pairwise_correlations(table, table.columns)
+    found.explain()
+    assert re.search(r"MapInArrow \w+\(\w+#\d+\)", capsys.readouterr().out)
+    assert [(row["n_users"], row["correlation"]) for row in rows_of(found)] == [(48, pytest.approx(1))] * 66
+
+
 def test_two_csv_files_are_compared_in_the_features_that_both_hold(spark, tmp_path):
     old, new, nameless, output = (tmp_path / name for name in ("old.csv", "new.csv", "nameless.csv", "out"))
     old.write_text(
