@@ -103,6 +103,15 @@ def test_a_batch_of_day_period_counts_adds_one_file_to_each_bucket(spark, tmp_pa
     assert set(_files_per_run(table)) == {1}
 
 
+def test_handset_health_adds_one_file_to_each_bucket_and_counts_late_copies_once(spark, tmp_path, arrivals):
+    table = counters.handset_health_table(spark, str(tmp_path / "table"))
+    rows = [request(f"e{n}", n % 100, "A", memory_used=float(n // 100), memory_total=4.0) for n in range(300)]
+    for batch in (rows[:200], rows[100:]):
+        _deliver(arrivals, counters.track_handset_health, table, batch)
+    assert by_key(table.read(), "user_id", "n_events", "memory_pct").keys() == {(user, 3, 25.0) for user in range(100)}
+    assert set(_files_per_run(table)) == {1}
+
+
 def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, arrivals):
     table = revisions.session_table(spark, str(tmp_path / "table"))
     an_hour_apart = [request("a", 1, "A", "10:00:00"), request("c", 1, "A", "11:00:00")]
