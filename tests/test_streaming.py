@@ -112,6 +112,15 @@ def test_handset_health_adds_one_file_to_each_bucket_and_counts_late_copies_once
     assert set(_files_per_run(table)) == {1}
 
 
+def test_a_batch_of_page_visits_adds_one_file_to_each_bucket(spark, tmp_path, arrivals):
+    table = counters.page_visit_table(spark, str(tmp_path / "table"))
+    visits = [(at("00:00:00") + timedelta(hours=n), page) for n in range(60) for page in ("gold", "qr")]
+    rows = [request(f"e{n}", 1, "A", hour, url=f"/v1/{page}") for n, (hour, page) in enumerate(visits)]
+    _deliver(arrivals, counters.count_page_visits, table, rows)
+    assert by_key(table.read(), "hour_start", "page", "n_on_time").keys() == {(*visit, 1) for visit in visits}
+    assert set(_files_per_run(table)) == {1}
+
+
 def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, arrivals):
     table = revisions.session_table(spark, str(tmp_path / "table"))
     an_hour_apart = [request("a", 1, "A", "10:00:00"), request("c", 1, "A", "11:00:00")]
