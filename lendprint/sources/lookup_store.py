@@ -13,7 +13,7 @@ from lendprint import schemas
 from lendprint.operators.frames import project, with_columns
 from lendprint.scratch import materialize
 from lendprint.sources.keyed_table import KeyedTable
-from lendprint.sources.requests import distinct_events
+from lendprint.sources.requests import event_columns
 
 SHELF = "IF(device != '', 'device ' || device, 'user ' || coalesce(string(user_id), ''))"
 _PLACE = {"shelf": SHELF, "owner": "xxhash64(bigint(user_id))"}
@@ -30,7 +30,7 @@ class LookupStore:
 
     def add(self, requests: DataFrame) -> None:
         """Store the distinct, cleaned events of ``requests``. Adding the same ones again changes nothing."""
-        self._events.upsert(with_columns(distinct_events(requests, list(schemas.REQUEST)[1:]), _PLACE))
+        self._events.upsert(with_columns(event_columns(requests, schemas.REQUEST), _PLACE), drop_copies=True)
         shelves = project(requests, ["user_id"], {"shelf": SHELF, "device": "nullif(device, '')"})
         self._index.upsert(shelves.where("user_id IS NOT NULL").distinct())
 

@@ -10,7 +10,7 @@ import pytest
 
 from lendprint import schemas
 from lendprint.operators.frames import conform_schema
-from lendprint.session import MAX_BROADCAST_ROWS, MAX_BUCKET_BYTES, MAX_PROBED_KEYS
+from lendprint.session import MAX_BROADCAST_ROWS, MAX_BUCKET_BYTES, MAX_GROUP_ROWS, MAX_PROBED_KEYS
 from lendprint.sources import keyed_table
 from lendprint.sources.bucket_directory import bucket_in, depth_of, divide
 from lendprint.sources.key_index import HASH, HASH_BITS, PAGE_ROWS
@@ -159,6 +159,14 @@ def test_one_users_fetch_reads_as_much_after_the_store_has_grown_sixteenfold(spa
     assert costs[1] < 1.5 * costs[0]
 
 
+def test_a_large_first_load_of_a_lookup_store_is_written_once_without_its_copies(spark, tmp_path):
+    store = LookupStore(spark, str(tmp_path))
+    with settings(spark, {MAX_GROUP_ROWS: 5000, MAX_BUCKET_BYTES: 150_000}):
+        store.add(_requests(spark, 0, 30_000).union(_requests(spark, 0, 2000)))
+    assert len({file.parent.parent for file in (tmp_path / "events").rglob("*.parquet")}) == 1
+    assert Counter(row["user_id"] for row in rows_of(store.fetch_users(_user(spark, 77)))) == {76: 20, 77: 20}
+
+
 def test_a_users_own_events_on_a_crowded_device_cost_only_their_pages(spark, tmp_path):
     store = LookupStore(spark, str(tmp_path))
     store.add(_requests(spark, 0, 40_000, device="IF(id % 20 > 0, 'emulator', NULL)"))
