@@ -41,7 +41,8 @@ def track_handset_health(table: KeyedTable, arrivals: Arrivals) -> StreamingQuer
 
 def page_visit_table(spark: SparkSession, path: str) -> KeyedTable:
     types = {"hour_start": "timestamp_ntz", "page": "string", "n_on_time": "bigint", "n_late": "bigint"}
-    return KeyedTable(spark, path, types, ["hour_start", "page"])
+    # This table grows with the hours and not with the traffic, so it starts small however large the session is.
+    return KeyedTable(spark, path, types, ["hour_start", "page"], first_buckets=4)
 
 
 def count_page_visits(table: KeyedTable, arrivals: Arrivals) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Streams that crash, start again and then get late and repeated rows still end in the batch result."""
 
+import os
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -9,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendprint import schemas
-from lendprint.queries import documents_sql, streams_sql
+from lendprint.queries import documents_sql, streams, streams_sql
+from lendprint.session import SHUFFLE_PARTITIONS
 from lendprint.sources.documents import event_table
 from lendprint.sources.keyed_table import KeyedTable
 from lendprint.sources.tables import read_table, table_path
 from lendprint.streaming import counters, events, revisions
 from lendprint.streaming.arrivals import Arrivals
-from tests.support import assert_same_rows, at, by_key, request, rows_of, run_sql, write_parquet
+from tests.support import assert_same_rows, at, by_key, request, rows_of, run_sql, settings, write_parquet
 
 
 @pytest.fixture
@@ -121,6 +123,30 @@ def test_a_batch_of_page_visits_adds_one_file_to_each_bucket(spark, tmp_path, ar
     assert set(_files_per_run(table)) == {1}
 
 
+def test_an_archive_of_many_files_is_streamed_in_batches_without_being_copied(spark, tmp_path, shared_folder):
+    rows = [request(f"e{n}", 1, "A", f"0{n % 3}:30:00", url="/v1/gold") for n in range(14)]
+    rows[0]["archived_at"] += timedelta(days=2)
+    for n in range(6):
+        file = write_parquet(tmp_path / f"app_requests.parquet/{n}.parquet", rows[2 * n : 2 * n + 4], schemas.REQUEST)
+        os.utime(file, (0, timedelta(days=100 * n).total_seconds()))
+    before = set(shared_folder.glob("lendprint-*/*"))
+    visits = rows_of(streams.stream_hourly_page_visits(spark, str(tmp_path)))
+    assert_same_rows(visits, run_sql(tmp_path, streams_sql.STREAM_HOURLY_PAGE_VISITS))
+    stored = set(shared_folder.glob("lendprint-*/*")) - before
+    assert [path.name for path in stored] == ["page_visits"]
+    assert counters.page_visit_table(spark, str(stored.pop())).version() == 2
+
+
+def test_page_visits_open_few_state_stores_and_buckets_in_a_session_of_many_partitions(spark, tmp_path, arrivals):
+    table, n_stores = counters.page_visit_table(spark, str(tmp_path / "table")), 2 * max(os.process_cpu_count(), 12)
+    rows = [request(f"e{n}", 1, "A", at("00:00:00") + timedelta(hours=n)) for n in range(60)]
+    with settings(spark, {SHUFFLE_PARTITIONS: 2 * n_stores}):
+        _deliver(arrivals, counters.count_page_visits, table, rows)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == str(2 * n_stores)
+    assert 0 < len(list(Path(table.path).glob("_progress/state/0/[0-9]*"))) <= n_stores
+    assert len(_files_per_run(table)) == 4 and table.read().count() == 60
+
+
 def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, arrivals):
     table = revisions.session_table(spark, str(tmp_path / "table"))
     an_hour_apart = [request("a", 1, "A", "10:00:00"), request("c", 1, "A", "11:00:00")]
