@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendprint.features.telemetry import Skew
 from lendprint.functions.sql import is_one_of
 from lendprint.operators.frames import aggregate, project, with_columns
+from lendprint.operators.key_filter import MAX_KEYS_PER_WORD, KeyFilter
 from lendprint.operators.skew import BY_INPUT_SPLIT, HeavyKeys, skew_join
 from lendprint.scratch import materialize
 from lendprint.session import MAX_BROADCAST_ROWS, MAX_LISTED_KEYS
@@ -51,7 +52,8 @@ class Neighborhoods:
         """Requests that cover the neighborhoods of distinct ``users``, and their skew.
 
         The edges of a few users become a plain filter, which Spark pushes down to the archive; those of more are
-        broadcast. Beyond that, narrowing takes a shuffle, and is left out if the users need over half of all requests.
+        broadcast, first as they are and then as two bitmaps, which let some other requests pass too. Beyond that,
+        narrowing takes a shuffle, and is left out if the users need over half of all requests.
         """
         spark, chosen = self._requests.sparkSession, self._choose(users)
         n_own, n_edges, n_rows = chosen.selectExpr(f"count_if({_IS_OWN})", "count(*)", "nvl(sum(n_rows), 0)").first()
@@ -62,6 +64,8 @@ class Neighborhoods:
         elif n_edges <= MAX_BROADCAST_ROWS.of(spark):
             keys = F.broadcast(project(chosen, [], _EDGE_KEY))
             needed = with_columns(self._requests, _EDGE_KEY).join(keys, "edge", "left_semi")
+        elif n_own <= MAX_KEYS_PER_WORD * (n_words := MAX_BROADCAST_ROWS.of(spark) // 2):
+            return self._sift(chosen.where(_IS_OWN), n_words)
         elif 2 * n_rows <= (everything := Skew(self.edges, "n_rows")).n_rows:
             needed = self._join(chosen)
         else:
@@ -76,6 +80,17 @@ class Neighborhoods:
         reason = {"reason": "IF(is_own, 'own', 'device')"}
         return materialize(project(marked, ["user_id", "device", "n_rows"], reason), "chosen_edges")
 
+    def _sift(self, own: DataFrame, n_words: int) -> tuple[DataFrame, Skew]:
+        devices = KeyFilter.of(own, "device", n_words)
+        bare_users = KeyFilter.of(own.where("device IS NULL"), "user_id", n_words)
+
+        def sifted(rows: DataFrame) -> DataFrame:
+            marked = bare_users.mark(devices.mark(rows, "on_device"), "is_own")
+            return project(marked.where(f"on_device OR is_own AND {EVENT_COLUMNS['device']} IS NULL"), rows.columns)
+
+        # An edge that passes by chance may be a heavy one, so the skew is counted on all that pass.
+        return sifted(self._requests), Skew(sifted(self.edges), "n_rows")
+
     def _join(self, chosen: DataFrame) -> DataFrame:
         keys = project(chosen, ["n_rows", "reason"], _EDGE_KEY)
         heavy, spread_by = HeavyKeys.find(keys, ["edge"], weight="n_rows"), f"event_id, {BY_INPUT_SPLIT}"
