@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 
@@ -11,6 +13,11 @@ _NEAR_TIE = 1 - 1e-12
 # Up to this many pairs of cuts are cheaper to score at once than to search.
 _SCORED_AT_ONCE = 8_192
 _END_OF_DAY = 86_400
+# On groups of up to this many rows, calling NumPy takes longer than its work, so they are fitted together.
+_FITTED_TOGETHER = 128
+# A group that still moves after so many steps may be going in a circle, which it detects when fitted alone.
+_STEPS_TOGETHER = 40
+_GAINS_AT_ONCE = 1 << 17
 
 
 def three_means(rows: np.ndarray) -> tuple:
@@ -45,6 +52,43 @@ def three_means(rows: np.ndarray) -> tuple:
     return tuple(value for center in range(3) for value in (*centers[:, center], ranking.index(center)))
 
 
+def three_means_of_each(groups: Sequence[np.ndarray]) -> list[tuple]:
+    """``three_means`` of every group, with the small ones taking their steps together."""
+    small = [number for number, group in enumerate(groups) if len(group) <= _FITTED_TOGETHER]
+    if not small:
+        return [three_means(group) for group in groups]
+    lengths = np.array([len(groups[number]) for number in small])
+    rows, owner = np.concatenate([groups[number] for number in small]), np.repeat(np.arange(len(small)), lengths)
+    x, y, events = rows[np.lexsort((rows[:, 1], rows[:, 0], owner))].T.astype(float)
+    points = np.array([x, y])
+    centers = np.repeat(points[:, lengths.cumsum() - lengths, None], 3, axis=2)
+    nearest, moving = np.zeros(len(rows), dtype=np.int64), np.ones(len(small), dtype=bool)
+    for _ in range(_STEPS_TOGETHER):
+        if moving.any():
+            active, held = np.flatnonzero(moving), moving[owner]
+            step = _step_together(points[:, held], lengths[active], centers[:, active])
+            nearest[held], centers[:, active], moving[active] = step
+    cells, first_member = 3 * owner + nearest, np.full(3 * len(small), len(rows))
+    np.minimum.at(first_member, cells, np.arange(len(rows)))
+    totals = np.bincount(cells, events, 3 * len(small))
+    classes = np.lexsort((first_member.reshape(-1, 3), -totals.reshape(-1, 3))).argsort()
+    models = zip(*(values[:, center].tolist() for center in range(3) for values in (*centers, classes)))
+    settled = {number: model for number, model, moves in zip(small, models, moving) if not moves}
+    return [settled.get(number) or three_means(group) for number, group in enumerate(groups)]
+
+
+def split_day_of_each(groups: Sequence[np.ndarray]) -> list[tuple]:
+    """``split_day`` of every group. Small ones with equally many rows are scored together, and near ties alone."""
+    by_length, settled = {}, {}
+    for number, group in enumerate(groups):
+        if 3 <= len(group) <= _FITTED_TOGETHER:
+            by_length.setdefault(len(group), []).append(number)
+    for length, numbers in by_length.items():
+        for some in batched(numbers, _GAINS_AT_ONCE // length**2):
+            settled.update(zip(some, _clear_cuts(np.array([groups[number] for number in some], dtype=np.int64))))
+    return [settled.get(number) or split_day(group) for number, group in enumerate(groups)]
+
+
 def split_day(rows: np.ndarray) -> tuple[int, int, bool]:
     """Where the second and third run of ``(second, events)`` rows start, and whether runs 0 and 1 swap classes.
 
@@ -95,3 +139,36 @@ def best_cuts(values: np.ndarray, weights: np.ndarray) -> tuple[int, int]:
     if len(finalists) > 1:
         finalists.sort(key=lambda cuts: -gain(*cuts, lambda whole: Fraction(int(whole))))
     return values[finalists[0][0]], values[finalists[0][1]]
+
+
+def _step_together(points: np.ndarray, lengths: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One step of ``three_means`` in each group: the points' nearest centers, the next centers, and if it goes on."""
+    owner, starts = np.repeat(np.arange(len(lengths)), lengths), lengths.cumsum() - lengths
+    distances = ((points[:, :, None] - centers[:, owner]) ** 2).sum(axis=0)
+    nearest, least = distances.argmin(axis=1), distances.min(axis=1)
+    cells = 3 * owner + nearest
+    sizes, *sums = (np.bincount(cells, values, 3 * len(lengths)).reshape(-1, 3) for values in (None, *points))
+    has_vacancy = np.count_nonzero(sizes, axis=1) < np.minimum(3, lengths)
+    moved = np.where((has_vacancy | (lengths <= 3))[:, None], centers, np.array(sums) / np.maximum(sizes, 1))
+    vacant, far = np.flatnonzero(has_vacancy), np.flatnonzero(least == np.maximum.reduceat(least, starts)[owner])
+    moved[:, vacant, sizes[vacant].argmin(axis=1)] = points[:, far[far.searchsorted(starts[vacant])]]
+    return nearest, moved, has_vacancy | (moved != centers).any(axis=(0, 2))
+
+
+def _clear_cuts(groups: np.ndarray) -> list[tuple | None]:
+    """``split_day`` of equally long groups; None for one with under three minutes or no clearly best pair of cuts."""
+    order = groups[:, :, 0].argsort(axis=1)
+    seconds, events = (np.take_along_axis(groups[:, :, column], order, axis=1) for column in (0, 1))
+    mass, moment = (terms.cumsum(axis=1).T for terms in (events, events * (seconds - seconds[:, :1])))
+    # A cut follows a row, and never parts two rows of the same second.
+    barred = np.where(np.diff(seconds).T == 0, -np.inf, 0)
+    before = barred + moment[:-1].astype(float) ** 2 / mass[:-1]
+    after = barred + (moment[-1] - moment[:-1]).astype(float) ** 2 / (mass[-1] - mass[:-1])
+    first, second = np.triu_indices(len(before), 1)
+    between = (moment[second] - moment[first]).astype(float) ** 2 / (mass[second] - mass[first])
+    gains = before[first] + between + after[second]
+    best, each = gains.argmax(axis=0), np.arange(len(groups))
+    is_clear = (gains >= gains[best, each] * _NEAR_TIE).sum(axis=0) == 1
+    is_clear &= np.count_nonzero(np.diff(seconds // 60), axis=1) >= 2
+    cuts = zip(seconds[each, first[best] + 1].tolist(), seconds[each, second[best] + 1].tolist())
+    return [(*pair, False) if clear else None for pair, clear in zip(cuts, is_clear)]

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendprint.functions.geo import squared_distance
-from lendprint.kernels.clustering import split_day, three_means
+from lendprint.kernels.clustering import split_day_of_each, three_means_of_each
 from lendprint.operators.frames import aggregate, project, union_all, with_columns
-from lendprint.operators.per_group import reduce_groups
+from lendprint.operators.per_group import reduce_group_batches
 from lendprint.operators.skew import HeavyKeys, skew_join
 from lendprint.scratch import materialize, release
 from lendprint.vocabulary import CLASSES
@@ -30,7 +30,7 @@ def cluster_locations(points: DataFrame, key: str, heavy: HeavyKeys) -> DataFram
     A key is fitted within one task, unless it is ``heavy``: then the same steps run as Spark aggregations.
     """
     if not heavy:
-        return reduce_groups(points, key, ["lat_e3", "lon_e3", "n_events"], three_means, _LOCATION_MODEL)
+        return reduce_group_batches(points, key, ["lat_e3", "lon_e3", "n_events"], three_means_of_each, _LOCATION_MODEL)
     light, large = heavy.split(points)
     return cluster_locations(light, key, HeavyKeys()).unionByName(
         _cluster_across_tasks(materialize(large, "points"), key, heavy)
@@ -51,7 +51,7 @@ def cluster_timings(events: DataFrame, key: str, heavy: HeavyKeys) -> DataFrame:
     if heavy:
         light, large = heavy.split(seconds)
         seconds = light.union(aggregate(large, [key, "second_of_day"], {"n_events": "count(*)"}))
-    return reduce_groups(seconds, key, ["second_of_day", "n_events"], split_day, _TIMING_MODEL)
+    return reduce_group_batches(seconds, key, ["second_of_day", "n_events"], split_day_of_each, _TIMING_MODEL)
 
 
 def timing_class(second_of_day: str = "second_of_day") -> str:

@@ -25,11 +25,23 @@ def reduce_groups(
     The caller must know that every group is small. A group travels as one array, so an Arrow batch holds thousands of
     groups, where ``applyInPandas`` would send a batch for each.
     """
+    return reduce_group_batches(df, key, columns, lambda groups: [*map(kernel, groups)], result, also)
+
+
+def reduce_group_batches(
+    df: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    kernel: Callable[[Sequence[np.ndarray]], list[tuple]],
+    result: Mapping[str, str],
+    also: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``reduce_groups`` with a ``kernel`` that answers for all the groups of an Arrow batch at once."""
     also, width, names = also or {}, len(columns), list(result)
 
     @F.pandas_udf(ddl(result))
     def run_kernel(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([kernel(group.reshape(-1, width)) for group in groups], columns=names)
+        return pd.DataFrame(kernel([group.reshape(-1, width) for group in groups]), columns=names)
 
     # A fixed partition count keeps the Python work parallel where its input is too small for Spark to spread.
     spread = df.repartition(shuffle_partitions(df.sparkSession), key)

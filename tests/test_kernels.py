@@ -65,6 +65,29 @@ def test_three_means_converges_whatever_the_row_order(points, rng):
             assert math.dist(row[:2], means[number]) <= min(math.dist(row[:2], mean) for mean in means.values()) + 1e-9
 
 
+@pytest.mark.parametrize("spread", [3, 200, 86400])
+def test_groups_fitted_together_get_the_models_that_they_get_alone(spread):
+    rng = np.random.default_rng(spread)
+    lengths = [*rng.integers(1, 30, 400), 128, 129, 300]
+    places = [np.unique(rng.integers(-spread, spread, (n, 2)), axis=0) for n in lengths]
+    places = [rng.permutation(np.column_stack([own, rng.integers(0, 3, len(own))])) for own in places]
+    seconds = [rng.integers(0, spread, n) * (50 if spread == 3 else 1) for n in lengths] + [np.arange(8) * 60]
+    times = [np.column_stack([own, rng.choice([1, 1, 1, 2, 10**9], len(own))]) for own in seconds]
+    times += [np.column_stack([own, np.ones_like(own)]) for own in seconds]
+    assert clustering.three_means_of_each(places) == [clustering.three_means(own) for own in places]
+    assert clustering.split_day_of_each(times) == [clustering.split_day(own) for own in times]
+    assert clustering.three_means_of_each([]) == clustering.split_day_of_each([]) == []
+
+
+def test_small_groups_without_ties_are_not_fitted_one_by_one(monkeypatch):
+    monkeypatch.delattr(clustering, "three_means")
+    monkeypatch.delattr(clustering, "split_day")
+    places = np.array([[0, 0, 1], [2, 0, 1], [50, 0, 5], [90, 0, 3]])
+    assert clustering.three_means_of_each([places] * 2) == [(1, 0, 2, 90, 0, 1, 50, 0, 0)] * 2
+    times = np.array([[9000, 1], [0, 1], [70, 1], [4000, 1], [4000, 1]])
+    assert clustering.split_day_of_each([times] * 2) == [(4000, 9000, False)] * 2
+
+
 @examples
 @given(grid_points)
 def test_distances_and_hull(points):
